@@ -1,0 +1,41 @@
+"""Strongly connected components of a small directed graph (Kosaraju and Sharir's two passes)."""
+
+from collections import defaultdict
+
+import pyarrow as pa
+
+RESULT_SCHEMA = "source_file string, vendor_id string, ring_id string"
+
+
+def label_components(transfers: pa.Table) -> pa.Table:
+    """Give each vendor in the ``(source_file, payer, payee)`` edges the least vendor of its component."""
+    successors, predecessors = defaultdict(list), defaultdict(list)
+    for run, payer, payee in zip(*(transfers[name].to_pylist() for name in ("source_file", "payer", "payee"))):
+        successors[run, payer].append((run, payee))
+        predecessors[run, payee].append((run, payer))
+
+    visited = set()
+    finished = [node for root in successors for node in _depth_first(root, successors, visited)]
+    visited = set()
+    rows = []
+    for root in reversed(finished):
+        if members := list(_depth_first(root, predecessors, visited)):
+            _, least = min(members)
+            rows.extend({"source_file": run, "vendor_id": vendor, "ring_id": least} for run, vendor in members)
+    columns = pa.schema((name, pa.string()) for name in ("source_file", "vendor_id", "ring_id"))
+    return pa.Table.from_pylist(rows, columns)
+
+
+def _depth_first(root, neighbours, visited):
+    """Yield the unvisited nodes within reach of ``root``, each after all that were found through it."""
+    if root in visited:
+        return
+    visited.add(root)
+    path = [(root, iter(neighbours.get(root, ())))]
+    while path:
+        following = next((node for node in path[-1][1] if node not in visited), None)
+        if following is None:
+            yield path.pop()[0]
+        else:
+            visited.add(following)
+            path.append((following, iter(neighbours.get(following, ()))))
