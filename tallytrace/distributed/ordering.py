@@ -97,11 +97,14 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
 
 def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """Keep the first ``limit`` rows by the rising values of ``order``, with a leading ``rank`` from 1."""
+    return rank_short_list(rows.orderBy(*order).limit(limit), order)
+
+
+def rank_short_list(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort a table of bounded size by the rising values of ``order``, with a leading ``rank`` from 1."""
     entry = F.struct(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row"))
     return (
-        rows.orderBy(*order)
-        .limit(limit)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        rows.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(F.posexplode("entries.row").alias("place", "row"))
         .select((F.col("place") + 1).alias("rank"), "row.*")
     )

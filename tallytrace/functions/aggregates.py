@@ -21,16 +21,6 @@ def money_mean(amount: str) -> Column:
     return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
 
 
-def first_value(value: Column) -> Column:
-    """The first non-null value in the order of ``row_id``."""
-    return F.min_by(value, F.when(value.isNotNull(), F.col("row_id")))
-
-
-def last_value(value: Column) -> Column:
-    """The last non-null value in the order of ``row_id``."""
-    return F.max_by(value, F.when(value.isNotNull(), F.col("row_id")))
-
-
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient as a double, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(numerator.cast("double"), denominator), F.lit(0.0))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tallytrace import schema
 from tallytrace.distributed.scratch import materialize
-from tallytrace.functions.aggregates import first_value, last_value, money_sum
+from tallytrace.functions.aggregates import money_sum
 from tallytrace.functions.keys import run_scoped_id, translate
 from tallytrace.schema import ACCOUNT, CLEAN_LABEL, DOCUMENT_COLUMNS, ENTITY_LABELS, MATERIAL, VENDOR
 
-_ENTITY_COLUMNS = {VENDOR: "vendor_id", ACCOUNT: "gl_account_id", MATERIAL: "material_id"}
 DEGREE_COLUMNS = ("vendor_edges", "account_edges", "material_edges")
 
+_ENTITY_COLUMNS = {VENDOR: "vendor_id", ACCOUNT: "gl_account_id", MATERIAL: "material_id"}
+_FIRST_VALUES = ("doc_number", "transaction_type", "label", "source_file", "dataset_type")
+
 
 @dataclass(frozen=True)
 class PropertyGraph:
@@ -53,38 +55,60 @@ class DocumentGraph:
     @classmethod
     def from_stored(cls, graph: PropertyGraph) -> "DocumentGraph":
         """Count the edges of a stored graph."""
-        label, end = F.col("end_label"), F.col("end_id")
+        label = F.col("end_label")
         edges = graph.edges.where(label.isin(*ENTITY_LABELS)).withColumnRenamed("start_id", "doc_id")
-        typed_vendor = F.when((label == VENDOR) & _is_typed(), end)
+        typed_vendor = F.when((label == VENDOR) & _is_typed(), F.col("end_id"))
         degrees = edges.groupBy("doc_id").agg(
-            *_degrees(typed_vendor, F.when(label == ACCOUNT, end), F.when(label == MATERIAL, end))
+            F.count(typed_vendor).alias("vendor_edges"),
+            F.count_if(label == ACCOUNT).alias("account_edges"),
+            F.count_if(label == MATERIAL).alias("material_edges"),
+            F.max_by(typed_vendor, F.when(typed_vendor.isNotNull(), F.col("row_id"))).alias("last_vendor"),
         )
         documents = stored_documents(graph.nodes).join(degrees, "doc_id", "left").fillna(0, DEGREE_COLUMNS)
         return cls(documents, vendor_links(edges.where(label == VENDOR)))
 
 
 def roll_up_documents(lines: DataFrame, vendor_types: Mapping[str, str] = schema.VENDOR_EDGE_TYPES) -> DataFrame:
-    """One row per document of the clean lines, with its degrees and its last typed vendor.
+    """One row per document of the clean lines, with its degrees and its last typed vendor."""
+    return finish_tallies(merge_tallies(line_tallies(lines, vendor_types)))
+
 
-    Totals ignore the debit or credit side. Every aggregate combines before the shuffle, so a
-    document of any size costs one row per input partition.
+def line_tallies(lines: DataFrame, vendor_types: Mapping[str, str] = schema.VENDOR_EDGE_TYPES) -> DataFrame:
+    """What each line adds to its document. Totals ignore the debit or credit side.
+
+    A *tally* keeps the ``row_id`` with each first or last value, so tallies merge in any order:
+    before a shuffle, where a huge document shrinks to a row per partition, or days apart.
     """
     typed_vendor = F.when(F.col("transaction_type").isin(*vendor_types), F.col("vendor_id"))
-    fraud_label = F.when(F.col("is_fraud") == 1, F.col("label"))
-    return lines.groupBy("doc_id").agg(
-        first_value(F.col("doc_number")).alias("doc_number"),
-        money_sum("amount").alias("total_amount"),
-        F.count("line_position").alias("line_count"),
-        F.min("datetime").alias("timestamp"),
-        first_value(F.col("transaction_type")).alias("transaction_type"),
-        F.coalesce(first_value(fraud_label), F.lit(CLEAN_LABEL)).alias("label"),
-        F.max("is_fraud").alias("is_fraud"),
-        first_value(F.col("source_file")).alias("source_file"),
-        first_value(F.col("dataset_type")).alias("dataset_type"),
-        *_degrees(typed_vendor, F.col("gl_account_id"), F.col("material_id")),
+    counted = dict(zip(("line_count", *DEGREE_COLUMNS), ("line_position", typed_vendor, "gl_account_id", "material_id")))
+    placed = {name: F.col(name) for name in _FIRST_VALUES}
+    placed |= {"label": F.when(F.col("is_fraud") == 1, F.col("label")), "last_vendor": typed_vendor}
+    return lines.select(
+        "doc_id",
+        F.col("amount").alias("total_amount"),
+        F.col("datetime").alias("timestamp"),
+        "is_fraud",
+        *(F.isnotnull(value).cast("bigint").alias(name) for name, value in counted.items()),
+        *(F.when(value.isNotNull(), F.struct("row_id", value.alias("value"))).alias(name) for name, value in placed.items()),
     )
 
 
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per document."""
+    folds = {"timestamp": F.min, "is_fraud": F.max, "last_vendor": F.max}
+    folds |= dict.fromkeys(("line_count", *DEGREE_COLUMNS), F.sum) | dict.fromkeys(_FIRST_VALUES, F.min)
+    return tallies.groupBy("doc_id").agg(
+        money_sum("total_amount").alias("total_amount"), *(fold(name).alias(name) for name, fold in folds.items())
+    )
+
+
+def finish_tallies(tallies: DataFrame) -> DataFrame:
+    """The documents that merged tallies stand for."""
+    values = {name: F.col(f"{name}.value") for name in (*_FIRST_VALUES, "last_vendor")}
+    values["label"] = F.coalesce(values["label"], F.lit(CLEAN_LABEL))
+    return tallies.withColumns(values).select(*DOCUMENT_COLUMNS, *DEGREE_COLUMNS, "last_vendor")
+
+
 def document_nodes(lines: DataFrame) -> DataFrame:
     """One node per document: total, earliest time, first type and first fraud label."""
     return roll_up_documents(lines).select(*DOCUMENT_COLUMNS)
@@ -170,9 +194,3 @@ def _mentions(lines: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def _is_typed() -> Column:
     return F.col("edge_type") != schema.UNTYPED_VENDOR_EDGE
-
-
-def _degrees(typed_vendor: Column, account: Column, material: Column) -> list[Column]:
-    ends = (typed_vendor, account, material)
-    counts = [F.count(end).alias(name) for name, end in zip(DEGREE_COLUMNS, ends)]
-    return [*counts, last_value(typed_vendor).alias("last_vendor")]

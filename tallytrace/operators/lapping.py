@@ -22,10 +22,10 @@ _VENDOR = ("source_file", "vendor_id")
 
 
 def lapping_matches(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
-    """One row per matching pair of documents and vendor; ``n_matches`` counts its pairs of edges.
+    """One row per matching pair of documents and vendor.
 
-    Seconds are paired first, then bundles of documents whose amount ranges can match, and only
-    then documents.
+    ``n_matches`` counts its pairs of edges, and ``second`` is the time of ``doc2``. Seconds are paired
+    first, then bundles of documents whose amount ranges can match, and only then documents.
     """
     cell = [*_VENDOR, "second"]
     bundles = bundle_rows(_eligible(postings), cell, ["total_amount", "doc_id", "lapping_edges"]).withColumns(
@@ -49,7 +49,7 @@ def lapping_matches(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataF
 def lapping_pairs(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """One row per match."""
     edges = repeat_rows(_eligible(postings), "lapping_edges").withColumn("lapping_edges", F.lit(1))
-    return lapping_matches(edges, limits).drop("n_matches")
+    return lapping_matches(edges, limits).drop("n_matches", "second")
 
 
 def closest_pairs(postings: DataFrame, limit: int = 500, limits: Thresholds = DEFAULTS) -> DataFrame:
@@ -76,7 +76,7 @@ def closest_pairs(postings: DataFrame, limit: int = 500, limits: Thresholds = DE
         .where((F.col("second") - F.col("start")).between(1, limits.window_seconds))
         .transform(_keep_similar, limits)
         .withColumn("n_matches", F.explode(F.sequence(F.lit(1), F.least("n_matches", F.lit(limit)))))
-        .drop("n_matches")
+        .drop("n_matches", "second")
     )
     return top_overall(pairs, ["time_gap", "doc1", "doc2", "vendor"], limit)
 
@@ -191,4 +191,5 @@ def _keep_similar(candidates: DataFrame, limits: Thresholds) -> DataFrame:
         (F.abs(first - second) / ((first + second) / 2)).alias("amount_diff_ratio"),
         (F.col("second") - F.col("start")).alias("time_gap"),
         (F.col("earlier.lapping_edges") * F.col("later.lapping_edges")).alias("n_matches"),
+        "second",
     ).where(_not_far_above("amount1", "amount2", limits) & _not_far_above("amount2", "amount1", limits))

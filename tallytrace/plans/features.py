@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallytrace.config import DEFAULTS, Thresholds
-from tallytrace.distributed.scratch import materialize
 from tallytrace.operators import cycles, features, findings, lapping
 from tallytrace.operators.cleaning import fraud_subset
-from tallytrace.operators.extract import clean_extract
 from tallytrace.operators.graph import DocumentGraph, vendor_postings
 from tallytrace.plans.formatting import document_nodes
-from tallytrace.plans.inputs import extracted_lines, ledger_graph, ledger_postings, output_folder
+from tallytrace.plans.inputs import extract_graph, ledger_graph, ledger_postings, output_folder
 from tallytrace.schema import VENDOR_EDGE_TYPES_BY_CODE
 from tallytrace.sources.csv_files import write_csvs
 
@@ -30,8 +28,7 @@ def extract_feature_table(
 ) -> DataFrame:
     """Run all detectors over the unlabelled ledger, one timeline of many years, and write its features."""
     folder = output_folder(spark, output_dir, "extract_feature_table")
-    graph = DocumentGraph.from_lines(clean_extract(materialize(extracted_lines(spark, data_dir))))
-    return export_features(graph, f"{folder}/{EXTRACT_FEATURES}", limits, labelled=False)
+    return export_features(extract_graph(spark, data_dir), f"{folder}/{EXTRACT_FEATURES}", limits, labelled=False)
 
 
 def export_features(graph: DocumentGraph, folder: str, limits: Thresholds = DEFAULTS, labelled: bool = True) -> DataFrame:
@@ -52,8 +49,7 @@ def export_features(graph: DocumentGraph, folder: str, limits: Thresholds = DEFA
 
 def extract_vendor_patterns(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Find circular payments and lapping in the unlabelled ledger by translating its type codes."""
-    lines = clean_extract(materialize(extracted_lines(spark, data_dir)))
-    postings = vendor_postings(DocumentGraph.from_lines(lines, VENDOR_EDGE_TYPES_BY_CODE))
+    postings = vendor_postings(extract_graph(spark, data_dir, VENDOR_EDGE_TYPES_BY_CODE))
     return features.vendor_pattern_features(postings, limits)
 
 

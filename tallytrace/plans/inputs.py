@@ -1,13 +1,15 @@
 """What jobs start from, and where they put their files."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallytrace.distributed.scratch import new_folder
+from tallytrace.distributed.scratch import materialize, new_folder
 from tallytrace.operators import extract
 from tallytrace.operators.cleaning import clean_daily_lines
 from tallytrace.operators.graph import DocumentGraph, vendor_postings
+from tallytrace.schema import VENDOR_EDGE_TYPES
 from tallytrace.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -33,6 +35,11 @@ def extracted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.vendor_lines(read_table(spark, data_dir, "bkpf"), read_table(spark, data_dir, "bseg"))
 
 
+def extract_graph(spark: SparkSession, data_dir: str, vendor_types: Mapping[str, str] = VENDOR_EDGE_TYPES) -> DocumentGraph:
+    """The documents and vendor links of the unlabelled ledger."""
+    return DocumentGraph.from_lines(extract.clean_extract(materialize(extracted_lines(spark, data_dir))), vendor_types)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """``output_dir``, or a new shared folder named after the job."""
     folder = output_dir or new_folder(spark, job)

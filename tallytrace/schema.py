@@ -66,18 +66,11 @@ VENDOR_EDGE_TYPES_BY_CODE = {
 # The vendor edges that create a liability, and so can be covered by a later one.
 LAPPING_EDGE_TYPES = ("INVOICED_BY", "RECEIVED_FROM")
 
-DOCUMENT_COLUMNS = (
-    "doc_id",
-    "doc_number",
-    "total_amount",
-    "line_count",
-    "timestamp",
-    "transaction_type",
-    "label",
-    "is_fraud",
-    "source_file",
-    "dataset_type",
-)
+DOCUMENT_SCHEMA = """
+    doc_id string, doc_number string, total_amount decimal(28,2), line_count bigint, timestamp timestamp,
+    transaction_type string, label string, is_fraud int, source_file string, dataset_type string
+"""
+DOCUMENT_COLUMNS = tuple(DOCUMENT_SCHEMA.split()[::2])
 
 LINE_AMOUNT = "decimal(18,2)"
 TOTAL_AMOUNT = "decimal(28,2)"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallytrace.distributed import filesystem
+from tallytrace.distributed.joins import lookup_join
 
 Scope = Callable[[DataFrame], DataFrame]
 
@@ -17,10 +18,16 @@ BATCHES_PER_SNAPSHOT = 32
 _ENTRY = re.compile(r"(changes|snapshot)_(-?\d+)_\w+")
 
 
-def _everything(rows: DataFrame) -> DataFrame:
+def everything(rows: DataFrame) -> DataFrame:
+    """The scope of all keys."""
     return rows
 
 
+def same_as(keys: DataFrame, *columns: str) -> Scope:
+    """The scope of the rows that agree in ``columns`` with any row of ``keys``."""
+    return lambda rows: lookup_join(rows, keys.select(*columns).distinct(), columns, "left_semi")
+
+
 class ChangeLog:
     """A keyed table that one writer changes in batches with rising numbers.
 
@@ -45,14 +52,10 @@ class ChangeLog:
         """The numbers of the batches that have been applied."""
         return sorted(self._entries()["changes"])
 
-    def read(self, scope: Scope = _everything, before: int | None = None) -> DataFrame:
+    def read(self, scope: Scope = everything, before: int | None = None) -> DataFrame:
         """The current rows within ``scope``, or those as they stood ``before`` a batch."""
-        entries = self._entries(before)
-        base = max(entries["snapshot"], default=None)
-        paths = [path for batch, path in entries["changes"].items() if base is None or batch > base]
-        if base is not None:
-            paths.append(entries["snapshot"][base])
-        rows = scope(self._scan(paths))
+        paths = self._history(before)
+        rows = scope(self._scan(paths)) if paths else self._scan(paths)
         if len(paths) > 1:
             latest = F.max_by(F.struct("withdrawn", *self._values), "batch")
             rows = rows.groupBy(*self.key).agg(latest.alias("latest")).select(*self.key, "latest.*")
@@ -66,17 +69,21 @@ class ChangeLog:
         """Insert or replace ``rows``, one per key."""
         self._append(batch, rows.withColumn("withdrawn", F.lit(False)))
 
-    def replace(self, batch: int, rows: DataFrame, scope: Scope) -> None:
+    def replace(self, batch: int, rows: DataFrame, scope: Scope = everything) -> None:
         """Make ``rows`` the only rows within ``scope``. Rows that stay the same aren't written again."""
-        values = F.struct(F.lit(True).alias("_present"), *self._values)
-        old = self.read(scope, before=batch).select(*self.key, values.alias("old"))
+        if not (paths := self._history(before=batch)):
+            return self.upsert(batch, rows)
+        version, is_new = F.struct("withdrawn", *self._values), F.col("batch") == batch
+        old, new = (F.max_by(version, F.when(condition, F.col("batch"))) for condition in (~is_new, is_new))
         differences = (
-            rows.select(*self.key, values.alias("new"))
-            .join(old, self.key, "full")
-            .where(~F.col("new").eqNullSafe(F.col("old")))
-            .withColumns({"row": F.coalesce("new", "old"), "withdrawn": F.col("new").isNull()})
+            scope(self._scan(paths))
+            .unionByName(self._as_stored(rows.withColumn("withdrawn", F.lit(False)), batch))
+            .groupBy(*self.key)
+            .agg(F.when(~old["withdrawn"], old).alias("old"), new.alias("new"))
+            .where("new IS DISTINCT FROM old")
+            .withColumn("row", F.coalesce("new", F.col("old").withField("withdrawn", F.lit(True))))
         )
-        self._append(batch, differences.select(*self.key, "row.*", "withdrawn"))
+        self._append(batch, differences.select(*self.key, "row.*"))
 
     def _append(self, batch: int, changes: DataFrame) -> None:
         applied = self.batches()
@@ -90,10 +97,20 @@ class ChangeLog:
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         path = f"{self.folder}/{kind}_{batch}_{uuid4().hex}"
-        typed = (F.col(field.name).cast(field.dataType) for field in self._stored_schema)
-        rows.withColumn("batch", F.lit(batch)).select(*typed).write.parquet(path)
+        self._as_stored(rows, batch).write.parquet(path)
         filesystem.mark_done(self.spark, path)
 
+    def _as_stored(self, rows: DataFrame, batch: int) -> DataFrame:
+        return rows.withColumn("batch", F.lit(batch)).to(self._stored_schema)
+
+    def _history(self, before: int | None) -> list[str]:
+        """The paths of the latest snapshot and of the change sets since."""
+        entries = self._entries(before)
+        if not entries["snapshot"]:
+            return list(entries["changes"].values())
+        base, snapshot = max(entries["snapshot"].items())
+        return [snapshot, *(path for batch, path in entries["changes"].items() if batch > base)]
+
     def _entries(self, before: int | None = None) -> dict[str, dict[int, str]]:
         """The paths of the finished change sets and snapshots, by batch."""
         entries = {"changes": {}, "snapshot": {}}
