@@ -34,7 +34,7 @@ def amount_baselines(documents: DataFrame, postings: DataFrame) -> DataFrame:
 def with_run_zscore(documents: DataFrame) -> DataFrame:
     """Add ``amount_global_zscore``: how far the total lies from the usual total of its run."""
     scored = lookup_join(documents, run_baselines(documents), ["source_file"])
-    return scored.withColumn("amount_global_zscore", _zscore("total_amount")).drop(*_BASELINE)
+    return scored.select(*documents.columns, _zscore("total_amount").alias("amount_global_zscore"))
 
 
 def vendor_zscores(documents: DataFrame, postings: DataFrame) -> DataFrame:

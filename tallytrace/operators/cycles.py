@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
-from tallytrace.distributed.joins import band_join, bundle_rows, lookup_join, repeat_rows, spread
+from tallytrace.distributed.joins import band_join, bundle_rows, repeat_rows, spread
 from tallytrace.distributed.ordering import top_per_group, with_neighbourhood
 from tallytrace.distributed.scratch import materialize
+from tallytrace.functions.keys import block_of
 from tallytrace.schema import TOTAL_AMOUNT
 
 CYCLE_FEATURES = ("cycle_count", "min_cycle_duration", "max_cycle_amount")
@@ -26,7 +27,7 @@ _REVIEW_ORDER = ("cycle_duration_seconds", "start_doc", "middle_doc", "end_doc",
 
 def circular_payments(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """One row per match."""
-    tracks = _tracks(postings, limits)
+    tracks = materialize(_tracks(postings, limits))
     bundles = bundle_rows(repeat_rows(_eligible(postings), "typed_edges"), _CELL, ["doc_id", "total_amount"])
     matches = _with_middles(_spans(tracks, limits), tracks, limits)
     for role in _VENDOR_OF_ROLE:
@@ -46,7 +47,7 @@ def shortest_cycles(postings: DataFrame, per_run: int = 100, limits: Thresholds
     def best(rows: DataFrame) -> DataFrame:
         return top_per_group(rows, ["source_file"], _REVIEW_ORDER, per_run)
 
-    tracks = _tracks(postings, limits)
+    tracks = materialize(_tracks(postings, limits))
     span_rank = F.rank().over(Window.partitionBy("source_file").orderBy("cycle_duration_seconds", "start_doc"))
     spans = _spans(tracks, limits).withColumn("rank", span_rank).where(F.col("rank") <= per_run)
     matches = best(_with_middles(spans, tracks, limits))
@@ -65,7 +66,7 @@ def cycle_roles(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame
     Returns ``n_matches``, ``min_duration`` and ``max_amount`` per role, with the posting's ``second``.
     """
     cell_roles = _cell_roles(_sweeps(_tracks(postings, limits), limits))
-    return lookup_join(_eligible(postings), cell_roles, _CELL).select(
+    return _eligible(postings).join(cell_roles, list(_CELL)).select(
         *_CELL,
         "doc_id",
         "role",
@@ -124,7 +125,7 @@ def _tracks(postings: DataFrame, limits: Thresholds) -> DataFrame:
         .select(*_CELL, F.lit(0).alias("edges"))
     )
     others = {"other_edges": _sum_of_others("edges"), "other_top": _max_of_others(F.col("top"))}
-    return materialize(cells.unionByName(in_pauses, allowMissingColumns=True).withColumns(others))
+    return cells.unionByName(in_pauses, allowMissingColumns=True).withColumns(others)
 
 
 def _sum_of_others(column: str) -> Column:
@@ -144,13 +145,26 @@ def _sweeps(tracks: DataFrame, limits: Thresholds) -> DataFrame:
     ``middle_*`` sum up the other vendors' edges between the start and the row's second, and
     ``end_*`` the vendor's own edges after that second.
     """
-    starts = tracks.where(F.col("edges") > 0).select(*_CELL, "edges", "top", "least_doc")
-    starts = starts.toDF(*_VENDOR, "start_second", "start_edges", "start_top", "start_doc")
+    window = limits.window_seconds
+    own_block = block_of(F.col("second"), window)
+    step = F.struct("second", "edges", "top", "least_doc", "other_edges", "other_top")
+    starts = F.expr(f"filter(steps, step -> step.edges > 0 AND step.second < block + {window})")
+    in_window = F.expr(f"filter(steps, step -> step.second - start.second BETWEEN 0 AND {window})")
     sweep = Window.partitionBy(*_VENDOR, "block", "start_second").rowsBetween(Window.unboundedPreceding, -1)
     passed, coming = sweep.orderBy("second"), sweep.orderBy(F.desc("second"))
     under_way = F.col("second") > F.col("start_second")
     return (
-        band_join(starts, tracks, _VENDOR, "start_second", "second", limits.window_seconds)
+        # A block of a track, together with the next, has at most two windows' worth of seconds.
+        tracks.withColumn("block", F.explode(F.array(own_block, own_block - window)))
+        .groupBy(*_VENDOR, "block")
+        .agg(F.collect_list(step).alias("steps"))
+        .withColumn("start", F.explode(starts))
+        .select(
+            *_VENDOR,
+            "block",
+            *(F.col(f"start.{name}").alias(f"start_{name}") for name in ("second", "edges", "top", "least_doc")),
+            F.inline_outer(in_window),
+        )
         .withColumns({name: F.when(under_way, F.col(name)) for name in ("other_edges", "other_top")})
         .withColumns(
             {
@@ -207,7 +221,7 @@ def _spans(tracks: DataFrame, limits: Thresholds) -> DataFrame:
         .select(
             *_VENDOR,
             "start_second",
-            "start_doc",
+            F.col("start_least_doc").alias("start_doc"),
             F.col("second").alias("end_second"),
             F.col("least_doc").alias("end_doc"),
             (F.col("second") - F.col("start_second")).alias("cycle_duration_seconds"),

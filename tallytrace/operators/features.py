@@ -51,10 +51,6 @@ def measure_documents(graph: DocumentGraph, limits: Thresholds = DEFAULTS) -> Da
     carried = [name for name in graph.documents.columns if name not in ("doc_id", "source_file")]
     timeline = in_run_order(graph.documents, keep=carried)
     postings = vendor_postings(DocumentGraph(timeline, graph.vendor_links))
-    cycle_roles, lapping_roles = run_together(
-        timeline.sparkSession,
-        [lambda: cycles.cycle_roles(postings, limits), lambda: lapping.lapping_roles(postings, limits)],
-    )
     reach = limits.max_chain_length
     measured = (
         with_neighbours(amounts.with_run_zscore(timeline), ["second"], before=reach, after=max(reach, limits.density_lookahead))
@@ -62,8 +58,8 @@ def measure_documents(graph: DocumentGraph, limits: Thresholds = DEFAULTS) -> Da
         .withColumns(density.density_columns(limits))
         .transform(chains.with_chain_features, limits)
         .join(amounts.vendor_zscores(timeline, postings), "doc_id", "left")
-        .join(cycles.cycle_features(cycle_roles), "doc_id", "left")
-        .join(lapping.lapping_measures(lapping_roles), "doc_id", "left")
+        .join(cycles.cycle_features(cycles.cycle_roles(postings, limits)), "doc_id", "left")
+        .join(lapping.lapping_measures(lapping.lapping_roles(postings, limits)), "doc_id", "left")
     )
     measures = [name for name in GRAPH_FEATURES if name in set(measured.columns)]
     return materialize(_with_defaults(measured.select(*DOCUMENT_COLUMNS, *measures, "chains_started")))

@@ -1,14 +1,16 @@
 """Plain SQL definitions of the jobs' results, in DuckDB's dialect, for testing the Spark plans.
 
 ``sql/<job>.sql`` states a result in the most direct way, with no regard to scale. It may read the
-input tables, other jobs' results and the shared steps in ``sql/steps`` by name.
+input tables, other jobs' results and the shared steps in ``sql/steps`` by name. To reuse a definition
+on other input, it starts with a comment ``Throughout, read <new> for <old>.`` or ``In <step>, read ...``.
 """
 
 import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).with_name("sql")
-_SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_SOURCE = re.compile(r"\b(?:FROM|JOIN) (\w+)")
+_REDIRECTION = re.compile(r"^-- (?:Throughout|In (\w+)), read (\w+) for (\w+)\.$", re.MULTILINE)
 
 
 def defined_jobs() -> list[str]:
@@ -19,9 +21,12 @@ def defined_jobs() -> list[str]:
 def sql_definition(job: str) -> str:
     """One statement for the result of ``job`` that reads nothing but the input tables."""
     texts = {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.rglob("*.sql")}
+    for step, new, old in _REDIRECTION.findall(texts[job]):
+        for name in [step] if step else texts:
+            texts[name] = texts[name].replace(f"FROM {old}", f"FROM {new}")
 
     def steps_before(name: str) -> list[str]:
-        sources = (source for source in _SOURCE.findall(texts[name]) if source in texts)
+        sources = dict.fromkeys(source for source in _SOURCE.findall(texts[name]) if source in texts)
         return [step for source in sources for step in (*steps_before(source), source)]
 
     steps = ",\n".join(f"{name} AS MATERIALIZED (\n{texts[name]})" for name in dict.fromkeys(steps_before(job)))

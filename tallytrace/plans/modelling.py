@@ -22,7 +22,7 @@ from tallytrace.operators.graph import DocumentGraph
 from tallytrace.operators.lapping import lapping_roles
 from tallytrace.plans.formatting import document_nodes
 from tallytrace.plans.injection import write_labelled_extract
-from tallytrace.plans.inputs import extract_graph, ledger_graph, ledger_postings, output_folder
+from tallytrace.plans.inputs import extract_graph, ledger_graph, ledger_matrix, ledger_postings, output_folder
 from tallytrace.sources.csv_files import write_csv
 
 log = logging.getLogger(__name__)
@@ -159,11 +159,6 @@ def score_extract_documents(spark: SparkSession, data_dir: str, output_dir: str
     return ranked.withColumn("rank", F.col("rank") + 1)
 
 
-def ledger_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model matrix of the labelled ledger."""
-    return feature_matrix(features_of(ledger_graph(spark, data_dir)))
-
-
 def _fit_and_score(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
     matrix = with_holdout(ledger_matrix(spark, data_dir))
     return FraudModel.train(matrix.where("NOT held_out"), learner).score(matrix)
