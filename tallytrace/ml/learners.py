@@ -13,13 +13,11 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.sql import functions as F
 
 from tallytrace.functions.draws import draw_uniform
 from tallytrace.kernels.trees import ExponentialLoss, LogLoss
 from tallytrace.ml.boosting import Booster
-from tallytrace.ml.training_set import TrainingSet
+from tallytrace.ml.training_set import TrainingSet, deal_out
 
 Learner = Callable[[TrainingSet], Transformer]
 
@@ -42,8 +40,11 @@ def decision_tree(training: TrainingSet) -> Transformer:
 
 def random_forest(training: TrainingSet) -> Transformer:
     """Many deep trees that vote."""
-    model = RandomForestClassifier(numTrees=200, maxDepth=15, minInstancesPerNode=3, weightCol="weight", seed=training.seed)
-    return model.fit(training.with_balanced_weights())
+    model = RandomForestClassifier(
+        numTrees=200, maxDepth=15, minInstancesPerNode=3, weightCol="weight", seed=training.seed, cacheNodeIds=True
+    )
+    # MLlib keeps a weight and a node per row and tree, so the rows are dealt out more thinly.
+    return model.fit(deal_out(training.with_balanced_weights(), 4 * training.n_rows))
 
 
 def gradient_boosting(training: TrainingSet) -> Transformer:
@@ -77,14 +78,15 @@ def mlp(training: TrainingSet, max_iterations: int = 500, patience: int = 10, to
     MLlib's trainer can't watch a validation set, so it is run ``patience`` iterations at a time, from
     its last weights, until its accuracy on the reserved rows gains less than ``tolerance``.
     """
-    reserved = draw_uniform(training.seed, "validation", F.col("row_key")) < 0.1
-    trainer = MultilayerPerceptronClassifier(layers=[training.n_features, 64, 32, 2], maxIter=patience, seed=training.seed)
-    if training.rows.where(reserved).count() in (0, training.n_rows):
+    is_reserved = draw_uniform(training.seed, "validation", "row_key") < 0.1
+    reserved, others = training.rows.where(is_reserved), training.rows.where(~is_reserved)
+    trainer = MultilayerPerceptronClassifier(layers=[training.n_features, 64, 32, 2], seed=training.seed)
+    if reserved.count() in (0, training.n_rows):
         return trainer.setMaxIter(max_iterations).fit(training.rows)
     best, best_accuracy = None, -1.0
     for _ in range(max_iterations // patience):
-        model = trainer.fit(training.rows.where(~reserved))
-        accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(model.transform(training.rows.where(reserved)))
+        model = trainer.setMaxIter(patience).fit(others)
+        (accuracy,) = model.transform(reserved).selectExpr("avg(int(prediction = label))").first()
         if accuracy < best_accuracy + tolerance:
             break
         best, best_accuracy = model, accuracy

@@ -15,6 +15,7 @@ from tallytrace.functions.draws import shuffle_key
 from tallytrace.ml.matrix import Scaling
 from tallytrace.ml.oversampling import class_sizes, oversample
 
+MIN_ROWS_PER_PARTITION = 4_000
 MAX_ROWS_PER_PARTITION = 100_000
 
 
@@ -56,7 +57,7 @@ def training_set(matrix: DataFrame, seed: int = SEED) -> Iterator[TrainingSet]:
     row_key = shuffle_key(seed, "training row", F.struct("doc_id", "synthetic_no")).alias("row_key")
     balanced = materialize(oversample(matrix, seed=seed).select(row_key, "is_fraud", "features"))
     n_clean, n_fraud = class_sizes(balanced)
-    shuffled = balanced.repartition(_n_partitions(n_clean + n_fraud), "row_key").sortWithinPartitions("row_key").cache()
+    shuffled = deal_out(balanced, n_clean + n_fraud).cache()
     try:
         scaling = Scaling.fit(shuffled)
         rows = scaling.apply(shuffled).select(
@@ -67,6 +68,7 @@ def training_set(matrix: DataFrame, seed: int = SEED) -> Iterator[TrainingSet]:
         shuffled.unpersist()
 
 
-def _n_partitions(n_rows: int) -> int:
-    """Depends on the data and not on the cluster, which must not change a seeded result."""
-    return max(ceil(n_rows / MAX_ROWS_PER_PARTITION), 8 if n_rows > 32_000 else 2)
+def deal_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Partition and order training rows by their key, in a way that doesn't depend on the cluster's size."""
+    n_partitions = max(ceil(n_rows / MAX_ROWS_PER_PARTITION), 8 if n_rows > 8 * MIN_ROWS_PER_PARTITION else 2)
+    return rows.repartition(n_partitions, "row_key").sortWithinPartitions("row_key")

@@ -40,6 +40,7 @@ SCHEMAS = {
         label string, is_fraud string, time_delta_seconds string, source_file string
     """,
     "trial_scores": "doc_id string, model_name string, fold int, is_fraud int, score double, prediction int",
+    "model_matrix": "doc_id string, is_fraud int, features array<double>",
     "held_out_scores": "doc_id string, model_name string, fold int, is_fraud int, score double, prediction int",
     "landed_records": """
         source_file string, record_no bigint, doc_number string, line_position string, vendor_id string,

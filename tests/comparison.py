@@ -7,8 +7,9 @@ from math import isclose
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallytrace.plans.definitions import sql_definition
 
@@ -42,6 +43,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(got, wanted), f"{got} != {wanted}"
 
 
+def roc_area(rows: list[Row]) -> float:
+    """The area under the ROC curve, by comparing every fraud score with every clean one."""
+    fraud, clean = ([row.score for row in rows if row.is_fraud == label] for label in (1, 0))
+    return float((np.sign(np.subtract.outer(fraud, clean)).mean() + 1) / 2)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def describe(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):

@@ -2,12 +2,15 @@
 
 import random
 import shutil
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +49,15 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def as_matrix(spark: SparkSession, features: np.ndarray, labels: Sequence[int]) -> DataFrame:
+    """A model matrix whose documents are named by their row number."""
+    rows = [
+        {"doc_id": f"{number:04}", "is_fraud": int(label), "features": values}
+        for number, (label, values) in enumerate(zip(labels, features.tolist()))
+    ]
+    return spark.createDataFrame(as_table("model_matrix", rows))
+
+
 def crowded_lines(n_documents: int = 260, seed: int = 1) -> list[dict]:
     """Random lines in which one run, one vendor, one account and one second each hold a large share."""
     draw = random.Random(seed)
