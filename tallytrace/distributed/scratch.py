@@ -36,13 +36,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, for data that is removed when the application ends."""
     with _SETUP_LOCK:
-        return f"{_scratch_folder(shared_folder(spark))}/{uuid4().hex}"
+        return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
 @cache
-def _scratch_folder(shared: str) -> str:
+def _scratch_folder(spark: SparkSession, shared: str) -> str:
     folder = f"{shared}/scratch-{uuid4().hex}"
-    filesystem.make_temporary_folder(SparkSession.active(), folder)
+    filesystem.make_temporary_folder(spark, folder)
     return folder
 
 

@@ -143,7 +143,8 @@ class Pass:
         figures = [np.empty(0)]
         for tree in self.proposed:
             leaves = tree.leaves(features)
-            figures += [np.bincount(leaves, values, len(tree.value)) for values in self.loss.derivatives(margin, is_fraud)]
+            derivatives = self.loss.derivatives(margin, is_fraud)
+            figures += [np.bincount(leaves, values, len(tree.value)) for values in derivatives]
             margin += tree.value[leaves]
         if number == self.proposer:
             figures += [part for tree in self._propose(features, is_fraud, margin) for part in tree]

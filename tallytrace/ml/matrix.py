@@ -63,8 +63,8 @@ class Scaling:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the table ``scaling`` in ``folder``, with one row per feature."""
         pairs = F.arrays_zip(F.lit(list(self.means)).alias("mean"), F.lit(list(self.deviations)).alias("deviation"))
-        table = spark.range(0, 1, 1, 1).select(F.posexplode(pairs).alias("position", "pair")).select("position", "pair.*")
-        table.write.mode("overwrite").parquet(f"{folder}/scaling")
+        table = spark.range(1, numPartitions=1).select(F.posexplode(pairs).alias("position", "pair"))
+        table.select("position", "pair.*").write.mode("overwrite").parquet(f"{folder}/scaling")
 
     def apply(self, matrix: DataFrame) -> DataFrame:
         """Centre and scale the ``features`` of any matrix."""

@@ -65,7 +65,9 @@ def with_holdout(matrix: DataFrame, seed: int = SEED) -> DataFrame:
     return with_folds(matrix, seed=seed).withColumn("held_out", F.col("fold") == 1).drop("fold")
 
 
-def cross_validate(matrix: DataFrame, learners: Mapping[str, Learner], n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
+def cross_validate(
+    matrix: DataFrame, learners: Mapping[str, Learner], n_folds: int = N_FOLDS, seed: int = SEED
+) -> DataFrame:
     """Score each document once per learner, by the model that didn't see its fold.
 
     Oversampling and scaling see the training folds only, and are done once per fold for all learners.

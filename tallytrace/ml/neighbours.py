@@ -67,12 +67,14 @@ def _search(points: DataFrame, k: int, slack: float) -> DataFrame:
         cell = cell.sort_by("doc_id")
         rows, distances = nearest_points(as_matrix(visitors["features"]), as_matrix(cell["features"]), k + 1)
         owners = visitors["doc_id"].take(np.arange(len(visitors)).repeat(rows.shape[1]))
-        return pa.table({"doc_id": owners, "neighbour_doc": cell["doc_id"].take(rows.ravel()), "distance": distances.ravel()})
+        others = cell["doc_id"].take(rows.ravel())
+        return pa.table({"doc_id": owners, "neighbour_doc": others, "distance": distances.ravel()})
 
     placed = "doc_id string, features array<double>, cell bigint"
     visits = points.mapInArrow(to_own_cell, placed).groupBy("cell").applyInArrow(to_cells_in_reach, placed)
     cells = points.mapInArrow(to_own_cell, placed).groupBy("cell")
-    return visits.groupBy("cell").cogroup(cells).applyInArrow(search_cell, "doc_id string, neighbour_doc string, distance double")
+    pairs = "doc_id string, neighbour_doc string, distance double"
+    return visits.groupBy("cell").cogroup(cells).applyInArrow(search_cell, pairs)
 
 
 def _grow_tree(points: DataFrame) -> Split | int:

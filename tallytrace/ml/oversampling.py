@@ -25,7 +25,8 @@ def oversample(matrix: DataFrame, n_neighbours: int = 3, seed: int = SEED) -> Da
     sizes = class_sizes(matrix)
     n_minority, n_missing = min(sizes), max(sizes) - min(sizes)
     provenance = {"base_doc": "string", "neighbour_doc": "string", "fraction": "double", "synthetic_no": "bigint"}
-    real = matrix.select("doc_id", "is_fraud", "features", *(F.lit(None).cast(t).alias(n) for n, t in provenance.items()))
+    no_provenance = (F.lit(None).cast(kind).alias(name) for name, kind in provenance.items())
+    real = matrix.select("doc_id", "is_fraud", "features", *no_provenance)
     if n_minority < 2 or not n_missing:
         return real
 
@@ -36,7 +37,8 @@ def oversample(matrix: DataFrame, n_neighbours: int = 3, seed: int = SEED) -> Da
         nearest_neighbours(minority, k)
         .join(minority, "doc_id")
         .join(minority.drop("position").toDF("neighbour_doc", "neighbour"), "neighbour_doc")
-        .selectExpr(f"position * {k} + rank - 1 AS segment", "doc_id AS base_doc", "neighbour_doc", "features", "neighbour")
+        .withColumn("segment", F.col("position") * k + F.col("rank") - 1)
+        .select("segment", F.col("doc_id").alias("base_doc"), "neighbour_doc", "features", "neighbour")
     )
     draws = matrix.sparkSession.range(n_missing).select(
         F.col("id").alias("synthetic_no"),

@@ -15,8 +15,10 @@ from tallytrace.functions.draws import shuffle_key
 from tallytrace.ml.matrix import Scaling
 from tallytrace.ml.oversampling import class_sizes, oversample
 
-MIN_ROWS_PER_PARTITION = 4_000
-MAX_ROWS_PER_PARTITION = 100_000
+MAX_ROWS_PER_PARTITION = 500_000
+
+# The fewest partitions from a number of rows on. Learners run hundreds of jobs, so tiny tasks cost much.
+_PARTITIONS = {0: 2, 32_000: 8, 1_000_000: 64, 16_000_000: 512}
 
 
 @dataclass(frozen=True)
@@ -70,5 +72,5 @@ def training_set(matrix: DataFrame, seed: int = SEED) -> Iterator[TrainingSet]:
 
 def deal_out(rows: DataFrame, n_rows: int) -> DataFrame:
     """Partition and order training rows by their key, in a way that doesn't depend on the cluster's size."""
-    n_partitions = max(ceil(n_rows / MAX_ROWS_PER_PARTITION), 8 if n_rows > 8 * MIN_ROWS_PER_PARTITION else 2)
+    n_partitions = max(ceil(n_rows / MAX_ROWS_PER_PARTITION), *(n for size, n in _PARTITIONS.items() if n_rows >= size))
     return rows.repartition(n_partitions, "row_key").sortWithinPartitions("row_key")

@@ -95,6 +95,21 @@ def quality_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_line_ids(lines: DataFrame) -> DataFrame:
+    """Each repeated line id with its number of lines and of different ``n_versions`` among them.
+
+    One version means that a line was sent again, and inflates its document's total. Several mean
+    that different lines claim one position.
+    """
+    return (
+        lines.groupBy("line_item_id", *(field.clean for field in LEDGER_FIELDS))
+        .agg(F.count("*").alias("n_lines"), F.min("row_id").alias("row_id"))
+        .groupBy("line_item_id")
+        .agg(F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_versions"), F.min("row_id").alias("first_row_id"))
+        .where(F.col("n_lines") > 1)
+    )
+
+
 def fraud_subset(rows: DataFrame) -> DataFrame:
     """The rows that are flagged as fraud."""
     return rows.where(F.col("is_fraud") == 1)

@@ -33,7 +33,8 @@ def circular_payments(postings: DataFrame, limits: Thresholds = DEFAULTS) -> Dat
     for role in _VENDOR_OF_ROLE:
         matches = spread(matches.join(bundles.toDF(*_cell_of(role), f"{role}_members"), _cell_of(role)))
     for role in _VENDOR_OF_ROLE:
-        matches = matches.drop(f"{role}_doc").select("*", F.inline(f"{role}_members").alias(f"{role}_doc", f"{role}_amount"))
+        member = F.inline(f"{role}_members").alias(f"{role}_doc", f"{role}_amount")
+        matches = matches.drop(f"{role}_doc").select("*", member)
     return matches.select("source_file", *_match_columns())
 
 
@@ -55,7 +56,8 @@ def shortest_cycles(postings: DataFrame, per_run: int = 100, limits: Thresholds
     copies = F.explode(F.sequence(F.lit(1), F.least("typed_edges", F.lit(per_run))))
     edges = top_per_group(_eligible(postings).withColumn("copy", copies), _CELL, ["doc_id"], per_run)
     for role in _VENDOR_OF_ROLE:
-        documents = edges.select(*_CELL, "doc_id", "total_amount").toDF(*_cell_of(role), f"{role}_doc", f"{role}_amount")
+        names = (*_cell_of(role), f"{role}_doc", f"{role}_amount")
+        documents = edges.select(*_CELL, "doc_id", "total_amount").toDF(*names)
         matches = best(matches.drop(f"{role}_doc").join(documents, _cell_of(role)))
     return matches.select("source_file", "rank", *_match_columns())
 
@@ -111,7 +113,11 @@ def _tracks(postings: DataFrame, limits: Thresholds) -> DataFrame:
     cells = (
         _eligible(postings)
         .groupBy(*_CELL)
-        .agg(F.sum("typed_edges").alias("edges"), F.max("total_amount").alias("top"), F.min("doc_id").alias("least_doc"))
+        .agg(
+            F.sum("typed_edges").alias("edges"),
+            F.max("total_amount").alias("top"),
+            F.min("doc_id").alias("least_doc"),
+        )
     )
     pauses = (
         with_neighbourhood(cells, _VENDOR, "second", lambda w: {"until": F.lead(second).over(w)}, after=window)

@@ -35,13 +35,15 @@ def is_dense(limits: Thresholds = DEFAULTS) -> Column:
     return F.col("density_1min") >= limits.dense_documents
 
 
+def document_densities(documents: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
+    """The two densities of every document."""
+    neighbours = with_neighbours(in_run_order(documents), ["second"], after=limits.density_lookahead)
+    return neighbours.withColumns(density_columns(limits)).select("doc_id", *HORIZONS)
+
+
 def transaction_density(documents: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Densities, their score and the burst flag for every document."""
-    densities = materialize(
-        with_neighbours(in_run_order(documents), ["second"], after=limits.density_lookahead)
-        .withColumns(density_columns(limits))
-        .select("doc_id", *HORIZONS)
-    )
+    densities = materialize(document_densities(documents, limits))
     peaks = densities.agg(*(F.max(name).alias(name) for name in HORIZONS)).first().asDict()
     return densities.withColumns({"density_score": density_score(peaks), "high_density": is_dense(limits)})
 

@@ -53,7 +53,8 @@ def measure_documents(graph: DocumentGraph, limits: Thresholds = DEFAULTS) -> Da
     postings = vendor_postings(DocumentGraph(timeline, graph.vendor_links))
     reach = limits.max_chain_length
     measured = (
-        with_neighbours(amounts.with_run_zscore(timeline), ["second"], before=reach, after=max(reach, limits.density_lookahead))
+        amounts.with_run_zscore(timeline)
+        .transform(with_neighbours, ["second"], before=reach, after=max(reach, limits.density_lookahead))
         .transform(_with_structure)
         .withColumns(density.density_columns(limits))
         .transform(chains.with_chain_features, limits)
@@ -114,7 +115,9 @@ def vendor_pattern_features(postings: DataFrame, limits: Thresholds = DEFAULTS)
     )
 
 
-def shortlist_features(graph: DocumentGraph, sizes: Shortlists = Shortlists(), limits: Thresholds = DEFAULTS) -> DataFrame:
+def shortlist_features(
+    graph: DocumentGraph, sizes: Shortlists = Shortlists(), limits: Thresholds = DEFAULTS
+) -> DataFrame:
     """Cycle, lapping and chain features from the review shortlists alone, for the documents on them."""
     documents = materialize(graph.documents.select("doc_id", "source_file", "timestamp", "total_amount", "is_fraud"))
     postings = vendor_postings(DocumentGraph(documents, graph.vendor_links))

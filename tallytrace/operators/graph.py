@@ -80,7 +80,12 @@ def line_tallies(lines: DataFrame, vendor_types: Mapping[str, str] = schema.VEND
     before a shuffle, where a huge document shrinks to a row per partition, or days apart.
     """
     typed_vendor = F.when(F.col("transaction_type").isin(*vendor_types), F.col("vendor_id"))
-    counted = dict(zip(("line_count", *DEGREE_COLUMNS), ("line_position", typed_vendor, "gl_account_id", "material_id")))
+    counted = {
+        "line_count": F.col("line_position"),
+        "vendor_edges": typed_vendor,
+        "account_edges": F.col("gl_account_id"),
+        "material_edges": F.col("material_id"),
+    }
     placed = {name: F.col(name) for name in _FIRST_VALUES}
     placed |= {"label": F.when(F.col("is_fraud") == 1, F.col("label")), "last_vendor": typed_vendor}
     return lines.select(
@@ -88,8 +93,8 @@ def line_tallies(lines: DataFrame, vendor_types: Mapping[str, str] = schema.VEND
         F.col("amount").alias("total_amount"),
         F.col("datetime").alias("timestamp"),
         "is_fraud",
-        *(F.isnotnull(value).cast("bigint").alias(name) for name, value in counted.items()),
-        *(F.when(value.isNotNull(), F.struct("row_id", value.alias("value"))).alias(name) for name, value in placed.items()),
+        *(value.isNotNull().cast("bigint").alias(name) for name, value in counted.items()),
+        *(_with_row_id(value).alias(name) for name, value in placed.items()),
     )
 
 
@@ -192,5 +197,9 @@ def _mentions(lines: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_row_id(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.struct("row_id", value.alias("value")))
+
+
 def _is_typed() -> Column:
     return F.col("edge_type") != schema.UNTYPED_VENDOR_EDGE

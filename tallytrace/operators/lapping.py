@@ -68,11 +68,14 @@ def closest_pairs(postings: DataFrame, limit: int = 500, limits: Thresholds = DE
     )
     eligible = _eligible(postings)
     member = F.struct("total_amount", "doc_id", "lapping_edges")
+    block = block_of(F.col("second"), limits.window_seconds)
+    in_reach = F.explode(F.array(block, block + limits.window_seconds))
     firsts = eligible.join(F.broadcast(starts), "doc_id", "left_semi").select(
-        *_VENDOR, F.col("second").alias("start"), member.alias("earlier")
+        *_VENDOR, in_reach.alias("block"), F.col("second").alias("start"), member.alias("earlier")
     )
+    partners = eligible.select(*_VENDOR, block.alias("block"), "second", member.alias("later"))
     pairs = (
-        lookup_join(eligible.select(*_VENDOR, "second", member.alias("later")), firsts, _VENDOR)
+        lookup_join(partners, firsts, [*_VENDOR, "block"])
         .where((F.col("second") - F.col("start")).between(1, limits.window_seconds))
         .transform(_keep_similar, limits)
         .withColumn("n_matches", F.explode(F.sequence(F.lit(1), F.least("n_matches", F.lit(limit)))))
@@ -155,7 +158,8 @@ def lapping_score(most_pairs: Column, limits: Thresholds = DEFAULTS) -> Column:
 def lapping_features(roles: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """``lapping_measures`` with their ``lapping_score``."""
     measures = materialize(lapping_measures(roles))
-    return measures.withColumn("lapping_score", lapping_score(measures.agg(F.max("lapping_pair_count")).scalar(), limits))
+    most_pairs = measures.agg(F.max("lapping_pair_count")).scalar()
+    return measures.withColumn("lapping_score", lapping_score(most_pairs, limits))
 
 
 def _eligible(postings: DataFrame) -> DataFrame:

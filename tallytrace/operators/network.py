@@ -61,7 +61,7 @@ def page_rank(documents: DataFrame, edges: DataFrame, damping: float = 0.85, ite
         previous = materialize(state) if step and (iterations - step) % PASSES_PER_CHECKPOINT == 0 else state
         received = _send(previous, links, *(("document", "entity") if step % 2 else ("entity", "document")))
         state = received.withColumns(
-            {"value": base[step] + damping * F.col("value"), "next_value": base[step + 1] + damping * F.col("next_value")}
+            {name: base[step + ahead] + damping * F.col(name) for ahead, name in enumerate(("value", "next_value"))}
         )
     final = state.select("node", "value").union(previous.select("node", "next_value"))
     centrality = F.coalesce("value", F.lit(base[iterations])).alias("centrality")

@@ -59,7 +59,8 @@ def _components(transfers: DataFrame) -> DataFrame:
         n_edges, largest = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
         large = sizes.where(F.col("count") > EDGES_PER_TASK).select(*_PART)
         n_tasks = max(parallelism, n_edges // EDGES_PER_TASK + 1)
-        small = lookup_join(edges, large, _PART, "left_anti").withColumn("task", F.pmod(F.xxhash64(*_PART), F.lit(n_tasks)))
+        task = F.pmod(F.xxhash64(*_PART), F.lit(n_tasks))
+        small = lookup_join(edges, large, _PART, "left_anti").withColumn("task", task)
         solved.append(small.groupBy("task").applyInArrow(label_components, RESULT_SCHEMA))
         if largest <= EDGES_PER_TASK:
             return reduce(DataFrame.unionByName, solved)

@@ -59,6 +59,11 @@ def transaction_density(spark: SparkSession, data_dir: str, limits: Thresholds =
     return density.transaction_density(document_nodes(spark, data_dir), limits)
 
 
+def high_density_documents(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULTS) -> DataFrame:
+    """List only the documents that a burst of others follows within one minute."""
+    return density.document_densities(document_nodes(spark, data_dir), limits).where(density.is_dense(limits))
+
+
 def vendor_bursts(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Find the moments at which one vendor gets more documents than a person could enter."""
     return density.vendor_bursts(ledger_postings(spark, data_dir), limits)

@@ -32,10 +32,16 @@ def ingest_ledger_files(spark: SparkSession, data_dir: str, output_dir: str | No
     status = F.when(F.col("broken_record").isNull(), "accepted").otherwise("quarantined")
     write_table(records.withColumn("status", status), folder, "landed_records", partition_by=["status"])
     stored = read_table(spark, folder, "landed_records")
-    write_csv(stored.where("status = 'quarantined'").select("source_file", "record_no", "broken_record"), folder, "quarantine")
+    quarantined = stored.where("status = 'quarantined'").select("source_file", "record_no", "broken_record")
+    write_csv(quarantined, folder, "quarantine")
     return stored.where("status = 'accepted'").drop("status", "broken_record")
 
 
+def explore_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the landed CSV files and profile each as ``explore_ledger`` does, before it joins the ledger."""
+    return profiling.file_profile(landing.as_raw_lines(ingest_ledger_files(spark, data_dir, output_dir)))
+
+
 def dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed CSV files with their kind, size and shape."""
     return landing.catalog(read_table(spark, data_dir, "ledger_files"))

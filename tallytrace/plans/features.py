@@ -31,7 +31,9 @@ def extract_feature_table(
     return export_features(extract_graph(spark, data_dir), f"{folder}/{EXTRACT_FEATURES}", limits, labelled=False)
 
 
-def export_features(graph: DocumentGraph, folder: str, limits: Thresholds = DEFAULTS, labelled: bool = True) -> DataFrame:
+def export_features(
+    graph: DocumentGraph, folder: str, limits: Thresholds = DEFAULTS, labelled: bool = True
+) -> DataFrame:
     """Write the feature table of ``graph`` and a summary per detector to ``folder``; return the table.
 
     A labelled ledger also gets its fraud rows, its class distribution and its feature means by class.

@@ -35,6 +35,11 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.quality_report(ledger_lines(spark, data_dir))
 
 
+def duplicate_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the line ids that occur more than once, telling lines sent again from conflicting ones."""
+    return cleaning.duplicate_line_ids(cleaning.standardize(read_table(spark, data_dir, "ledger_lines")))
+
+
 def document_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll lines up into one node per document, with its total, time, type and fraud label."""
     return graph.document_nodes(ledger_lines(spark, data_dir))
@@ -92,20 +97,22 @@ def export_graph(lines: DataFrame, folder: str) -> DataFrame:
         log.warning("%d lines repeat an earlier line id; they are kept", quality.n_duplicate_ids)
 
     names = [*graph_files.NODE_FILES, *graph_files.EDGE_FILES]
-    outputs = {"master_cleaned": written["master_cleaned"]} | {n: graph_files.read_graph_file(spark, folder, n) for n in names}
+    outputs = {name: graph_files.read_graph_file(spark, folder, name) for name in names}
+    outputs["master_cleaned"] = written["master_cleaned"]
     return reduce(DataFrame.unionByName, (_control_totals(name, rows) for name, rows in outputs.items()))
 
 
 def _graph_tables(lines: DataFrame) -> dict[str, DataFrame]:
     documents = materialize(graph.document_nodes(lines))
     as_nodes = documents.withColumnsRenamed({"doc_id": "node_id", "doc_number": "name"})
-    as_edges = timeline.temporal_edges(documents).withColumnsRenamed({"start_doc": "start_id", "end_doc": "end_id"})
+    ends = {"doc_id": "start_id", "start_doc": "start_id", "end_doc": "end_id"}
+    as_edges = timeline.temporal_edges(documents).withColumnsRenamed(ends)
     nodes = {
         name: as_nodes if label == DOCUMENT else graph.entity_nodes(lines, [label])
         for name, (label, _) in graph_files.NODE_FILES.items()
     }
     edges = {
-        name: as_edges if label == DOCUMENT else graph.entity_edges(lines, [label]).withColumnRenamed("doc_id", "start_id")
+        name: as_edges if label == DOCUMENT else graph.entity_edges(lines, [label]).withColumnsRenamed(ends)
         for name, (label, _) in graph_files.EDGE_FILES.items()
     }
     return nodes | edges

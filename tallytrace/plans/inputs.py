@@ -42,7 +42,9 @@ def extracted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.vendor_lines(read_table(spark, data_dir, "bkpf"), read_table(spark, data_dir, "bseg"))
 
 
-def extract_graph(spark: SparkSession, data_dir: str, vendor_types: Mapping[str, str] = VENDOR_EDGE_TYPES) -> DocumentGraph:
+def extract_graph(
+    spark: SparkSession, data_dir: str, vendor_types: Mapping[str, str] = VENDOR_EDGE_TYPES
+) -> DocumentGraph:
     """The documents and vendor links of the unlabelled ledger."""
     return DocumentGraph.from_lines(extract.clean_extract(materialize(extracted_lines(spark, data_dir))), vendor_types)
 

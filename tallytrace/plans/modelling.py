@@ -123,7 +123,8 @@ def explain_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model, patterns = run_together(
         spark, [lambda: FraudModel.train(matrix.where("NOT held_out"), learners.cost_sensitive_boosting), find_patterns]
     )
-    flagged = materialize(model.score(matrix).where(F.col("prediction") == 1).join(matrix.select("doc_id", "features"), "doc_id"))
+    alerts = model.score(matrix).where(F.col("prediction") == 1)
+    flagged = materialize(alerts.join(matrix.select("doc_id", "features"), "doc_id"))
     return (
         flagged.join(explanations.top_features(model, flagged, matrix), "doc_id")
         .join(patterns, "doc_id")
@@ -154,7 +155,8 @@ def score_extract_documents(spark: SparkSession, data_dir: str, output_dir: str
             lambda: features_of(extract_graph(spark, data_dir)),
         ],
     )
-    scored = FraudModel.load(spark, folder).score(table.select("doc_id", "total_amount", feature_vector().alias("features")))
+    documents = table.select("doc_id", "total_amount", feature_vector().alias("features"))
+    scored = FraudModel.load(spark, folder).score(documents)
     ranked = with_position(materialize(scored), [F.desc("score"), "doc_id"], "rank")
     return ranked.withColumn("rank", F.col("rank") + 1)
 

@@ -76,12 +76,14 @@ def stream_graph_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return GraphLoader(spark, folder).catch_up(*_replay_all(spark, data_dir, arrivals, folder))
 
 
-def stream_extract_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_extract_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 4
+) -> DataFrame:
     """Join a stream of headers to a stream of items, and append vendor lines as both sides arrive."""
     folder = output_folder(spark, output_dir, "stream_extract_lines")
     # These tables record no time of arrival, so they are replayed in unrelated, scrambled orders.
     arrivals = {"bkpf": F.hash("belnr"), "bseg": F.hash("belnr", "buzei")}
-    lines = vendor_lines(*_replay_all(spark, data_dir, arrivals, folder))
+    lines = vendor_lines(*_replay_all(spark, data_dir, arrivals, folder), shards=shards)
     return LineArchive(spark, folder).catch_up(lines.drop(*BOOK_KEY))
 
 
@@ -91,4 +93,5 @@ def _follow_ledger(job: StreamJob, data_dir: str) -> DataFrame:
 
 
 def _replay_all(spark: SparkSession, data_dir: str, arrivals: dict[str, Column], folder: str) -> list[DataFrame]:
-    return run_together(spark, [partial(replay, spark, data_dir, table, order, folder) for table, order in arrivals.items()])
+    replays = [partial(replay, spark, data_dir, table, order, folder) for table, order in arrivals.items()]
+    return run_together(spark, replays)

@@ -2,12 +2,14 @@
 
 Spark's CSV reader applies one header to all files of a scan, so it would need a scan per layout.
 Here files are rows of ``(file_name, file_text)``, and one plan splits them all with built-in
-regular expressions, matching each file's columns by its own header.
+regular expressions, matching each file's columns by its own header. For a few files that are too
+large to be one value each, see ``tallytrace.sources.exports``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallytrace.distributed.joins import spread
 from tallytrace.schema import LEDGER_FIELDS
 
 DICTIONARY_FILE = "column_information.csv"
@@ -23,7 +25,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.read.format("binaryFile")
         .load(folder)
-        .select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string").alias("file_text"))
+        .selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS file_text")
     )
 
 
@@ -47,7 +49,8 @@ def ledger_records(files: DataFrame) -> DataFrame:
     """One row per record of the data files, with the ledger fields under their clean names.
 
     A record with more fields than its header can't be trusted to line up. It has its text in
-    ``broken_record``, which is null for all others.
+    ``broken_record``, which is null for all others. Records are dealt out before their fields are
+    split, so one large file doesn't keep a single task busy.
     """
     header = F.col("header")
     slots = [F.nullif(F.array_position(header, field.header), F.lit(0)).cast("int") for field in LEDGER_FIELDS]
@@ -58,6 +61,7 @@ def ledger_records(files: DataFrame) -> DataFrame:
         .select("file_name", "records", F.array_size(header).alias("width"), F.array(*slots).alias("slots"))
         .select("file_name", "width", "slots", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
+        .transform(spread)
         .withColumn("fields", _split_fields(F.col("record")))
     )
     return records.select(
@@ -71,6 +75,12 @@ def ledger_records(files: DataFrame) -> DataFrame:
     )
 
 
+def as_raw_lines(records: DataFrame) -> DataFrame:
+    """Landed records in the shape of raw lines, ready for profiling and cleaning."""
+    fields = (F.col(field.clean).alias(field.raw) for field in LEDGER_FIELDS)
+    return records.select(F.col("record_no").alias("row_id"), "source_file", *fields)
+
+
 def _is_listed() -> Column:
     return F.col("file_name").endswith(".csv") & (F.col("file_name") != DICTIONARY_FILE)
 

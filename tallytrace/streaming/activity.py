@@ -56,7 +56,8 @@ class RapidEpisodes(UpdatingJob):
         return self._episodes().read()
 
     def _transform(self, lines: DataFrame) -> DataFrame:
-        return document_nodes(lines).dropna(subset="timestamp").select("doc_id", "source_file", "timestamp", "total_amount")
+        dated = document_nodes(lines).dropna(subset="timestamp")
+        return dated.select("doc_id", "source_file", "timestamp", "total_amount")
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
         second = ("source_file", "timestamp")

@@ -51,7 +51,8 @@ class VendorAlerts(UpdatingJob):
 
     def _transform(self, lines: DataFrame) -> DataFrame:
         graph = DocumentGraph.from_lines(lines)
-        documents = graph.documents.select("doc_id", "source_file", F.unix_seconds("timestamp").alias("second"), "total_amount")
+        second = F.unix_seconds("timestamp").alias("second")
+        documents = graph.documents.select("doc_id", "source_file", second, "total_amount")
         return _as_one_stream(DocumentGraph(documents, graph.vendor_links.drop("amount_sum")))
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
@@ -154,4 +155,5 @@ class FraudScores(UpdatingJob):
         measured = measure_documents(DocumentGraph(known, links.read(same_as(known, "doc_id"))), self.limits)
         table = feature_table(arrived(measured), self.limits, self.peaks)
         scored = self.model.score(table.withColumn("features", feature_vector()))
-        self.scores().upsert(batch, scored.withColumns({"alert": F.col("prediction") == 1, "scored_in_batch": F.lit(batch)}))
+        outcome = {"alert": F.col("prediction") == 1, "scored_in_batch": F.lit(batch)}
+        self.scores().upsert(batch, scored.withColumns(outcome))

@@ -1,6 +1,7 @@
 """Streams from a folder into which Parquet files arrive."""
 
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,27 +9,31 @@ from pyspark.sql import functions as F
 from tallytrace.distributed import filesystem
 from tallytrace.sources.tables import SCHEMAS, read_table
 
+_MIN_FILES_PER_BATCH = 4
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The files that arrive in ``folder``, oldest first, with the declared schema of ``table``."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, arrival: Column, folder: str, n_batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, table: str, arrival: Column, folder: str, n_batches: int = 3
+) -> DataFrame:
     """Stream a whole stored table in order of the whole number ``arrival``, to backfill a job.
 
     The table is copied to an inbox in ``folder`` in ``n_batches`` equal spans of ``arrival``. A job that
     is resumed finds the inbox complete and leaves it as it is.
     """
-    inbox = f"{folder}/inbox/{table}"
+    attempts = f"{folder}/inbox/{table}"
+    complete = filesystem.done_folders(spark, attempts)
+    inbox = f"{attempts}/{complete[0] if complete else uuid4().hex}"
     rows = read_table(spark, data_dir, table)
-    n_files = max(rows.rdd.getNumPartitions(), 2)
-    if not filesystem.is_done(spark, inbox):
+    n_files = max(rows.rdd.getNumPartitions(), _MIN_FILES_PER_BATCH)
+    if not complete:
         first, last = (value or 0 for value in rows.agg(F.min(arrival), F.max(arrival)).first())
         starts = [first + (last + 1 - first) * step // n_batches for step in range(n_batches + 1)]
-        for step, (start, stop) in enumerate(pairwise(starts)):
-            part = rows.where(arrival.between(start, stop - 1)).repartition(n_files)
-            part.write.mode("overwrite").parquet(f"{inbox}/part_{step}")
+        for start, stop in pairwise(starts):
+            rows.where(arrival.between(start, stop - 1)).repartition(n_files).write.mode("append").parquet(inbox)
         filesystem.mark_done(spark, inbox)
     return read_inbox(spark, inbox, table, n_files)

@@ -7,7 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallytrace.distributed.concurrency import run_together
 from tallytrace.distributed.scratch import materialize
 from tallytrace.operators.graph import PropertyGraph, document_nodes
-from tallytrace.operators.loading import NODE_KEY, edge_ends, node_degrees, typed_edges, typed_nodes, unique_nodes, with_endpoint_check
+from tallytrace.operators.loading import (
+    NODE_KEY,
+    edge_ends,
+    node_degrees,
+    typed_edges,
+    typed_nodes,
+    unique_nodes,
+    with_endpoint_check,
+)
 from tallytrace.schema import DOCUMENT_SCHEMA
 from tallytrace.sources.change_log import ChangeLog, same_as
 from tallytrace.sources.tables import SCHEMAS
@@ -66,7 +74,8 @@ class GraphLoader(UpdatingJob):
 
     def _transform(self, nodes: DataFrame, edges: DataFrame) -> DataFrame:
         changed_nodes = unique_nodes(typed_nodes(nodes)).select(F.struct("*").alias("node"))
-        return changed_nodes.unionByName(typed_edges(edges).select(F.struct("*").alias("edge")), allowMissingColumns=True)
+        new_edges = typed_edges(edges).select(F.struct("*").alias("edge"))
+        return changed_nodes.unionByName(new_edges, allowMissingColumns=True)
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
         nodes, stored, waiting = self._nodes(), self._edges("edges"), self._edges("waiting")

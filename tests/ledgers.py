@@ -22,7 +22,20 @@ RECEIPT = "Materialzugang"
 PAYMENT = "Zahlung"
 
 FIRST_DAY = datetime(2026, 1, 1, tzinfo=UTC)
-AWKWARD_TEXTS = (" padded ", " ", "007", 'say "hi", twice', "two\nlines", "dos\r\nline", "lone\rreturn", "ends\r", "#1", "a\\", '"', "Ünï€𝄞")
+AWKWARD_TEXTS = (
+    " padded ",
+    " ",
+    "007",
+    'say "hi", twice',
+    "two\nlines",
+    "dos\r\nline",
+    "lone\rreturn",
+    "ends\r",
+    "#1",
+    "a\\",
+    '"',
+    "Ünï€𝄞",
+)
 
 
 def line(doc, second, amount="100", vendor=None, kind=INVOICE, run="a.csv", **others) -> dict:
@@ -64,7 +77,8 @@ def crowded_lines(n_documents: int = 260, seed: int = 1) -> list[dict]:
     lines = []
     for number in range(n_documents):
         run = draw.choice(["a.csv", "a.csv", "b.csv"])
-        second = draw.choice([1200, draw.randrange(1190, 1230), draw.randrange(0, 3000, 50), draw.randrange(3000), None])
+        seconds = [1200, draw.randrange(1190, 1230), draw.randrange(0, 3000, 50), draw.randrange(3000), None]
+        second = draw.choice(seconds)
         for position in range(draw.choice([1, 1, 2, 3])):
             lines.append(
                 line(
@@ -92,8 +106,8 @@ def add_odd_rows(source: str, folder: Path) -> str:
         **_odd_deliveries(),
         **_odd_headers_and_items(),
         "trial_scores": [
-            {"doc_id": doc, "model_name": "Unnumbered", "fold": fold, "is_fraud": label, "score": score, "prediction": 2}
-            for doc, fold, label, score in [("a", 1, 1, float("nan")), ("b", 1, 0, None), ("c", 2, 1, 0.0), ("d", 2, 7, -0.0)]
+            {"doc_id": str(n), "model_name": "Plain", "fold": n // 2, "is_fraud": y, "score": score, "prediction": 2}
+            for n, (y, score) in enumerate([(1, float("nan")), (0, None), (1, 0.0), (7, -0.0)], start=2)
         ],
     }
     for path in Path(source).glob("*.parquet"):
@@ -117,7 +131,7 @@ def _odd_lines() -> list[dict]:
     return [
         *(line(f"amount{n}", 10 * n, amount, "V1", run="odd.csv") for n, amount in enumerate(amounts)),
         *(line(f"time{n}", None, run="odd.csv", erfassungsuhrzeit=time) for n, time in enumerate(times)),
-        *(line(text, 500, vendor=text, run="odd.csv", sachkonto=text, material=text, label=text) for text in AWKWARD_TEXTS),
+        *(line(t, 500, vendor=t, run="odd.csv", sachkonto=t, material=t, label=t) for t in AWKWARD_TEXTS),
         # Both lines have the document id odd_1_2 and the account id odd_1_9; the first one arrives last.
         line("2", 700, vendor="V1", run="odd_1.csv", sachkonto="9", received_at=late),
         line("1_2", 40, vendor="V2", run="odd.csv", sachkonto="1_9"),
@@ -139,7 +153,8 @@ def _odd_deliveries() -> dict[str, list[dict]]:
         "import_nodes": [
             node(4, "Document", "0", node_name="second", is_fraud="true"),
             node(3, "Document", "0", node_name="", line_count=" +7 ", posted_at="2026-02-30T00:00:00", is_fraud="TRUE"),
-            node(4, "Document", "00", line_count="1.0", posted_at="2024-02-29T23:59:59", total_amount="1e3", is_fraud="1"),
+            node(4, "Document", "00", line_count="1.0", posted_at="2024-02-29T23:59:59", is_fraud="1"),
+            node(4, "Document", "000", total_amount="1e3"),
             node(4, "Vendor", "0", node_name=None),
             node(1, "Vendor", "0", node_name="overwritten"),
             node(2, "Plant", "0"),

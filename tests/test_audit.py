@@ -24,7 +24,8 @@ def test_a_stopped_audit_resumes_and_its_report_agrees_with_its_files(spark, sma
     (tmp_path / "model_comparison" / "part-0.csv").write_text("half-written, made up for the test")
     for finished in ("format_ledger_graph", "load_import_files", "export_features", "export_importances"):
         monkeypatch.setattr(audit, finished, stop)
-    (report,) = audit.audit_ledger(spark, small_data, str(tmp_path), {"decision_tree": learners.decision_tree}).collect()
+    one_tree = {"decision_tree": learners.decision_tree}
+    (report,) = audit.audit_ledger(spark, small_data, str(tmp_path), one_tree).collect()
 
     labels = defined_result("document_nodes", small_data)["is_fraud"].to_pylist()
     predictions = read_table(spark, str(tmp_path), "held_out_scores").collect()
@@ -43,7 +44,8 @@ def test_a_stopped_audit_resumes_and_its_report_agrees_with_its_files(spark, sma
         "cv_folds": 5,
     }
     assert report.best_auc_roc > 0.7
-    assert json.loads("".join(path.read_text() for path in (tmp_path / "final_report").glob("*.json"))) == report.asDict()
+    written = "".join(path.read_text() for path in (tmp_path / "final_report").glob("*.json"))
+    assert json.loads(written) == report.asDict()
 
 
 def test_the_command_line_passes_thresholds_and_stores_the_result(spark, tmp_path, monkeypatch):

@@ -104,7 +104,13 @@ def test_splitting_crowded_keys_changes_no_result(spark, tmp_path):
 
 
 def test_an_empty_ledger_gives_empty_results_and_zero_totals(spark, tmp_path):
-    jobs = ["build_feature_table", "detector_summary", "format_ledger_graph", "shortlist_features", "stream_lapping_alerts"]
+    jobs = [
+        "build_feature_table",
+        "detector_summary",
+        "format_ledger_graph",
+        "shortlist_features",
+        "stream_lapping_alerts",
+    ]
     assert_match_definitions(spark, write_tables(tmp_path, ledger_lines=[]), jobs)
 
 

@@ -17,7 +17,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 @pytest.fixture
 def rows(spark):
     """Half of the rows have the key 0."""
-    return spark.range(-200, 200, numPartitions=16).selectExpr("id", "if(id % 2 = 0, 0, id % 7) AS key", "hash(id) % 5 AS value")
+    numbers = spark.range(-200, 200, numPartitions=16)
+    return numbers.selectExpr("id", "if(id % 2 = 0, 0, id % 7) AS key", "hash(id) % 5 AS value")
 
 
 def test_positions_count_through_all_ranges(rows):
@@ -28,7 +29,8 @@ def test_positions_count_through_all_ranges(rows):
 
 def test_running_totals_equal_a_window_over_the_group(rows):
     group = Window.partitionBy("key")
-    expected = rows.select("id", F.sum("value").over(group.orderBy("id")).alias("sum"), F.sum("value").over(group).alias("sum_overall"))
+    total = F.sum("value")
+    expected = rows.select("id", total.over(group.orderBy("id")).alias("sum"), total.over(group).alias("sum_overall"))
     actual = ordering.with_running_totals(rows, ["key"], ["id"], {"sum": "value"})
     assert_same_rows(actual.select(*expected.columns), expected)
 

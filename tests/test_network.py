@@ -23,7 +23,8 @@ def ledger(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def links(ledger):
     """Each node's neighbours, once per edge."""
-    links = defaultdict(list, {("Document", d): [] for d in defined_result("document_nodes", ledger)["doc_id"].to_pylist()})
+    documents = defined_result("document_nodes", ledger)["doc_id"].to_pylist()
+    links = defaultdict(list, {("Document", doc_id): [] for doc_id in documents})
     for edge in defined_result("entity_edges", ledger).to_pylist():
         document, entity = ("Document", edge["doc_id"]), (edge["end_label"], edge["end_id"])
         links[document].append(entity)

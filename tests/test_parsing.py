@@ -37,7 +37,13 @@ def test_amounts_round_to_cents_or_become_null(spark, ansi):
 
 def test_datetimes_must_be_real_and_exactly_formed(spark):
     valid = {"1970-01-02 00:00:01": 86401, "1969-12-31 23:59:59": -1, "2026-03-08 02:30:00": 1772937000}
-    invalid = ["2025-02-29 00:00:00", "2026-01-01 24:00:00", "2026-01-01T00:00:00", "2026-1-1 00:00:00", "0000-01-01 00:00:00"]
+    invalid = [
+        "2025-02-29 00:00:00",
+        "2026-01-01 24:00:00",
+        "2026-01-01T00:00:00",
+        "2026-1-1 00:00:00",
+        "0000-01-01 00:00:00",
+    ]
     seconds = apply(spark, lambda text: F.unix_seconds(parsing.parse_datetime(text, " ")), [*valid, *invalid])
     assert seconds == [*valid.values(), *[None] * len(invalid)]
 

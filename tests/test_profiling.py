@@ -42,4 +42,5 @@ def test_medians_of_huge_and_of_missing_amounts(spark, tmp_path):
     huge = [f"9999999999999999.9{cent}" for cent in (7, 8, 9)]
     lines = [*(line("1", 0, amount) for amount in huge), line("1", 0, "n/a", run="b.csv")]
     rows = approx_amount_median(spark, write_tables(tmp_path, ledger_lines=lines)).collect()
-    assert {row.source_file: row.median_amount for row in rows} == {"a.csv": Decimal(huge[1]), "ALL": Decimal(huge[1]), "b.csv": None}
+    middle = Decimal(huge[1])
+    assert {row.source_file: row.median_amount for row in rows} == {"a.csv": middle, "ALL": middle, "b.csv": None}

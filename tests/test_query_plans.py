@@ -35,7 +35,7 @@ def test_no_product_no_row_udf_and_no_window_over_a_whole_run(spark, small_data,
 
 def test_scans_read_only_the_columns_that_a_job_needs(spark, small_data):
     plan = plan_of(formatting.entity_nodes(spark, small_data))
-    assert "ReadSchema: struct<row_id:bigint,source_file:string,kreditor:string,sachkonto:string,material:string>" in plan
+    assert "struct<row_id:bigint,source_file:string,kreditor:string,sachkonto:string,material:string>" in plan
 
 
 def test_the_vendor_filter_reaches_the_scan(spark, small_data):

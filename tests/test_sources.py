@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallytrace.operators.graph import DocumentGraph
-from tallytrace.plans.exploration import dataset_catalog, ingest_ledger_files
+from tallytrace.plans.exploration import dataset_catalog, explore_landed_files, ingest_ledger_files
 from tallytrace.plans.formatting import LEDGER_IMPORT, format_ledger_graph
 from tallytrace.plans.inputs import ledger_graph
 from tallytrace.plans.loading import load_graph, load_import_files
@@ -17,12 +17,15 @@ from tallytrace.sources import change_log, landing
 from tallytrace.sources.change_log import ChangeLog
 from tallytrace.sources.csv_files import write_csv
 from tallytrace.sources.database import Database, SourceUnavailableError
+from tallytrace.sources.exports import read_ledger_csv
 from tallytrace.sources.tables import read_table
 from tests.comparison import assert_same_rows, csv_records, written_records
 from tests.ledgers import AWKWARD_TEXTS, line, write_tables
 
 LANDED = {
-    "reordered.csv": '\ufeff"Label",Extra,Belegnummer\r\n\r\n"a,""b""\r\nc",x,007\r\n,,\r\n"",y\r\n1,2,3,4\r\n \r\nback\\,z,9',
+    "reordered.csv": (
+        '﻿"Label",Extra,Belegnummer\r\n\r\n"a,""b""\r\nc",x,007\r\n,,\r\n"",y\r\n1,2,3,4\r\n \r\nback\\,z,9'
+    ),
     "long.csv": 'Belegnummer,Kreditor\n1,"' + 'x"",\n' * 50_000 + '"\n',
     "header only.csv": "\n\nBelegnummer\n",
     "empty.csv": "",
@@ -71,6 +74,25 @@ def test_a_landing_folder_reads_as_names_and_texts(spark, tmp_path):
     assert dict(landing.read_landing_folder(spark, str(tmp_path)).collect()) == {n: t for n, t in LANDED.items() if t}
 
 
+@pytest.mark.parametrize("quoted_line_breaks", [True, False])
+def test_exports_of_different_layouts_are_read_in_file_order(spark, tmp_path, quoted_line_breaks):
+    (tmp_path / "b +1.csv").write_text('Betrag Hauswaehr,Werk,Belegnummer\n"1,5",W1,007\n')
+    (tmp_path / "a.csv").write_text("Belegnummer\n" + "".join(f"{number}\n" for number in range(900)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    lines = read_ledger_csv(session, [str(path) for path in tmp_path.iterdir()], quoted_line_breaks)
+    assert sorted(lines.select("row_id", "source_file", "belegnummer", "betrag_hauswaehr").collect()) == [
+        *((number, "a.csv", str(number), None) for number in range(900)),
+        (900, "b +1.csv", "007", "1,5"),
+    ]
+
+
+def test_landed_files_are_profiled_like_ledger_files(spark, tmp_path):
+    files = [{"file_name": "a.csv", "file_text": "Erfassungsuhrzeit,Betrag Hauswaehr\n09:00:00,1\n08:00:00,4\n,x"}]
+    (profile,) = explore_landed_files(spark, write_tables(tmp_path, ledger_files=files)).collect()
+    assert profile == ("a.csv", 3, 0, 0, 0, 2, 1, ["09:00:00", "08:00:00"], 1, 4, 2.5, 2.5)
+
+
 def test_csv_outputs_keep_every_value(spark, tmp_path):
     moment = datetime(2026, 3, 8, 2, 30, tzinfo=UTC)
     values = [(text, Decimal("-0.01"), moment, 0.1 + 0.2, text) for text in AWKWARD_TEXTS] + [(None,) * 5]
@@ -154,7 +176,7 @@ def database(spark, tmp_path):
 
 def test_a_split_database_read_returns_every_row_once(spark, database):
     source, statement = database
-    numbers = [None, "", "o'clock", "o'clock", "o'clock", "a", "a ", "A", *["hot"] * 9, *(f"{n:03}" for n in range(9)), "z"]
+    numbers = [None, "", "a", "a ", "A", "z", *["o'clock"] * 3, *["hot"] * 9, *(f"{n:03}" for n in range(9))]
     values = ", ".join("(NULL)" if n is None else "('" + n.replace("'", "''") + "')" for n in numbers)
     statement.execute("CREATE TABLE numbers (belnr VARCHAR(10))")
     statement.execute(f"INSERT INTO numbers VALUES {values}")

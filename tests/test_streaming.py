@@ -89,7 +89,8 @@ def test_a_late_middle_document_completes_a_cycle(spark, tmp_path, post):
 
 def test_a_late_line_moves_a_document_and_splits_an_episode(spark, tmp_path, post):
     job = RapidEpisodes(spark, str(tmp_path))
-    assert [row[3:] for row in job.catch_up(post(*(line(str(n), 100 + 4 * n) for n in range(9)))).collect()] == [(9, 900)]
+    lines = post(*(line(str(n), 100 + 4 * n) for n in range(9)))
+    assert [row[3:] for row in job.catch_up(lines).collect()] == [(9, 900)]
     assert [row[3:] for row in sorted(job.catch_up(post(line("4", 96))).collect())] == [(5, 600), (4, 400)]
 
 
@@ -99,7 +100,8 @@ def test_edges_wait_for_their_nodes(spark, tmp_path, arrive):
 
     job = GraphLoader(spark, str(tmp_path))
     edges = arrive("import_edges", *({"start_id": "d", "end_label": "Vendor", "end_id": end} for end in "vvw"))
-    assert job.catch_up(arrive("import_nodes", node("Document", "d")), edges).collect() == [("Document", "d", None, 0, 0)]
+    loaded = job.catch_up(arrive("import_nodes", node("Document", "d")), edges)
+    assert loaded.collect() == [("Document", "d", None, 0, 0)]
     loaded = job.catch_up(arrive("import_nodes", node("Vendor", "v")), edges)
     assert sorted(loaded.collect()) == [("Document", "d", None, 2, 0), ("Vendor", "v", None, 0, 2)]
     assert [row.end_id for row in job.waiting_edges().collect()] == ["w"]
