@@ -51,13 +51,12 @@ def band_join(left: DataFrame, right: DataFrame, on: Sequence[str], start: str,
     """Pair each left row with the right rows whose ``time`` is 0 to ``width`` after its ``start``.
 
     Time is cut into blocks of ``width``, so a partner lies in the same block or the next, and the
-    block becomes part of the join key. The result keeps the left row's ``block`` and is partitioned
-    by ``on`` and ``block``, which a following window can reuse.
+    block becomes part of the join key.
     """
     own_block = block_of(F.col(time), width)
-    starts = left.withColumn("block", block_of(F.col(start), width))
-    partners = right.withColumn("block", F.explode(F.array(own_block, own_block - width)))
-    return starts.join(partners.hint("merge"), [*on, "block"]).where((F.col(time) - F.col(start)).between(0, width))
+    starts = left.withColumn("_block", block_of(F.col(start), width))
+    partners = right.withColumn("_block", F.explode(F.array(own_block, own_block - width)))
+    return starts.join(partners, [*on, "_block"]).where((F.col(time) - F.col(start)).between(0, width)).drop("_block")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

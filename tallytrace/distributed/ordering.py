@@ -14,6 +14,7 @@ from tallytrace.distributed.scratch import materialize
 from tallytrace.functions.keys import block_of
 
 Order = Sequence[Column | str]
+WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
 BLOCK_WIDTH = 4096
 
@@ -59,27 +60,21 @@ def with_running_totals(rows: DataFrame, group: Sequence[str], order: Order, tot
     )
 
 
-def with_neighbourhood(
-    rows: DataFrame,
-    group: Sequence[str],
-    axis: str,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    *,
-    before: int = 0,
-    after: int = 0,
+def in_blocks(
+    rows: DataFrame, group: Sequence[str], axis: str, step: WindowStep, *, before: int = 0, after: int = 0
 ) -> DataFrame:
     """Add window columns that look at most ``before`` back and ``after`` ahead along ``axis``.
 
     ``axis`` is a whole number that is unique within a group, such as a position. It is cut into
-    blocks, and rows near an edge are also copied into the block that needs to see them. ``columns``
-    gets the window, ordered by ``axis``, and returns the columns to add.
+    blocks, and rows near an edge are also copied into the block that needs to see them. ``step``
+    gets the rows and their window, ordered by ``axis``, and adds its columns.
     """
     width = max(BLOCK_WIDTH, before + after)
     place = F.col(axis)
     seen_from = F.sequence(block_of(place - after, width), block_of(place + before, width), F.lit(width))
     return (
         rows.withColumn("_block", F.explode(seen_from))
-        .withColumns(columns(Window.partitionBy(*group, "_block").orderBy(axis)))
+        .transform(step, Window.partitionBy(*group, "_block").orderBy(axis))
         .where(F.col("_block") == block_of(place, width))
         .drop("_block")
     )

@@ -71,8 +71,8 @@ def _search(points: DataFrame, k: int, slack: float) -> DataFrame:
         return pa.table({"doc_id": owners, "neighbour_doc": others, "distance": distances.ravel()})
 
     placed = "doc_id string, features array<double>, cell bigint"
-    visits = points.mapInArrow(to_own_cell, placed).groupBy("cell").applyInArrow(to_cells_in_reach, placed)
     cells = points.mapInArrow(to_own_cell, placed).groupBy("cell")
+    visits = cells.applyInArrow(to_cells_in_reach, placed)
     pairs = "doc_id string, neighbour_doc string, distance double"
     return visits.groupBy("cell").cogroup(cells).applyInArrow(search_cell, pairs)
 

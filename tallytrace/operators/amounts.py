@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
-from tallytrace.distributed.joins import lookup_join, repeat_rows
+from tallytrace.distributed.joins import lookup_join
 from tallytrace.functions.aggregates import money_mean
 from tallytrace.schema import TOTAL_ROW
 
@@ -20,8 +20,14 @@ def run_baselines(documents: DataFrame) -> DataFrame:
 
 def vendor_baselines(postings: DataFrame) -> DataFrame:
     """The same for each vendor within a run, with one observation per typed vendor edge."""
-    edges = repeat_rows(postings.select("source_file", "vendor_id", "total_amount", "typed_edges"), "typed_edges")
-    return _baselines(edges, ["source_file", "vendor_id"], "total_amount")
+    weight, amount = F.col("typed_edges"), F.col("total_amount")
+    n = F.sum(weight)
+    mean = F.sum(weight * amount).cast("double") / n
+    # The weighted sum of squared deviations, through covariances, which Spark accumulates stably.
+    squares = F.count("*") * (F.covar_pop(weight * amount, amount) - mean * F.covar_pop(weight, amount))
+    deviation = F.sqrt(F.greatest(F.try_divide(squares, n - 1), F.lit(0.0)))
+    vendors = postings.where(weight > 0).groupBy("source_file", "vendor_id")
+    return vendors.agg(n.alias("n"), mean.alias("mean_amount"), _usable(deviation, "total_amount"))
 
 
 def amount_baselines(documents: DataFrame, postings: DataFrame) -> DataFrame:
@@ -66,15 +72,16 @@ def account_outliers(lines: DataFrame, limits: Thresholds = DEFAULTS) -> DataFra
 
 
 def _baselines(rows: DataFrame, group: Sequence[str], amount: str) -> DataFrame:
-    """A sample deviation that is zero or undefined becomes 1, so that every score is defined."""
-    deviation = F.stddev_samp(amount)
-    varies = (F.min(amount) < F.max(amount)) & (deviation > 0)
     return rows.groupBy(*group).agg(
-        F.count("*").alias("n"),
-        money_mean(amount).alias("mean_amount"),
-        F.when(varies, deviation).otherwise(1.0).alias("std_amount"),
+        F.count("*").alias("n"), money_mean(amount).alias("mean_amount"), _usable(F.stddev_samp(amount), amount)
     )
 
 
+def _usable(deviation: Column, amount: str) -> Column:
+    """A sample deviation that is zero or undefined becomes 1, so that every score is defined."""
+    varies = (F.min(amount) < F.max(amount)) & (deviation > 0)
+    return F.when(varies, deviation).otherwise(1.0).alias("std_amount")
+
+
 def _zscore(amount: str) -> Column:
     return F.round((F.col(amount).cast("double") - F.col("mean_amount")) / F.col("std_amount"), 4)

@@ -1,12 +1,14 @@
 """Rapid chains: consecutive documents entered faster than a person could type them."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
 from tallytrace.distributed.ordering import top_per_group
 from tallytrace.functions.aggregates import money_sum
-from tallytrace.operators.timeline import elapsed, in_run_order, neighbour, with_neighbours
+from tallytrace.operators.timeline import along_runs, in_run_order, seconds_until
 
 CHAIN_COLUMNS = ("start_doc", "chain_length", "chain_docs", "total_seconds")
 CHAIN_FEATURES = ("max_chain_length", "chain_count", "min_chain_seconds")
@@ -26,12 +28,12 @@ def longest_chains(documents: DataFrame, per_run: int = 100, limits: Thresholds
 def chain_features(documents: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """The longest chain, the number of chains and the quickest one, for each document on a chain."""
     reach = limits.max_chain_length
-    neighbours = with_neighbours(in_run_order(documents), ["second"], before=reach, after=reach)
-    return with_chain_features(neighbours, limits).where(F.col("chain_count") > 0).select("doc_id", *CHAIN_FEATURES)
+    measured = along_runs(in_run_order(documents), partial(with_chains, limits=limits), before=reach, after=reach)
+    return measured.where(F.col("chain_count") > 0).select("doc_id", *CHAIN_FEATURES)
 
 
-def with_chain_features(neighbours: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
-    """Add ``CHAIN_FEATURES`` and ``chains_started`` to documents that know their neighbours' times.
+def with_chains(timeline: DataFrame, run: WindowSpec, limits: Thresholds = DEFAULTS) -> DataFrame:
+    """A window step: ``CHAIN_FEATURES`` and ``chains_started``, all 0 for a document on no chain.
 
     No chain is listed. With ``back`` rapid gaps behind a document and ``ahead`` in front of it, a
     chain of length h can be laid over it in min(back, h) + min(ahead, h) - h + 1 ways. The quickest
@@ -39,20 +41,18 @@ def with_chain_features(neighbours: DataFrame, limits: Thresholds = DEFAULTS) ->
     """
     shortest, longest = limits.min_chain_length, limits.max_chain_length
     placements = (f"greatest(least(back, {h}) + least(ahead, {h}) - {h - 1}, 0)" for h in range(shortest, longest + 1))
-    durations = (
-        f"if(back >= {behind} AND ahead >= {shortest - behind}, {elapsed(-behind, shortest - behind)}, NULL)"
-        for behind in range(shortest + 1)
-    )
     measures = {
         "max_chain_length": f"if(back + ahead >= {shortest}, least(back + ahead, {longest}), 0)",
         "chain_count": " + ".join(placements),
-        "min_chain_seconds": f"coalesce(least({', '.join(durations)}), 0)",
+        "min_chain_seconds": "coalesce(quickest, 0)",
         "chains_started": f"greatest(ahead - {shortest - 1}, 0)",
     }
+    shortest_from_here = F.when(F.col("ahead") >= shortest, seconds_until(shortest, run))
     return (
-        neighbours.withColumns({"back": _rapid_gaps(-1, limits), "ahead": _rapid_gaps(1, limits)})
-        .withColumns({name: F.expr(f"bigint({sql})") for name, sql in measures.items()})
-        .drop("back", "ahead")
+        timeline.withColumns({"back": _rapid_gaps(-1, run, limits), "ahead": _rapid_gaps(1, run, limits)})
+        .withColumn("quickest", F.min(shortest_from_here).over(run.rowsBetween(-shortest, 0)))
+        .withColumns({name: F.expr(sql) for name, sql in measures.items()})
+        .drop("back", "ahead", "quickest")
     )
 
 
@@ -91,12 +91,13 @@ def rapid_episodes(seconds: DataFrame, limits: Thresholds = DEFAULTS) -> DataFra
 
 
 def _chains(documents: DataFrame, limits: Thresholds) -> DataFrame:
-    offsets = range(limits.max_chain_length + 1)
-    ids, times = (F.array(*(neighbour(column, offset) for offset in offsets)) for column in ("doc_id", "second"))
+    def with_path(timeline: DataFrame, run: WindowSpec) -> DataFrame:
+        path = F.collect_list(F.struct("doc_id", "second")).over(run.rowsBetween(0, limits.max_chain_length))
+        return timeline.withColumns({"ahead": _rapid_gaps(1, run, limits).cast("int"), "path": path})
+
     length = F.col("chain_length")
     return (
-        with_neighbours(in_run_order(documents), ["doc_id", "second"], after=limits.max_chain_length)
-        .withColumn("ahead", _rapid_gaps(1, limits))
+        along_runs(in_run_order(documents), with_path, after=limits.max_chain_length)
         .where(F.col("ahead") >= limits.min_chain_length)
         .withColumn("chain_length", F.explode(F.sequence(F.lit(limits.min_chain_length), "ahead")))
         .select(
@@ -104,14 +105,16 @@ def _chains(documents: DataFrame, limits: Thresholds) -> DataFrame:
             "position",
             F.col("doc_id").alias("start_doc"),
             length.cast("bigint"),
-            F.slice(ids, 1, length + 1).alias("chain_docs"),
-            (times[length] - F.col("second")).alias("total_seconds"),
+            F.slice("path.doc_id", 1, length + 1).alias("chain_docs"),
+            (F.col("path.second")[length] - F.col("second")).alias("total_seconds"),
         )
     )
 
 
-def _rapid_gaps(direction: int, limits: Thresholds) -> Column:
-    """How many gaps in a row are rapid, going forward (1) or backward (-1) from a document."""
-    gaps = (f"abs({elapsed(n * direction, (n + 1) * direction)})" for n in range(limits.max_chain_length))
-    breaks = (f"WHEN ({gap} < {limits.rapid_gap_seconds}) IS NOT TRUE THEN {n}" for n, gap in enumerate(gaps))
-    return F.expr(f"CASE {' '.join(breaks)} ELSE {limits.max_chain_length} END")
+def _rapid_gaps(direction: int, run: WindowSpec, limits: Thresholds) -> Column:
+    """How many gaps in a row are rapid, forward (1) or backward (-1) from a document, up to a longest chain."""
+    reach, place = limits.max_chain_length, direction * F.col("position")
+    is_rapid = F.abs(seconds_until(direction, run)) < limits.rapid_gap_seconds
+    on_the_way = run.rowsBetween(*sorted((0, direction * (reach - 1))))
+    first_pause = F.min(F.when(is_rapid, None).otherwise(place)).over(on_the_way)
+    return F.coalesce(first_pause - place, F.lit(reach))

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
-from tallytrace.distributed.joins import band_join, bundle_rows, repeat_rows, spread
-from tallytrace.distributed.ordering import top_per_group, with_neighbourhood
-from tallytrace.distributed.scratch import materialize
+from tallytrace.distributed.joins import bundle_rows, lookup_join, repeat_rows, spread
+from tallytrace.distributed.ordering import top_per_group
 from tallytrace.functions.keys import block_of
 from tallytrace.schema import TOTAL_AMOUNT
 
@@ -27,9 +26,9 @@ _REVIEW_ORDER = ("cycle_duration_seconds", "start_doc", "middle_doc", "end_doc",
 
 def circular_payments(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """One row per match."""
-    tracks = materialize(_tracks(postings, limits))
+    cells = _cells(postings)
     bundles = bundle_rows(repeat_rows(_eligible(postings), "typed_edges"), _CELL, ["doc_id", "total_amount"])
-    matches = _with_middles(_spans(tracks, limits), tracks, limits)
+    matches = _with_middles(_spans(cells, limits), cells)
     for role in _VENDOR_OF_ROLE:
         matches = spread(matches.join(bundles.toDF(*_cell_of(role), f"{role}_members"), _cell_of(role)))
     for role in _VENDOR_OF_ROLE:
@@ -48,10 +47,10 @@ def shortest_cycles(postings: DataFrame, per_run: int = 100, limits: Thresholds
     def best(rows: DataFrame) -> DataFrame:
         return top_per_group(rows, ["source_file"], _REVIEW_ORDER, per_run)
 
-    tracks = materialize(_tracks(postings, limits))
+    cells = _cells(postings)
     span_rank = F.rank().over(Window.partitionBy("source_file").orderBy("cycle_duration_seconds", "start_doc"))
-    spans = _spans(tracks, limits).withColumn("rank", span_rank).where(F.col("rank") <= per_run)
-    matches = best(_with_middles(spans, tracks, limits))
+    spans = _spans(cells, limits).withColumn("rank", span_rank).where(F.col("rank") <= per_run)
+    matches = best(_with_middles(spans, cells))
 
     copies = F.explode(F.sequence(F.lit(1), F.least("typed_edges", F.lit(per_run))))
     edges = top_per_group(_eligible(postings).withColumn("copy", copies), _CELL, ["doc_id"], per_run)
@@ -67,8 +66,7 @@ def cycle_roles(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame
 
     Returns ``n_matches``, ``min_duration`` and ``max_amount`` per role, with the posting's ``second``.
     """
-    cell_roles = _cell_roles(_sweeps(_tracks(postings, limits), limits))
-    return _eligible(postings).join(cell_roles, list(_CELL)).select(
+    return _eligible(postings).join(_cell_roles(_cells(postings), limits), list(_CELL)).select(
         *_CELL,
         "doc_id",
         "role",
@@ -102,111 +100,107 @@ def _eligible(postings: DataFrame) -> DataFrame:
     return postings.where(usable).select(*_CELL, "doc_id", "total_amount", "typed_edges")
 
 
-def _tracks(postings: DataFrame, limits: Thresholds) -> DataFrame:
-    """Each vendor's view of its run, second by second.
+def _cells(postings: DataFrame) -> DataFrame:
+    """Each cell's number of ``edges``, its ``top`` total and its least document."""
+    figures = {"edges": F.sum("typed_edges"), "top": F.max("total_amount"), "least_doc": F.min("doc_id")}
+    return _eligible(postings).groupBy(*_CELL).agg(*(figure.alias(name) for name, figure in figures.items()))
 
-    A track has the vendor's own cells, and the seconds in which others post between two of them
-    that are at most a window apart. ``edges`` and ``top`` are the vendor's own number of edges and
-    greatest total in that second; ``other_edges`` and ``other_top`` are those of all other vendors.
+
+def _stretches(cells: DataFrame, window: int) -> DataFrame:
+    """One row per vendor and block of time, with the ``steps`` of that block and the next.
+
+    A step is a second, from the vendor's first cell there to its last, in which anyone posts. So there are
+    at most two windows' worth. ``edges``, ``top`` and ``least_doc`` are those of the vendor's own cell, if
+    it has one; ``other_edges`` and ``other_top`` are those of all other vendors together.
     """
-    window, second = limits.window_seconds, F.col("second")
-    cells = (
-        _eligible(postings)
-        .groupBy(*_CELL)
-        .agg(
-            F.sum("typed_edges").alias("edges"),
-            F.max("total_amount").alias("top"),
-            F.min("doc_id").alias("least_doc"),
-        )
+    own_block = block_of(F.col("second"), window)
+    seen_from = F.explode(F.array(own_block, own_block - window))
+    next_top = F.lead("top").over(Window.partitionBy("source_file", "second").orderBy(F.desc("top")))
+    runs = (
+        cells.withColumn("next_top", next_top)
+        .groupBy("source_file", "second")
+        .agg(F.sum("edges").alias("all_edges"), F.max("top").alias("best"), F.max("next_top").alias("runner_up"))
+        .withColumn("block", seen_from)
+        .groupBy("source_file", "block")
+        .agg(F.collect_list(F.struct("second", "all_edges", "best", "runner_up")).alias("busy"))
     )
-    pauses = (
-        with_neighbourhood(cells, _VENDOR, "second", lambda w: {"until": F.lead(second).over(w)}, after=window)
-        .where((F.col("until") - second).between(2, window))
-        .select(*_VENDOR, second.alias("since"), "until")
+    own = F.map_from_entries(F.collect_list(F.struct("second", F.struct("edges", "top", "least_doc"))))
+    vendors = (
+        cells.withColumn("block", seen_from)
+        .groupBy(*_VENDOR, "block")
+        .agg(own.alias("own"), F.min("second").alias("since"), F.max("second").alias("until"))
+        .where(f"since < block + {window} AND until > since + 1")
     )
-    busy_seconds = _eligible(postings).select("source_file", "second").distinct()
-    in_pauses = (
-        band_join(pauses, busy_seconds, ["source_file"], "since", "second", window)
-        .where((second > F.col("since")) & (second < F.col("until")))
-        .select(*_CELL, F.lit(0).alias("edges"))
+    steps = """zip_with(busy, transform(busy, run -> own[run.second]), (run, cell) -> struct(
+        run.second, cell.edges, cell.top, cell.least_doc,
+        run.all_edges - coalesce(cell.edges, 0) AS other_edges,
+        if(cell.top = run.best, run.runner_up, run.best) AS other_top
+    )) AS steps"""
+    return (
+        lookup_join(vendors, runs, ["source_file", "block"])
+        .withColumn("busy", F.expr("filter(busy, run -> run.second >= since AND run.second <= until)"))
+        .selectExpr(*_VENDOR, "block", steps)
     )
-    others = {"other_edges": _sum_of_others("edges"), "other_top": _max_of_others(F.col("top"))}
-    return cells.unionByName(in_pauses, allowMissingColumns=True).withColumns(others)
-
-
-def _sum_of_others(column: str) -> Column:
-    """The sum of ``column`` over the other vendors' rows of the same second."""
-    return F.sum(column).over(Window.partitionBy("source_file", "second")) - F.coalesce(column, F.lit(0))
-
-
-def _max_of_others(value: Column) -> Column:
-    """The greatest ``value`` among the other vendors' rows of the same second."""
-    ranked = Window.partitionBy("source_file", "second").orderBy(value.desc_nulls_last())
-    return F.when(F.row_number().over(ranked) == 1, F.lead(value).over(ranked)).otherwise(F.max(value).over(ranked))
 
 
-def _sweeps(tracks: DataFrame, limits: Thresholds) -> DataFrame:
-    """Follow each cell's track through the window that starts at it, one row per second on the way.
+def _sweeps(cells: DataFrame, limits: Thresholds) -> DataFrame:
+    """Walk from each cell through the window that starts at it, with one row per step on the way.
 
-    ``middle_*`` sum up the other vendors' edges between the start and the row's second, and
-    ``end_*`` the vendor's own edges after that second.
+    ``middle_*`` sum up the other vendors between the start and the step, ``end_*`` its own vendor after it.
     """
     window = limits.window_seconds
-    own_block = block_of(F.col("second"), window)
-    step = F.struct("second", "edges", "top", "least_doc", "other_edges", "other_top")
-    starts = F.expr(f"filter(steps, step -> step.edges > 0 AND step.second < block + {window})")
-    in_window = F.expr(f"filter(steps, step -> step.second - start.second BETWEEN 0 AND {window})")
     sweep = Window.partitionBy(*_VENDOR, "block", "start_second").rowsBetween(Window.unboundedPreceding, -1)
     passed, coming = sweep.orderBy("second"), sweep.orderBy(F.desc("second"))
-    under_way = F.col("second") > F.col("start_second")
+    running = {
+        "middle_edges": F.sum("other_edges").over(passed),
+        "middle_top": F.max("other_top").over(passed),
+        "middle_seconds": F.collect_list(F.when(F.col("other_edges") > 0, F.col("second"))).over(passed),
+        "end_edges": F.sum("edges").over(coming),
+        "end_top": F.max("top").over(coming),
+        "end_second": F.min(F.when(F.col("edges") > 0, F.col("second"))).over(coming),
+    }
     return (
-        # A block of a track, together with the next, has at most two windows' worth of seconds.
-        tracks.withColumn("block", F.explode(F.array(own_block, own_block - window)))
-        .groupBy(*_VENDOR, "block")
-        .agg(F.collect_list(step).alias("steps"))
-        .withColumn("start", F.explode(starts))
-        .select(
+        # Partitioning before the expansion lets the windows run without shuffling its rows.
+        _stretches(cells, window)
+        .repartition(*_VENDOR, "block")
+        .withColumn("start", F.expr(f"explode(filter(steps, s -> s.edges > 0 AND s.second < block + {window}))"))
+        .selectExpr(
             *_VENDOR,
             "block",
-            *(F.col(f"start.{name}").alias(f"start_{name}") for name in ("second", "edges", "top", "least_doc")),
-            F.inline_outer(in_window),
-        )
-        .withColumns({name: F.when(under_way, F.col(name)) for name in ("other_edges", "other_top")})
-        .withColumns(
-            {
-                "middle_edges": F.sum("other_edges").over(passed),
-                "middle_top": F.max("other_top").over(passed),
-                "end_edges": F.sum("edges").over(coming),
-                "end_top": F.max("top").over(coming),
-                "end_second": F.min(F.when(F.col("edges") > 0, F.col("second"))).over(coming),
-            }
+            "start.second AS start_second",
+            "start.edges AS start_edges",
+            "start.top AS start_top",
+            "start.least_doc AS start_doc",
+            f"inline(filter(steps, s -> s.second > start.second AND s.second <= start.second + {window}))",
         )
+        .withColumns(running)
     )
 
 
-def _cell_roles(sweeps: DataFrame) -> DataFrame:
+def _cell_roles(cells: DataFrame, limits: Thresholds) -> DataFrame:
     """For one edge of each cell and each role: its pairs of ``partners``, and their extremes.
 
     ``duration`` is the least duration, and ``amount`` the greatest sum of the two partners' totals.
     """
     # What a step of a sweep offers to the start cell, to the cell it reaches, and to other vendors there.
-    offers = sweeps.selectExpr(
+    offers = _sweeps(cells, limits).selectExpr(
         *_VENDOR,
         """stack(3,
             'start',  start_second, middle_edges * edges,       second - start_second,     middle_top + top,
             'end',    second,       start_edges * middle_edges, second - start_second,     start_top + middle_top,
-            'middle', second,       if(other_edges > 0, start_edges * end_edges, 0),
-                                                                end_second - start_second, start_top + end_top
+            'middle', second,       start_edges * end_edges,    end_second - start_second, start_top + end_top
         ) AS (role, second, partners, duration, amount)""",
     )
     folds = {"partners": "sum", "duration": "min", "amount": "max"}
-    cells = offers.groupBy(*_CELL).agg(
+    offers = offers.where(F.col("partners") > 0).unionByName(cells.select(*_CELL), allowMissingColumns=True)
+    folded = offers.groupBy(*_CELL).agg(
         *(
-            F.expr(f"{fold}({name}) FILTER (WHERE role = '{role}' AND partners > 0)").alias(f"{role}_{name}")
+            F.expr(f"{fold}({name}) FILTER (WHERE role = '{role}')").alias(f"{role}_{name}")
             for role in _VENDOR_OF_ROLE
             for name, fold in folds.items()
         )
     )
+    # A cell is the middle of what all other vendors offer in its second.
     taken_up = {
         "middle_partners": _sum_of_others("middle_partners"),
         "middle_duration": -_max_of_others(-F.col("middle_duration")),
@@ -216,34 +210,45 @@ def _cell_roles(sweeps: DataFrame) -> DataFrame:
         F.struct(F.lit(role).alias("role"), *(F.col(f"{role}_{name}").alias(name) for name in folds))
         for role in _VENDOR_OF_ROLE
     )
-    return cells.withColumns(taken_up).select(*_CELL, F.inline(F.array(*per_role))).where(F.col("partners") > 0)
+    return folded.withColumns(taken_up).select(*_CELL, F.inline(F.array(*per_role))).where(F.col("partners") > 0)
+
+
+def _sum_of_others(column: str) -> Column:
+    """The sum of ``column`` over the other vendors' rows of the same second."""
+    return F.sum(column).over(Window.partitionBy("source_file", "second")) - F.coalesce(column, F.lit(0))
+
+
+def _max_of_others(value: Column) -> Column:
+    """The greatest ``value`` among the other vendors' rows of the same second."""
+    ranked = Window.partitionBy("source_file", "second").orderBy(value.desc_nulls_last())
+    return F.when(F.row_number().over(ranked) == 1, F.lead(value).over(ranked)).otherwise(F.max(value).over(ranked))
 
 
-def _spans(tracks: DataFrame, limits: Thresholds) -> DataFrame:
+def _spans(cells: DataFrame, limits: Thresholds) -> DataFrame:
     """The pairs of a start cell and an end cell that have another vendor's edge between them."""
     return (
-        _sweeps(tracks, limits)
-        .where((F.col("edges") > 0) & (F.col("middle_edges") > 0))
-        .select(
-            *_VENDOR,
+        _sweeps(cells, limits)
+        .where("edges > 0 AND middle_edges > 0")
+        .selectExpr(
+            "source_file",
+            "vendor_id AS cycle_vendor",
             "start_second",
-            F.col("start_least_doc").alias("start_doc"),
-            F.col("second").alias("end_second"),
-            F.col("least_doc").alias("end_doc"),
-            (F.col("second") - F.col("start_second")).alias("cycle_duration_seconds"),
+            "start_doc",
+            "middle_seconds",
+            "second AS end_second",
+            "least_doc AS end_doc",
+            "second - start_second AS cycle_duration_seconds",
         )
     )
 
 
-def _with_middles(spans: DataFrame, tracks: DataFrame, limits: Thresholds) -> DataFrame:
+def _with_middles(spans: DataFrame, cells: DataFrame) -> DataFrame:
     """Repeat each span for every other vendor's cell within it."""
-    contested = tracks.where(F.col("other_edges") > 0).select(*_VENDOR, F.col("second").alias("middle_second"))
-    cells = tracks.where(F.col("edges") > 0).select(*_CELL, "least_doc").toDF(*_cell_of("middle"), "middle_doc")
+    middles = cells.select(*_CELL, "least_doc").toDF(*_cell_of("middle"), "middle_doc")
     return (
-        band_join(spans, contested, _VENDOR, "start_second", "middle_second", limits.window_seconds)
-        .where("start_second < middle_second AND middle_second < end_second")
-        .withColumnRenamed("vendor_id", "cycle_vendor")
-        .join(cells, ["source_file", "middle_second"])
+        spans.withColumn("middle_second", F.explode("middle_seconds"))
+        .drop("middle_seconds")
+        .join(middles, ["source_file", "middle_second"])
         .where("middle_vendor != cycle_vendor")
     )
 

@@ -1,12 +1,14 @@
 """Detectors for unusually many documents in a short time."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
-from tallytrace.distributed.ordering import with_neighbourhood
+from tallytrace.distributed.ordering import in_blocks
 from tallytrace.distributed.scratch import materialize
-from tallytrace.operators.timeline import elapsed, in_run_order, with_neighbours
+from tallytrace.operators.timeline import along_runs, in_run_order
 from tallytrace.schema import TOTAL_AMOUNT
 
 # The two density measures: their horizon in seconds and their weight in the density score.
@@ -14,15 +16,15 @@ HORIZONS = {"density_1min": 60, "density_5min": 300}
 WEIGHTS = {"density_1min": 0.6, "density_5min": 0.4}
 
 
-def density_columns(limits: Thresholds = DEFAULTS) -> dict[str, Column]:
-    """How many of the next documents lie within each horizon, from their times in ``with_neighbours``."""
-    offsets = range(limits.density_lookahead, 0, -1)
+def with_densities(timeline: DataFrame, run: WindowSpec, limits: Thresholds = DEFAULTS) -> DataFrame:
+    """A window step: how many of the next ``density_lookahead`` documents lie within each horizon."""
+    dated_position = F.when(F.col("second").isNotNull(), F.col("position"))
 
-    def farthest_within(horizon: int) -> Column:
-        cases = " ".join(f"WHEN {elapsed(0, offset)} <= {horizon} THEN {offset}" for offset in offsets)
-        return F.expr(f"bigint(CASE {cases} ELSE 0 END)")
+    def density(horizon: int) -> Column:
+        farthest = F.max(dated_position).over(run.orderBy("second").rangeBetween(Window.unboundedPreceding, horizon))
+        return F.least(F.coalesce(farthest - dated_position, F.lit(0)), F.lit(limits.density_lookahead))
 
-    return {name: farthest_within(horizon) for name, horizon in HORIZONS.items()}
+    return timeline.withColumns({name: density(horizon) for name, horizon in HORIZONS.items()})
 
 
 def density_score(peaks: dict[str, int]) -> Column:
@@ -37,8 +39,8 @@ def is_dense(limits: Thresholds = DEFAULTS) -> Column:
 
 def document_densities(documents: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """The two densities of every document."""
-    neighbours = with_neighbours(in_run_order(documents), ["second"], after=limits.density_lookahead)
-    return neighbours.withColumns(density_columns(limits)).select("doc_id", *HORIZONS)
+    step = partial(with_densities, limits=limits)
+    return along_runs(in_run_order(documents), step, after=limits.density_lookahead).select("doc_id", *HORIZONS)
 
 
 def transaction_density(documents: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
@@ -54,9 +56,9 @@ def vendor_bursts(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFra
     Documents are first counted per second, so a window slides over at most one row per second.
     """
 
-    def window_totals(window: WindowSpec) -> dict[str, Column]:
+    def window_totals(seconds: DataFrame, window: WindowSpec) -> DataFrame:
         ahead = window.rangeBetween(0, limits.burst_seconds)
-        return {name: F.sum(name).over(ahead) for name in ("n_documents", "amount_sum")}
+        return seconds.withColumns({name: F.sum(name).over(ahead) for name in ("n_documents", "amount_sum")})
 
     vendor = ["source_file", "vendor_id"]
     seconds = (
@@ -65,7 +67,7 @@ def vendor_bursts(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFra
         .agg(F.count("*").alias("n_documents"), F.sum("total_amount").alias("amount_sum"))
     )
     return (
-        with_neighbourhood(seconds, vendor, "second", window_totals, after=limits.burst_seconds)
+        in_blocks(seconds, vendor, "second", window_totals, after=limits.burst_seconds)
         .where(F.col("n_documents") >= limits.burst_documents)
         .select(
             *vendor,

@@ -1,8 +1,9 @@
 """The feature table: what all detectors say about each document, in one row."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
@@ -10,7 +11,7 @@ from tallytrace.distributed.concurrency import run_together
 from tallytrace.distributed.scratch import materialize
 from tallytrace.operators import amounts, chains, cycles, density, lapping
 from tallytrace.operators.graph import DEGREE_COLUMNS, DocumentGraph, vendor_postings
-from tallytrace.operators.timeline import gap_columns, in_run_order, with_neighbours
+from tallytrace.operators.timeline import along_runs, in_run_order, with_gaps
 from tallytrace.schema import DOCUMENT_COLUMNS
 
 STRUCTURAL_FEATURES = (*DEGREE_COLUMNS, "total_degree", "time_from_prev", "time_to_next")
@@ -51,13 +52,13 @@ def measure_documents(graph: DocumentGraph, limits: Thresholds = DEFAULTS) -> Da
     carried = [name for name in graph.documents.columns if name not in ("doc_id", "source_file")]
     timeline = in_run_order(graph.documents, keep=carried)
     postings = vendor_postings(DocumentGraph(timeline, graph.vendor_links))
+
+    def in_time(rows: DataFrame, run: WindowSpec) -> DataFrame:
+        return density.with_densities(chains.with_chains(_with_structure(rows, run), run, limits), run, limits)
+
     reach = limits.max_chain_length
     measured = (
-        amounts.with_run_zscore(timeline)
-        .transform(with_neighbours, ["second"], before=reach, after=max(reach, limits.density_lookahead))
-        .transform(_with_structure)
-        .withColumns(density.density_columns(limits))
-        .transform(chains.with_chain_features, limits)
+        along_runs(amounts.with_run_zscore(timeline), in_time, before=reach, after=max(reach, limits.density_lookahead))
         .join(amounts.vendor_zscores(timeline, postings), "doc_id", "left")
         .join(cycles.cycle_features(cycles.cycle_roles(postings, limits)), "doc_id", "left")
         .join(lapping.lapping_measures(lapping.lapping_roles(postings, limits)), "doc_id", "left")
@@ -94,8 +95,8 @@ def features_of(graph: DocumentGraph, limits: Thresholds = DEFAULTS) -> DataFram
 
 def structural_features(documents: DataFrame) -> DataFrame:
     """Each document's edges by kind and the time to its neighbours."""
-    neighbours = with_neighbours(in_run_order(documents, keep=DEGREE_COLUMNS), ["second"], before=1, after=1)
-    return _with_structure(neighbours).select("doc_id", *STRUCTURAL_FEATURES)
+    timeline = in_run_order(documents, keep=DEGREE_COLUMNS)
+    return along_runs(timeline, _with_structure, before=1, after=1).select("doc_id", *STRUCTURAL_FEATURES)
 
 
 def zscore_features(graph: DocumentGraph) -> DataFrame:
@@ -109,7 +110,7 @@ def zscore_features(graph: DocumentGraph) -> DataFrame:
 def vendor_pattern_features(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Cycle and lapping features of the documents that are in at least one such match."""
     return _side_by_side(
-        postings,
+        postings.sparkSession,
         lambda: cycles.cycle_features(cycles.cycle_roles(postings, limits)),
         lambda: lapping.lapping_features(lapping.lapping_roles(postings, limits), limits),
     )
@@ -133,18 +134,18 @@ def shortlist_features(
     def from_chains() -> DataFrame:
         return chains.features_of_chains(chains.longest_chains(documents, sizes.chains_per_run, limits))
 
-    return _side_by_side(postings, from_cycles, from_lapping, from_chains)
+    return _side_by_side(postings.sparkSession, from_cycles, from_lapping, from_chains)
 
 
-def _side_by_side(source: DataFrame, *detectors) -> DataFrame:
-    combined, *others = run_together(source.sparkSession, detectors)
+def _side_by_side(spark: SparkSession, *detectors: Callable[[], DataFrame]) -> DataFrame:
+    combined, *others = run_together(spark, detectors)
     for other in others:
         combined = combined.join(other, "doc_id", "full")
     return _with_defaults(combined)
 
 
-def _with_structure(neighbours: DataFrame) -> DataFrame:
-    return neighbours.withColumns({"total_degree": F.expr(" + ".join(DEGREE_COLUMNS)), **gap_columns()})
+def _with_structure(timeline: DataFrame, run: WindowSpec) -> DataFrame:
+    return with_gaps(timeline, run).withColumn("total_degree", F.expr(" + ".join(DEGREE_COLUMNS)))
 
 
 def _with_defaults(rows: DataFrame) -> DataFrame:

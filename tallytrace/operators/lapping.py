@@ -4,7 +4,7 @@ Each pair of a vendor's invoice or receipt edges is one match, so parallel edges
 vendor has quadratically many matches; only the functions that return matches ever list them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
@@ -94,22 +94,28 @@ def lapping_roles(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFra
     window = limits.window_seconds
     width = 4 * window
     second, tile = F.col("second"), [*_VENDOR, "tile"]
-    eligible = _eligible(postings).withColumnRenamed("lapping_edges", "weight")
+    eligible = _eligible(postings)
     probes = eligible.withColumn("tile", block_of(second, width))
     seen_from = F.sequence(block_of(second - window, width), block_of(second + window, width), F.lit(width))
     partners = eligible.withColumn("tile", F.explode(seen_from))
-    crowded = partners.groupBy(*tile).agg(F.ceil(F.count("*") / POSTINGS_PER_TASK).alias("shards")).where("shards > 1")
-    partners = partners.groupBy(*tile, "second", "total_amount").agg(F.sum("weight").alias("weight"))
-    n_tasks = max(postings.sparkSession.sparkContext.defaultParallelism, eligible.count() // POSTINGS_PER_TASK + 1)
-
-    def by_task(rows: DataFrame, own_axis: str, other_axis: str, *columns: Column | str):
-        shards = F.coalesce("shards", F.lit(1))
-        lane = F.to_json(F.struct(*tile, "grid_row", "grid_column"))
+    n_postings = eligible.count()
+    n_tasks = max(postings.sparkSession.sparkContext.defaultParallelism, n_postings // POSTINGS_PER_TASK + 1)
+    shards = F.lit(1)
+    if n_postings > POSTINGS_PER_TASK:
+        needed = F.ceil(F.count("*") / POSTINGS_PER_TASK).alias("shards")
+        crowded = materialize(partners.groupBy(*tile).agg(needed).where("shards > 1"))
+        probes, partners = (lookup_join(rows, crowded, tile, "left") for rows in (probes, partners))
+        shards = F.coalesce("shards", shards)
+
+    def by_task(rows: DataFrame, own_axis: str, other_axis: str, *columns: Column | str) -> GroupedData:
+        lane = F.to_json(F.struct(*tile, "grid_row", "grid_column")).alias("lane")
+        offset = (second - F.col("tile") + window).alias("offset")
+        # The two sides of a cogroup must share no column, or Spark prunes it from one of them.
+        weight = F.col("lapping_edges").alias("weight")
         return (
-            lookup_join(rows, crowded, tile, "left")
-            .withColumn(own_axis, F.pmod(F.xxhash64(*rows.columns), shards))
+            rows.withColumn(own_axis, F.pmod(F.hash("doc_id"), shards))
             .withColumn(other_axis, F.explode(F.sequence(F.lit(0), shards - 1)))
-            .select(lane.alias("lane"), (second - F.col("tile") + window).alias("offset"), "weight", *columns)
+            .select(lane, offset, weight, *columns)
             .withColumn("task", F.pmod(F.xxhash64("lane"), F.lit(n_tasks)))
             .groupBy("task")
         )

@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
 from tallytrace.distributed.joins import lookup_join
 from tallytrace.distributed.scratch import materialize
 from tallytrace.kernels.components import RESULT_SCHEMA, label_components
-from tallytrace.operators.timeline import elapsed, in_run_order, neighbour, with_neighbours
+from tallytrace.operators.timeline import along_runs, in_run_order, seconds_until
 
 EDGES_PER_TASK = 250_000
 
@@ -18,12 +18,15 @@ _PART = ("source_file", "part")
 
 def vendor_transfers(documents: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """How often a document for ``payer`` is soon followed, among vendor documents, by one for ``payee``."""
-    timeline = in_run_order(documents.dropna(subset=["timestamp", "last_vendor"]), keep=["last_vendor"])
-    payer, payee = F.col("last_vendor"), F.col(neighbour("last_vendor", 1))
+
+    def with_payee(timeline: DataFrame, run: WindowSpec) -> DataFrame:
+        return timeline.withColumns({"payee": F.lead("payer").over(run), "gap": seconds_until(1, run)})
+
+    paid = documents.withColumnRenamed("last_vendor", "payer").dropna(subset=["timestamp", "payer"])
     return (
-        with_neighbours(timeline, ["last_vendor", "second"], after=1)
-        .where((payer != payee) & F.expr(elapsed(0, 1)).between(1, limits.window_seconds))
-        .groupBy("source_file", payer.alias("payer"), payee.alias("payee"))
+        along_runs(in_run_order(paid, keep=["payer"]), with_payee, after=1)
+        .where((F.col("payer") != F.col("payee")) & F.col("gap").between(1, limits.window_seconds))
+        .groupBy("source_file", "payer", "payee")
         .agg(F.count("*").alias("n_transfers"))
     )
 

@@ -6,10 +6,10 @@ once by a distributed sort, and everything that looks at neighbours works on blo
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tallytrace.distributed.ordering import with_neighbourhood, with_position
+from tallytrace.distributed.ordering import WindowStep, in_blocks, with_position
 from tallytrace.schema import TEMPORAL_EDGE
 
 
@@ -19,50 +19,36 @@ def in_run_order(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return with_position(timed, ["source_file", F.asc_nulls_last("second"), "doc_id"])
 
 
-def neighbour(column: str, offset: int) -> str:
-    """The name that ``with_neighbours`` gives to ``column`` of the document ``offset`` places on."""
-    if offset == 0:
-        return column
-    return f"{column}_ahead_{offset}" if offset > 0 else f"{column}_back_{-offset}"
+def along_runs(timeline: DataFrame, step: WindowStep, *, before: int = 0, after: int = 0) -> DataFrame:
+    """Apply a window ``step`` that looks at so many preceding and following documents of the run."""
+    return in_blocks(timeline, ["source_file"], "position", step, before=before, after=after)
 
 
-def with_neighbours(timeline: DataFrame, columns: Sequence[str], *, before: int = 0, after: int = 0) -> DataFrame:
-    """Add ``columns`` of the preceding and following documents of the run; null beyond its ends."""
-    offsets = [offset for offset in range(-before, after + 1) if offset]
-    return with_neighbourhood(
-        timeline,
-        ["source_file"],
-        "position",
-        lambda window: {neighbour(c, offset): F.lead(c, offset).over(window) for c in columns for offset in offsets},
-        before=before,
-        after=after,
-    )
-
-
-def elapsed(start: int, end: int) -> str:
-    """SQL for the seconds from one neighbour to another, given by their offsets."""
-    return f"(`{neighbour('second', end)}` - `{neighbour('second', start)}`)"
+def seconds_until(offset: int, run: WindowSpec) -> Column:
+    """The time from a document to the one ``offset`` places on; null if either has none or doesn't exist."""
+    return F.lead("second", offset).over(run) - F.col("second")
 
 
 def temporal_edges(documents: DataFrame) -> DataFrame:
     """Link each document to the next one of its run; the gap is null if either has no time."""
-    successor = F.col(neighbour("doc_id", 1))
+
+    def with_successor(timeline: DataFrame, run: WindowSpec) -> DataFrame:
+        return timeline.withColumns({"end_doc": F.lead("doc_id").over(run), "gap": seconds_until(1, run)})
+
     return (
-        with_neighbours(in_run_order(documents), ["doc_id", "second"], after=1)
-        .where(successor.isNotNull())
+        along_runs(in_run_order(documents), with_successor, after=1)
+        .where(F.col("end_doc").isNotNull())
         .select(
             F.col("doc_id").alias("start_doc"),
-            successor.alias("end_doc"),
+            "end_doc",
             F.lit(TEMPORAL_EDGE).alias("edge_type"),
-            F.expr(elapsed(0, 1)).cast("double").alias("time_delta_seconds"),
+            F.col("gap").cast("double").alias("time_delta_seconds"),
             "source_file",
         )
     )
 
 
-def gap_columns() -> dict[str, Column]:
-    """Seconds since the previous document and until the next, 0 where unknown."""
-    return {
-        "time_from_prev": F.expr(f"double(coalesce({elapsed(-1, 0)}, 0))"),
-        "time_to_next": F.expr(f"double(coalesce({elapsed(0, 1)}, 0))"),
-    }
+def with_gaps(timeline: DataFrame, run: WindowSpec) -> DataFrame:
+    """A window step: the seconds since the previous document and until the next, 0 where unknown."""
+    gaps = {"time_from_prev": -seconds_until(-1, run), "time_to_next": seconds_until(1, run)}
+    return timeline.withColumns({name: F.coalesce(gap.cast("double"), F.lit(0.0)) for name, gap in gaps.items()})

@@ -35,12 +35,12 @@ def test_running_totals_equal_a_window_over_the_group(rows):
     assert_same_rows(actual.select(*expected.columns), expected)
 
 
-def test_neighbourhoods_equal_a_window_over_the_group(rows):
-    def nearby(window):
-        return {"nearby": F.sum("value").over(window.rangeBetween(-4, 9))}
+def test_windows_in_blocks_equal_a_window_over_the_group(rows):
+    def nearby(rows, window):
+        return rows.withColumn("nearby", F.sum("value").over(window.rangeBetween(-4, 9)))
 
-    actual = ordering.with_neighbourhood(rows, ["key"], "id", nearby, before=4, after=9)
-    assert_same_rows(actual, rows.withColumns(nearby(Window.partitionBy("key").orderBy("id"))))
+    actual = ordering.in_blocks(rows, ["key"], "id", nearby, before=4, after=9)
+    assert_same_rows(actual, nearby(rows, Window.partitionBy("key").orderBy("id")))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -58,7 +58,7 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, rows):
 def test_a_band_join_equals_a_range_condition(rows):
     left, right = rows.selectExpr("key", "id AS start"), rows.selectExpr("key", "id AS time")
     expected = left.join(right, "key").where("time - start BETWEEN 0 AND 14")
-    assert_same_rows(joins.band_join(left, right, ["key"], "start", "time", 14).drop("block"), expected)
+    assert_same_rows(joins.band_join(left, right, ["key"], "start", "time", 14), expected)
 
 
 def test_rows_repeat_by_their_count(spark):
