@@ -30,7 +30,8 @@ def circular_payments(postings: DataFrame, limits: Thresholds = DEFAULTS) -> Dat
     bundles = bundle_rows(repeat_rows(_eligible(postings), "typed_edges"), _CELL, ["doc_id", "total_amount"])
     matches = _with_middles(_spans(cells, limits), cells)
     for role in _VENDOR_OF_ROLE:
-        matches = spread(matches.join(bundles.toDF(*_cell_of(role), f"{role}_members"), _cell_of(role)))
+        matches = matches.join(bundles.toDF(*_cell_of(role), f"{role}_members"), _cell_of(role))
+    matches = spread(matches)
     for role in _VENDOR_OF_ROLE:
         member = F.inline(f"{role}_members").alias(f"{role}_doc", f"{role}_amount")
         matches = matches.drop(f"{role}_doc").select("*", member)
@@ -66,7 +67,8 @@ def cycle_roles(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame
 
     Returns ``n_matches``, ``min_duration`` and ``max_amount`` per role, with the posting's ``second``.
     """
-    return _eligible(postings).join(_cell_roles(_cells(postings), limits), list(_CELL)).select(
+    with_roles = _eligible(postings).join(_cell_roles(_cells(postings), limits), list(_CELL))
+    return with_roles.select(
         *_CELL,
         "doc_id",
         "role",

@@ -6,7 +6,7 @@ from tallytrace.config import DEFAULTS, Thresholds
 from tallytrace.distributed.scratch import materialize
 from tallytrace.operators import amounts, chains, cycles, density, features, graph, lapping, network, rings
 from tallytrace.plans.formatting import document_nodes, entity_edges
-from tallytrace.plans.inputs import ledger_graph, ledger_lines, ledger_postings
+from tallytrace.plans.inputs import ledger_graph, ledger_lines, ledger_postings, undated_lines
 
 
 def circular_payments(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULTS) -> DataFrame:
@@ -89,7 +89,7 @@ def extreme_amounts(spark: SparkSession, data_dir: str, limits: Thresholds = DEF
 
 def account_amount_outliers(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULTS) -> DataFrame:
     """List the postings whose amount is abnormal for their ledger account."""
-    return amounts.account_outliers(ledger_lines(spark, data_dir), limits)
+    return amounts.account_outliers(undated_lines(spark, data_dir), limits)
 
 
 def vendor_rings(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULTS) -> DataFrame:

@@ -12,11 +12,10 @@ from tallytrace.distributed.scratch import materialize
 from tallytrace.functions.aggregates import money_sum
 from tallytrace.operators import cleaning, graph, timeline
 from tallytrace.operators.extract import clean_extract
-from tallytrace.plans.inputs import extracted_lines, ledger_lines, output_folder
+from tallytrace.plans.inputs import extracted_lines, ledger_lines, output_folder, undated_lines
 from tallytrace.schema import CLEAN_LABEL, DOCUMENT
 from tallytrace.sources import graph_files
 from tallytrace.sources.csv_files import write_csvs
-from tallytrace.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +36,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the line ids that occur more than once, telling lines sent again from conflicting ones."""
-    return cleaning.duplicate_line_ids(cleaning.standardize(read_table(spark, data_dir, "ledger_lines")))
+    return cleaning.duplicate_line_ids(undated_lines(spark, data_dir))
 
 
 def document_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def document_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vendor, account and material nodes."""
-    return graph.entity_nodes(cleaning.standardize(read_table(spark, data_dir, "ledger_lines")))
+    return graph.entity_nodes(undated_lines(spark, data_dir))
 
 
 def entity_edges(spark: SparkSession, data_dir: str) -> DataFrame:

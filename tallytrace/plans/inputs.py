@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallytrace.distributed.scratch import materialize, new_folder
 from tallytrace.ml.matrix import feature_matrix
 from tallytrace.operators import extract
-from tallytrace.operators.cleaning import clean_daily_lines
+from tallytrace.operators.cleaning import clean_daily_lines, standardize
 from tallytrace.operators.features import features_of
 from tallytrace.operators.graph import DocumentGraph, vendor_postings
 from tallytrace.schema import VENDOR_EDGE_TYPES
@@ -22,6 +22,11 @@ def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_daily_lines(read_table(spark, data_dir, "ledger_lines"), read_table(spark, data_dir, "ledger_runs"))
 
 
+def undated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lines without their run's date and kind, which saves the join to the register."""
+    return standardize(read_table(spark, data_dir, "ledger_lines"))
+
+
 def ledger_graph(spark: SparkSession, data_dir: str) -> DocumentGraph:
     """The documents and vendor links of the labelled ledger."""
     return DocumentGraph.from_lines(ledger_lines(spark, data_dir))
