@@ -90,6 +90,9 @@ def bundle_rows(rows: DataFrame, key: Sequence[str], members: Sequence[str]) ->
     )
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out over all shuffle partitions, however small they are, ahead of a large expansion."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def spread(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Deal rows, or their groups ``by`` a key, out over all shuffle partitions ahead of a large expansion.
+
+    Adaptive execution sizes tasks by their input, and would give a small one to a single task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

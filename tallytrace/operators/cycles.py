@@ -163,8 +163,7 @@ def _sweeps(cells: DataFrame, limits: Thresholds) -> DataFrame:
     }
     return (
         # Partitioning before the expansion lets the windows run without shuffling its rows.
-        _stretches(cells, window)
-        .repartition(*_VENDOR, "block")
+        spread(_stretches(cells, window), by=["block", *_VENDOR])
         .withColumn("start", F.expr(f"explode(filter(steps, s -> s.edges > 0 AND s.second < block + {window}))"))
         .selectExpr(
             *_VENDOR,

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from tallytrace.distributed import filesystem
 from tallytrace.sources.tables import SCHEMAS, read_table
 
-_MIN_FILES_PER_BATCH = 4
-
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The files that arrive in ``folder``, oldest first, with the declared schema of ``table``."""
@@ -29,7 +27,7 @@ def replay(
     complete = filesystem.done_folders(spark, attempts)
     inbox = f"{attempts}/{complete[0] if complete else uuid4().hex}"
     rows = read_table(spark, data_dir, table)
-    n_files = max(rows.rdd.getNumPartitions(), _MIN_FILES_PER_BATCH)
+    n_files = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
     if not complete:
         first, last = (value or 0 for value in rows.agg(F.min(arrival), F.max(arrival)).first())
         starts = [first + (last + 1 - first) * step // n_batches for step in range(n_batches + 1)]
