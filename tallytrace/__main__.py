@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from tallytrace.config import Thresholds
+from tallytrace.distributed.filesystem import output_path
 from tallytrace.plans.catalog import all_jobs
 from tallytrace.session import build_session
 
@@ -21,9 +22,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     limits = {field.name: getattr(options, field.name) for field in fields(Thresholds) if field.name in options}
     offered = {"output_dir": options.output, "limits": Thresholds(**limits)}
     settings = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(build_session(options.master), options.data_dir, **settings)
+    spark = build_session(options.master)
+    result = job(spark, options.data_dir, **settings)
     if options.output:
-        result.write.mode("overwrite").parquet(f"{options.output}/{options.job}.parquet")
+        result.write.mode("overwrite").parquet(output_path(spark, options.output, f"{options.job}.parquet"))
     else:
         result.show(truncate=False)
 

@@ -1,21 +1,39 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 DONE_MARKER = "_DONE"
 
+# What Spark puts in an output: part files, markers, checksums, partitions, and the parts of a saved model.
+_WRITTEN_BY_SPARK = re.compile(r"part-\d+.*|_.*|\..*\.crc|\w+=.*|metadata|stages")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _entries(spark: SparkSession, path: str) -> list[str]:
+    system, location = _locate(spark, path)
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def output_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the output ``name`` in ``folder``, after checking that replacing it loses nothing else."""
+    path = f"{folder}/{name}"
+    if foreign := [entry for entry in _entries(spark, path) if not _WRITTEN_BY_SPARK.fullmatch(entry)]:
+        raise FileExistsError(f"Refusing to replace {path}: {foreign[0]!r} isn't part of an earlier output")
+    return path
+
+
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
     system, location = _locate(spark, f"{folder}/{DONE_MARKER}")
@@ -29,9 +47,7 @@ def is_done(spark: SparkSession, folder: str) -> bool:
 
 def done_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that are marked done; none if it doesn't exist."""
-    system, location = _locate(spark, parent)
-    names = [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
-    return [name for name in names if is_done(spark, f"{parent}/{name}")]
+    return [name for name in _entries(spark, parent) if is_done(spark, f"{parent}/{name}")]
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

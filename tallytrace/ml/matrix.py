@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.config import SEED
+from tallytrace.distributed.filesystem import output_path
 from tallytrace.distributed.ordering import with_position
 from tallytrace.functions.draws import shuffle_key
 from tallytrace.operators.features import MODEL_FEATURES
@@ -64,7 +65,7 @@ class Scaling:
         """Write the table ``scaling`` in ``folder``, with one row per feature."""
         pairs = F.arrays_zip(F.lit(list(self.means)).alias("mean"), F.lit(list(self.deviations)).alias("deviation"))
         table = spark.range(1, numPartitions=1).select(F.posexplode(pairs).alias("position", "pair"))
-        table.select("position", "pair.*").write.mode("overwrite").parquet(f"{folder}/scaling")
+        table.select("position", "pair.*").write.mode("overwrite").parquet(output_path(spark, folder, "scaling"))
 
     def apply(self, matrix: DataFrame) -> DataFrame:
         """Centre and scale the ``features`` of any matrix."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallytrace.config import SEED
 from tallytrace.distributed.concurrency import run_together
+from tallytrace.distributed.filesystem import output_path
 from tallytrace.distributed.scratch import materialize
 from tallytrace.ml.boosting import TreeEnsemble
 from tallytrace.ml.learners import Learner
@@ -50,7 +51,7 @@ class FraudModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write ``scaling`` and ``classifier`` in ``folder``, replacing earlier ones."""
         self.scaling.save(spark, folder)
-        PipelineModel([self.classifier]).write().overwrite().save(f"{folder}/classifier")
+        PipelineModel([self.classifier]).write().overwrite().save(output_path(spark, folder, "classifier"))
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """Replace the unscaled ``features`` by a ``score`` from 0 to 1 and a 0/1 ``prediction``."""

@@ -5,11 +5,12 @@ with each other. Steps are written to the shared folder, so a lost executor repe
 """
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.distributed.joins import lookup_join
+from tallytrace.distributed.joins import lookup_join, spread
 from tallytrace.distributed.scratch import materialize
 from tallytrace.schema import DOCUMENT
 
@@ -40,11 +41,7 @@ def fraud_distance(documents: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def page_rank(documents: DataFrame, edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """Degree and PageRank of every document and entity, each edge linking its two ends both ways.
-
-    Documents link only to entities and the other way about. So one pass over the links in a single
-    direction can carry two consecutive iterations at once, which halves the rows that are joined.
-    """
+    """Degree and PageRank of every document and entity, each edge linking its two ends both ways."""
     pairs = materialize(edges.groupBy("doc_id", *_ENTITY).agg(F.count("*").alias("weight")))
     nodes = _numbered_nodes(documents, pairs)
     links = _numbered_links(pairs, nodes)
@@ -55,15 +52,7 @@ def page_rank(documents: DataFrame, edges: DataFrame, damping: float = 0.85, ite
     for _ in range(iterations + 1):
         base.append((1 - damping + damping * n_unlinked * base[-1]) / n_nodes)
 
-    entities = nodes.where(F.col("node_label") != DOCUMENT)
-    state = entities.select("node", "degree", F.lit(0.0).alias("value"), F.lit(base[0]).alias("next_value"))
-    for step in range(iterations + 1):
-        previous = materialize(state) if step and (iterations - step) % PASSES_PER_CHECKPOINT == 0 else state
-        received = _send(previous, links, *(("document", "entity") if step % 2 else ("entity", "document")))
-        state = received.withColumns(
-            {name: base[step + ahead] + damping * F.col(name) for ahead, name in enumerate(("value", "next_value"))}
-        )
-    final = state.select("node", "value").union(previous.select("node", "next_value"))
+    final = _iterate(nodes.where(F.col("node_label") != DOCUMENT), links, base, damping)
     centrality = F.coalesce("value", F.lit(base[iterations])).alias("centrality")
     return nodes.join(final, "node", "left").select("node_label", "node_id", "degree", centrality)
 
@@ -87,20 +76,51 @@ def _numbered_links(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(numbered.drop("doc_id", *_ENTITY))
 
 
-def _send(state: DataFrame, links: DataFrame, sender: str, receiver: str) -> DataFrame:
-    """Split each sender's values over its links and add them up at the receivers.
+def _iterate(entities: DataFrame, links: DataFrame, base: list[float], damping: float) -> DataFrame:
+    """The ``value`` of every linked ``node`` in the last but one iteration that ``base`` covers.
 
-    The links of a node with many of them are salted into shards, each with a copy of its values.
+    Documents link only to entities and the other way about. So one pass over the links in a single
+    direction can carry two consecutive iterations at once, which halves the rows that are joined.
+    """
+    directions = [_directed(links, "entity", "document").cache(), _directed(links, "document", "entity").cache()]
+    state = entities.select("node", "degree", F.lit(0.0).alias("value"), F.lit(base[0]).alias("next_value"))
+    try:
+        for step, (now, then) in enumerate(pairwise(base)):
+            previous = materialize(state) if step and step % PASSES_PER_CHECKPOINT == 0 else state
+            state = _send(previous, directions[step % 2]).withColumns(
+                {"value": now + damping * F.col("value"), "next_value": then + damping * F.col("next_value")}
+            )
+        return materialize(state.select("node", "value").union(previous.select("node", "next_value")))
+    finally:
+        for directed in directions:
+            directed.unpersist()
+
+
+def _directed(links: DataFrame, sender: str, receiver: str) -> DataFrame:
+    """The links partitioned and sorted by sender, so that no pass has to shuffle them.
+
+    The links of a node with many of them are salted into shards.
     """
+    directed = links.selectExpr(
+        f"{sender} AS sender",
+        f"pmod(xxhash64({receiver}), {sender}_degree div {LINKS_PER_SHARD} + 1) AS shard",
+        f"{receiver} AS node",
+        f"{receiver}_degree AS degree",
+        "weight",
+    )
+    return spread(directed, by=["sender", "shard"]).sortWithinPartitions("sender", "shard")
+
+
+def _send(state: DataFrame, directed: DataFrame) -> DataFrame:
+    """Split each node's values over its links, and add them up at the other ends."""
     shares = state.selectExpr(
-        f"node AS {sender}",
+        "node AS sender",
         f"explode(sequence(0, degree div {LINKS_PER_SHARD})) AS shard",
         "value / degree AS value",
         "next_value / degree AS next_value",
     )
     return (
-        links.withColumn("shard", F.expr(f"pmod(hash({receiver}), {sender}_degree div {LINKS_PER_SHARD} + 1)"))
-        .join(shares, [sender, "shard"])
-        .groupBy(F.col(receiver).alias("node"), F.col(f"{receiver}_degree").alias("degree"))
+        directed.join(shares.hint("merge"), ["sender", "shard"])
+        .groupBy("node", "degree")
         .agg(F.expr("sum(weight * value) AS value"), F.expr("sum(weight * next_value) AS next_value"))
     )

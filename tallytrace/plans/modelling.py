@@ -136,6 +136,7 @@ def learn_injected_fraud(spark: SparkSession, data_dir: str, output_dir: str | N
     """Plant fraud in the unlabelled ledger, rebuild its features and cross-validate the primary model.
 
     Writes the labelled extract, its ground truth and the six metrics per fold; returns the predictions.
+    Planting leaves entry times alone, so cycles show through their inflated amounts and lapping hardly at all.
     """
     folder = output_folder(spark, output_dir, "learn_injected_fraud")
     lines = clean_extract(write_labelled_extract(spark, data_dir, folder))

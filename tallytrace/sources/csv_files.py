@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallytrace.distributed.concurrency import run_together
+from tallytrace.distributed.filesystem import output_path
 
 _DIALECT = {
     "header": "true",
@@ -30,7 +31,8 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     across the file names. Lists are written as JSON.
     """
     flat = rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
-    flat.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(f"{folder}/{name}")
+    path = output_path(rows.sparkSession, folder, name)
+    flat.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
     return read_csv(rows.sparkSession, folder, name, flat.schema)
 
 

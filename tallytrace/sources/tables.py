@@ -71,5 +71,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Store ``rows`` in ``folder`` with the declared schema of the table ``name``, replacing that table."""
+    path = filesystem.output_path(rows.sparkSession, folder, f"{name}.parquet")
     writer = rows.to(StructType.fromDDL(SCHEMAS[name])).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{folder}/{name}.parquet")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)

@@ -39,6 +39,11 @@ def medium_data():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small data take the paths of large data: no broadcasts, many partitions, tiny pieces."""

@@ -135,6 +135,15 @@ def test_loading_replaces_the_graph_and_nothing_else(spark, small_data, tmp_path
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_an_output_never_replaces_files_that_spark_did_not_write(spark, tmp_path):
+    (tmp_path / "reports").mkdir()
+    (tmp_path / "reports" / "notes.txt").write_text("keep")
+    for name in ("reports", "reports/notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(spark.range(1), str(tmp_path), name)
+    assert (tmp_path / "reports" / "notes.txt").read_text() == "keep"
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="'bkpf' is missing"):
         read_table(spark, str(tmp_path), "bkpf")
