@@ -19,15 +19,19 @@ WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 BLOCK_WIDTH = 4096
 
 
+def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort all rows. Ties are broken by input partition, so a mass of copies doesn't fall into one range."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 0 in the given order, which must tell any two different rows apart.
 
     Rows are sorted into ranges and numbered within them. They are then written, because range
     bounds are sampled and would differ between two evaluations. One count per range is collected.
     """
-    numbered = materialize(
-        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    numbered = materialize(sort_evenly(rows, order).withColumns(places))
     ranges = sorted(numbered.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
     shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
     starts = accumulate((size for _, _, size in ranges), initial=0)

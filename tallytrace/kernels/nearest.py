@@ -52,12 +52,31 @@ def cells_in_reach(tree: Split | int, points: np.ndarray, radius: np.ndarray) ->
             pending.append((child, rows[near], moved[near]))
 
 
-def nearest_points(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the rows of its ``k`` nearest points and their distances; earlier rows win ties."""
-    rows, distances = [], []
-    for part in np.array_split(queries, len(queries) * len(points) // _DISTANCES_AT_ONCE + 1):
-        # Differences are taken directly: expanding the square would cancel the digits of close points.
-        squared = sum(np.subtract.outer(ours, theirs) ** 2 for ours, theirs in zip(part.T, points.T))
-        rows.append(np.argsort(squared, axis=1, kind="stable")[:, :k])
-        distances.append(np.sqrt(np.take_along_axis(squared, rows[-1], axis=1)))
-    return np.concatenate(rows), np.concatenate(distances)
+def nearest_points(
+    queries: np.ndarray, points: np.ndarray, k: int, cell_size: int = 256
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the rows of its ``k`` nearest points, or of all if there are fewer, and their distances.
+
+    The points get a tree of their own, so the work stays far below all pairs even if there are many.
+    """
+    tree = build_tree(points, cell_size)
+    members = dict(cells_in_reach(tree, points, np.zeros(len(points))))
+    shape = (len(queries), min(k, len(points)))
+    rows, distances, home = np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(len(queries), np.intp)
+
+    def visit(cell: int, visitors: np.ndarray) -> None:
+        candidates = members[cell]
+        for part in np.array_split(visitors, len(visitors) * len(candidates) // _DISTANCES_AT_ONCE + 1):
+            # Differences are taken directly: expanding the square would cancel the digits of close points.
+            squared = sum(np.subtract.outer(*pair) ** 2 for pair in zip(queries[part].T, points[candidates].T))
+            all_distances = np.hstack([distances[part], np.sqrt(squared)])
+            all_rows = np.hstack([rows[part], np.broadcast_to(candidates, squared.shape)])
+            best = np.argsort(all_distances, axis=1, kind="stable")[:, : shape[1]]
+            rows[part], distances[part] = (np.take_along_axis(found, best, 1) for found in (all_rows, all_distances))
+
+    for cell, visitors in cells_in_reach(tree, queries, np.zeros(len(queries))):
+        visit(cell, visitors)
+        home[visitors] = cell
+    for cell, visitors in cells_in_reach(tree, queries, distances[:, -1]):
+        visit(cell, visitors[home[visitors] != cell])
+    return rows, distances

@@ -1 +1 @@
-"""Training, applying and judging fraud classifiers on heavily unbalanced labels."""
+"""Training, applying and evaluating fraud classifiers on heavily unbalanced labels."""

@@ -11,6 +11,7 @@ from tallytrace.config import DEFAULTS, Thresholds
 from tallytrace.distributed.joins import band_join, bundle_rows, lookup_join, repeat_rows, spread
 from tallytrace.distributed.ordering import top_overall
 from tallytrace.distributed.scratch import materialize
+from tallytrace.functions.aggregates import count_sum
 from tallytrace.functions.keys import block_of
 from tallytrace.kernels.similar_amounts import RESULT_SCHEMA, count_partners
 
@@ -89,7 +90,7 @@ def lapping_roles(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFra
 
     Returns ``n_matches``, ``min_ratio`` and ``min_gap`` per role. A vendor's timeline is cut into
     tiles, each with the partners within reach of it. A crowded tile is cut again, into a grid of
-    posting shards by partner shards, so no task gets much more than ``POSTINGS_PER_TASK`` rows.
+    posting shards by partner shards, so a task gets a small multiple of ``POSTINGS_PER_TASK`` rows.
     """
     window = limits.window_seconds
     width = 4 * window
@@ -106,6 +107,7 @@ def lapping_roles(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFra
         crowded = materialize(partners.groupBy(*tile).agg(needed).where("shards > 1"))
         probes, partners = (lookup_join(rows, crowded, tile, "left") for rows in (probes, partners))
         shards = F.coalesce("shards", shards)
+        n_tasks += crowded.agg(count_sum(shards * shards)).first()[0]
 
     def by_task(rows: DataFrame, own_axis: str, other_axis: str, *columns: Column | str) -> GroupedData:
         lane = F.to_json(F.struct(*tile, "grid_row", "grid_column")).alias("lane")

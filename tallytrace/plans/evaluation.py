@@ -1,4 +1,4 @@
-"""Jobs that judge models by a log of their held-out predictions. Repeated rows of the log count once."""
+"""Jobs that rate models by a log of their held-out predictions. Repeated rows of the log count once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -27,6 +27,12 @@ def test_positions_count_through_all_ranges(rows):
     assert ordering.with_position(rows.where("id > 999"), ["id"]).collect() == []
 
 
+def test_copies_are_sorted_by_several_tasks(rows):
+    placed = ordering.sort_evenly(rows.select("key"), ["key"]).select("key", F.spark_partition_id()).collect()
+    assert placed == sorted(placed)
+    assert max(Counter(task for _, task in placed).values()) <= 100
+
+
 def test_running_totals_equal_a_window_over_the_group(rows):
     group = Window.partitionBy("key")
     total = F.sum("value")

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallytrace.kernels.components import label_components
-from tallytrace.kernels.nearest import build_tree, cells_in_reach
+from tallytrace.kernels.nearest import build_tree, cells_in_reach, nearest_points
 from tallytrace.kernels.similar_amounts import count_partners
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -70,3 +70,14 @@ def test_a_point_has_one_cell_and_visits_the_cells_of_all_points_in_reach(rows,
     assert [row for row, _ in homes] == list(range(len(points)))
     near = np.argwhere(np.linalg.norm(points[:, None] - points[None], axis=2) < radius)
     assert {(row, homes[other][1]) for row, other in near} <= set(visits(radius))
+
+
+@repeatable
+@given(POINTS, POINTS)
+def test_the_nearest_points_are_those_of_all_pairs(query_rows, point_rows):
+    queries, points = np.array(query_rows, float), np.array(point_rows, float)
+    rows, distances = nearest_points(queries, points, k=4, cell_size=3)
+    all_pairs = np.linalg.norm(queries[:, None] - points[None], axis=2)
+    assert distances == pytest.approx(np.sort(all_pairs, axis=1)[:, :4])
+    assert distances == pytest.approx(np.take_along_axis(all_pairs, rows, axis=1))
+    assert all(len(set(found)) == len(found) for found in rows)
