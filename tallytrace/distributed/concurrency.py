@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,12 +14,12 @@ T = TypeVar("T")
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run the actions in threads, so that the tail of one doesn't leave the cluster idle.
 
-    Results come in the order of ``actions``. The threads inherit the caller's job group and tags.
+    Results come in the order of ``actions``. The threads inherit the caller's job group, tags and scratch scope.
     After a failure, actions that haven't started are dropped and the error is raised.
     """
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

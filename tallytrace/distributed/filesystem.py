@@ -8,6 +8,7 @@ DONE_MARKER = "_DONE"
 
 # What Spark puts in an output: part files, markers, checksums, partitions, and the parts of a saved model.
 _WRITTEN_BY_SPARK = re.compile(r"part-\d+.*|_.*|\..*\.crc|\w+=.*|metadata|stages")
+_GLOB_CHARACTER = re.compile(r"[][*?{}\\]")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -45,9 +46,12 @@ def is_done(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{DONE_MARKER}")
 
 
-def done_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that are marked done; none if it doesn't exist."""
-    return [name for name in _entries(spark, parent) if is_done(spark, f"{parent}/{name}")]
+def done_folders(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
+    """The names of the folders in ``parent`` that match ``pattern`` and are marked done; none if it doesn't exist."""
+    system, location = _locate(spark, parent)
+    literal = _GLOB_CHARACTER.sub(r"\\\g<0>", location.toString())
+    markers = system.globStatus(_locate(spark, f"{literal}/{pattern}/{DONE_MARKER}")[1])
+    return [marker.getPath().getParent().getName() for marker in markers or []]
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -57,3 +61,9 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a scratch table that this application wrote."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

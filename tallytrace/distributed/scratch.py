@@ -6,14 +6,20 @@ columns, and tells the planner its true size.
 
 import tempfile
 import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallytrace.distributed import filesystem
 
 _SETUP_LOCK = threading.RLock()
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,4 +57,32 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _PATHS[table] = path
+    _SCOPE.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing reads them any more; ignore other DataFrames."""
+    for table in tables:
+        if path := _PATHS.pop(table, None):
+            filesystem.remove(table.sparkSession, path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, release every table materialized within, except those passed to the function that this yields."""
+    outer, made = _SCOPE.get([]), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(table)
+        outer.append(table)
+        return table
+
+    token = _SCOPE.set(made)
+    try:
+        yield keep
+    finally:
+        _SCOPE.reset(token)
+        release(*made)
