@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Passes grow with the logarithm of the longest path, and no task ever needs a whole component.
     """
     ends = (F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
-    edges, spent = links.where(F.col("left") != F.col("right")).select(*ends), ()
+    edges = store(links.where(F.col("left") != F.col("right")).select(*ends), expands=True)
+    spent = (edges,)
     while True:
         forest = store(_unite(_unite(edges).repartition("node").sortWithinPartitions("node", "parent")))
         release(*spent)

@@ -16,6 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Small enough for a kernel's working arrays to stay in the processor's cache.
 BLOCK_BYTES = 1 << 17
+_TASK_BYTES = 4 << 20
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -55,16 +56,26 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*own, *(column.alias(name) for name, column in columns.items()))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, expands: bool = False) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files behind them at once.
 
-    A join with a stored table is broadcast only if its true size allows. Otherwise both sides are shuffled
-    for that join alone, which is what adaptive execution needs in order to split its hot keys.
+    Unless the step ``expands`` its input, it gets no more tasks, and so no more files, than that input
+    warrants. A join with a stored table is broadcast only if its true size allows. Otherwise both sides are
+    shuffled for that join alone, which is what adaptive execution needs in order to split its hot keys.
     """
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    spark = rows.sparkSession
+    if not expands:
+        rows = rows.coalesce(min(spark.sparkContext.defaultParallelism + _input_bytes(rows) // _TASK_BYTES, 1 << 30))
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialize(rows)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The planner's size of all that ``rows`` is read from; it is huge for a source of unknown size."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
     """The tokenizer file ``name`` in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
     if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
