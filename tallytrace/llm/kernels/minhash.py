@@ -1,19 +1,22 @@
 """MinHash bands of lines, and the exact comparison of the lines that share one."""
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import batched, combinations, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
 from tallytrace.llm.kernels.ragged import blocks_of, bounds_of, decoded, flat_values, gathered, list_rows
+from tallytrace.llm.kernels.union_find import find_roots
 from tallytrace.llm.kernels.words import scramble
 
 _EMPTY = np.iinfo(np.uint32).max
 _SIGNATURE_BYTES = 1 << 17
 _BLOCK_BYTES = 8 << 20
 _LINKS_PER_BATCH = 10_000
+_FEW_LINES = 6
+_STRIP_COLUMNS = 2048
 
 # The two multipliers of MurmurHash3's 32-bit finaliser.
 _MIXERS = (0x85EBCA6B, 0xC2B2AE35)
@@ -99,37 +102,51 @@ def shared_entries(parcels: pa.Table) -> pa.Table:
 
 
 def link_tiles(batches: Iterable[pa.RecordBatch], shingle_chars: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """From ``(tile, line_id, line)`` sorted by tile, just enough links to connect each tile's similar lines."""
+    """From ``(tile, line_id, line)`` sorted by tile, enough links to connect each tile's similar lines."""
     rows = (
         row
         for batch in batches
         for row in zip(batch["tile"].to_pylist(), batch["line_id"].to_pylist(), decoded(batch["line"]))
     )
     tiles = ({line_id: line for _, line_id, line in tile} for _, tile in groupby(rows, itemgetter(0)))
-    links = (link for lines in tiles for link in _spanning_links(lines, shingle_chars, threshold))
+    links = (link for lines in tiles for link in _tile_links(lines, shingle_chars, threshold))
     for found in batched(links, _LINKS_PER_BATCH):
         yield pa.record_batch([pa.array(side, pa.binary()) for side in zip(*found)], ["left", "right"])
 
 
-def _spanning_links(lines: dict[bytes, str], width: int, threshold: float) -> Iterator[tuple[bytes, bytes]]:
-    """Link each line to one member of every cluster so far in which some line reaches the exact similarity.
+def _tile_links(lines: dict[bytes, str], width: int, threshold: float) -> list[tuple[bytes, bytes]]:
+    """Links that connect just the lines that exact similarity connects; of many lines, only a spanning forest.
 
     A line is held as its difference from the first one. That is small, and two lines differ in the same
     shingles as their differences do.
     """
-    base, clusters = None, []
-    for line_id, line in lines.items():
+    ids, base, sizes, changes = list(lines), set(), [], []
+    for line in lines.values():
         shingles = {line[start : start + width] for start in range(max(len(line) - width + 1, 1))}
+        sizes.append(len(shingles))
+        changes.append(shingles ^ base if base else set())
         base = base or shingles
-        size, changes = len(shingles), shingles ^ base
-        joined, apart = [], []
-        for cluster in clusters:
-            for other_id, other_size, other_changes in cluster:
-                differing = len(changes) + len(other_changes) - 2 * len(changes & other_changes)
-                if (size + other_size - differing) / (size + other_size + differing) >= threshold:
-                    yield line_id, other_id
-                    joined += cluster
-                    break
-            else:
-                apart.append(cluster)
-        clusters = [*apart, [*joined, (line_id, size, changes)]]
+
+    def similar(total: int | np.ndarray, differing: int | np.ndarray) -> bool | np.ndarray:
+        return (total - differing) / (total + differing) >= threshold
+
+    if len(ids) <= _FEW_LINES:
+        pairs = combinations(range(len(ids)), 2)
+        return [(ids[a], ids[b]) for a, b in pairs if similar(sizes[a] + sizes[b], len(changes[a] ^ changes[b]))]
+    roots = find_roots(*np.nonzero(similar(np.add.outer(sizes, sizes), _differences(changes))), len(ids))
+    return [(ids[line], ids[root]) for line, root in enumerate(roots) if line != root]
+
+
+def _differences(sets: list[set[str]]) -> np.ndarray:
+    """The size of the symmetric difference of any two different sets, by products of their incidence matrix."""
+    numbers, sizes = {}, [len(own) for own in sets]
+    members = np.array([numbers.setdefault(member, len(numbers)) for own in sets for member in own], np.int64)
+    repeated = np.bincount(members)[members] > 1
+    rows = np.repeat(np.arange(len(sets)), sizes)[repeated]
+    strips, columns = np.divmod(np.unique(members[repeated], return_inverse=True)[1], _STRIP_COLUMNS)
+    differences = np.add.outer(sizes, sizes)
+    for inside in (strips == strip for strip in np.unique(strips)):
+        holds = np.zeros((len(sets), columns[inside].max() + 1), np.float32)
+        holds[rows[inside], columns[inside]] = 1
+        differences -= 2 * (holds @ holds.T).astype(np.int64)
+    return differences
