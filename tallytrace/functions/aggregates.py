@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from tallytrace.schema import TOTAL_AMOUNT
 
@@ -21,6 +22,11 @@ def money_mean(amount: str) -> Column:
     return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
 
 
+def two_greatest(value: Column) -> Column:
+    """An array of the two greatest non-null values, in falling order. No more than two are ever held."""
+    return InternalFunction.collect_top_k(value, 2, False)
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient as a double, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(numerator.cast("double"), denominator), F.lit(0.0))

@@ -2,24 +2,26 @@
 
 Times strictly increase, other documents may lie between the three, and parallel typed edges
 multiply. The number of matches grows with the cube of the documents in a window, so the pattern is
-matched on *cells*, the postings of one vendor in one second. A cell has at most one partner per
-second of the window, however crowded the ledger is, and counts and extremes follow from running
-totals over cells. Documents are only paired up by the functions that return matches.
+matched on *cells*, the postings of one vendor in one second, and counts and extremes follow from
+running totals; see ``cycle_steps``. Documents are only paired up by the functions that return matches.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
-from tallytrace.distributed.joins import bundle_rows, lookup_join, repeat_rows, spread
+from tallytrace.distributed.joins import band_join, bundle_rows, lookup_join, repeat_rows, spread
 from tallytrace.distributed.ordering import top_per_group
+from tallytrace.functions.aggregates import two_greatest
 from tallytrace.functions.keys import block_of
+from tallytrace.operators.cycle_steps import FOLDS, STRETCH, VENDOR, partners_of_steps, vendor_steps
 from tallytrace.schema import TOTAL_AMOUNT
 
 CYCLE_FEATURES = ("cycle_count", "min_cycle_duration", "max_cycle_amount")
 
-_VENDOR = ("source_file", "vendor_id")
-_CELL = (*_VENDOR, "second")
+_MIDDLE_BLOCK_SECONDS = 32
+
+_CELL = (*VENDOR, "second")
 _VENDOR_OF_ROLE = {"start": "cycle_vendor", "middle": "middle_vendor", "end": "cycle_vendor"}
 _REVIEW_ORDER = ("cycle_duration_seconds", "start_doc", "middle_doc", "end_doc", "cycle_vendor", "middle_vendor")
 
@@ -28,10 +30,10 @@ def circular_payments(postings: DataFrame, limits: Thresholds = DEFAULTS) -> Dat
     """One row per match."""
     cells = _cells(postings)
     bundles = bundle_rows(repeat_rows(_eligible(postings), "typed_edges"), _CELL, ["doc_id", "total_amount"])
-    matches = _with_middles(_spans(cells, limits), cells)
+    matches = _with_middles(_spans(_starts(cells, limits), cells, limits), cells)
+    # Each join may multiply the rows of a crowded cell, so they are dealt out again before the next.
     for role in _VENDOR_OF_ROLE:
-        matches = matches.join(bundles.toDF(*_cell_of(role), f"{role}_members"), _cell_of(role))
-    matches = spread(matches)
+        matches = spread(lookup_join(matches, bundles.toDF(*_cell_of(role), f"{role}_members"), _cell_of(role)))
     for role in _VENDOR_OF_ROLE:
         member = F.inline(f"{role}_members").alias(f"{role}_doc", f"{role}_amount")
         matches = matches.drop(f"{role}_doc").select("*", member)
@@ -48,10 +50,12 @@ def shortest_cycles(postings: DataFrame, per_run: int = 100, limits: Thresholds
     def best(rows: DataFrame) -> DataFrame:
         return top_per_group(rows, ["source_file"], _REVIEW_ORDER, per_run)
 
+    def quickest(rows: DataFrame) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy("source_file").orderBy("cycle_duration_seconds", "start_doc"))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= per_run)
+
     cells = _cells(postings)
-    span_rank = F.rank().over(Window.partitionBy("source_file").orderBy("cycle_duration_seconds", "start_doc"))
-    spans = _spans(cells, limits).withColumn("rank", span_rank).where(F.col("rank") <= per_run)
-    matches = best(_with_middles(spans, cells))
+    matches = best(_with_middles(quickest(_spans(quickest(_starts(cells, limits)), cells, limits)), cells))
 
     copies = F.explode(F.sequence(F.lit(1), F.least("typed_edges", F.lit(per_run))))
     edges = top_per_group(_eligible(postings).withColumn("copy", copies), _CELL, ["doc_id"], per_run)
@@ -67,14 +71,58 @@ def cycle_roles(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame
 
     Returns ``n_matches``, ``min_duration`` and ``max_amount`` per role, with the posting's ``second``.
     """
-    with_roles = _eligible(postings).join(_cell_roles(_cells(postings), limits), list(_CELL))
-    return with_roles.select(
-        *_CELL,
-        "doc_id",
-        "role",
-        (F.col("typed_edges") * F.col("partners")).alias("n_matches"),
-        F.col("duration").alias("min_duration"),
-        (F.col("total_amount") + F.col("amount")).cast(TOTAL_AMOUNT).alias("max_amount"),
+    steps = partners_of_steps(vendor_steps(_cells(postings), limits.window_seconds), limits.window_seconds)
+    own = steps.where("is_cell").groupBy(*_CELL).agg(*_folded("start"), *_folded("middle"), *_folded("end"))
+
+    def best_of_others(two: str) -> str:
+        return f"get({two}, int(get({two}, 0).vendor_id <=> vendor_id)).value"
+
+    # A cell is the middle of what all vendors but its own offer in its second.
+    roles = f"""stack(3,
+        'start', start_partners, start_duration, start_amount,
+        'end', end_partners, end_duration, end_amount,
+        'middle', offered - coalesce(middle_partners, 0), -{best_of_others("quickest")}, {best_of_others("largest")}
+    ) AS (role, partners, min_duration, amount)"""
+    return (
+        _eligible(postings)
+        .join(own, list(_CELL), "left")
+        .join(_offers_by_second(steps), ["source_file", "second"], "left")
+        .selectExpr(*_CELL, "doc_id", "typed_edges", "total_amount", roles)
+        .where(F.col("partners") > 0)
+        .selectExpr(
+            *_CELL,
+            "doc_id",
+            "role",
+            "typed_edges * partners AS n_matches",
+            "min_duration",
+            f"cast(total_amount + amount AS {TOTAL_AMOUNT}) AS max_amount",
+        )
+    )
+
+
+def example_partners(postings: DataFrame, documents: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
+    """For each of a few ``documents`` that is in a match, the two ``partners`` of one of them, in time order."""
+    window, cells = limits.window_seconds, _cells(postings)
+    chosen = _eligible(postings).join(documents, "doc_id", "left_semi").withColumn("since", F.col("second") - window)
+    others = cells.selectExpr("source_file", "vendor_id AS other", "second AS at", "struct(second, least_doc) AS cell")
+    nearby = band_join(chosen, others, ["source_file"], "since", "at", 2 * window)
+    before, after = "if(at < second, cell, NULL)", "if(at > second, cell, NULL)"
+    extremes = (f"min({before}) first", f"max({before}) previous", f"min({after}) next", f"max({after}) last")
+    by_vendor = nearby.groupBy("doc_id", "vendor_id", "other").agg(*map(F.expr, extremes))
+
+    own, foreign = "FILTER (WHERE other = vendor_id)", "FILTER (WHERE other != vendor_id)"
+    pairs = f"""array(
+        array(min(next) {foreign}, max(last) {own}),
+        min(if(next.second - previous.second <= {window}, array(previous, next), NULL)) {foreign},
+        array(min(first) {own}, max(previous) {foreign})
+    ) AS pairs"""
+    return (
+        by_vendor.groupBy("doc_id", "vendor_id")
+        .agg(F.expr(pairs))
+        .selectExpr("doc_id", "explode(pairs) AS pair")
+        .where("pair[0].second < pair[1].second")
+        .groupBy("doc_id")
+        .agg(F.min("pair")["least_doc"].alias("partners"))
     )
 
 
@@ -108,149 +156,70 @@ def _cells(postings: DataFrame) -> DataFrame:
     return _eligible(postings).groupBy(*_CELL).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
-def _stretches(cells: DataFrame, window: int) -> DataFrame:
-    """One row per vendor and block of time, with the ``steps`` of that block and the next.
+def _folded(role: str) -> list[Column]:
+    kinds = {"partners": "bigint", "duration": "bigint", "amount": "decimal(30,2)"}
+    return [F.expr(f"cast({fold}({role}_{name}) AS {kinds[name]}) AS {role}_{name}") for name, fold in FOLDS.items()]
 
-    A step is a second, from the vendor's first cell there to its last, in which anyone posts. So there are
-    at most two windows' worth. ``edges``, ``top`` and ``least_doc`` are those of the vendor's own cell, if
-    it has one; ``other_edges`` and ``other_top`` are those of all other vendors together.
-    """
-    own_block = block_of(F.col("second"), window)
-    seen_from = F.explode(F.array(own_block, own_block - window))
-    next_top = F.lead("top").over(Window.partitionBy("source_file", "second").orderBy(F.desc("top")))
-    runs = (
-        cells.withColumn("next_top", next_top)
-        .groupBy("source_file", "second")
-        .agg(F.sum("edges").alias("all_edges"), F.max("top").alias("best"), F.max("next_top").alias("runner_up"))
-        .withColumn("block", seen_from)
-        .groupBy("source_file", "block")
-        .agg(F.collect_list(F.struct("second", "all_edges", "best", "runner_up")).alias("busy"))
-    )
-    own = F.map_from_entries(F.collect_list(F.struct("second", F.struct("edges", "top", "least_doc"))))
-    vendors = (
-        cells.withColumn("block", seen_from)
-        .groupBy(*_VENDOR, "block")
-        .agg(own.alias("own"), F.min("second").alias("since"), F.max("second").alias("until"))
-        .where(f"since < block + {window} AND until > since + 1")
-    )
-    steps = """zip_with(busy, transform(busy, run -> own[run.second]), (run, cell) -> struct(
-        run.second, cell.edges, cell.top, cell.least_doc,
-        run.all_edges - coalesce(cell.edges, 0) AS other_edges,
-        if(cell.top = run.best, run.runner_up, run.best) AS other_top
-    )) AS steps"""
-    return (
-        lookup_join(vendors, runs, ["source_file", "block"])
-        .withColumn("busy", F.expr("filter(busy, run -> run.second >= since AND run.second <= until)"))
-        .selectExpr(*_VENDOR, "block", steps)
-    )
 
+def _offers_by_second(steps: DataFrame) -> DataFrame:
+    """Per second, the pairs of a start and an end around it, and the two best with the vendor whose cell is there.
 
-def _sweeps(cells: DataFrame, limits: Thresholds) -> DataFrame:
-    """Walk from each cell through the window that starts at it, with one row per step on the way.
-
-    ``middle_*`` sum up the other vendors between the start and the step, ``end_*`` its own vendor after it.
+    A vendor has no cell in its gaps, so those of all vendors are merged before their seconds are listed.
     """
-    window = limits.window_seconds
-    sweep = Window.partitionBy(*_VENDOR, "block", "start_second").rowsBetween(Window.unboundedPreceding, -1)
-    passed, coming = sweep.orderBy("second"), sweep.orderBy(F.desc("second"))
-    running = {
-        "middle_edges": F.sum("other_edges").over(passed),
-        "middle_top": F.max("other_top").over(passed),
-        "middle_seconds": F.collect_list(F.when(F.col("other_edges") > 0, F.col("second"))).over(passed),
-        "end_edges": F.sum("edges").over(coming),
-        "end_top": F.max("top").over(coming),
-        "end_second": F.min(F.when(F.col("edges") > 0, F.col("second"))).over(coming),
-    }
+    offered = steps.where(F.col("middle_partners") > 0).withColumn("vendor_id", F.expr("if(is_cell, vendor_id, NULL)"))
     return (
-        # Partitioning before the expansion lets the windows run without shuffling its rows.
-        spread(_stretches(cells, window), by=["block", *_VENDOR])
-        .withColumn("start", F.expr(f"explode(filter(steps, s -> s.edges > 0 AND s.second < block + {window}))"))
-        .selectExpr(
-            *_VENDOR,
-            "block",
-            "start.second AS start_second",
-            "start.edges AS start_edges",
-            "start.top AS start_top",
-            "start.least_doc AS start_doc",
-            f"inline(filter(steps, s -> s.second > start.second AND s.second <= start.second + {window}))",
+        offered.groupBy(*_CELL, "last_second")
+        .agg(*_folded("middle"))
+        .withColumn("second", F.explode(F.sequence("second", "last_second")))
+        .groupBy(*_CELL)
+        .agg(*_folded("middle"))
+        .groupBy("source_file", "second")
+        .agg(
+            F.sum("middle_partners").alias("offered"),
+            two_greatest(F.expr("struct(-middle_duration AS value, vendor_id)")).alias("quickest"),
+            two_greatest(F.expr("struct(middle_amount AS value, vendor_id)")).alias("largest"),
         )
-        .withColumns(running)
     )
 
 
-def _cell_roles(cells: DataFrame, limits: Thresholds) -> DataFrame:
-    """For one edge of each cell and each role: its pairs of ``partners``, and their extremes.
-
-    ``duration`` is the least duration, and ``amount`` the greatest sum of the two partners' totals.
-    """
-    # What a step of a sweep offers to the start cell, to the cell it reaches, and to other vendors there.
-    offers = _sweeps(cells, limits).selectExpr(
-        *_VENDOR,
-        """stack(3,
-            'start',  start_second, middle_edges * edges,       second - start_second,     middle_top + top,
-            'end',    second,       start_edges * middle_edges, second - start_second,     start_top + middle_top,
-            'middle', second,       start_edges * end_edges,    end_second - start_second, start_top + end_top
-        ) AS (role, second, partners, duration, amount)""",
-    )
-    folds = {"partners": "sum", "duration": "min", "amount": "max"}
-    offers = offers.where(F.col("partners") > 0).unionByName(cells.select(*_CELL), allowMissingColumns=True)
-    folded = offers.groupBy(*_CELL).agg(
-        *(
-            F.expr(f"{fold}({name}) FILTER (WHERE role = '{role}')").alias(f"{role}_{name}")
-            for role in _VENDOR_OF_ROLE
-            for name, fold in folds.items()
+def _starts(cells: DataFrame, limits: Thresholds) -> DataFrame:
+    """The cells at which a match starts, with the duration of their quickest."""
+    later = Window.partitionBy(*STRETCH).orderBy(F.desc("second")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        vendor_steps(cells, limits.window_seconds)
+        .withColumn("next_cell", F.min(F.when(F.col("edges") > 0, F.col("second"))).over(later))
+        .withColumn("first_end", F.min(F.when(F.col("other_edges") > 0, F.col("next_cell"))).over(later))
+        .where(f"early AND edges > 0 AND first_end <= second + {limits.window_seconds}")
+        .selectExpr(
+            "source_file",
+            "vendor_id AS cycle_vendor",
+            "second AS start_second",
+            "least_doc AS start_doc",
+            "first_end - second AS cycle_duration_seconds",
         )
     )
-    # A cell is the middle of what all other vendors offer in its second.
-    taken_up = {
-        "middle_partners": _sum_of_others("middle_partners"),
-        "middle_duration": -_max_of_others(-F.col("middle_duration")),
-        "middle_amount": _max_of_others(F.col("middle_amount")),
-    }
-    per_role = (
-        F.struct(F.lit(role).alias("role"), *(F.col(f"{role}_{name}").alias(name) for name in folds))
-        for role in _VENDOR_OF_ROLE
-    )
-    return folded.withColumns(taken_up).select(*_CELL, F.inline(F.array(*per_role))).where(F.col("partners") > 0)
 
 
-def _sum_of_others(column: str) -> Column:
-    """The sum of ``column`` over the other vendors' rows of the same second."""
-    return F.sum(column).over(Window.partitionBy("source_file", "second")) - F.coalesce(column, F.lit(0))
-
-
-def _max_of_others(value: Column) -> Column:
-    """The greatest ``value`` among the other vendors' rows of the same second."""
-    ranked = Window.partitionBy("source_file", "second").orderBy(value.desc_nulls_last())
-    return F.when(F.row_number().over(ranked) == 1, F.lead(value).over(ranked)).otherwise(F.max(value).over(ranked))
-
-
-def _spans(cells: DataFrame, limits: Thresholds) -> DataFrame:
+def _spans(starts: DataFrame, cells: DataFrame, limits: Thresholds) -> DataFrame:
     """The pairs of a start cell and an end cell that have another vendor's edge between them."""
+    ends = cells.select(*_CELL, "least_doc").toDF(*_cell_of("end"), "end_doc")
+    duration = F.col("end_second") - F.col("start_second")
     return (
-        _sweeps(cells, limits)
-        .where("edges > 0 AND middle_edges > 0")
-        .selectExpr(
-            "source_file",
-            "vendor_id AS cycle_vendor",
-            "start_second",
-            "start_doc",
-            "middle_seconds",
-            "second AS end_second",
-            "least_doc AS end_doc",
-            "second - start_second AS cycle_duration_seconds",
-        )
+        band_join(starts, ends, ["source_file", "cycle_vendor"], "start_second", "end_second", limits.window_seconds)
+        .where(duration >= F.col("cycle_duration_seconds"))
+        .withColumn("cycle_duration_seconds", duration)
     )
 
 
 def _with_middles(spans: DataFrame, cells: DataFrame) -> DataFrame:
-    """Repeat each span for every other vendor's cell within it."""
-    middles = cells.select(*_CELL, "least_doc").toDF(*_cell_of("middle"), "middle_doc")
+    """Repeat each span for every other vendor's cell within it, found through short blocks of time."""
+    first, middle, last = (block_of(F.col(f"{role}_second"), _MIDDLE_BLOCK_SECONDS) for role in _VENDOR_OF_ROLE)
+    middles = cells.select(*_CELL, "least_doc").toDF(*_cell_of("middle"), "middle_doc").withColumn("block", middle)
+    covered = spans.withColumn("block", F.explode(F.sequence(first, last, F.lit(_MIDDLE_BLOCK_SECONDS))))
     return (
-        spans.withColumn("middle_second", F.explode("middle_seconds"))
-        .drop("middle_seconds")
-        .join(middles, ["source_file", "middle_second"])
-        .where("middle_vendor != cycle_vendor")
+        lookup_join(covered, middles, ["source_file", "block"])
+        .where("middle_vendor != cycle_vendor AND start_second < middle_second AND middle_second < end_second")
+        .drop("block")
     )
 
 

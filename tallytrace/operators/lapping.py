@@ -85,6 +85,23 @@ def closest_pairs(postings: DataFrame, limit: int = 500, limits: Thresholds = DE
     return top_overall(pairs, ["time_gap", "doc1", "doc2", "vendor"], limit)
 
 
+def closest_partners(postings: DataFrame, documents: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
+    """For each of a few ``documents`` that is in a pair, ``partners`` holds the other one of its closest pair."""
+    window, member = limits.window_seconds, F.struct("total_amount", "doc_id", "lapping_edges")
+    eligible, gap = _eligible(postings), F.abs("time_gap")
+    chosen = eligible.join(documents, "doc_id", "left_semi").select(
+        *_VENDOR, F.col("second").alias("start"), (F.col("second") - window).alias("since"), member.alias("earlier")
+    )
+    others = eligible.select(*_VENDOR, "second", member.alias("later"))
+    return (
+        band_join(chosen, others, _VENDOR, "since", "second", 2 * window)
+        .transform(_keep_similar, limits)
+        .where(gap > 0)
+        .groupBy(F.col("doc1").alias("doc_id"))
+        .agg(F.array(F.min_by("doc2", F.struct(gap, "doc2"))).alias("partners"))
+    )
+
+
 def lapping_roles(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """The matches of each document and vendor as ``first`` or ``second`` of a pair, summed up.
 

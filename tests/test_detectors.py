@@ -8,6 +8,7 @@ import pytest
 from tallytrace.config import Thresholds
 from tallytrace.distributed.concurrency import run_together
 from tallytrace.operators import cycles, lapping
+from tallytrace.operators.cycle_steps import vendor_steps
 from tallytrace.operators.features import MODEL_FEATURES, features_of
 from tallytrace.plans import detection
 from tallytrace.plans.catalog import all_jobs
@@ -129,3 +130,34 @@ def test_trillions_of_matches_are_counted_without_being_listed(spark):
     assert cycles.cycle_roles(postings).groupBy("n_matches").count().collect() == [(n * n, 3 * n)]
     assert lapping.lapping_roles(postings).groupBy("n_matches").count().collect() == [(n, 2 * n)]
     assert {row[2:4] for row in cycles.shortest_cycles(postings).collect()} == {("0", "1")}
+
+
+@pytest.mark.parametrize("n_vendors", [10, 250])
+def test_a_ledger_that_posts_every_second_makes_few_steps_per_posting(spark, n_vendors):
+    """Vendors post in turn, so the k-th next posting of one has k times all the others before it."""
+    postings = spark.range(3000).selectExpr(
+        "'run' AS source_file",
+        "string(id) AS doc_id",
+        "id AS second",
+        f"string(id % {n_vendors}) AS vendor_id",
+        "cast(id AS decimal(28,2)) AS total_amount",
+        "1L AS typed_edges",
+    )
+    cells = postings.toDF("source_file", "least_doc", "second", "vendor_id", "top", "edges")
+    assert vendor_steps(cells, 300).count() <= 5 * 3000
+    matches = sum(k * (n_vendors - 1) for k in range(1, 300 // n_vendors + 1))
+    inner = cycles.cycle_roles(postings).where("second BETWEEN 300 AND 2699")
+    assert inner.groupBy("n_matches", "min_duration").count().collect() == [(matches, n_vendors, 3 * 2400)]
+
+
+def test_the_partners_given_as_evidence_make_a_real_match(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ledger_lines=crowded_lines(90))
+    postings = ledger_postings(spark, data_dir)
+    for find, job, roles in [
+        (cycles.example_partners, "circular_payments", ["start_doc", "middle_doc", "end_doc"]),
+        (lapping.closest_partners, "lapping_pairs", ["doc1", "doc2"]),
+    ]:
+        matches = {frozenset(row.values()) for row in defined_result(job, data_dir).select(roles).to_pylist()}
+        partners = dict(find(postings, postings.select("doc_id")).collect())
+        assert set(partners) == set().union(*matches)
+        assert all(frozenset([doc_id, *others]) in matches for doc_id, others in partners.items())
