@@ -23,19 +23,19 @@ _ENTITY = ("end_label", "end_id")
 def fraud_distance(documents: DataFrame, edges: DataFrame) -> DataFrame:
     """For each document, the fewest shared entities on a way to known fraud, and the least such document.
 
-    A breadth-first search from all fraud documents at once. Each level drops the links of the
-    documents and entities that it has passed through, so the work shrinks as it goes.
+    A breadth-first search from all fraud documents at once. Links lead both ways, so a level can
+    only lead back to the one before it. The links are written once, and each level writes just its frontier.
     """
     documents = materialize(documents.select("doc_id", "is_fraud"))
     links = materialize(edges.select("doc_id", *_ENTITY).distinct())
     nearest = F.min("nearest_fraud_doc").alias("nearest_fraud_doc")
     levels = [documents.where(F.col("is_fraud") == 1).select("doc_id", F.col("doc_id").alias("nearest_fraud_doc"))]
+    passed = links.select(*_ENTITY).limit(0)
     while not (frontier := levels[-1]).isEmpty():
-        reached = materialize(lookup_join(links, frontier, ["doc_id"]).groupBy(*_ENTITY).agg(nearest))
-        onward = lookup_join(links, frontier.select("doc_id"), ["doc_id"], "left_anti")
-        marked = materialize(lookup_join(onward, reached, _ENTITY, "left"))
-        levels.append(materialize(marked.dropna(subset="nearest_fraud_doc").groupBy("doc_id").agg(nearest)))
-        links = marked.where(F.col("nearest_fraud_doc").isNull()).drop("nearest_fraud_doc")
+        entities = lookup_join(links, frontier, ["doc_id"]).groupBy(*_ENTITY).agg(nearest)
+        passed = materialize(entities.join(passed, list(_ENTITY), "left_anti"))
+        reached = lookup_join(links, passed, _ENTITY).groupBy("doc_id").agg(nearest)
+        levels.append(materialize(reached.join(frontier, "doc_id", "left_anti")))
     found = reduce(DataFrame.unionByName, (level.withColumn("hops", F.lit(n)) for n, level in enumerate(levels)))
     return documents.join(found, "doc_id", "left").select("doc_id", "hops", "nearest_fraud_doc")
 

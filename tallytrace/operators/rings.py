@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
 from tallytrace.distributed.joins import lookup_join
-from tallytrace.distributed.scratch import materialize
-from tallytrace.kernels.components import RESULT_SCHEMA, label_components
+from tallytrace.distributed.scratch import materialize, release, scratch_scope
 from tallytrace.operators.timeline import along_runs, in_run_order, seconds_until
 
-EDGES_PER_TASK = 250_000
-
-_PART = ("source_file", "part")
-
 
 def vendor_transfers(documents: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """How often a document for ``payer`` is soon followed, among vendor documents, by one for ``payee``."""
@@ -48,31 +43,26 @@ def vendor_rings(transfers: DataFrame) -> DataFrame:
 
 
 def _components(transfers: DataFrame) -> DataFrame:
-    """Label vendors with their strongly connected component; one that is alone may be left out.
-
-    The graph falls into *parts* that no component crosses, at first its runs. A part of at most
-    ``EDGES_PER_TASK`` edges is solved within a task. Larger parts are split by ``_split`` until
-    they are that small, or solved.
-    """
-    edges = transfers.select("source_file", F.lit(0).cast("bigint").alias("part"), "payer", "payee")
-    parallelism = transfers.sparkSession.sparkContext.defaultParallelism
-    solved = []
-    while True:
-        sizes = edges.groupBy(*_PART).count()
-        n_edges, largest = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
-        large = sizes.where(F.col("count") > EDGES_PER_TASK).select(*_PART)
-        n_tasks = max(parallelism, n_edges // EDGES_PER_TASK + 1)
-        task = F.pmod(F.xxhash64(*_PART), F.lit(n_tasks))
-        small = lookup_join(edges, large, _PART, "left_anti").withColumn("task", task)
-        solved.append(small.groupBy("task").applyInArrow(label_components, RESULT_SCHEMA))
-        if largest <= EDGES_PER_TASK:
-            return reduce(DataFrame.unionByName, solved)
-        found, edges = _split(lookup_join(edges, large, _PART, "left_semi"), seed=len(solved))
+    """Label vendors with their strongly connected component; one that is alone may be left out."""
+    edges, solved = _trim(transfers.select("source_file", "payer", "payee")), []
+    while not solved or not edges.isEmpty():
+        with scratch_scope() as keep:
+            found, rest = map(keep, _split(edges, seed=len(solved)))
+        release(edges)
         solved.append(found)
+        edges = rest
+    return reduce(DataFrame.unionByName, solved)
+
+
+def _trim(edges: DataFrame) -> DataFrame:
+    """Drop dead ends: the edges from a vendor whom nobody pays, or to one who pays nobody."""
+    payers, payees = (edges.select("source_file", end).distinct() for end in ("payer", "payee"))
+    entered = edges.join(payees.toDF("source_file", "payer"), ["source_file", "payer"], "left_semi")
+    return materialize(entered.join(payers.toDF("source_file", "payee"), ["source_file", "payee"], "left_semi"))
 
 
 def _split(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Find some components by label propagation, and cut the rest of the graph into smaller parts.
+    """Find some components by label propagation, and keep only the edges that may lie within another.
 
     Vendors get random priorities, and each learns the first among those that reach it and the first
     among those that it reaches. Members of one component agree on both. If both are the same
@@ -87,32 +77,34 @@ def _split(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     ring_ids = members.groupBy("source_file", "forward").agg(F.min("vendor_id").alias("ring_id"))
     found = lookup_join(members, ring_ids, ["source_file", "forward"]).select(*vendor, "ring_id")
 
-    parts = labels.where(~complete).select(*vendor, F.xxhash64("forward", "backward"))
-    rest = edges.drop("part")
+    parts, rest = labels.where(~complete).select(*vendor, F.struct("forward", "backward")), edges
     for end in ("payer", "payee"):
         rest = lookup_join(rest, parts.toDF("source_file", end, f"{end}_part"), ["source_file", end])
-    rest = rest.where(F.col("payer_part") == F.col("payee_part"))
-    return found, materialize(rest.select("source_file", F.col("payer_part").alias("part"), "payer", "payee"))
+    rest = rest.where(F.col("payer_part") == F.col("payee_part")).select("source_file", "payer", "payee")
+    return materialize(found), _trim(materialize(rest))
 
 
 def _propagate(edges: DataFrame, seed: int) -> DataFrame:
-    """Spread the first priority along the edges and against them, until no vendor learns a new one."""
+    """Spread the first priority along the edges and against them, until no vendor learns a new one.
+
+    A vendor also listens to the one that it has as its first, since whatever reaches that one reaches it
+    too. Whole stretches of a path thus change at once, and a long ring takes about log n steps.
+    """
     node = ["source_file", "way", "vendor_id"]
-    both_ways = "stack(2, 'forward', payer, payee, 'backward', payee, payer) AS (way, vendor_id, next_vendor)"
-    links = materialize(edges.selectExpr("source_file", both_ways))
+    both_ways = "stack(2, 'forward', payer, payee, 'backward', payee, payer) AS (way, vendor_id, listener)"
+    links = edges.selectExpr("source_file", both_ways)
     own = F.struct(F.xxhash64(F.lit(seed), "vendor_id").alias("priority"), "vendor_id")
     labels = materialize(
-        links.select("source_file", "way", F.explode(F.array("vendor_id", "next_vendor")).alias("vendor_id"))
+        links.select("source_file", "way", F.explode(F.array("vendor_id", "listener")).alias("vendor_id"))
         .distinct()
         .withColumns({"first": own, "changed": F.lit(True)})
     )
-    while not (frontier := labels.where("changed")).isEmpty():
-        offers = lookup_join(links, frontier, node).select("source_file", "way", "next_vendor", "first", "changed")
-        labels = materialize(
-            labels.withColumn("changed", F.lit(False))
-            .union(offers)
-            .groupBy(*node)
-            .agg(F.min(F.struct("first", "changed")).alias("best"))
-            .select(*node, "best.*")
-        )
+    while not labels.where("changed").isEmpty():
+        shortcuts = labels.selectExpr("source_file", "way", "first.vendor_id AS vendor_id", "vendor_id AS listener")
+        heard = lookup_join(links.union(shortcuts), labels, node)
+        offers = heard.selectExpr("source_file", "way", "listener", "first", "true")
+        best = labels.withColumn("changed", F.lit(False)).union(offers).groupBy(*node)
+        updated = materialize(best.agg(F.min(F.struct("first", "changed")).alias("best")).select(*node, "best.*"))
+        release(labels)
+        labels = updated
     return labels

@@ -6,14 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallytrace.kernels.components import label_components
 from tallytrace.kernels.nearest import build_tree, cells_in_reach, nearest_points
 from tallytrace.kernels.similar_amounts import count_partners
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
 POSTINGS = st.lists(st.tuples(st.sampled_from("ab"), st.integers(0, 12), st.integers(85, 115), st.integers(1, 3)))
-EDGES = st.sets(st.tuples(st.sampled_from("xy"), st.sampled_from("ABCDEF"), st.sampled_from("ABCDEF")), min_size=1)
 POINTS = st.lists(st.tuples(st.integers(-5, 5), st.integers(0, 1), st.integers(0, 100)), min_size=1, max_size=40)
 
 
@@ -44,18 +42,6 @@ def test_counted_partners_are_those_of_all_pairs(postings, partners):
     assert {(r["doc_id"], r["role"]): (r["n_matches"], r["min_ratio"], r["min_gap"]) for r in found} == expected
 
 
-@repeatable
-@given(EDGES)
-def test_components_are_the_vendors_that_reach_each_other(edges):
-    reach = set(edges) | {(run, vendor, vendor) for run, *ends in edges for vendor in ends}
-    for _ in range(3):
-        reach |= {(run, a, c) for run, a, b in reach for c in "ABCDEF" if (run, b, c) in reach}
-    mutual = {(run, a, b) for run, a, b in reach if (run, b, a) in reach}
-    expected = {(run, a): b for run, a, b in sorted(mutual, reverse=True)}
-    found = label_components(pa.table(list(map(list, zip(*edges))), ["source_file", "payer", "payee"])).to_pylist()
-    assert {(row["source_file"], row["vendor_id"]): row["ring_id"] for row in found} == expected
-
-
 @repeatable
 @given(POINTS, st.floats(0, 30))
 def test_a_point_has_one_cell_and_visits_the_cells_of_all_points_in_reach(rows, radius):

@@ -71,14 +71,29 @@ def test_fraud_distance_equals_a_search_from_each_fraud_document(spark, ledger,
     assert {hops for hops, _ in expected.values()} >= {None, 0, 1, 2, 3}
 
 
-def test_splitting_a_large_run_finds_the_same_rings(spark, monkeypatch):
-    draw = random.Random(5)
-    loops = {(f"{ring}{n}", f"{ring}{(n + 1) % 3}") for ring in "ABC" for n in range(3)} | {("A0", "B0"), ("A1", "C0")}
-    tangle = {(f"V{draw.randrange(6)}", f"V{draw.randrange(9)}") for _ in range(25)}
-    edges = [(run, a, b, 2) for run, pairs in {"x": loops, "y": tangle}.items() for a, b in pairs if a != b]
-    transfers = spark.createDataFrame(edges, "source_file string, payer string, payee string, n_transfers bigint")
-
-    in_one_task = sorted(rings.vendor_rings(transfers).collect())
-    assert in_one_task[:9] == [("x", f"{ring}{n}", f"{ring}0", 3, 2) for ring in "ABC" for n in range(3)]
-    monkeypatch.setattr(rings, "EDGES_PER_TASK", 3)
-    assert sorted(rings.vendor_rings(transfers).collect()) == in_one_task
+def as_transfers(spark, pairs_by_run):
+    edges = [(run, a, b, 2) for run, pairs in pairs_by_run.items() for a, b in pairs if a != b]
+    return spark.createDataFrame(edges, "source_file string, payer string, payee string, n_transfers bigint")
+
+
+def test_rings_are_the_vendors_that_reach_each_other(spark):
+    draw, vendors = random.Random(5), "ABCDEFGH"
+    runs = {str(run): {tuple(draw.sample(vendors, 2)) for _ in range(run % 16)} for run in range(100)}
+    expected = []
+    for run, pairs in runs.items():
+        reach = set(pairs)
+        for _ in range(3):
+            reach |= {(a, c) for a, b in reach for c in vendors if (b, c) in reach}
+        for vendor in vendors:
+            if ring := [other for other in vendors if {(vendor, other), (other, vendor)} <= reach]:
+                expected.append((run, vendor, ring[0], len(ring), 2 * sum((vendor, other) in pairs for other in ring)))
+    assert sorted(rings.vendor_rings(as_transfers(spark, runs)).collect()) == sorted(expected)
+
+
+def test_a_ring_of_two_thousand_vendors_takes_tens_of_steps(spark, monkeypatch):
+    written, write = [], rings.materialize
+    monkeypatch.setattr(rings, "materialize", lambda rows: written.append(rows) or write(rows))
+    ring = {(f"V{n:04}", f"V{(n + 1) % 2000:04}") for n in range(2000)}
+    found = rings.vendor_rings(as_transfers(spark, {"x": ring | {("V0007", "dead end")}})).collect()
+    assert sorted(found) == [("x", f"V{n:04}", "V0000", 2000, 2) for n in range(2000)]
+    assert len(written) < 50
