@@ -2,7 +2,8 @@
 
 A k-d tree grown from a bounded sample cuts feature space into cells, and Spark groups documents by
 cell. The neighbours within a document's own cell bound how far its true neighbours can be, and it
-then visits exactly those cells that come closer than that bound.
+then visits exactly those cells that come closer than that bound. A cell with more than ``ROWS_PER_TASK``
+documents or visitors is searched as a grid of their shards, so no task gets much more than that of either.
 """
 
 from collections.abc import Iterator
@@ -11,18 +12,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallytrace.config import SEED
 from tallytrace.distributed.joins import lookup_join
 from tallytrace.distributed.ordering import top_per_group
 from tallytrace.distributed.scratch import materialize
-from tallytrace.functions.draws import draw_uniform
+from tallytrace.functions.draws import draw_uniform, shuffle_key
 from tallytrace.kernels.nearest import Split, build_tree, cells_in_reach, nearest_points
 from tallytrace.kernels.vectors import as_matrix
 
 POINTS_PER_CELL = 256
 SAMPLES_PER_CELL = 16
 MAX_CELLS = 32768
+ROWS_PER_TASK = 50_000
+
+_PAIRS = pa.schema({"doc_id": pa.string(), "neighbour_doc": pa.string(), "distance": pa.float64()})
 
 
 def nearest_neighbours(matrix: DataFrame, k: int = 3, slack: float = 0.0) -> DataFrame:
@@ -47,7 +52,8 @@ def nearest_neighbours(matrix: DataFrame, k: int = 3, slack: float = 0.0) -> Dat
 
 def _search(points: DataFrame, k: int, slack: float) -> DataFrame:
     """For each point and each cell that may hold a neighbour of it, the ``k + 1`` nearest points there."""
-    tree = _grow_tree(points)
+    n_points = points.count()
+    tree = _grow_tree(points, n_points)
 
     def send(table: pa.Table, radius: np.ndarray) -> pa.Table:
         cells, rows = zip(*cells_in_reach(tree, as_matrix(table["features"]), radius))
@@ -64,6 +70,8 @@ def _search(points: DataFrame, k: int, slack: float) -> DataFrame:
         return send(cell, bound / (1 + slack))
 
     def search_cell(visitors: pa.Table, cell: pa.Table) -> pa.Table:
+        if not len(visitors) or not len(cell):
+            return _PAIRS.empty_table()
         cell = cell.sort_by("doc_id")
         rows, distances = nearest_points(as_matrix(visitors["features"]), as_matrix(cell["features"]), k + 1)
         owners = visitors["doc_id"].take(np.arange(len(visitors)).repeat(rows.shape[1]))
@@ -71,15 +79,34 @@ def _search(points: DataFrame, k: int, slack: float) -> DataFrame:
         return pa.table({"doc_id": owners, "neighbour_doc": others, "distance": distances.ravel()})
 
     placed = "doc_id string, features array<double>, cell bigint"
-    cells = points.mapInArrow(to_own_cell, placed).groupBy("cell")
-    visits = cells.applyInArrow(to_cells_in_reach, placed)
-    pairs = "doc_id string, neighbour_doc string, distance double"
-    return visits.groupBy("cell").cogroup(cells).applyInArrow(search_cell, pairs)
+    cells = points.mapInArrow(to_own_cell, placed)
+    if n_points <= ROWS_PER_TASK:
+        visits, task = cells.groupBy("cell").applyInArrow(to_cells_in_reach, placed), ["cell"]
+    else:
+        cells, pieces = _in_shards(cells, "piece")
+        visits, salts = _in_shards(cells.groupBy("cell", "piece").applyInArrow(to_cells_in_reach, placed), "salt")
+        cells, visits = _to_each_shard(cells, salts, "salt"), _to_each_shard(visits, pieces, "piece")
+        task = ["cell", "piece", "salt"]
+    return visits.groupBy(*task).cogroup(cells.groupBy(*task)).applyInArrow(search_cell, from_arrow_schema(_PAIRS))
+
+
+def _in_shards(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Deal each cell's rows into shards, numbered in ``name``. Also returns the ``shards`` of each cell."""
+    rows = materialize(rows)
+    needed = F.ceil(F.count("*") / ROWS_PER_TASK).alias("shards")
+    # The tree has no more cells than its sample has points.
+    counts = F.broadcast(materialize(rows.groupBy("cell").agg(needed)))
+    shard = F.pmod(shuffle_key(SEED, name, "doc_id"), F.col("shards"))
+    return rows.join(counts, "cell").withColumn(name, shard).drop("shards"), counts
 
 
-def _grow_tree(points: DataFrame) -> Split | int:
+def _to_each_shard(rows: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    return materialize(rows.join(counts, "cell").withColumn(name, every_shard).drop("shards"))
+
+
+def _grow_tree(points: DataFrame, n_points: int) -> Split | int:
     """The sample only decides how the work is divided, and every cell holds a point of it."""
-    n_points = points.count()
     n_samples = SAMPLES_PER_CELL * min(n_points // POINTS_PER_CELL, MAX_CELLS)
     if not n_samples:
         return 0

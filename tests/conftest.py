@@ -30,18 +30,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_data(data_root):
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def medium_data(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_data(data_root):
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture
@@ -54,6 +61,7 @@ def as_if_large(spark, monkeypatch):
         (lapping, "POSTINGS_PER_TASK", 12),
         (network, "LINKS_PER_SHARD", 5),
         (neighbours, "POINTS_PER_CELL", 16),
+        (neighbours, "ROWS_PER_TASK", 20),
     ]:
         monkeypatch.setattr(module, name, size)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

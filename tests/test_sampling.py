@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tallytrace.ml import neighbours
 from tallytrace.ml.matrix import Scaling, feature_matrix, with_folds
 from tallytrace.ml.neighbours import nearest_neighbours
 from tallytrace.ml.oversampling import oversample
@@ -40,6 +41,21 @@ def test_the_search_by_cells_is_exact(spark, points):
     assert distances_by_document(rows, points) == pytest.approx(true_distances(points))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_crowded_cells_are_searched_in_bounded_pieces(spark, points, monkeypatch):
+    search = neighbours.nearest_points
+
+    def search_a_few(queries, candidates, k):
+        if max(len(queries), len(candidates)) > 40:
+            raise OverflowError(f"One task got {len(queries)} visitors and {len(candidates)} points")
+        return search(queries, candidates, k)
+
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 2)
+    monkeypatch.setattr(neighbours, "nearest_points", search_a_few)
+    rows = nearest_neighbours(as_matrix(spark, points, [1] * len(points))).collect()
+    assert distances_by_document(rows, points) == pytest.approx(true_distances(points))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_slack_bounds_the_error_and_seldom_matters(spark, points):
     rows = nearest_neighbours(as_matrix(spark, points, [1] * len(points)), slack=0.1).collect()
