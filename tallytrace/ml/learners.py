@@ -9,14 +9,15 @@ from collections.abc import Callable
 from pyspark.ml import Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
+from pyspark.sql import functions as F
 
 from tallytrace.functions.draws import draw_uniform
-from tallytrace.kernels.trees import ExponentialLoss, LogLoss
-from tallytrace.ml.boosting import Booster
+from tallytrace.ml.adaboost import AdaBoost
 from tallytrace.ml.training_set import TrainingSet, deal_out
 
 Learner = Callable[[TrainingSet], Transformer]
@@ -49,12 +50,13 @@ def random_forest(training: TrainingSet) -> Transformer:
 
 def gradient_boosting(training: TrainingSet) -> Transformer:
     """Boosted trees without class weights."""
-    return Booster(LogLoss(), n_trees=200, depth=5).fit(training.rows)
+    return GBTClassifier(maxIter=200, maxDepth=5, stepSize=0.1, seed=training.seed).fit(training.rows)
 
 
 def cost_sensitive_boosting(training: TrainingSet, fraud_weight: float = MISSED_FRAUD_COST) -> Transformer:
     """The primary model: boosted trees for which a missed fraud costs far more than a false alarm."""
-    return Booster(LogLoss(fraud_weight), n_trees=300, depth=6).fit(training.rows)
+    model = GBTClassifier(maxIter=300, maxDepth=6, stepSize=0.1, weightCol="weight", seed=training.seed)
+    return model.fit(training.rows.withColumn("weight", F.when(F.col("label") == 1, fraud_weight).otherwise(1.0)))
 
 
 def balanced_boosting(training: TrainingSet) -> Transformer:
@@ -69,7 +71,7 @@ def unweighted_boosting(training: TrainingSet) -> Transformer:
 
 def adaboost(training: TrainingSet) -> Transformer:
     """One-split trees, each fitted with more weight on the rows that earlier ones got wrong."""
-    return Booster(ExponentialLoss(), n_trees=200, depth=1).fit(training.rows)
+    return AdaBoost(n_stumps=200, rate=0.1).fit(training.rows)
 
 
 def mlp(training: TrainingSet, max_iterations: int = 500, patience: int = 10, tolerance: float = 1e-4) -> Transformer:

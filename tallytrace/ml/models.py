@@ -13,7 +13,7 @@ from tallytrace.config import SEED
 from tallytrace.distributed.concurrency import run_together
 from tallytrace.distributed.filesystem import output_path
 from tallytrace.distributed.scratch import materialize
-from tallytrace.ml.boosting import TreeEnsemble
+from tallytrace.ml.adaboost import StumpEnsemble
 from tallytrace.ml.learners import Learner
 from tallytrace.ml.matrix import N_FOLDS, Scaling, with_folds
 from tallytrace.ml.training_set import TrainingSet, training_set
@@ -41,7 +41,7 @@ class FraudModel:
         """Fit ``learner``. With one class there is nothing to learn, and every score is that class."""
         if training.n_clean and training.n_fraud:
             return cls(training.scaling, learner(training))
-        return cls(training.scaling, TreeEnsemble.certain_of(int(training.n_fraud > 0)))
+        return cls(training.scaling, StumpEnsemble.certain_of(int(training.n_fraud > 0)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
@@ -89,8 +89,12 @@ def cross_validate(
     return reduce(DataFrame.unionByName, (predictions for fold in by_fold for predictions in fold))
 
 
-def importance_table(spark: SparkSession, ensemble: TreeEnsemble, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """The features in order of their share of the ensemble's gain, ties by name."""
-    ranked = sorted(zip(names, ensemble.importances(len(names))), key=lambda pair: (-pair[1], pair[0]))
+def importance_table(spark: SparkSession, model: Transformer, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """The features in order of their share of the gain of a tree model's splits, ties by name.
+
+    The model of a single class has no split, and all its shares are 0.
+    """
+    shares = model.featureImportances.toArray().tolist() if hasattr(model, "featureImportances") else [0.0] * len(names)
+    ranked = sorted(zip(names, shares), key=lambda pair: (-pair[1], pair[0]))
     rows = [(name, rank, share) for rank, (name, share) in enumerate(ranked, start=1)]
     return spark.createDataFrame(rows, IMPORTANCE_SCHEMA).coalesce(1)

@@ -15,11 +15,9 @@ from tallytrace.ml.models import FraudModel, cross_validate, importance_table, w
 from tallytrace.ml.neighbours import nearest_neighbours
 from tallytrace.ml.oversampling import oversample
 from tallytrace.operators.cleaning import fraud_subset
-from tallytrace.operators.cycles import cycle_roles
 from tallytrace.operators.extract import clean_extract
 from tallytrace.operators.features import features_of
 from tallytrace.operators.graph import DocumentGraph
-from tallytrace.operators.lapping import lapping_roles
 from tallytrace.plans.formatting import document_nodes
 from tallytrace.plans.injection import write_labelled_extract
 from tallytrace.plans.inputs import extract_graph, ledger_graph, ledger_matrix, ledger_postings, output_folder
@@ -110,21 +108,16 @@ def explain_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document that the primary model flags, name the features and patterns behind its score.
 
     ``top_features`` has up to five features with their value and the log-odds that they add, strongest
-    first. ``patterns`` has the detectors that mark the document, with their evidence. ``held_out`` tells
-    whether the model was trained without the document.
+    first. ``patterns`` has the detectors that mark the document, with their evidence and the other
+    documents of a match. ``held_out`` tells whether the model was trained without the document.
     """
     table = features_of(ledger_graph(spark, data_dir))
     matrix = with_holdout(feature_matrix(table))
-
-    def find_patterns() -> DataFrame:
-        postings = ledger_postings(spark, data_dir)
-        return materialize(explanations.matched_patterns(table, cycle_roles(postings), lapping_roles(postings)))
-
-    model, patterns = run_together(
-        spark, [lambda: FraudModel.train(matrix.where("NOT held_out"), learners.cost_sensitive_boosting), find_patterns]
-    )
+    model = FraudModel.train(matrix.where("NOT held_out"), learners.cost_sensitive_boosting)
     alerts = model.score(matrix).where(F.col("prediction") == 1)
     flagged = materialize(alerts.join(matrix.select("doc_id", "features"), "doc_id"))
+    marked = table.join(flagged.select("doc_id"), "doc_id", "left_semi")
+    patterns = explanations.matched_patterns(materialize(marked), ledger_postings(spark, data_dir))
     return (
         flagged.join(explanations.top_features(model, flagged, matrix), "doc_id")
         .join(patterns, "doc_id")
