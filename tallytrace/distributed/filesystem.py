@@ -16,7 +16,8 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _entries(spark: SparkSession, path: str) -> list[str]:
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The names of all that the folder ``path`` holds; none if it doesn't exist."""
     system, location = _locate(spark, path)
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
@@ -30,7 +31,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def output_path(spark: SparkSession, folder: str, name: str) -> str:
     """The path of the output ``name`` in ``folder``, after checking that replacing it loses nothing else."""
     path = f"{folder}/{name}"
-    if foreign := [entry for entry in _entries(spark, path) if not _WRITTEN_BY_SPARK.fullmatch(entry)]:
+    if foreign := [entry for entry in entries(spark, path) if not _WRITTEN_BY_SPARK.fullmatch(entry)]:
         raise FileExistsError(f"Refusing to replace {path}: {foreign[0]!r} isn't part of an earlier output")
     return path
 

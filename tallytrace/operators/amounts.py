@@ -1,6 +1,7 @@
 """Abnormal amounts, measured against the run, the vendor or the ledger account."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,46 @@ from tallytrace.schema import TOTAL_ROW
 _BASELINE = ("n", "mean_amount", "std_amount")
 
 
+class Baselines(NamedTuple):
+    """The usual amounts of the ``runs``, and of the ``vendors`` within them."""
+
+    runs: DataFrame
+    vendors: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame, postings: DataFrame) -> "Baselines":
+        """Measure them on whole runs."""
+        return cls(run_baselines(documents), vendor_baselines(postings))
+
+    @classmethod
+    def from_moments(cls, parts: DataFrame) -> "Baselines":
+        """Merge the ``moments`` of all parts of the runs."""
+        n = F.sum("n")
+        squares = F.sum("squares") + _weighted_squares(F.col("n"), F.col("total").cast("double") / F.col("n"))
+        deviation = _usable(F.sqrt(F.try_divide(squares, n - 1)), "least", "most")
+        mean = (F.sum("total").cast("double") / n).alias("mean_amount")
+        merged = parts.groupBy("source_file", "vendor_id").agg(n.alias("n"), mean, deviation)
+        return cls(merged.where("vendor_id IS NULL").drop("vendor_id"), merged.where("vendor_id IS NOT NULL"))
+
+
+def moments(documents: DataFrame, postings: DataFrame, part: str) -> DataFrame:
+    """What baselines need to know of each ``part`` of a run: per vendor, and for all documents under no vendor."""
+    weight, amount = F.col("typed_edges"), F.col("total_amount")
+    return (
+        postings.where(weight > 0)
+        .select("source_file", part, "vendor_id", weight, amount)
+        .union(documents.select("source_file", part, F.lit(None), F.lit(1), amount))
+        .groupBy("source_file", part, "vendor_id")
+        .agg(
+            F.sum(weight).alias("n"),
+            F.sum(weight * amount).alias("total"),
+            _weighted_squares(weight, amount).alias("squares"),
+            F.min(amount).alias("least"),
+            F.max(amount).alias("most"),
+        )
+    )
+
+
 def run_baselines(documents: DataFrame) -> DataFrame:
     """Count, mean and deviation of the document totals of each run."""
     return _baselines(documents, ["source_file"], "total_amount")
@@ -23,11 +64,9 @@ def vendor_baselines(postings: DataFrame) -> DataFrame:
     weight, amount = F.col("typed_edges"), F.col("total_amount")
     n = F.sum(weight)
     mean = F.sum(weight * amount).cast("double") / n
-    # The weighted sum of squared deviations, through covariances, which Spark accumulates stably.
-    squares = F.count("*") * (F.covar_pop(weight * amount, amount) - mean * F.covar_pop(weight, amount))
-    deviation = F.sqrt(F.greatest(F.try_divide(squares, n - 1), F.lit(0.0)))
+    deviation = F.sqrt(F.try_divide(_weighted_squares(weight, amount), n - 1))
     vendors = postings.where(weight > 0).groupBy("source_file", "vendor_id")
-    return vendors.agg(n.alias("n"), mean.alias("mean_amount"), _usable(deviation, "total_amount"))
+    return vendors.agg(n.alias("n"), mean.alias("mean_amount"), _usable(deviation, "total_amount", "total_amount"))
 
 
 def amount_baselines(documents: DataFrame, postings: DataFrame) -> DataFrame:
@@ -37,15 +76,15 @@ def amount_baselines(documents: DataFrame, postings: DataFrame) -> DataFrame:
     return runs.unionByName(vendors).select("scope", "source_file", "vendor_id", *_BASELINE)
 
 
-def with_run_zscore(documents: DataFrame) -> DataFrame:
+def with_run_zscore(documents: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``amount_global_zscore``: how far the total lies from the usual total of its run."""
-    scored = lookup_join(documents, run_baselines(documents), ["source_file"])
+    scored = lookup_join(documents, runs, ["source_file"])
     return scored.select(*documents.columns, _zscore("total_amount").alias("amount_global_zscore"))
 
 
-def vendor_zscores(documents: DataFrame, postings: DataFrame) -> DataFrame:
+def vendor_zscores(documents: DataFrame, vendors: DataFrame) -> DataFrame:
     """``amount_vendor_zscore`` and ``vendor_doc_count`` of the documents that have a ``last_vendor``."""
-    baselines = vendor_baselines(postings).withColumnRenamed("vendor_id", "last_vendor")
+    baselines = vendors.withColumnRenamed("vendor_id", "last_vendor")
     with_vendor = documents.select("doc_id", "source_file", "last_vendor", "total_amount").dropna(subset="last_vendor")
     return lookup_join(with_vendor, baselines, ["source_file", "last_vendor"]).select(
         "doc_id", _zscore("total_amount").alias("amount_vendor_zscore"), F.col("n").alias("vendor_doc_count")
@@ -54,7 +93,8 @@ def vendor_zscores(documents: DataFrame, postings: DataFrame) -> DataFrame:
 
 def extreme_amounts(documents: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """The documents whose total is abnormal for their run."""
-    return with_run_zscore(documents).where(F.abs("amount_global_zscore") > limits.extreme_zscore)
+    scored = with_run_zscore(documents, run_baselines(documents))
+    return scored.where(F.abs("amount_global_zscore") > limits.extreme_zscore)
 
 
 def account_outliers(lines: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
@@ -72,14 +112,20 @@ def account_outliers(lines: DataFrame, limits: Thresholds = DEFAULTS) -> DataFra
 
 
 def _baselines(rows: DataFrame, group: Sequence[str], amount: str) -> DataFrame:
-    return rows.groupBy(*group).agg(
-        F.count("*").alias("n"), money_mean(amount).alias("mean_amount"), _usable(F.stddev_samp(amount), amount)
-    )
+    deviation = _usable(F.stddev_samp(amount), amount, amount)
+    return rows.groupBy(*group).agg(F.count("*").alias("n"), money_mean(amount).alias("mean_amount"), deviation)
+
+
+def _weighted_squares(weight: Column, value: Column) -> Column:
+    """The weighted sum of squared deviations, through covariances, which Spark accumulates stably."""
+    mean = F.sum(weight * value).cast("double") / F.sum(weight)
+    squares = F.count("*") * (F.covar_pop(weight * value, value) - mean * F.covar_pop(weight, value))
+    return F.greatest(squares, F.lit(0.0))
 
 
-def _usable(deviation: Column, amount: str) -> Column:
+def _usable(deviation: Column, least: str, most: str) -> Column:
     """A sample deviation that is zero or undefined becomes 1, so that every score is defined."""
-    varies = (F.min(amount) < F.max(amount)) & (deviation > 0)
+    varies = (F.min(least) < F.max(most)) & (deviation > 0)
     return F.when(varies, deviation).otherwise(1.0).alias("std_amount")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -43,23 +44,27 @@ class Shortlists:
     chains_per_run: int = 100
 
 
-def measure_documents(graph: DocumentGraph, limits: Thresholds = DEFAULTS) -> DataFrame:
+def measure_documents(
+    graph: DocumentGraph, limits: Thresholds = DEFAULTS, baselines: amounts.Baselines | None = None
+) -> DataFrame:
     """Run all detectors, counting all matches, and store each document with what they measured.
 
     Gaps, densities and chains share one pass over the timeline, and the vendor detectors share
-    one table of postings. Totals stay exact decimals; ``feature_table`` adds the scores.
+    one table of postings. Totals stay exact decimals; ``feature_table`` adds the scores. A graph that
+    holds only parts of its runs needs the ``baselines`` of the whole runs.
     """
     carried = [name for name in graph.documents.columns if name not in ("doc_id", "source_file")]
     timeline = in_run_order(graph.documents, keep=carried)
     postings = vendor_postings(DocumentGraph(timeline, graph.vendor_links))
+    runs, vendors = baselines or amounts.Baselines.of(timeline, postings)
 
     def in_time(rows: DataFrame, run: WindowSpec) -> DataFrame:
         return density.with_densities(chains.with_chains(_with_structure(rows, run), run, limits), run, limits)
 
-    reach = limits.max_chain_length
+    reach, scored = limits.max_chain_length, amounts.with_run_zscore(timeline, runs)
     measured = (
-        along_runs(amounts.with_run_zscore(timeline), in_time, before=reach, after=max(reach, limits.density_lookahead))
-        .join(amounts.vendor_zscores(timeline, postings), "doc_id", "left")
+        along_runs(scored, in_time, before=reach, after=max(reach, limits.density_lookahead))
+        .join(amounts.vendor_zscores(timeline, vendors), "doc_id", "left")
         .join(cycles.cycle_features(cycles.cycle_roles(postings, limits)), "doc_id", "left")
         .join(lapping.lapping_measures(lapping.lapping_roles(postings, limits)), "doc_id", "left")
     )
@@ -67,6 +72,19 @@ def measure_documents(graph: DocumentGraph, limits: Thresholds = DEFAULTS) -> Da
     return materialize(_with_defaults(measured.select(*DOCUMENT_COLUMNS, *measures, "chains_started")))
 
 
+def pattern_counts(graph: DocumentGraph, limits: Thresholds = DEFAULTS) -> DataFrame:
+    """Run only the three pattern detectors, and store one row for each document and detector that has a match."""
+    timeline = in_run_order(graph.documents, keep=["timestamp", "total_amount", "is_fraud"])
+    postings = vendor_postings(DocumentGraph(timeline, graph.vendor_links))
+    reach = limits.max_chain_length
+    chained = along_runs(timeline, partial(chains.with_chains, limits=limits), before=reach, after=reach)
+    counts = chained.where(F.col("chain_count") > 0).select("doc_id", "source_file", "chain_count", "chains_started")
+    for name, roles in {"cycle_count": cycles.cycle_roles, "lapping_pair_count": lapping.lapping_roles}.items():
+        matches = roles(postings, limits).groupBy("doc_id", "source_file").agg(F.sum("n_matches").alias(name))
+        counts = counts.unionByName(matches, allowMissingColumns=True)
+    return materialize(counts)
+
+
 def peaks_of(measured: DataFrame) -> dict[str, int]:
     """The greatest value of each of ``PEAK_MEASURES``."""
     return measured.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in PEAK_MEASURES)).first().asDict()
@@ -102,8 +120,8 @@ def structural_features(documents: DataFrame) -> DataFrame:
 def zscore_features(graph: DocumentGraph) -> DataFrame:
     """How far each document's total lies from the usual total of its run and of its vendor."""
     documents = materialize(graph.documents.select("doc_id", "source_file", "total_amount", "last_vendor"))
-    postings = graph.vendor_links.join(documents, "doc_id")
-    scored = amounts.with_run_zscore(documents).join(amounts.vendor_zscores(documents, postings), "doc_id", "left")
+    runs, vendors = amounts.Baselines.of(documents, graph.vendor_links.join(documents, "doc_id"))
+    scored = amounts.with_run_zscore(documents, runs).join(amounts.vendor_zscores(documents, vendors), "doc_id", "left")
     return _with_defaults(scored.select("doc_id", *ZSCORE_FEATURES))
 
 

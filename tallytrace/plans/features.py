@@ -67,7 +67,7 @@ def shortlist_features(spark: SparkSession, data_dir: str, limits: Thresholds =
 
 def detector_summary(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Count the matches and documents of each pattern detector, per run and in total."""
-    return findings.detector_summary(features.measure_documents(ledger_graph(spark, data_dir), limits))
+    return findings.detector_summary(features.pattern_counts(ledger_graph(spark, data_dir), limits))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The streaming jobs, backfilled from the stored tables in several batches.
 
-Each returns its stored result once the stream has ended, and resumes if ``output_dir`` holds an earlier
-attempt. For live input, give the jobs of ``tallytrace.streaming`` a stream from ``read_inbox`` instead.
+Each returns its stored result once the stream has ended. Run again on the same ``output_dir``, it resumes
+and takes in the rows that were added since. For live input, give the jobs of ``tallytrace.streaming`` a stream
+from ``read_inbox`` instead.
 """
 
 from functools import partial
@@ -19,9 +20,10 @@ from tallytrace.operators.features import feature_table, measure_documents, peak
 from tallytrace.plans.inputs import ledger_graph, output_folder
 from tallytrace.sources.tables import read_table
 from tallytrace.streaming.activity import PostingDensity, RapidEpisodes
-from tallytrace.streaming.alerts import CircularAlerts, FraudScores, LappingAlerts
+from tallytrace.streaming.alerts import CircularAlerts, LappingAlerts
 from tallytrace.streaming.base import StreamJob
 from tallytrace.streaming.inbox import replay
+from tallytrace.streaming.scores import FraudScores
 from tallytrace.streaming.tables import DocumentNodes, GraphLoader, LineArchive
 
 

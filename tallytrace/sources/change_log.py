@@ -1,10 +1,12 @@
 """Upserts on plain Parquet: each batch appends its changed rows, and readers take the latest per key."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +17,34 @@ Scope = Callable[[DataFrame], DataFrame]
 
 BATCHES_PER_SNAPSHOT = 32
 
-_ENTRY = re.compile(r"(changes|snapshot)_(-?\d+)_\w+")
+_ENTRY = re.compile(r"entry=(changes|snapshot)_(-?\d+)_\w+")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A partitioning of a log into ``buckets``, by a hash of the SQL ``together`` over its key ``columns``."""
+
+    columns: tuple[str, ...]
+    together: str
+    buckets: int = 32
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.expr(f"pmod(hash({self.together}), {self.buckets})")
+
+
+@dataclass(frozen=True)
+class _Matching:
+    keys: DataFrame
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, self.keys.distinct(), self.keys.columns, "left_semi")
+
+
+class _Entry(NamedTuple):
+    batch: int
+    kind: str
+    path: str
 
 
 def everything(rows: DataFrame) -> DataFrame:
@@ -25,7 +54,7 @@ def everything(rows: DataFrame) -> DataFrame:
 
 def same_as(keys: DataFrame, *columns: str) -> Scope:
     """The scope of the rows that agree in ``columns`` with any row of ``keys``."""
-    return lambda rows: lookup_join(rows, keys.select(*columns).distinct(), columns, "left_semi")
+    return _Matching(keys.select(*columns))
 
 
 class ChangeLog:
@@ -35,92 +64,121 @@ class ChangeLog:
     that was interrupted is invisible, and one that is applied again changes nothing. Nothing is
     ever removed; a full snapshot every ``BATCHES_PER_SNAPSHOT`` batches spares readers older ones.
 
-    A *scope* is a filter on key columns. It is applied before versions are compared, so that
-    reading a few keys doesn't shuffle the table.
+    A *scope* is a filter on key columns. It is applied before versions are compared, so that reading a
+    few keys doesn't shuffle the table. Rows are stored once for each of the ``layouts``, and a scope from
+    ``same_as`` that names the columns of one reads only the buckets of its keys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        layouts: Sequence[Layout] = (),
+    ) -> None:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.spark = spark
         self.folder = folder
         self.key = list(key)
+        self._layouts = layouts
         self._columns = declared.names
         self._values = [name for name in declared.names if name not in key]
         self._stored_schema = StructType(list(declared)).add("batch", "long").add("withdrawn", "boolean")
 
     def batches(self) -> list[int]:
-        """The numbers of the batches that have been applied."""
-        return sorted(self._entries()["changes"])
+        """The numbers of all batches that have been applied."""
+        return sorted(entry.batch for entry in self._entries() if entry.kind == "changes")
+
+    def last_batch(self) -> int | None:
+        """The number of the latest batch, if there is any."""
+        return next((entry.batch for entry in self._entries()), None)
 
     def read(self, scope: Scope = everything, before: int | None = None) -> DataFrame:
         """The current rows within ``scope``, or those as they stood ``before`` a batch."""
-        paths = self._history(before)
-        rows = scope(self._scan(paths)) if paths else self._scan(paths)
-        if len(paths) > 1:
+        rows = self._scan(history := self._history(before), scope)
+        if len(history) > 1:
             latest = F.max_by(F.struct("withdrawn", *self._values), "batch")
             rows = rows.groupBy(*self.key).agg(latest.alias("latest")).select(*self.key, "latest.*")
         return rows.where(~F.col("withdrawn")).select(*self._columns)
 
     def changes(self, batch: int) -> DataFrame:
         """What one batch added or corrected, and, with ``withdrawn`` set, the rows that it took back."""
-        return self._scan([self._entries()["changes"][batch]]).drop("batch")
+        entry = next((entry for entry in self._entries(batch + 1) if entry.kind == "changes"), None)
+        if entry is None or entry.batch != batch:
+            raise KeyError(f"{self.folder} has no batch {batch}")
+        return self._scan([entry]).drop("batch")
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, one per key."""
-        self._append(batch, rows.withColumn("withdrawn", F.lit(False)))
+    def upsert(self, batch: int, rows: DataFrame) -> bool:
+        """Insert or replace ``rows``, one per key. Returns False, without reading them, for a batch that it has."""
+        return self._append(batch, rows.withColumn("withdrawn", F.lit(False)))
 
-    def replace(self, batch: int, rows: DataFrame, scope: Scope = everything) -> None:
+    def replace(self, batch: int, rows: DataFrame, scope: Scope = everything) -> bool:
         """Make ``rows`` the only rows within ``scope``. Rows that stay the same aren't written again."""
-        if not (paths := self._history(before=batch)):
+        if not (history := self._history(before=batch)):
             return self.upsert(batch, rows)
         version, is_new = F.struct("withdrawn", *self._values), F.col("batch") == batch
         old, new = (F.max_by(version, F.when(condition, F.col("batch"))) for condition in (~is_new, is_new))
         differences = (
-            scope(self._scan(paths))
+            self._scan(history, scope)
             .unionByName(self._as_stored(rows.withColumn("withdrawn", F.lit(False)), batch))
             .groupBy(*self.key)
             .agg(F.when(~old["withdrawn"], old).alias("old"), new.alias("new"))
             .where("new IS DISTINCT FROM old")
             .withColumn("row", F.coalesce("new", F.col("old").withField("withdrawn", F.lit(True))))
         )
-        self._append(batch, differences.select(*self.key, "row.*"))
-
-    def _append(self, batch: int, changes: DataFrame) -> None:
-        applied = self.batches()
-        if batch in applied:
-            return
-        if applied and batch < applied[-1]:
-            raise ValueError(f"Batch {batch} comes too late: {self.folder} already has batch {applied[-1]}")
+        return self._append(batch, differences.select(*self.key, "row.*"))
+
+    def _append(self, batch: int, changes: DataFrame) -> bool:
+        history = self._history()
+        if history and batch <= history[0].batch:
+            if not any(entry.batch == batch for entry in self._entries(batch + 1)):
+                raise ValueError(f"Batch {batch} comes too late: {self.folder} already has batch {history[0].batch}")
+            return False
         self._write("changes", batch, changes)
-        if (len(applied) + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self._write("snapshot", batch, self.read().orderBy(*self.key).withColumn("withdrawn", F.lit(False)))
+        if sum(entry.kind == "changes" for entry in history) + 1 >= BATCHES_PER_SNAPSHOT:
+            self._write("snapshot", batch, self.read().withColumn("withdrawn", F.lit(False)))
+        return True
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        path = f"{self.folder}/{kind}_{batch}_{uuid4().hex}"
-        self._as_stored(rows, batch).write.parquet(path)
+        path, stored = f"{self.folder}/entry={kind}_{batch}_{uuid4().hex}", self._as_stored(rows, batch)
+        partitions = ["layout", "bucket"] if self._layouts else []
+        if partitions:
+            places = F.posexplode(F.array(*(layout.bucket() for layout in self._layouts))).alias(*partitions)
+            stored = stored.select("*", places).hint("rebalance", *partitions)
+        stored.write.partitionBy(*partitions).parquet(path)
         filesystem.mark_done(self.spark, path)
 
     def _as_stored(self, rows: DataFrame, batch: int) -> DataFrame:
         return rows.withColumn("batch", F.lit(batch)).to(self._stored_schema)
 
-    def _history(self, before: int | None) -> list[str]:
-        """The paths of the latest snapshot and of the change sets since."""
-        entries = self._entries(before)
-        if not entries["snapshot"]:
-            return list(entries["changes"].values())
-        base, snapshot = max(entries["snapshot"].items())
-        return [snapshot, *(path for batch, path in entries["changes"].items() if batch > base)]
-
-    def _entries(self, before: int | None = None) -> dict[str, dict[int, str]]:
-        """The paths of the finished change sets and snapshots, by batch."""
-        entries = {"changes": {}, "snapshot": {}}
-        for name in filesystem.done_folders(self.spark, self.folder):
-            if (match := _ENTRY.fullmatch(name)) and (before is None or int(match[2]) < before):
-                entries[match[1]][int(match[2])] = f"{self.folder}/{name}"
-        return entries
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(self._stored_schema).parquet(*paths)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
-        return self.spark.range(1).select(*nulls).limit(0)
+    def _history(self, before: int | None = None) -> list[_Entry]:
+        """The change sets since the latest snapshot, newest first, and that snapshot."""
+        history = []
+        for entry in self._entries(before):
+            history.append(entry)
+            if entry.kind == "snapshot":
+                break
+        return history
+
+    def _entries(self, before: int | None = None) -> Iterator[_Entry]:
+        """The finished snapshots and change sets, newest first. A marker is only checked once it is reached."""
+        named = filter(None, map(_ENTRY.fullmatch, filesystem.entries(self.spark, self.folder)))
+        for entry in sorted((_Entry(int(m[2]), m[1], f"{self.folder}/{m[0]}") for m in named), reverse=True):
+            if (before is None or entry.batch < before) and filesystem.is_done(self.spark, entry.path):
+                yield entry
+
+    def _scan(self, entries: Sequence[_Entry], scope: Scope = everything) -> DataFrame:
+        if not entries:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        schema = StructType(list(self._stored_schema)).add("layout", "integer").add("bucket", "integer")
+        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*(e.path for e in entries))
+        return scope(rows.where(self._partitions_of(scope)).select(*self._stored_schema.names))
+
+    def _partitions_of(self, scope: Scope) -> Column:
+        for number, layout in enumerate(self._layouts):
+            if isinstance(scope, _Matching) and set(layout.columns) <= set(scope.keys.columns):
+                buckets = [bucket for (bucket,) in scope.keys.select(layout.bucket()).distinct().collect()]
+                return (F.col("layout") == number) & F.col("bucket").isin(buckets)
+        return F.col("layout") == 0 if self._layouts else F.lit(True)

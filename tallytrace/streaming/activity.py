@@ -8,17 +8,18 @@ from tallytrace.functions.aggregates import money_sum
 from tallytrace.operators.chains import rapid_episodes
 from tallytrace.operators.graph import document_nodes
 from tallytrace.sources.change_log import ChangeLog, same_as
-from tallytrace.streaming.base import UpdatingJob
+from tallytrace.streaming.base import MirroringJob, UpdatingJob
+from tallytrace.streaming.layouts import BY_DOCUMENT, BY_RUN
 
 _VOLUME = "n_documents bigint, amount_sum decimal(28,2)"
 
 
-class PostingDensity(UpdatingJob):
+class PostingDensity(MirroringJob):
     """Keeps lines, distinct documents and amounts per run and clock minute."""
 
     def read(self) -> DataFrame:
         """The minutes so far, with the dense ones flagged."""
-        return self._minutes().read().withColumn("high_density", F.col("n_documents") >= self.limits.dense_documents)
+        return self._table().read().withColumn("high_density", F.col("n_documents") >= self.limits.dense_documents)
 
     def _transform(self, lines: DataFrame) -> DataFrame:
         minute = F.expr("timestamp_seconds(floor(unix_seconds(datetime) / 60) * 60) AS window_start")
@@ -36,10 +37,7 @@ class PostingDensity(UpdatingJob):
             )
         )
 
-    def _apply(self, changes: DataFrame, batch: int) -> None:
-        self._minutes().upsert(batch, changes)
-
-    def _minutes(self) -> ChangeLog:
+    def _table(self) -> ChangeLog:
         schema = f"source_file string, window_start timestamp, n_lines bigint, {_VOLUME}"
         return self._log("minutes", schema, ["source_file", "window_start"])
 
@@ -48,7 +46,8 @@ class RapidEpisodes(UpdatingJob):
     """Keeps the spells of rapid posting, which late lines may extend, merge or split.
 
     A changed document is moved from its old second to its new one in a table of volumes per second,
-    and the episodes of the runs concerned are found again from that table, not from documents.
+    and the episodes of the runs concerned are found again from that table. However many documents a
+    run has, that is at most one row for each second of its day.
     """
 
     def read(self) -> DataFrame:
@@ -61,8 +60,8 @@ class RapidEpisodes(UpdatingJob):
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
         second = ("source_file", "timestamp")
-        documents = self._log("documents", changes.schema, ["doc_id"])
-        seconds = self._log("seconds", f"source_file string, timestamp timestamp, {_VOLUME}", second)
+        documents = self._log("documents", changes.schema, ["doc_id"], BY_DOCUMENT)
+        seconds = self._log("seconds", f"source_file string, timestamp timestamp, {_VOLUME}", second, BY_RUN)
 
         former = documents.read(same_as(changes, "doc_id"), before=batch)
         arrivals = changes.selectExpr(*second, "1 AS n_documents", "total_amount AS amount_sum")
@@ -81,4 +80,4 @@ class RapidEpisodes(UpdatingJob):
 
     def _episodes(self) -> ChangeLog:
         schema = f"source_file string, start_time timestamp, end_time timestamp, {_VOLUME}"
-        return self._log("episodes", schema, ["source_file", "start_time"])
+        return self._log("episodes", schema, ["source_file", "start_time"], BY_RUN)

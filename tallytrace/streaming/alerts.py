@@ -2,30 +2,28 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.config import DEFAULTS, Thresholds
 from tallytrace.distributed.scratch import materialize
-from tallytrace.functions.keys import block_of
-from tallytrace.ml.matrix import feature_vector
-from tallytrace.ml.models import FraudModel
 from tallytrace.operators.cycles import cycle_roles
-from tallytrace.operators.features import feature_table, measure_documents
 from tallytrace.operators.graph import DocumentGraph
 from tallytrace.operators.lapping import lapping_matches
 from tallytrace.sources.change_log import ChangeLog, Scope, same_as
 from tallytrace.streaming.base import UpdatingJob
+from tallytrace.streaming.layouts import BLOCK, BY_DOCUMENT, BY_TIME, time_block
 
-_LINK = ["doc_id", "vendor_id"]
+LINK = ["doc_id", "vendor_id"]
 
 
-def _as_one_stream(graph: DocumentGraph) -> DataFrame:
+def as_one_stream(graph: DocumentGraph) -> DataFrame:
+    """The documents and vendor links of a streamed graph as rows of one query."""
     documents = graph.documents.select(F.struct("*").alias("document"))
     return documents.unionByName(graph.vendor_links.select(F.struct("*").alias("link")), allowMissingColumns=True)
 
 
-def _as_graph(changes: DataFrame) -> DocumentGraph:
+def as_graph(changes: DataFrame) -> DocumentGraph:
+    """Take a batch of ``as_one_stream`` apart again."""
     return DocumentGraph(*(changes.where(F.isnotnull(part)).select(f"{part}.*") for part in ("document", "link")))
 
 
@@ -39,7 +37,7 @@ class VendorAlerts(UpdatingJob):
 
     @abstractmethod
     def alerts(self) -> ChangeLog:
-        """The stored alerts; their key starts with ``source_file`` and the ``second`` at which they end."""
+        """The stored alerts; their key starts with the run, ``block`` and ``second`` at which they end."""
 
     @abstractmethod
     def _detect(self, postings: DataFrame) -> DataFrame:
@@ -47,35 +45,37 @@ class VendorAlerts(UpdatingJob):
 
     def read(self) -> DataFrame:
         """The alerts that hold now."""
-        return self.alerts().read().drop("second")
+        return self.alerts().read().drop("block", "second")
 
     def _transform(self, lines: DataFrame) -> DataFrame:
         graph = DocumentGraph.from_lines(lines)
         second = F.unix_seconds("timestamp").alias("second")
         documents = graph.documents.select("doc_id", "source_file", second, "total_amount")
-        return _as_one_stream(DocumentGraph(documents, graph.vendor_links.drop("amount_sum")))
+        return as_one_stream(DocumentGraph(documents, graph.vendor_links.drop("amount_sum")))
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
-        postings = self._update_postings(_as_graph(changes), batch)
+        postings = self._update_postings(as_graph(changes), batch)
         touched = postings.changes(batch).dropna(subset="second")
         affected = self._blocks_around(touched, [0, 1])
         context = materialize(postings.read(self._blocks_around(touched, [-1, 0, 1])))
-        self.alerts().replace(batch, affected(self._detect(context)), affected)
+        self.alerts().replace(batch, affected(self._with_block(self._detect(context))), affected)
 
     def _update_postings(self, changed: DocumentGraph, batch: int) -> ChangeLog:
-        links, documents = changed.vendor_links, changed.documents
-        postings = self._log("postings", links.join(documents, "doc_id").schema, ["source_file", "second", *_LINK])
+        links, documents = changed.vendor_links, self._with_block(changed.documents)
+        key = [*BLOCK, "second", *LINK]
+        postings = self._log("postings", links.join(documents, "doc_id").schema, key, BY_DOCUMENT, BY_TIME)
         scope = same_as(documents, "doc_id")
-        older_links = postings.read(scope, before=batch).select(*links.columns).join(links, _LINK, "left_anti")
+        older_links = postings.read(scope, before=batch).select(*links.columns).join(links, LINK, "left_anti")
         postings.replace(batch, links.unionByName(older_links).join(documents, "doc_id"), scope)
         return postings
 
     def _blocks_around(self, postings: DataFrame, steps: list[int]) -> Scope:
         """The scope of the blocks of time that lie ``steps`` windows from any of the postings."""
-        width = self.limits.window_seconds
-        block = block_of(F.col("second"), width)
-        blocks = postings.withColumn("block", F.explode(F.array(*(block + step * width for step in steps))))
-        return lambda rows: same_as(blocks, "source_file", "block")(rows.withColumn("block", block)).drop("block")
+        shifted = (F.col("block") + step * self.limits.window_seconds for step in steps)
+        return same_as(postings.withColumn("block", F.explode(F.array(*shifted))), *BLOCK)
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", time_block(F.col("second"), self.limits.window_seconds))
 
 
 class LappingAlerts(VendorAlerts):
@@ -85,9 +85,9 @@ class LappingAlerts(VendorAlerts):
         """The stored alerts."""
         schema = """
             source_file string, second bigint, doc1 string, doc2 string, vendor string, amount1 decimal(28,2),
-            amount2 decimal(28,2), amount_diff_ratio double, time_gap bigint, n_matches bigint
+            amount2 decimal(28,2), amount_diff_ratio double, time_gap bigint, n_matches bigint, block bigint
         """
-        return self._log("alerts", schema, ["source_file", "second", "doc1", "doc2", "vendor"])
+        return self._log("alerts", schema, [*BLOCK, "second", "doc1", "doc2", "vendor"], BY_TIME)
 
     def _detect(self, postings: DataFrame) -> DataFrame:
         return lapping_matches(postings, self.limits)
@@ -100,9 +100,9 @@ class CircularAlerts(VendorAlerts):
         """The stored alerts."""
         schema = """
             source_file string, second bigint, end_doc string, cycle_vendor string, n_matches bigint,
-            min_duration_seconds bigint, max_total_amount decimal(28,2)
+            min_duration_seconds bigint, max_total_amount decimal(28,2), block bigint
         """
-        return self._log("alerts", schema, ["source_file", "second", "end_doc", "cycle_vendor"])
+        return self._log("alerts", schema, [*BLOCK, "second", "end_doc", "cycle_vendor"], BY_TIME)
 
     def _detect(self, postings: DataFrame) -> DataFrame:
         names = {
@@ -112,48 +112,3 @@ class CircularAlerts(VendorAlerts):
             "max_amount": "max_total_amount",
         }
         return cycle_roles(postings, self.limits).where(F.col("role") == "end").withColumnsRenamed(names)
-
-
-class FraudScores(UpdatingJob):
-    """Scores each document when lines of it arrive, from the features that its run has at that moment.
-
-    ``peaks`` are those of the ledger that the model was trained on, so that the lapping and density
-    scores mean what they meant in training.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, model: FraudModel, peaks: dict[str, int], limits: Thresholds = DEFAULTS
-    ) -> None:
-        super().__init__(spark, folder, limits)
-        self.model = model
-        self.peaks = peaks
-
-    def scores(self) -> ChangeLog:
-        """The stored scores; the rows of ``changes(batch)`` that have ``alert`` set are that batch's alerts."""
-        schema = """
-            doc_id string, source_file string, timestamp timestamp, total_amount double,
-            score double, alert boolean, scored_in_batch bigint
-        """
-        return self._log("scores", schema, ["doc_id"])
-
-    def read(self) -> DataFrame:
-        """The latest score of every document."""
-        return self.scores().read()
-
-    def _transform(self, lines: DataFrame) -> DataFrame:
-        return _as_one_stream(DocumentGraph.from_lines(lines))
-
-    def _apply(self, changes: DataFrame, batch: int) -> None:
-        changed = _as_graph(changes)
-        arrived = same_as(changed.documents, "doc_id")
-        documents = self._log("documents", changed.documents.schema, ["source_file", "doc_id"])
-        links = self._log("vendor_links", changed.vendor_links.schema, _LINK)
-        documents.replace(batch, changed.documents, arrived)
-        links.upsert(batch, changed.vendor_links)
-
-        known = materialize(documents.read(same_as(changed.documents, "source_file")))
-        measured = measure_documents(DocumentGraph(known, links.read(same_as(known, "doc_id"))), self.limits)
-        table = feature_table(arrived(measured), self.limits, self.peaks)
-        scored = self.model.score(table.withColumn("features", feature_vector()))
-        outcome = {"alert": F.col("prediction") == 1, "scored_in_batch": F.lit(batch)}
-        self.scores().upsert(batch, scored.withColumns(outcome))

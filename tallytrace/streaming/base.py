@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallytrace.config import DEFAULTS, Thresholds
-from tallytrace.distributed.scratch import materialize
-from tallytrace.sources.change_log import ChangeLog
+from tallytrace.distributed.scratch import materialize, scratch_scope
+from tallytrace.sources.change_log import ChangeLog, Layout
 
 
 class StreamJob(ABC):
@@ -45,20 +45,37 @@ class StreamJob(ABC):
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         """Where the query's rows go."""
 
+    def _log(self, name: str, schema: StructType | str, key: Sequence[str], *layouts: Layout) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, key, layouts)
+
+
+class MirroringJob(StreamJob):
+    """A job whose changed rows go straight into one change log, without a look at what it holds."""
+
+    @abstractmethod
+    def _table(self) -> ChangeLog:
+        """The stored copy of the stream's state."""
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        def apply(changes: DataFrame, batch: int) -> None:
+            # A batch that is stored already must still be computed, since that commits the stream's state.
+            if not self._table().upsert(batch, changes):
+                changes.write.format("noop").mode("append").save()
+
+        return rows.writeStream.outputMode("update").foreachBatch(apply)
+
 
 class UpdatingJob(StreamJob):
     """A job that folds each batch of changed rows into change logs, which makes a replay harmless."""
 
     @abstractmethod
     def _apply(self, changes: DataFrame, batch: int) -> None:
-        """Bring the stored tables up to date with one batch."""
+        """Bring the stored tables up to date with one batch. Its intermediate tables are removed afterwards."""
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         # The batch is computed once, and leaves the stream's session, where adaptive execution is off.
         def apply(changes: DataFrame, batch: int) -> None:
-            self._apply(materialize(changes, self.spark), batch)
+            with scratch_scope():
+                self._apply(materialize(changes, self.spark), batch)
 
         return rows.writeStream.outputMode("update").foreachBatch(apply)
-
-    def _log(self, name: str, schema: StructType | str, key: Sequence[str]) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, key)

@@ -1,74 +1,126 @@
-"""Stored tables into which numbered deliveries are merged, one after another.
+"""Stored tables into which deliveries are merged, in batches that are numbered from 0.
 
-Applying a delivery again, or after an interruption, is safe: a change log takes each number once.
+Applying a batch again, or after an interruption, is safe: a change log takes each number once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable, Iterator
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallytrace.distributed.scratch import materialize
+from tallytrace.distributed.scratch import materialize, scratch_scope
 from tallytrace.operators.graph import finish_tallies, line_tallies, merge_tallies
-from tallytrace.operators.loading import NODE_KEY, typed_nodes, unique_nodes
+from tallytrace.operators.loading import NODE_KEY, typed_nodes
 from tallytrace.operators.timeline import temporal_edges
 from tallytrace.schema import DOCUMENT_COLUMNS, ENTITY_LABELS
 from tallytrace.sources.change_log import ChangeLog, same_as
+from tallytrace.streaming.layouts import BLOCK, BY_DOCUMENT, BY_NODE, BY_TIME, time_block
 
+LINK_BLOCK_SECONDS = 300
 
-class EntityStore:
-    """Vendor, account and material nodes; the last write of a key wins, even with a null name."""
+
+class Receipts:
+    """Records which rows of a growing table each batch takes, so that every ``row_id`` is merged exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = "node_label string, node_id string, name string, first_delivery int, last_delivery int"
-        self._nodes = ChangeLog(spark, f"{folder}/entities", schema, NODE_KEY)
+        self._log = ChangeLog(spark, f"{folder}/receipts", "row_id bigint", ["row_id"])
 
-    def merge(self, number: int, delivered: DataFrame) -> None:
-        """Insert the new keys of one delivery of node rows, and overwrite the names of known ones."""
-        incoming = unique_nodes(typed_nodes(delivered.where(F.col("node_label").isin(*ENTITY_LABELS))))
-        known = self._nodes.read(same_as(delivered, *NODE_KEY), before=number).select(*NODE_KEY, "first_delivery")
-        deliveries = {"first_delivery": F.coalesce("first_delivery", F.lit(number)), "last_delivery": F.lit(number)}
-        self._nodes.upsert(number, incoming.join(known, list(NODE_KEY), "left").withColumns(deliveries))
+    def outstanding(
+        self, rows: DataFrame, deliveries: Callable[[DataFrame], Iterable[DataFrame]], merged: int | None
+    ) -> Iterator[tuple[int, DataFrame]]:
+        """The numbered batches after the last ``merged`` one; each must be merged before the next is asked for.
+
+        A batch that was interrupted comes again with the same rows. The rows that no batch has taken
+        follow, split up by ``deliveries``.
+        """
+        if (last := self._log.last_batch()) is not None:
+            if last != merged:
+                yield last, rows.join(self._log.changes(last), "row_id", "left_semi")
+            rows = materialize(rows.join(self._log.read(), "row_id", "left_anti"))
+        for batch, delivery in enumerate(deliveries(rows), start=0 if last is None else last + 1):
+            self._log.upsert(batch, delivery)
+            yield batch, delivery
+
+
+class EntityStore:
+    """Vendor, account and material nodes. The last row of a key's last delivery names it, even with null."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = "node_label string, node_id string, name string, first_delivery int, last_delivery int, row_id bigint"
+        self._nodes = ChangeLog(spark, f"{folder}/entities", schema, NODE_KEY, [BY_NODE])
+
+    def last_batch(self) -> int | None:
+        """The number of the latest batch that is merged."""
+        return self._nodes.last_batch()
+
+    def merge(self, batch: int, delivered: DataFrame) -> None:
+        """Insert the new keys among node rows, and rename known ones unless a later row has already done so."""
+        incoming = typed_nodes(delivered.where(F.col("node_label").isin(*ENTITY_LABELS) & (F.col("node_id") != "")))
+        deliveries = ("delivery_no AS first_delivery", "delivery_no AS last_delivery")
+        latest = F.max(F.struct("last_delivery", "row_id", "name")).alias("latest")
+        with scratch_scope():
+            merged = (
+                incoming.selectExpr(*NODE_KEY, "name", *deliveries, "row_id")
+                .unionByName(self._nodes.read(same_as(incoming, *NODE_KEY), before=batch))
+                .groupBy(*NODE_KEY)
+                .agg(F.min("first_delivery").alias("first_delivery"), latest)
+            )
+            self._nodes.upsert(batch, merged.select(*NODE_KEY, "first_delivery", "latest.*"))
 
     def read(self) -> DataFrame:
         """The nodes with the first and last delivery that held each."""
-        return self._nodes.read()
+        return self._nodes.read().drop("row_id")
 
 
 class DocumentStore:
     """Documents and their time links, into which clean lines of the schema ``lines`` are folded.
 
-    A delivery's lines are merged with the stored tallies of just their documents, and only the runs
-    of those documents are linked anew. Earlier lines are never read again.
+    A batch's lines are merged with the stored tallies of just their documents, and only the blocks of time
+    that those documents enter or leave are linked anew. Earlier lines are never read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lines: StructType) -> None:
-        tallies = self._with_run(merge_tallies(line_tallies(spark.createDataFrame([], lines)))).schema
-        links = "source_file string, start_doc string, end_doc string, time_delta_seconds double"
-        self._tallies = ChangeLog(spark, f"{folder}/documents", tallies, ["run", "doc_id"])
-        self._links = ChangeLog(spark, f"{folder}/time_links", links, ["source_file", "start_doc"])
-
-    def applied(self) -> list[int]:
-        """The numbers of the deliveries that are completely merged."""
-        return self._links.batches()
-
-    def merge(self, number: int, lines: DataFrame) -> None:
-        """Fold in one delivery of clean lines."""
-        if number in self.applied():
-            return
-        incoming = materialize(merge_tallies(line_tallies(lines)))
-        touched = same_as(incoming, "doc_id")
-        merged = merge_tallies(incoming.unionByName(self._tallies.read(touched, before=number).drop("run")))
-        self._tallies.replace(number, self._with_run(merged), touched)
-
-        runs = self._tallies.changes(number).select("run", F.col("run").alias("source_file"))
-        links = temporal_edges(finish_tallies(self._tallies.read(same_as(runs, "run"))))
-        self._links.replace(number, links, same_as(runs, "source_file"))
+        tallies = self._with_block(merge_tallies(line_tallies(spark.createDataFrame([], lines)))).schema
+        links = "source_file string, block bigint, start_doc string, end_doc string, time_delta_seconds double"
+        self._tallies = ChangeLog(spark, f"{folder}/documents", tallies, [*BLOCK, "doc_id"], [BY_DOCUMENT, BY_TIME])
+        self._links = ChangeLog(spark, f"{folder}/time_links", links, [*BLOCK, "start_doc"], [BY_TIME])
+
+    def last_batch(self) -> int | None:
+        """The number of the latest batch that is completely merged."""
+        return self._links.last_batch()
+
+    def merge(self, batch: int, lines: DataFrame) -> None:
+        """Fold in one batch of clean lines."""
+        with scratch_scope():
+            incoming = materialize(merge_tallies(line_tallies(lines)))
+            touched = same_as(incoming, "doc_id")
+            merged = merge_tallies(incoming.unionByName(self._as_tallies(self._tallies.read(touched, before=batch))))
+            self._tallies.replace(batch, self._with_block(merged), touched)
+
+            blocks = same_as(self._tallies.changes(batch), *BLOCK)
+            links = temporal_edges(self._tallies.read(blocks).withColumn("source_file", F.struct(*BLOCK)))
+            self._links.replace(batch, links.select("source_file.*", *links.drop("source_file").columns), blocks)
 
     def read(self) -> DataFrame:
-        """Each document with the next one of its run and the gap to it."""
-        links = self._links.read().drop("source_file").toDF("doc_id", "next_doc", "time_delta_seconds")
-        return finish_tallies(self._tallies.read()).select(*DOCUMENT_COLUMNS).join(links, "doc_id", "left")
+        """Each document with the next one of its run and the gap to it. A block's last leads to the next block."""
+        stored = self._tallies.read()
+        place = F.struct(F.unix_seconds("timestamp").alias("second"), "doc_id")
+        bridges = (
+            stored.groupBy(*BLOCK)
+            .agg(F.min(place).alias("head"), F.max(place).alias("tail"))
+            .withColumn("next", F.lead("head").over(Window.partitionBy("source_file").orderBy("block")))
+            .selectExpr("tail.doc_id", "next.doc_id AS next_doc", "double(next.second - tail.second)")
+        )
+        links = self._links.read().drop(*BLOCK).union(bridges).toDF("doc_id", "next_doc", "time_delta_seconds")
+        return finish_tallies(self._as_tallies(stored)).select(*DOCUMENT_COLUMNS).join(links, "doc_id", "left")
+
+    @staticmethod
+    def _with_block(tallies: DataFrame) -> DataFrame:
+        block = time_block(F.unix_seconds("timestamp"), LINK_BLOCK_SECONDS)
+        renamed = tallies.withColumnRenamed("source_file", "first_file")
+        return renamed.withColumns({"source_file": F.col("first_file.value"), "block": block})
 
     @staticmethod
-    def _with_run(tallies: DataFrame) -> DataFrame:
-        return tallies.withColumn("run", F.col("source_file.value"))
+    def _as_tallies(stored: DataFrame) -> DataFrame:
+        return stored.drop(*BLOCK).withColumnRenamed("first_file", "source_file")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.distributed import filesystem
+from tallytrace.distributed.scratch import materialize, scratch_scope
 from tallytrace.sources.tables import SCHEMAS, read_table
 
 
@@ -20,18 +21,18 @@ def replay(
 ) -> DataFrame:
     """Stream a whole stored table in order of the whole number ``arrival``, to backfill a job.
 
-    The table is copied to an inbox in ``folder`` in ``n_batches`` equal spans of ``arrival``. A job that
-    is resumed finds the inbox complete and leaves it as it is.
+    The rows that the inbox in ``folder`` doesn't hold yet are copied there, in ``n_batches`` equal spans of
+    ``arrival``. A job that is run again thus gets just the rows that were added, or that a stop left behind.
     """
-    attempts = f"{folder}/inbox/{table}"
-    complete = filesystem.done_folders(spark, attempts)
-    inbox = f"{attempts}/{complete[0] if complete else uuid4().hex}"
-    rows = read_table(spark, data_dir, table)
+    inbox, rows = f"{folder}/inbox/{table}", read_table(spark, data_dir, table)
     n_files = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
-    if not complete:
-        first, last = (value or 0 for value in rows.agg(F.min(arrival), F.max(arrival)).first())
-        starts = [first + (last + 1 - first) * step // n_batches for step in range(n_batches + 1)]
-        for start, stop in pairwise(starts):
-            rows.where(arrival.between(start, stop - 1)).repartition(n_files).write.mode("append").parquet(inbox)
-        filesystem.mark_done(spark, inbox)
-    return read_inbox(spark, inbox, table, n_files)
+    with scratch_scope():
+        if filesystem.entries(spark, inbox):
+            copied = spark.read.schema(rows.schema).parquet(f"{inbox}/*")
+            new = rows.join(copied, "row_id", "left_anti") if "row_id" in rows.columns else rows.exceptAll(copied)
+            rows = materialize(new)
+        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+        steps = range(n_batches + 1) if first is not None else ()
+        for start, stop in pairwise(sorted({first + (last + 1 - first) * step // n_batches for step in steps})):
+            rows.where(arrival.between(start, stop - 1)).repartition(n_files).write.parquet(f"{inbox}/{uuid4().hex}")
+    return read_inbox(spark, f"{inbox}/*", table, n_files)

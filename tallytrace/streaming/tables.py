@@ -19,7 +19,8 @@ from tallytrace.operators.loading import (
 from tallytrace.schema import DOCUMENT_SCHEMA
 from tallytrace.sources.change_log import ChangeLog, same_as
 from tallytrace.sources.tables import SCHEMAS
-from tallytrace.streaming.base import StreamJob, UpdatingJob
+from tallytrace.streaming.base import MirroringJob, StreamJob, UpdatingJob
+from tallytrace.streaming.layouts import BY_NODE
 
 
 class LineArchive(StreamJob):
@@ -40,20 +41,17 @@ class LineArchive(StreamJob):
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/lines")
 
 
-class DocumentNodes(UpdatingJob):
+class DocumentNodes(MirroringJob):
     """Keeps one node per document from a stream of clean lines; a batch writes only those it changes."""
 
     def read(self) -> DataFrame:
         """The documents as far as their lines have arrived."""
-        return self._documents().read()
+        return self._table().read()
 
     def _transform(self, lines: DataFrame) -> DataFrame:
         return document_nodes(lines)
 
-    def _apply(self, changes: DataFrame, batch: int) -> None:
-        self._documents().upsert(batch, changes)
-
-    def _documents(self) -> ChangeLog:
+    def _table(self) -> ChangeLog:
         return self._log("documents", DOCUMENT_SCHEMA, ["doc_id"])
 
 
@@ -91,7 +89,7 @@ class GraphLoader(UpdatingJob):
         )
 
     def _nodes(self) -> ChangeLog:
-        return self._log("nodes", SCHEMAS["graph_nodes"], NODE_KEY)
+        return self._log("nodes", SCHEMAS["graph_nodes"], NODE_KEY, BY_NODE)
 
     def _edges(self, name: str) -> ChangeLog:
         return self._log(name, SCHEMAS["graph_edges"], ["row_id"])

@@ -22,7 +22,7 @@ def test_a_stopped_audit_resumes_and_its_report_agrees_with_its_files(spark, sma
         audit.audit_ledger(spark, small_data, str(tmp_path), {"decision_tree": stop})
     (tmp_path / "model_comparison").mkdir()
     (tmp_path / "model_comparison" / "part-0.csv").write_text("half-written, made up for the test")
-    for finished in ("format_ledger_graph", "load_import_files", "export_features", "export_importances"):
+    for finished in ("format_ledger_graph", "load_and_verify", "export_features", "export_importances"):
         monkeypatch.setattr(audit, finished, stop)
     one_tree = {"decision_tree": learners.decision_tree}
     (report,) = audit.audit_ledger(spark, small_data, str(tmp_path), one_tree).collect()

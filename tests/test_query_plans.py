@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallytrace.plans import detection, exploration, features, formatting, injection
+from tallytrace.sources.change_log import ChangeLog, same_as
+from tallytrace.streaming.layouts import BLOCK, BY_DOCUMENT, BY_TIME
 
 
 def plan_of(rows) -> str:
@@ -49,3 +51,14 @@ def test_edges_need_no_shuffle_and_documents_one(spark, small_data):
 
 def test_a_limit_per_file_is_applied_before_the_shuffle(spark, small_data):
     assert "row_number(), 5, Partial" in plan_of(exploration.key_column_preview(spark, small_data))
+
+
+@pytest.mark.parametrize(("columns", "layout", "n_rows"), [(["doc_id"], 0, 1), (BLOCK, 1, 5)])
+def test_a_lookup_in_a_change_log_reads_one_partition(spark, tmp_path, columns, layout, n_rows):
+    ids = ("concat(id % 4, '_', id) AS doc_id", "string(id % 4) AS source_file", "id % 5 * 3600 AS block")
+    rows = spark.range(100).selectExpr(*ids)
+    log = ChangeLog(spark, str(tmp_path), rows.schema, rows.columns, [BY_DOCUMENT, BY_TIME])
+    log.upsert(0, rows)
+    found = log.read(same_as(rows.where("doc_id = '3_7'"), *columns))
+    assert re.search(rf"PartitionFilters: .*layout#\d+ = {layout}\), \(bucket#\d+ = \d+\)", plan_of(found))
+    assert (found.count(), log.read().count()) == (n_rows, 100)

@@ -2,26 +2,32 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
+from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallytrace.distributed import filesystem
-from tallytrace.kernels.trees import Tree
-from tallytrace.ml.boosting import TreeEnsemble
+from tallytrace.distributed.concurrency import run_together
+from tallytrace.distributed.scratch import scratch_path
+from tallytrace.ml.adaboost import Stump, StumpEnsemble
 from tallytrace.ml.matrix import Scaling
 from tallytrace.ml.models import FraudModel
 from tallytrace.operators.cleaning import clean_daily_lines
 from tallytrace.operators.features import MODEL_FEATURES, PEAK_MEASURES
+from tallytrace.plans.catalog import all_jobs
 from tallytrace.plans.loading import merge_ledger_deliveries
 from tallytrace.sources.tables import read_table
 from tallytrace.streaming.activity import RapidEpisodes
-from tallytrace.streaming.alerts import CircularAlerts, FraudScores, LappingAlerts
+from tallytrace.streaming.alerts import CircularAlerts, LappingAlerts
 from tallytrace.streaming.inbox import read_inbox
+from tallytrace.streaming.scores import FraudScores
 from tallytrace.streaming.tables import GraphLoader, LineArchive
 from tests.comparison import assert_same_rows, defined_result
-from tests.ledgers import FIRST_DAY, as_table, line, write_tables
+from tests.ledgers import FIRST_DAY, add_odd_rows, as_table, crowded_lines, line, write_tables
 
 
 @pytest.fixture
@@ -108,9 +114,9 @@ def test_edges_wait_for_their_nodes(spark, tmp_path, arrive):
 
 
 def test_a_document_is_scored_on_what_is_known_when_it_arrives(spark, tmp_path, post):
-    flags_lapping = Tree.of([MODEL_FEATURES.index("lapping_pair_count")], [0.5], [-5, 5])
+    flags_lapping = Stump(MODEL_FEATURES.index("lapping_pair_count"), 0.5, -5, 5)
     unscaled = Scaling((0.0,) * len(MODEL_FEATURES), (1.0,) * len(MODEL_FEATURES))
-    model = FraudModel(unscaled, TreeEnsemble.of([flags_lapping], {}))
+    model = FraudModel(unscaled, StumpEnsemble.of([flags_lapping]))
     job = FraudScores(spark, str(tmp_path), model, dict.fromkeys(PEAK_MEASURES, 20))
 
     job.catch_up(post(line("a", 0, "100", "V1")))
@@ -129,3 +135,53 @@ def test_a_delivery_that_stopped_half_way_is_merged_once(spark, tmp_path, interr
         merge_ledger_deliveries(spark, data_dir, str(tmp_path))
     merged = merge_ledger_deliveries(spark, data_dir, str(tmp_path))
     assert_same_rows(merged, defined_result("merge_ledger_deliveries", data_dir))
+
+
+def test_features_from_nearby_blocks_are_those_of_the_whole_run(spark, tmp_path, post):
+    early = [*crowded_lines(120), line("far", 9000), line("farther", 40_000, "7", "V1")]
+    late = [line("between", 20_000, "95", "V1"), line("busy", 1199, "101", "V2"), line("far", 1210), line("no", None)]
+    table = defined_result("build_feature_table", write_tables(tmp_path / "all", ledger_lines=early + late)).to_pylist()
+    expected, seen = {row["doc_id"]: [row[name] for name in MODEL_FEATURES] for row in table}, []
+
+    def score(matrix):
+        seen.append(dict(matrix.select("doc_id", "features").collect()))
+        return matrix.selectExpr("*", "0D AS score", "0 AS prediction")
+
+    peaks = {name: max(row[name] for row in table) for name in PEAK_MEASURES}
+    job = FraudScores(spark, str(tmp_path), SimpleNamespace(score=score), peaks)
+    job.catch_up(post(*early))
+    job.catch_up(post(*late))
+    assert seen[1] == {f"a_{doc}": pytest.approx(expected[f"a_{doc}"]) for doc in ("between", "busy", "far", "no")}
+
+
+def test_batches_leave_no_scratch_tables_behind(spark, tmp_path, arrive):
+    scratch = scratch_path(spark).rpartition("/")[0]
+    before, edges = set(filesystem.entries(spark, scratch)), arrive("import_edges")
+    for number in range(10):
+        nodes = arrive("import_nodes", {"delivery_no": 1, "node_label": "Vendor", "node_id": str(number)})
+    assert GraphLoader(spark, str(tmp_path)).start(nodes, edges, availableNow=True).awaitTermination(600)
+    assert set(filesystem.entries(spark, scratch)) == before and len(list((tmp_path / "nodes").iterdir())) == 10
+
+
+def test_jobs_that_run_again_on_grown_tables_give_the_result_of_a_fresh_run(spark, small_data, tmp_path_factory):
+    """The first run sees every other row, so it has a part of each day, delivery and document."""
+    whole, half = add_odd_rows(small_data, tmp_path_factory.mktemp("whole")), tmp_path_factory.mktemp("half")
+    for path in Path(whole).glob("*.parquet"):
+        pq.write_table(pq.read_table(path)[:: 1 if path.stem == "ledger_runs" else 2], half / path.name)
+
+    def check(job, output):
+        all_jobs()[job](spark, str(half), str(output))
+        assert_same_rows(all_jobs()[job](spark, whole, str(output)), defined_result(job, whole))
+        files = set(output.rglob("*.parquet"))
+        all_jobs()[job](spark, whole, str(output))
+        assert set(output.rglob("*.parquet")) == files
+
+    jobs = [
+        "merge_ledger_deliveries",
+        "upsert_nodes",
+        "stream_clean_lines",
+        "stream_document_nodes",
+        "stream_posting_density",
+        "stream_extract_lines",
+    ]
+    run_together(spark, [partial(check, job, tmp_path_factory.mktemp(job)) for job in jobs])
