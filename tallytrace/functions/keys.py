@@ -19,7 +19,7 @@ def run_scoped_id(value: Column) -> Column:
     return extend_id(F.replace("source_file", F.lit(".csv")), value)
 
 
-def translate(value: Column, table: Mapping[str, str], default: str) -> Column:
+def translate(value: Column, table: Mapping[str, object], default: object) -> Column:
     """Look ``value`` up in a short constant table; unknown and null values give ``default``."""
     return F.coalesce(*(F.when(value == key, result) for key, result in table.items()), F.lit(default))
 

@@ -15,10 +15,23 @@ from tallytrace.plans import (
     injection,
     loading,
     modelling,
+    pipelines,
     streams,
 )
 
-_MODULES = (exploration, formatting, loading, detection, features, injection, modelling, evaluation, audit, streams)
+_MODULES = (
+    exploration,
+    formatting,
+    loading,
+    detection,
+    features,
+    injection,
+    modelling,
+    evaluation,
+    pipelines,
+    audit,
+    streams,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

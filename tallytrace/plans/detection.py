@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallytrace.config import DEFAULTS, Thresholds
 from tallytrace.distributed.scratch import materialize
-from tallytrace.operators import amounts, chains, cycles, density, features, graph, lapping, network, rings
+from tallytrace.operators import amounts, chains, cycles, density, flows, features, graph, lapping, network, rings
 from tallytrace.plans.formatting import document_nodes, entity_edges
 from tallytrace.plans.inputs import ledger_graph, ledger_lines, ledger_postings, undated_lines
 
@@ -97,6 +97,11 @@ def vendor_rings(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAUL
     return rings.vendor_rings(rings.vendor_transfers(graph.roll_up_documents(ledger_lines(spark, data_dir)), limits))
 
 
+def trace_vendor_flows(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULTS) -> DataFrame:
+    """Trace money from vendor to vendor, through documents that share a ledger account within the time window."""
+    return flows.vendor_flows(ledger_postings(spark, data_dir), undated_lines(spark, data_dir), limits)
+
+
 def fraud_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its distance to known fraud through shared vendors, accounts and materials."""
     return network.fraud_distance(document_nodes(spark, data_dir), entity_edges(spark, data_dir))

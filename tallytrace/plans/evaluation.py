@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallytrace.distributed.scratch import materialize
 from tallytrace.ml import metrics
 from tallytrace.plans.inputs import output_folder
 from tallytrace.sources.csv_files import write_csv
@@ -36,7 +37,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     unnumbered = F.element_at(F.split("model", "_", 2), -1)
     table = metrics.leaderboard(metrics.compare_models(_predictions(spark, data_dir))).withColumn("model", unnumbered)
-    return write_csv(table, output_folder(spark, output_dir, "model_leaderboard"), "leaderboard")
+    table = materialize(table)
+    write_csv(table, output_folder(spark, output_dir, "model_leaderboard"), "leaderboard")
+    return table
+
+
+def choose_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the score from which each model's alerts reach their best F1, with the outcomes that follow."""
+    return metrics.best_thresholds(_predictions(spark, data_dir))
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:

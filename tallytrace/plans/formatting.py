@@ -71,9 +71,14 @@ def format_ledger_graph(spark: SparkSession, data_dir: str, output_dir: str | No
 def format_extract_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the unlabelled ledger as a cleaned master file and the eight files of a graph bulk import."""
     folder = output_folder(spark, output_dir, "format_extract_graph")
-    ordered = with_position(clean_extract(extracted_lines(spark, data_dir)), ["row_id"])
+    return export_extract_graph(extracted_lines(spark, data_dir), folder).drop("n_fraud")
+
+
+def export_extract_graph(extract: DataFrame, folder: str) -> DataFrame:
+    """Clean extracted lines, number them in order of entry, and export their graph to its place in ``folder``."""
+    ordered = with_position(clean_extract(extract), ["row_id"])
     lines = ordered.withColumn("row_id", F.col("position") + 1).drop("position")
-    return export_graph(lines, f"{folder}/{EXTRACT_IMPORT}").drop("n_fraud")
+    return export_graph(lines, f"{folder}/{EXTRACT_IMPORT}")
 
 
 def export_graph(lines: DataFrame, folder: str) -> DataFrame:

@@ -1,0 +1,71 @@
+"""The records of CSV files of any size, read in splits although quoted fields may hold line breaks.
+
+Spark's CSV reader can't split such a file, and applies one header to all files of a scan. Here files are
+read as lines. A line starts a record if an even number of quotes came before it, which each split works out
+for both cases until the totals of the earlier splits tell which one holds.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallytrace.distributed.joins import lookup_join
+from tallytrace.distributed.scratch import materialize
+
+_SPLIT = ("file_name", "split")
+
+
+def file_name() -> Column:
+    """The name of the file that a scanned row comes from."""
+    # Spark reports the name with percent escapes, among which a plus sign is no space.
+    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+
+
+def read_csv_records(spark: SparkSession, folder: str, names: str = "*.csv") -> DataFrame:
+    """``file_name``, ``record_no`` from 0 and the text of each ``record`` in the files that match ``names``.
+
+    Records end in LF or CRLF. A leading byte-order mark and empty lines are skipped, and so are the files
+    that Spark takes for hidden, whose name starts with a dot or an underscore.
+    """
+    lines = _numbered_lines(spark.read.options(lineSep="\n", pathGlobFilter=names).text(folder))
+    is_whole = (F.col("quotes_before") % 2 == 0) & (F.col("quotes") % 2 == 0)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"], "\n")
+    return (
+        lines.where(is_whole & _is_filled())
+        .select("file_name", "record_no", "line")
+        .union(lines.where(~is_whole).groupBy("file_name", "record_no").agg(joined))
+        .select("file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record"))
+    )
+
+
+def _numbered_lines(scan: DataFrame) -> DataFrame:
+    """Each line with its ``quotes``, the ``quotes_before`` it in its file, and the ``record_no`` it belongs to."""
+    in_split = Window.partitionBy(*_SPLIT).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    starts = (F.count_if(_is_filled() & (F.col("quotes_before") % 2 == odd)).over(in_split) for odd in (0, 1))
+    lines = materialize(
+        scan.select(
+            file_name().alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+            (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("quotes"),
+        )
+        .withColumn("quotes_before", F.sum("quotes").over(in_split) - F.col("quotes"))
+        .withColumn("starts", F.array(*starts))
+    )
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    true_starts = F.col("starts")[(F.col("earlier_quotes") % 2).cast("int")]
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.sum("quotes").alias("quotes"), F.max("starts").alias("starts"))
+        .withColumn("earlier_quotes", F.sum("quotes").over(in_file) - F.col("quotes"))
+        .select(*_SPLIT, "earlier_quotes", (F.sum(true_starts).over(in_file) - true_starts).alias("earlier_records"))
+    )
+    in_whole_file = {
+        "quotes_before": F.col("earlier_quotes") + F.col("quotes_before"),
+        "record_no": F.col("earlier_records") + true_starts - 1,
+    }
+    return lookup_join(lines, splits, _SPLIT).withColumns(in_whole_file)
+
+
+def _is_filled() -> Column:
+    return ~F.col("line").isin("", "\r")

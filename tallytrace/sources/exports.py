@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallytrace.distributed.ordering import with_position
 from tallytrace.schema import LEDGER_FIELDS
+from tallytrace.sources.csv_records import file_name
 
 
 def read_ledger_csv(spark: SparkSession, paths: Sequence[str], quoted_line_breaks: bool = True) -> DataFrame:
@@ -25,8 +26,6 @@ def read_ledger_csv(spark: SparkSession, paths: Sequence[str], quoted_line_break
 
 def _ledger_fields(records: DataFrame) -> DataFrame:
     headers, absent = set(records.columns), F.lit(None).cast("string")
-    # Spark reports the name with percent escapes, among which a plus sign is no space.
-    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     fields = ((F.col(f.header) if f.header in headers else absent).alias(f.raw) for f in LEDGER_FIELDS)
-    return records.select(name.alias("source_file"), place.alias("place"), *fields)
+    return records.select(file_name().alias("source_file"), place.alias("place"), *fields)

@@ -2,19 +2,34 @@
 
 Spark's CSV reader applies one header to all files of a scan, so it would need a scan per layout.
 Here files are rows of ``(file_name, file_text)``, and one plan splits them all with built-in
-regular expressions, matching each file's columns by its own header. For a few files that are too
-large to be one value each, see ``tallytrace.sources.exports``.
+regular expressions, matching each file's columns by its own header. Files on disk may be too
+large to be one value each; their records come from ``tallytrace.sources.csv_records``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallytrace.distributed.joins import spread
+from tallytrace.distributed.joins import lookup_join, spread
 from tallytrace.schema import LEDGER_FIELDS
 
 DICTIONARY_FILE = "column_information.csv"
 EXPLANATION_MARK = "_expls"
 
+# The headers of an explanation file, and their columns in the stored table.
+EXPLANATION_COLUMNS = {
+    "Belegnummer": "belegnummer",
+    "Position": "belegposition",
+    "Label": "label",
+    "Kreditor": "kreditor",
+    "Sachkonto": "sachkonto",
+    "Material": "material",
+    "Betrag Hauswaehr": "betrag_hauswaehr",
+    "Betrag": "betrag",
+    "Menge": "menge",
+}
+
 # Possessive repeats never backtrack, so long fields take linear time and no stack.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
 _FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
@@ -52,27 +67,31 @@ def ledger_records(files: DataFrame) -> DataFrame:
     ``broken_record``, which is null for all others. Records are dealt out before their fields are
     split, so one large file doesn't keep a single task busy.
     """
-    header = F.col("header")
-    slots = [F.nullif(F.array_position(header, field.header), F.lit(0)).cast("int") for field in LEDGER_FIELDS]
+    columns = {field.header: field.clean for field in LEDGER_FIELDS}
     records = (
         files.where(_is_listed() & ~_is_explanation())
         .select("file_name", _split_records().alias("records"))
-        .withColumn("header", F.transform(_split_fields(F.get("records", 0)), _unquote))
-        .select("file_name", "records", F.array_size(header).alias("width"), F.array(*slots).alias("slots"))
+        .transform(_with_layout, F.get("records", 0), columns)
         .select("file_name", "width", "slots", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .transform(spread)
-        .withColumn("fields", _split_fields(F.col("record")))
-    )
-    return records.select(
-        F.col("file_name").alias("source_file"),
-        F.col("record_no").cast("bigint"),
-        *(
-            _unquote(F.try_element_at("fields", F.col("slots")[index])).alias(field.clean)
-            for index, field in enumerate(LEDGER_FIELDS)
-        ),
-        F.when(F.array_size("fields") > F.col("width"), F.col("record")).alias("broken_record"),
     )
+    return _named_fields(spread(records), columns)
+
+
+def match_ledger_headers(records: DataFrame) -> DataFrame:
+    """As ``ledger_records``, but from the result of ``read_csv_records`` and with the fields' raw names."""
+    return _match_headers(records.where(_is_listed() & ~_is_explanation()), {f.header: f.raw for f in LEDGER_FIELDS})
+
+
+def match_explanation_headers(records: DataFrame) -> DataFrame:
+    """The same for the explanation files and their ``EXPLANATION_COLUMNS``."""
+    return _match_headers(records.where(_is_listed() & _is_explanation()), EXPLANATION_COLUMNS)
+
+
+def dictionary_rows(records: DataFrame) -> DataFrame:
+    """The records of the column dictionary, which has no header, with their fields as ``cells``."""
+    cells = F.transform(_split_fields(F.col("record")), _unquote)
+    return records.where(F.col("file_name") == DICTIONARY_FILE).select("file_name", "record_no", cells.alias("cells"))
 
 
 def as_raw_lines(records: DataFrame) -> DataFrame:
@@ -81,6 +100,28 @@ def as_raw_lines(records: DataFrame) -> DataFrame:
     return records.select(F.col("record_no").alias("row_id"), "source_file", *fields)
 
 
+def _match_headers(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    layouts = _with_layout(records.where(F.col("record_no") == 0), F.col("record"), columns).drop("record_no", "record")
+    return _named_fields(lookup_join(records.where(F.col("record_no") > 0), layouts, ["file_name"]), columns)
+
+
+def _with_layout(rows: DataFrame, header: Column, columns: Mapping[str, str]) -> DataFrame:
+    """Add the ``width`` of a header record, and the ``slots`` in which it has the wanted columns."""
+    slots = [F.nullif(F.array_position("header", name), F.lit(0)).cast("int") for name in columns]
+    named = rows.withColumn("header", F.transform(_split_fields(header), _unquote))
+    return named.withColumns({"width": F.array_size("header"), "slots": F.array(*slots)}).drop("header")
+
+
+def _named_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    values = (F.try_element_at("fields", F.col("slots")[index]) for index in range(len(columns)))
+    return records.withColumn("fields", _split_fields(F.col("record"))).select(
+        F.col("file_name").alias("source_file"),
+        F.col("record_no").cast("bigint"),
+        *(_unquote(value).alias(name) for value, name in zip(values, columns.values())),
+        F.when(F.array_size("fields") > F.col("width"), F.col("record")).alias("broken_record"),
+    )
+
+
 def _is_listed() -> Column:
     return F.col("file_name").endswith(".csv") & (F.col("file_name") != DICTIONARY_FILE)
 
