@@ -50,13 +50,12 @@ def random_forest(training: TrainingSet) -> Transformer:
 
 def gradient_boosting(training: TrainingSet) -> Transformer:
     """Boosted trees without class weights."""
-    return GBTClassifier(maxIter=200, maxDepth=5, stepSize=0.1, seed=training.seed).fit(training.rows)
+    return _boosted_trees(training, n_trees=200, depth=5, fraud_weight=1.0)
 
 
 def cost_sensitive_boosting(training: TrainingSet, fraud_weight: float = MISSED_FRAUD_COST) -> Transformer:
     """The primary model: boosted trees for which a missed fraud costs far more than a false alarm."""
-    model = GBTClassifier(maxIter=300, maxDepth=6, stepSize=0.1, weightCol="weight", seed=training.seed)
-    return model.fit(training.rows.withColumn("weight", F.when(F.col("label") == 1, fraud_weight).otherwise(1.0)))
+    return _boosted_trees(training, n_trees=300, depth=6, fraud_weight=fraud_weight)
 
 
 def balanced_boosting(training: TrainingSet) -> Transformer:
@@ -96,6 +95,13 @@ def mlp(training: TrainingSet, max_iterations: int = 500, patience: int = 10, to
     return best
 
 
+def _boosted_trees(training: TrainingSet, n_trees: int, depth: int, fraud_weight: float) -> Transformer:
+    weight = F.when(F.col("label") == 1, fraud_weight).otherwise(1.0).alias("weight")
+    model = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.1, weightCol="weight", seed=training.seed)
+    # Every level of every tree is a job that ships the rows' lineage with its tasks, so that is kept short.
+    return model.setCheckpointInterval(5).fit(training.rows.select("label", "features", weight).checkpoint())
+
+
 LEARNERS: dict[str, Learner] = {
     "logistic_regression": logistic_regression,
     "decision_tree": decision_tree,

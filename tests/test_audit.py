@@ -1,5 +1,6 @@
 """The whole audit and the command line."""
 
+import inspect
 import json
 
 import pyarrow.parquet as pq
@@ -7,11 +8,13 @@ import pytest
 
 from tallytrace.__main__ import main
 from tallytrace.ml import learners
+from tallytrace.ml.adaboost import StumpEnsemble
 from tallytrace.plans import audit
 from tallytrace.plans.catalog import all_jobs
 from tallytrace.sources.tables import read_table
 from tests.comparison import defined_result, roc_area, written_records
 from tests.ledgers import line, write_tables
+from tests.test_model_jobs import LEAST_AREAS
 
 
 def test_a_stopped_audit_resumes_and_its_report_agrees_with_its_files(spark, small_data, tmp_path, monkeypatch):
@@ -48,6 +51,19 @@ def test_a_stopped_audit_resumes_and_its_report_agrees_with_its_files(spark, sma
     assert json.loads(written) == report.asDict()
 
 
+def test_the_audit_and_the_comparison_default_to_all_eight_models(spark, tmp_path, monkeypatch):
+    for name in learners.LEARNERS:
+        monkeypatch.setitem(learners.LEARNERS, name, lambda _: StumpEnsemble.certain_of(1))
+    monkeypatch.setattr(learners, "unweighted_boosting", learners.decision_tree)
+    lines = [line(str(n), n, str(n), label="Kickback" if n % 2 else None) for n in range(20)]
+    (report,) = audit.audit_ledger(spark, write_tables(tmp_path / "in", ledger_lines=lines), str(tmp_path)).collect()
+
+    assert report.models_compared == 8
+    assert [row["model_name"] for row in written_records(tmp_path / "model_comparison")] == sorted(LEAST_AREAS)
+    assert read_table(spark, str(tmp_path), "held_out_scores").count() == 8 * len(lines)
+    assert inspect.signature(audit.benchmark_models).parameters["learners"].default is learners.LEARNERS
+
+
 def test_the_command_line_passes_thresholds_and_stores_the_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallytrace.__main__.build_session", lambda master: spark)
     data_dir = write_tables(tmp_path / "in", ledger_lines=[line(str(n), 10 * n) for n in range(4)])
