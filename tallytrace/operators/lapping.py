@@ -38,7 +38,7 @@ def lapping_matches(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataF
     return (
         band_join(firsts, seconds, _VENDOR, "start", "second", limits.window_seconds)
         .where(F.col("second") > F.col("start"))
-        .join(bundles, cell)
+        .transform(lookup_join, bundles, cell)
         .where(may_match)
         .transform(spread)
         .withColumn("earlier", F.explode("first_members"))

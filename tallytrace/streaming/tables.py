@@ -56,15 +56,18 @@ class DocumentNodes(MirroringJob):
 
 
 class GraphLoader(UpdatingJob):
-    """Loads streams of delivered nodes and edges. An edge waits until both its ends have come."""
+    """Loads streams of delivered nodes and edges. An edge waits until both its ends have come.
+
+    A waiting edge is filed under the id of a missing node, and only looked at again when that id arrives.
+    """
 
     def graph(self) -> PropertyGraph:
         """The graph as loaded so far."""
-        return PropertyGraph(self._nodes().read(), self._edges("edges").read())
+        return PropertyGraph(self._nodes().read(), self._edges().read())
 
     def waiting_edges(self) -> DataFrame:
         """The edges that still lack a node."""
-        return self._edges("waiting").read()
+        return self._waiting().read().drop("node_id")
 
     def read(self) -> DataFrame:
         """Each stored node with the number of stored edges that start and end at it."""
@@ -76,20 +79,25 @@ class GraphLoader(UpdatingJob):
         return changed_nodes.unionByName(new_edges, allowMissingColumns=True)
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
-        nodes, stored, waiting = self._nodes(), self._edges("edges"), self._edges("waiting")
-        nodes.upsert(batch, changes.where("node IS NOT NULL").select("node.*"))
-        edges = changes.where("edge IS NOT NULL").select("edge.*").unionByName(waiting.read(before=batch))
+        nodes, stored, waiting = self._nodes(), self._edges(), self._waiting()
+        new_nodes, new_edges = (changes.where(F.isnotnull(part)).select(f"{part}.*") for part in ("node", "edge"))
+        nodes.upsert(batch, new_nodes)
+        woken = same_as(new_nodes, "node_id")
+        edges = new_edges.unionByName(waiting.read(woken, before=batch).drop("node_id"))
         checked = materialize(with_endpoint_check(edges, nodes.read(same_as(edge_ends(edges), *NODE_KEY))))
         run_together(
             self.spark,
             [
                 lambda: stored.upsert(batch, checked.where("resolved")),
-                lambda: waiting.replace(batch, checked.where("NOT resolved")),
+                lambda: waiting.replace(batch, checked.where("NOT resolved"), woken),
             ],
         )
 
     def _nodes(self) -> ChangeLog:
         return self._log("nodes", SCHEMAS["graph_nodes"], NODE_KEY, BY_NODE)
 
-    def _edges(self, name: str) -> ChangeLog:
-        return self._log(name, SCHEMAS["graph_edges"], ["row_id"])
+    def _edges(self) -> ChangeLog:
+        return self._log("edges", SCHEMAS["graph_edges"], ["row_id"])
+
+    def _waiting(self) -> ChangeLog:
+        return self._log("waiting", f"{SCHEMAS['graph_edges']}, node_id string", ["node_id", "row_id"], BY_NODE)
