@@ -5,6 +5,8 @@ read as lines. A line starts a record if an even number of quotes came before it
 for both cases until the totals of the earlier splits tell which one holds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,19 +16,13 @@ from tallytrace.distributed.scratch import materialize
 _SPLIT = ("file_name", "split")
 
 
-def file_name() -> Column:
-    """The name of the file that a scanned row comes from."""
-    # Spark reports the name with percent escapes, among which a plus sign is no space.
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-
-
-def read_csv_records(spark: SparkSession, folder: str, names: str = "*.csv") -> DataFrame:
+def read_csv_records(spark: SparkSession, paths: Sequence[str], names: str = "*.csv") -> DataFrame:
     """``file_name``, ``record_no`` from 0 and the text of each ``record`` in the files that match ``names``.
 
     Records end in LF or CRLF. A leading byte-order mark and empty lines are skipped, and so are the files
     that Spark takes for hidden, whose name starts with a dot or an underscore.
     """
-    lines = _numbered_lines(spark.read.options(lineSep="\n", pathGlobFilter=names).text(folder))
+    lines = _numbered_lines(spark.read.options(lineSep="\n", pathGlobFilter=names).text(list(paths)))
     is_whole = (F.col("quotes_before") % 2 == 0) & (F.col("quotes") % 2 == 0)
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"], "\n")
     return (
@@ -43,7 +39,8 @@ def _numbered_lines(scan: DataFrame) -> DataFrame:
     starts = (F.count_if(_is_filled() & (F.col("quotes_before") % 2 == odd)).over(in_split) for odd in (0, 1))
     lines = materialize(
         scan.select(
-            file_name().alias("file_name"),
+            # Spark reports the name with percent escapes, among which a plus sign is no space.
+            F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),

@@ -1,31 +1,27 @@
-"""Large ledger exports: a few CSV files of any size, each of which is one run."""
+"""Ledger exports on disk: CSV files of any size and layout, each of which is one run."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.distributed.ordering import with_position
+from tallytrace.distributed.scratch import materialize
 from tallytrace.schema import LEDGER_FIELDS
-from tallytrace.sources.csv_records import file_name
+from tallytrace.sources.csv_records import read_csv_records
+from tallytrace.sources.landing import match_ledger_headers
 
 
-def read_ledger_csv(spark: SparkSession, paths: Sequence[str], quoted_line_breaks: bool = True) -> DataFrame:
-    """Raw lines from CSV exports, tagged with their file's name and numbered in file order.
+def read_ledger_csv(spark: SparkSession, paths: Sequence[str], keep_broken: bool = False) -> DataFrame:
+    """Raw lines from the ledger files among ``paths``, tagged with their file's name and numbered in file order.
 
-    Each path is a file, or a folder or pattern of files with one layout; layouts may differ between
-    paths. Absent columns are null. Spark can only split a file between tasks if the caller rules
-    out ``quoted_line_breaks``.
+    A path is a file or a folder; no two files may have the same name. Each file's columns are matched by its
+    own header, and absent ones are null. A record with more fields than its header is left out. With
+    ``keep_broken`` it stays, and all lines get their ``record_no`` and, if broken, their ``broken_record``.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=quoted_line_breaks, enforceSchema=False)
-    lines = reduce(DataFrame.unionByName, (_ledger_fields(reader.csv(path)) for path in paths))
-    numbered = with_position(lines, ["source_file", "place"], "row_id")
-    return numbered.select("row_id", "source_file", *(field.raw for field in LEDGER_FIELDS))
-
-
-def _ledger_fields(records: DataFrame) -> DataFrame:
-    headers, absent = set(records.columns), F.lit(None).cast("string")
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    fields = ((F.col(f.header) if f.header in headers else absent).alias(f.raw) for f in LEDGER_FIELDS)
-    return records.select(file_name().alias("source_file"), place.alias("place"), *fields)
+    matched = materialize(match_ledger_headers(read_csv_records(spark, paths)))
+    numbered = with_position(matched, ["source_file", "record_no"], "row_id")
+    columns = ["row_id", "source_file", *(field.raw for field in LEDGER_FIELDS)]
+    if keep_broken:
+        return numbered.select(*columns, "record_no", "broken_record")
+    return numbered.where(F.col("broken_record").isNull()).select(*columns)

@@ -36,7 +36,7 @@ _FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``(file_name, file_text)`` for each file in ``folder``."""
+    """One row of ``(file_name, file_text)`` for each file in ``folder``; none may exceed 2 GB."""
     return (
         spark.read.format("binaryFile")
         .load(folder)

@@ -56,7 +56,7 @@ def test_records_are_whole_wherever_a_file_is_split(spark, files, csv_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "9000")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
-    found = [(name, number, csv_records(text)) for name, number, text in read_csv_records(session, csv_dir).collect()]
+    found = [(*place, csv_records(text)) for *place, text in read_csv_records(session, [csv_dir]).collect()]
     listed = {name: csv_records(text) for name, text in files.items() if name.endswith(".csv")}
     assert sorted(found) == sorted((name, n, [record]) for name in listed for n, record in enumerate(listed[name]))
 

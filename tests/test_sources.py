@@ -74,13 +74,13 @@ def test_a_landing_folder_reads_as_names_and_texts(spark, tmp_path):
     assert dict(landing.read_landing_folder(spark, str(tmp_path)).collect()) == {n: t for n, t in LANDED.items() if t}
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_exports_of_different_layouts_are_read_in_file_order(spark, tmp_path, quoted_line_breaks):
-    (tmp_path / "b +1.csv").write_text('Betrag Hauswaehr,Werk,Belegnummer\n"1,5",W1,007\n')
+@pytest.mark.parametrize("plant", ["W1", '"two\nlines"'])
+def test_exports_of_different_layouts_are_read_in_file_order(spark, tmp_path, plant):
+    (tmp_path / "b +1.csv").write_text(f'Betrag Hauswaehr,Werk,Belegnummer\n"1,5",{plant},007\n1,2,3,4\n')
     (tmp_path / "a.csv").write_text("Belegnummer\n" + "".join(f"{number}\n" for number in range(900)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = read_ledger_csv(session, [str(path) for path in tmp_path.iterdir()], quoted_line_breaks)
+    lines = read_ledger_csv(session, [str(path) for path in tmp_path.iterdir()])
     assert sorted(lines.select("row_id", "source_file", "belegnummer", "betrag_hauswaehr").collect()) == [
         *((number, "a.csv", str(number), None) for number in range(900)),
         (900, "b +1.csv", "007", "1,5"),
@@ -195,6 +195,15 @@ def test_a_split_database_read_returns_every_row_once(spark, database):
     assert sorted((value for (value,) in rows.collect()), key=repr) == sorted(numbers, key=repr)
 
 
+def test_a_bound_that_cannot_be_quoted_joins_only_two_ranges(spark, database):
+    source, statement = database
+    values = ", ".join(f"('{number:02}\\')" if number == 10 else f"('{number:02}')" for number in range(40))
+    statement.execute("CREATE TABLE numbers (belnr VARCHAR(10))")
+    statement.execute(f"INSERT INTO numbers VALUES {values}")
+    rows = source.read(spark, "numbers", "belnr")
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (3, 40)
+
+
 def test_a_missing_database_or_table_fails_clearly(spark, database):
     for source in (database[0], Database("jdbc:derby:memory:nowhere")):
         with pytest.raises(SourceUnavailableError, match="'bkpf'"):
