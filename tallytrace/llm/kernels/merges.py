@@ -7,7 +7,8 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tallytrace.llm.kernels.pieces import cut_safely, once_per_value, words_apart
 from tallytrace.llm.kernels.ragged import binary_rows, bounds_of, by_blocks, decoded, flat_bytes, join_rows
@@ -66,7 +67,9 @@ class Vocabulary:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         plain, others, places = words_apart(pieces)
-        matches = list(map(regex.compile(WORD_PATTERN).findall, decoded(others)))
+        # This engine knows the same letters as tiktoken's; the regex package has those of later Unicode versions.
+        split = Split(Regex(WORD_PATTERN), "isolated").pre_tokenize_str
+        matches = [[word for word, _ in split(piece)] for piece in decoded(others)]
         words = pa.concat_arrays([plain, pa.array(chain.from_iterable(matches), pa.binary())])
         bounds = bounds_of([1] * len(plain) + [len(own) for own in matches])
         return join_rows(once_per_value(self._encode_words, words, _REPLAY_BYTES), bounds).take(places)

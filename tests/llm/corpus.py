@@ -35,8 +35,8 @@ ODD_TEXTS = [
     "One  two\tTHREE",
     " one two three ",
     "it's 12,345.6!? they'll\n\n\nsay:  'tis \x00\x1c\x1f odd",
-    "no  break\u0085 wide　  \nspace",
-    "Ünï çödé 世界 🙂👍🏽 é ΑΒΓ",
+    "no\u00a0 break\u0085 wide\u3000 \u2028\nspace",
+    "Ünï çödé 世界 🙂👍🏽 e\u0301 ΑΒΓ",
     "end\n\n<|endoftext|>  <|endoftext|>. next",
     "a" * 5000,
     "again " * 3000,

@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_ROWS, as_documents, numbered, words_of, write_d
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
-    sources = ["", "B", "a", "￿", "🙂", None]
+    sources = ["", "B", "a", "\uffff", "🙂", None]
     weights = cycled_weights(as_documents(spark, [(0, "", source) for source in sources * 2]), (5, 2, 1))
     assert dict(weights.collect()) == dict(zip(sources, (5, 2, 1, 5, 2, 1)))
 

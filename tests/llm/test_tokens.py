@@ -31,7 +31,7 @@ from tests.llm.corpus import ODD_ROWS, as_documents, numbered, prose, stored_row
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　.,!'sStaé1²世🙂", "  ", "\n\n", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,!'sStaé1²世🙂", "  ", "\n\n", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=8)
 
 
@@ -102,6 +102,12 @@ def test_replayed_merges_give_the_ids_of_tiktoken(both_encoders, texts):
     assert vocabulary.decode(ids) == as_binary(texts)
 
 
+def test_recently_assigned_characters_are_split_as_the_libraries_split_them(both_encoders, tokenizer):
+    texts = [f"a{chr(point)}'s 1{chr(point)}" for point in (*range(0x500, 0xD00), *range(0x10900, 0x10F00))]
+    assert unpack(both_encoders[0].encode(as_binary(texts)).to_pylist()) == list(map(both_encoders[1], texts))
+    assert unpack(tokenizer.encode(as_binary(texts)).to_pylist(), "<u2") == list(map(library_ids, texts))
+
+
 @settings(repeatable, max_examples=400)
 @given(st.lists(st.text("ab", min_size=2, max_size=4), min_size=4, unique=True), st.text("ab ", min_size=20))
 def test_merges_keep_their_order_where_a_part_ranks_after_the_whole(merged, text):
