@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.distributed.ordering import with_position
-from tallytrace.distributed.scratch import materialize
+from tallytrace.distributed.scratch import is_materialized, materialize
 from tallytrace.functions.keys import block_of
 
 BUNDLE_SIZE = 32
@@ -19,19 +19,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", counts: str | None = None
+) -> DataFrame:
     """Join ``rows``, among which a key may be hot, to a table with few rows per key.
 
     The lookup is broadcast if its size allows. Otherwise every key that holds more than one shuffle
-    partition's share of ``rows`` is salted, at the price of one more pass over their key columns.
+    partition's share of ``rows`` is salted. Finding those keys takes one more pass over the key columns,
+    unless the lookup has one row per key and its column ``counts`` says how many of ``rows`` have that key.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if not fits_broadcast(lookup):
+    if not is_materialized(lookup) and not fits_broadcast(lookup):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    hot = F.broadcast(_hot_keys(rows, on))
+    sizes = lookup.select(*on, counts) if counts else materialize(rows.groupBy(*on).agg(F.count("*").alias("_size")))
+    hot = F.broadcast(_hot_keys(sizes.toDF(*on, "_size"), on))
     shards = F.coalesce("_shards", F.lit(1))
     # A row stays in its input partition when a task is retried, so this salt is repeatable.
     salted = rows.join(hot, list(on), "left").withColumn("_salt", F.spark_partition_id() % shards)
@@ -39,10 +43,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted.drop("_shards").join(copied.drop("_shards"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _hot_keys(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that need several shards; there are fewer of them than shuffle partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = materialize(rows.groupBy(*on).agg(F.count("*").alias("_size")))
+    partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.col("_size") / sizes.select(F.sum("_size")).scalar()
     return sizes.select(*on, F.ceil(share * partitions).cast("int").alias("_shards")).where(F.col("_shards") > 1)
 

@@ -63,6 +63,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return table
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether ``rows`` is a table that ``materialize`` returned, and that hasn't been released."""
+    return rows in _PATHS
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned, once nothing reads them any more; ignore other DataFrames."""
     for table in tables:
