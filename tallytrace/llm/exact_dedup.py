@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallytrace.distributed import filesystem
+from tallytrace.distributed.joins import lookup_join
 from tallytrace.distributed.scratch import materialize, scratch_scope
 from tallytrace.llm.documents import store
 from tallytrace.llm.sieve import sift
@@ -80,7 +81,7 @@ class ExactDeduplicator:
         keeper = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "locator"))
         groups = store(rows.groupBy("group").agg(keeper.alias("keeper"), F.count("*").alias("group_size")))
         kept = F.col("locator") == F.col("keeper.locator")
-        return rows.join(groups, "group").select(
+        return lookup_join(rows, groups, ["group"], counts="group_size").select(
             "doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), "digest", "locator"
         )
 
@@ -94,7 +95,8 @@ class ExactDeduplicator:
             if self._recorded(str(number)):
                 return
             arrivals = rows.where(F.col("first").isNull()).drop("first_id", "first")
-            matched = store(arrivals.join(rows.where(F.col("first").isNotNull()).drop("doc_id", "locator"), "digest"))
+            firsts = rows.where(F.col("first").isNotNull()).drop("doc_id", "locator")
+            matched = store(lookup_join(arrivals, firsts, ["digest"]))
             hits = matched.where(F.col("locator") != F.col("first")).select("locator", "first")
             path = f"{self.folder}/verdicts/{number}-{uuid4().hex}"
             matched.join(self._compare_bytes(hits), "locator", "left").write.parquet(path)
@@ -107,10 +109,10 @@ class ExactDeduplicator:
         scan = self.spark.read.schema(_DOCUMENTS).parquet(self.source).where(F.col("_metadata.file_path").isin(files))
         texts = store(sift(_located(scan), wanted, "locator")[0].select("locator", _tidy_text().alias("text")))
 
-        firsts = texts.toDF("first", "first_text")
+        firsts = lookup_join(hits.toDF("hit", "locator"), texts, ["locator"], "left").select("hit", "text")
         gone = F.raise_error(F.lit(f"A file of {self.source} was changed or removed after it was taken in"))
         differs = F.coalesce(F.col("text") != F.col("first_text"), gone.cast("boolean"))
-        compared = hits.join(firsts, "first", "left").join(texts, "locator", "left")
+        compared = firsts.toDF("locator", "first_text").join(texts, "locator", "left")
         return store(compared.select("locator", F.when(differs, F.col("text")).alias("other_text")))
 
 
