@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallytrace.distributed.joins import lookup_join
 from tallytrace.distributed.scratch import release
 from tallytrace.llm.documents import store
 from tallytrace.llm.kernels.union_find import unite_batches
@@ -17,22 +18,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass, tasks unite the links that they hold, in blocks of bounded size: before the shuffle, which
     thins out hubs, and after it, when all parents of a node meet. Each node then jumps to its parent's parent.
-    Passes grow with the logarithm of the longest path, and no task ever needs a whole component.
+    Passes grow with the logarithm of the longest path. The children of a hub are salted for that jump, so no
+    task ever needs a whole component.
     """
     ends = (F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
     edges = store(links.where(F.col("left") != F.col("right")).select(*ends), expands=True)
     spent = (edges,)
+    figures = (F.min("parent").alias("component"), F.max("parent").alias("highest"), F.count("*").alias("degree"))
     while True:
         forest = store(_unite(_unite(edges).repartition("node").sortWithinPartitions("node", "parent")))
         release(*spent)
         # A parent also counts as its own parent, so a node is settled just when it has a single one.
         parents = forest.union(forest.select("parent", "parent")).groupBy("node")
-        labels = store(parents.agg(F.min("parent").alias("component"), F.max("parent").alias("highest")))
+        labels = store(parents.agg(*figures))
         if labels.where(F.col("component") != F.col("highest")).isEmpty():
             release(forest)
-            return labels.drop("highest")
-        above = labels.select(F.col("node").alias("parent"), "component")
-        edges, spent = forest.join(above, "parent").select("node", F.col("component").alias("parent")), (forest, labels)
+            return labels.select("node", "component")
+        jumps = lookup_join(forest.toDF("child", "node"), labels, ["node"], counts="degree")
+        edges, spent = jumps.select("child", "component").toDF("node", "parent"), (forest, labels)
 
 
 def _unite(edges: DataFrame) -> DataFrame:

@@ -60,8 +60,7 @@ def store(rows: DataFrame, expands: bool = False) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files behind them at once.
 
     Unless the step ``expands`` its input, it gets no more tasks, and so no more files, than that input
-    warrants. A join with a stored table is broadcast only if its true size allows. Otherwise both sides are
-    shuffled for that join alone, which is what adaptive execution needs in order to split its hot keys.
+    warrants. A join with a stored table is broadcast only if its true size allows.
     """
     spark = rows.sparkSession
     if not expands:

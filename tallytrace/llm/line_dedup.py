@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.distributed.joins import spread
+from tallytrace.distributed.joins import lookup_join, spread
 from tallytrace.distributed.scratch import release, scratch_scope
 from tallytrace.llm.components import connected_components
 from tallytrace.llm.documents import WORD, document_key, packed, store, unpacked
@@ -70,10 +70,10 @@ def _removed_positions(rows: DataFrame, similarity: LineSimilarity) -> DataFrame
     contested = store(
         _with_component(distinct, components).where((F.col("copies") > 1) | F.col("node").isNotNull()).drop("node")
     )
-    firsts = store(contested.groupBy("component").agg(F.min("place").alias("first")))
-    owners = contested.join(firsts, "component").select("line_id", "first")
-    repeats = places.join(owners, "line_id").where(F.col("place") != F.col("first")).select("place.*")
-    return store(repeats.groupBy("document").agg(F.collect_set("position").alias("positions")))
+    firsts = _per_group(contested, "component", first=F.min("place"))
+    owners = store(lookup_join(contested, firsts, ["component"], counts="n").select("line_id", "copies", "first"))
+    repeats = lookup_join(places, owners, ["line_id"], counts="copies").where(F.col("place") != F.col("first"))
+    return store(repeats.select("place.*").groupBy("document").agg(F.collect_set("position").alias("positions")))
 
 
 def _similar_lines(lines: DataFrame, count: int, similarity: LineSimilarity) -> DataFrame:
@@ -87,15 +87,16 @@ def _similar_lines(lines: DataFrame, count: int, similarity: LineSimilarity) ->
     texts = store(sift(lines, circles, "line_hash")[0].select("line_hash", "line_id", "line").distinct())
     weight = F.greatest(F.length("line") / BYTES_PER_CHUNK, F.lit(1 / LINES_PER_CHUNK))
     members = store(circles.join(texts, "line_hash").select("circle", "line_id", weight.alias("weight")))
-    sizes = store(members.groupBy("circle").agg(F.ceil(F.sum("weight")).alias("chunks"), F.min("line_id").alias("hub")))
+    sizes = _per_group(members, "circle", chunks=F.ceil(F.sum("weight")), hub=F.min("line_id"))
 
     is_hub, chunks = F.col("line_id") == F.col("hub"), F.col("chunks")
     visits = F.when(is_hub, F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(_chunk_among(chunks)))
-    tiles = members.join(sizes, "circle").select("circle", "line_id", F.explode(visits).alias("tile"))
+    tiles = lookup_join(members, sizes, ["circle"], counts="n").withColumn("tile", F.explode(visits))
     components = connected_components(_verified_links(tiles, texts, similarity))
     if (large := sizes.where(chunks > 1)).isEmpty():
         return components
-    tiles = _tiles_between_components(store(_with_component(members.join(large, "circle", "left_semi"), components)))
+    crowded = lookup_join(members, large, ["circle"], "left_semi", counts="n")
+    tiles = _tiles_between_components(store(_with_component(crowded, components)))
     return connected_components(_verified_links(tiles, texts, similarity).union(components))
 
 
@@ -109,8 +110,8 @@ def _circles(lines: DataFrame, count: int, similarity: LineSimilarity) -> DataFr
         .groupBy("shard")
         .applyInArrow(shared_entries, "bucket long, line_hash long")
     )
-    leaders = store(entries.groupBy("bucket").agg(F.min("line_hash").alias("circle")))
-    circles = store(entries.join(leaders, "bucket").select("circle", "line_hash").distinct())
+    leaders = _per_group(entries, "bucket", circle=F.min("line_hash"))
+    circles = store(lookup_join(entries, leaders, ["bucket"], counts="n").select("circle", "line_hash").distinct())
     release(entries, leaders)
     return circles
 
@@ -127,7 +128,7 @@ def _tiles_between_components(members: DataFrame) -> DataFrame:
     own = F.when(inside, outer + _chunk_among(inner)).otherwise(_chunk_among(outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     return (
-        members.join(store(shapes.where(outer > 0)), "circle")
+        lookup_join(members, store(shapes.where(outer > 0)), ["circle"])
         .select("circle", "line_id", own.alias("own"), F.explode(partners).alias("partner"))
         .where(F.col("own") != F.col("partner"))
         .select("circle", "line_id", F.struct(F.least("own", "partner"), F.greatest("own", "partner")).alias("tile"))
@@ -140,6 +141,12 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: LineSimilari
     return spread(filled, ["tile"]).sortWithinPartitions("tile").mapInArrow(link, "left binary, right binary")
 
 
+def _per_group(rows: DataFrame, key: str, **figures: Column) -> DataFrame:
+    """Store the ``figures`` of each ``key`` with its number of rows, ``n``, by which a join back salts hot keys."""
+    named = (figure.alias(name) for name, figure in figures.items())
+    return store(rows.groupBy(key).agg(F.count("*").alias("n"), *named))
+
+
 def _with_component(lines: DataFrame, components: DataFrame) -> DataFrame:
     joined = lines.join(components, F.col("line_id") == F.col("node"), "left")
     return joined.withColumn("component", F.coalesce("component", "line_id"))

@@ -12,7 +12,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.distributed.joins import spread
+from tallytrace.distributed.joins import lookup_join, spread
 from tallytrace.distributed.scratch import scratch_scope
 from tallytrace.llm.components import connected_components
 from tallytrace.llm.documents import document_key, packed, per_text, store, unpacked
@@ -86,15 +86,21 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _groups(documents: DataFrame, settings: SimHash) -> DataFrame:
-    """Per row: its ``document`` key, its ``fingerprint``, the ``keeper`` of its group and the ``group_size``."""
+    """Per row: its ``document`` key, its ``fingerprint``, the ``keeper`` of its group and the ``group_size``.
+
+    Rows of one fingerprint are folded into one before anything else, and only the last, salted join meets them again.
+    """
     with scratch_scope() as keep:
         columns = (document_key().alias("document"), settings.fingerprint("text").alias("fingerprint"))
         prints = store(documents.select(*columns))
-        links = near_fingerprints(store(prints.select("fingerprint").distinct()), settings.max_distance)
-        labelled = prints.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
-        members = labelled.select(*prints.columns, F.coalesce("component", "fingerprint").alias("group"))
-        groups = members.groupBy("group").agg(F.min("document").alias("keeper"), F.count("*").alias("group_size"))
-        return keep(store(members.join(store(groups), "group").drop("group")))
+        distinct = store(prints.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("n")))
+        components = connected_components(near_fingerprints(distinct.select("fingerprint"), settings.max_distance))
+        labelled = distinct.join(components, F.col("fingerprint") == F.col("node"), "left")
+        members = store(labelled.select(*distinct.columns, F.coalesce("component", "fingerprint").alias("group")))
+        figures = (F.min("first").alias("keeper"), F.sum("n").alias("group_size"), F.count("*").alias("members"))
+        grouped = lookup_join(members, store(members.groupBy("group").agg(*figures)), ["group"], counts="members")
+        verdicts = store(grouped.select("fingerprint", "n", "keeper", "group_size"))
+        return keep(store(lookup_join(prints, verdicts, ["fingerprint"], counts="n").drop("n")))
 
 
 def _branch(rows: DataFrame, low: int, high: int, half: int) -> DataFrame:
