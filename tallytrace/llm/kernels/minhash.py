@@ -1,20 +1,19 @@
 """MinHash bands of lines, and the exact comparison of the lines that share one."""
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, combinations, groupby
-from operator import itemgetter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallytrace.llm.kernels.ragged import blocks_of, bounds_of, decoded, flat_values, gathered, list_rows
+from tallytrace.llm.kernels.ragged import binary_rows, blocks_of, bounds_of, decoded, flat_bytes, gathered, owners_of
 from tallytrace.llm.kernels.union_find import find_roots
 from tallytrace.llm.kernels.words import scramble
 
 _EMPTY = np.iinfo(np.uint32).max
 _SIGNATURE_BYTES = 1 << 17
 _BLOCK_BYTES = 8 << 20
-_LINKS_PER_BATCH = 10_000
 _FEW_LINES = 6
 _STRIP_COLUMNS = 2048
 
@@ -41,9 +40,7 @@ class Bands:
         return scramble(np.einsum("lbr,br->lb", signatures.astype(np.uint64), self._factors)).view(np.int64)
 
     def _signatures(self, lines: list[str]) -> np.ndarray:
-        lines = [line.ljust(self._width, "\n") for line in lines]
-        points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
-        bounds = bounds_of([len(line) for line in lines])
+        points, bounds = _code_points(lines, self._width)
         hashes = np.zeros(len(points), np.uint32)
         for offset in range(self._width):
             hashes[: len(points) - offset] += points[offset:]
@@ -86,14 +83,15 @@ def band_parcels(batches: Iterable[pa.RecordBatch], bands: Bands, shards: int) -
             targets = route[chosen] % shards
             order = np.flatnonzero(chosen)[np.argsort(targets)]
             targets, sizes = np.unique(targets, return_counts=True)
-            entries = [list_rows(column[order], bounds_of(sizes)) for column in (buckets, hashes)]
+            entries = [binary_rows(column[order], bounds_of(sizes)) for column in (buckets, hashes)]
             names = ["shard", "shared", "buckets", "line_hashes"]
             yield pa.record_batch([targets, np.full(len(targets), shared), *entries], names)
 
 
 def shared_entries(parcels: pa.Table) -> pa.Table:
     """The entries ``(bucket, line_hash)`` of one shard's parcels whose bucket holds different lines."""
-    (buckets, bounds), (hashes, _) = (flat_values(parcels[c].combine_chunks()) for c in ("buckets", "line_hashes"))
+    buckets, bounds = flat_bytes(parcels["buckets"].combine_chunks(), np.int64)
+    hashes, _ = flat_bytes(parcels["line_hashes"].combine_chunks(), np.int64)
     order = np.argsort(buckets)
     buckets, hashes = buckets[order], hashes[order]
     meets = np.concatenate([[False], (buckets[1:] == buckets[:-1]) & (hashes[1:] != hashes[:-1]), [False]])
@@ -103,50 +101,84 @@ def shared_entries(parcels: pa.Table) -> pa.Table:
 
 def link_tiles(batches: Iterable[pa.RecordBatch], shingle_chars: int, threshold: float) -> Iterator[pa.RecordBatch]:
     """From ``(tile, line_id, line)`` sorted by tile, enough links to connect each tile's similar lines."""
-    rows = (
-        row
-        for batch in batches
-        for row in zip(batch["tile"].to_pylist(), batch["line_id"].to_pylist(), decoded(batch["line"]))
-    )
-    tiles = ({line_id: line for _, line_id, line in tile} for _, tile in groupby(rows, itemgetter(0)))
-    links = (link for lines in tiles for link in _tile_links(lines, shingle_chars, threshold))
-    for found in batched(links, _LINKS_PER_BATCH):
-        yield pa.record_batch([pa.array(side, pa.binary()) for side in zip(*found)], ["left", "right"])
-
-
-def _tile_links(lines: dict[bytes, str], width: int, threshold: float) -> list[tuple[bytes, bytes]]:
-    """Links that connect just the lines that exact similarity connects; of many lines, only a spanning forest.
-
-    A line is held as its difference from the first one. That is small, and two lines differ in the same
-    shingles as their differences do.
+    for rows, bounds in _whole_tiles(batches):
+        shingles = _shingle_sets(decoded(rows["line"]), shingle_chars)
+        links = [
+            (start + left, start + right)
+            for start, stop in pairwise(bounds)
+            for left, right in _tile_links(shingles[start:stop], threshold)
+        ]
+        if links:
+            yield pa.record_batch([rows["line_id"].take(side) for side in np.transpose(links)], ["left", "right"])
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Regroup the rows into small blocks that cut no tile, each with the bounds of its tiles."""
+    pending = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*pending, batch])
+        tiles = rows["tile"].to_numpy()
+        starts = np.append(0, np.flatnonzero(tiles[1:] != tiles[:-1]) + 1)
+        blocks = flat_bytes(rows["line"])[1][starts] // _SIGNATURE_BYTES
+        for first, last in pairwise(np.unique([0, *np.flatnonzero(np.diff(blocks)) + 1, len(starts) - 1])):
+            yield rows[starts[first] : starts[last]], (starts[first : last + 1] - starts[first]).tolist()
+        pending = [rows[starts[-1] :]]
+    yield from ((rows, [0, len(rows)]) for rows in pending)
+
+
+def _code_points(lines: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lines' code points and their bounds. Line breaks fill a short line up to one shingle."""
+    lines = [line.ljust(width, "\n") for line in lines]
+    return np.frombuffer("".join(lines).encode("utf-32-le"), "<u4"), bounds_of([len(line) for line in lines])
+
+
+def _shingle_sets(lines: list[str], width: int) -> list[np.ndarray]:
+    """Each line's distinct shingles as sorted numbers, which are equal just where the shingles are.
+
+    A shingle's characters are its digits. Before a number could overflow, it is replaced by its rank.
     """
-    ids, base, sizes, changes = list(lines), set(), [], []
-    for line in lines.values():
-        shingles = {line[start : start + width] for start in range(max(len(line) - width + 1, 1))}
-        sizes.append(len(shingles))
-        changes.append(shingles ^ base if base else set())
-        base = base or shingles
-
-    def similar(total: int | np.ndarray, differing: int | np.ndarray) -> bool | np.ndarray:
-        return (total - differing) / (total + differing) >= threshold
-
-    if len(ids) <= _FEW_LINES:
-        pairs = combinations(range(len(ids)), 2)
-        return [(ids[a], ids[b]) for a, b in pairs if similar(sizes[a] + sizes[b], len(changes[a] ^ changes[b]))]
-    roots = find_roots(*np.nonzero(similar(np.add.outer(sizes, sizes), _differences(changes))), len(ids))
-    return [(ids[line], ids[root]) for line, root in enumerate(roots) if line != root]
-
-
-def _differences(sets: list[set[str]]) -> np.ndarray:
-    """The size of the symmetric difference of any two different sets, by products of their incidence matrix."""
-    numbers, sizes = {}, [len(own) for own in sets]
-    members = np.array([numbers.setdefault(member, len(numbers)) for own in sets for member in own], np.int64)
-    repeated = np.bincount(members)[members] > 1
-    rows = np.repeat(np.arange(len(sets)), sizes)[repeated]
-    strips, columns = np.divmod(np.unique(members[repeated], return_inverse=True)[1], _STRIP_COLUMNS)
-    differences = np.add.outer(sizes, sizes)
-    for inside in (strips == strip for strip in np.unique(strips)):
-        holds = np.zeros((len(sets), columns[inside].max() + 1), np.float32)
-        holds[rows[inside], columns[inside]] = 1
-        differences -= 2 * (holds @ holds.T).astype(np.int64)
-    return differences
+    points, bounds = _code_points(lines, width)
+    alphabet = np.cumsum(np.bincount(points) > 0)
+    digits, base = alphabet[points] - 1, int(alphabet[-1])
+    numbers, limit = digits, base
+    for offset in range(1, width):
+        if limit * base >= 1 << 63:
+            numbers, limit = np.unique(numbers, return_inverse=True)[1], len(numbers)
+        numbers, limit = numbers[:-1] * base + digits[offset:], limit * base
+
+    spans = [slice(start, stop - width + 1) for start, stop in pairwise(bounds.tolist())]
+    for span in spans:
+        numbers[span].sort()
+    is_new = np.append(True, numbers[1:] != numbers[:-1])
+    is_new[bounds[:-1]] = True
+    return [numbers[span][is_new[span]] for span in spans]
+
+
+def _tile_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
+    """Links that connect just the sets that exact similarity connects; of many sets, only a spanning forest."""
+    if len(sets) <= _FEW_LINES:
+        return [(a, b) for a, b in combinations(range(len(sets)), 2) if _jaccard(sets[a], sets[b]) >= threshold]
+    sizes, shared = [len(own) for own in sets], _overlaps(sets)
+    roots = find_roots(*np.nonzero(np.triu(shared / (np.add.outer(sizes, sizes) - shared) >= threshold)), len(sets))
+    return [(line, root) for line, root in enumerate(roots.tolist()) if line != root]
+
+
+def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
+    shared = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)
+    return shared / (len(left) + len(right) - shared)
+
+
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of any two different sets, by products of their incidence matrix."""
+    members = pc.dictionary_encode(np.concatenate(sets)).indices.to_numpy()
+    holders = np.bincount(members)
+    telling = (holders > 1) & (holders < len(sets))
+    chosen = np.flatnonzero(telling[members])
+    rows, columns = owners_of(bounds_of([len(own) for own in sets]))[chosen], (np.cumsum(telling) - 1)[members[chosen]]
+    overlaps = np.full((len(sets), len(sets)), np.count_nonzero(holders == len(sets)))
+    for start in range(0, width := np.count_nonzero(telling), _STRIP_COLUMNS):
+        inside = (columns >= start) & (columns < start + _STRIP_COLUMNS)
+        holds = np.zeros((len(sets), min(width - start, _STRIP_COLUMNS)), np.float32)
+        holds[rows[inside], columns[inside] - start] = 1
+        overlaps += (holds @ holds.T).astype(np.int64)
+    return overlaps

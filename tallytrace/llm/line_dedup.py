@@ -6,6 +6,7 @@ union-find keeps one line of each component. Only the few lines that share a ban
 
 from dataclasses import dataclass
 from functools import partial
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tallytrace.distributed.joins import lookup_join, spread
 from tallytrace.distributed.scratch import release, scratch_scope
 from tallytrace.llm.components import connected_components
-from tallytrace.llm.documents import WORD, document_key, packed, store, unpacked
+from tallytrace.llm.documents import document_key, packed, store, unpacked
 from tallytrace.llm.kernels.minhash import Bands, band_parcels, link_tiles, shared_entries
 from tallytrace.llm.sieve import sift
 
@@ -59,7 +60,7 @@ def _removed_positions(rows: DataFrame, similarity: LineSimilarity) -> DataFrame
     """For each ``document`` that loses lines, their ``positions``."""
     lines = (
         rows.select("document", F.posexplode_outer(F.split("row.text", "\n")).alias("position", "line"))
-        .where(F.col("line").rlike(WORD))
+        .where(F.ltrim("line", F.lit(whitespace)) != "")
         .withColumns({"line_id": F.unhex(F.sha2("line", 256).substr(1, 32)), "line_hash": F.xxhash64("line")})
         .withColumn("line", F.col("line").cast("binary"))
     )
@@ -106,7 +107,7 @@ def _circles(lines: DataFrame, count: int, similarity: LineSimilarity) -> DataFr
     parcels = partial(band_parcels, bands=bands, shards=1 + count * similarity.bands // ENTRIES_PER_SHARD)
     entries = store(
         lines.select("line_hash", "line")
-        .mapInArrow(parcels, "shard long, shared boolean, buckets array<long>, line_hashes array<long>")
+        .mapInArrow(parcels, "shard long, shared boolean, buckets binary, line_hashes binary")
         .groupBy("shard")
         .applyInArrow(shared_entries, "bucket long, line_hash long")
     )
