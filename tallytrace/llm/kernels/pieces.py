@@ -8,14 +8,17 @@ batch encodes each of its distinct pieces once.
 import json
 import os
 from collections.abc import Callable
+from functools import cached_property
 from itertools import chain, pairwise
 from operator import attrgetter
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tallytrace.llm.kernels.ragged import binary_rows, bounds_of, by_blocks, decoded, flat_bytes, join_rows, row_sums
 from tallytrace.llm.kernels.words import is_space
@@ -23,12 +26,18 @@ from tallytrace.llm.kernels.words import is_space
 BATCH_BYTES = 48 << 20
 _CUT_BYTES = 1 << 18
 _CALL_BYTES = 1 << 13
+_RUNS_BYTES = 1 << 15
+_WORDS_PER_RUN = 64
 
 _SENTENCE_MARKS = b".,;:!?"
 # The characters beyond ASCII that have Unicode's White_Space property.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 # The bytes that byte-level vocabularies write as themselves; the others take the code points from 256 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# The bytes that UTF-8 never uses.
+_UNUSED_BYTES = (0xC0, 0xC1, *range(0xF5, 0x100))
+# The options under which a BPE model does more to a word than apply its merges.
+_BEYOND_MERGING = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 def cut_safely(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -69,9 +78,25 @@ def once_per_value(function: Callable[[pa.Array], pa.Array], values: pa.Array, l
 
 def words_apart(pieces: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
     """The pieces that are a single word of letters, the others, and where each piece lies in these two together."""
-    plain = pc.match_substring_regex(pieces.view(pa.string()), r"^ ?\pL+$").to_numpy(zero_copy_only=False)
-    places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-    return pieces.filter(plain), pieces.filter(~plain), places
+    plain = _is_word(pieces)
+    return pieces.filter(plain), pieces.filter(~plain), _places(plain)
+
+
+def _is_word(pieces: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(pieces.view(pa.string()), r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+
+
+def _places(chosen: np.ndarray) -> np.ndarray:
+    """Where each row lies when the chosen ones come first."""
+    return np.where(chosen, np.cumsum(chosen), chosen.sum() + np.cumsum(~chosen)) - 1
+
+
+def _in_thirds(pieces: pa.Array) -> pa.Array:
+    """Three rows for each piece: its leading line break, its middle and its trailing punctuation. Any may be empty."""
+    data, bounds = flat_bytes(pieces)
+    starts, trimmed = bounds[:-1], pc.binary_length(pc.ascii_rtrim(pieces.view(pa.string()), punctuation)).to_numpy()
+    cuts = np.stack([starts, starts + (data[starts] == ord("\n")), starts + trimmed], axis=1)
+    return binary_rows(data, np.append(cuts, bounds[-1]))
 
 
 class LibraryTokenizer:
@@ -119,19 +144,52 @@ class LibraryTokenizer:
         return binary_rows(np.fromiter(chain.from_iterable(ids), self.id_type), bounds_of(list(map(len, ids))))
 
     def _piece_ids(self, pieces: pa.Array) -> pa.Array:
-        words, others, places = words_apart(pieces)
-        ids = [by_blocks(self._word_ids, words, _CALL_BYTES), by_blocks(self._ids, others, _CALL_BYTES)]
-        return pa.concat_arrays(ids).take(places)
+        """If a piece's middle is a word, the split pattern would give just its thirds, so they skip that pattern."""
+        if not (model := self._word_model):
+            return by_blocks(self._ids, pieces, _CALL_BYTES)
+        thirds = _in_thirds(pieces)
+        plain = _is_word(thirds[1::3])
+        ids = once_per_value(model.encode, thirds.filter(np.repeat(plain, 3)))
+        others = by_blocks(self._ids, pieces.filter(~plain), _CALL_BYTES)
+        return pa.concat_arrays([join_rows(ids, np.arange(0, len(ids) + 1, 3)), others]).take(_places(plain))
+
+    @cached_property
+    def _word_model(self) -> "_WordModel | None":
+        """The quick way for single words, if the model does nothing but merge and leaves some unused byte alone."""
+        model = self._library.model
+        if not isinstance(model, BPE) or any(getattr(model, option) for option in _BEYOND_MERGING):
+            return None
+        spelled = "".join(self._library.get_vocab())
+        for byte in _UNUSED_BYTES:
+            if spelled.count(chr(byte)) == 1 and model.token_to_id(chr(byte)) is not None:
+                return _WordModel(model, byte, self.id_type)
+        return None
+
+
+class _WordModel:
+    """The library's bare model, which takes many single words in one call, with a ``fence`` byte after each.
+
+    No merge involves the fence, so every word gets the ids that it would get alone.
+    """
 
-    def _word_ids(self, words: pa.Array) -> pa.Array:
-        """Single words need no splitting, so they go straight to the library's model, which is much quicker."""
-        data, bounds = flat_bytes(words)
+    def __init__(self, model: BPE, fence: int, id_type: np.dtype):
+        self._library, self._id_type = Tokenizer(model), id_type
+        self._fence, self._fence_id = fence, model.token_to_id(chr(fence))
         printable = np.isin(np.arange(256), _PRINTABLE_BYTES)
-        alphabet = np.where(printable, np.arange(256), 255 + np.cumsum(~printable)).astype("<u2")
-        spelled, tokenize = alphabet[data].tobytes().decode("utf-16-le"), self._library.model.tokenize
-        tokens = [tokenize(spelled[start:stop]) for start, stop in pairwise(bounds.tolist())]
-        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), self.id_type)
-        return binary_rows(ids, bounds_of(list(map(len, tokens))))
+        self._alphabet = np.where(printable, np.arange(256), 255 + np.cumsum(~printable)).astype("<u2")
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        return by_blocks(self._encode_block, words, _RUNS_BYTES)
+
+    def _encode_block(self, words: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(words)
+        spelled = self._alphabet[np.insert(data, bounds[1:], self._fence)].tobytes().decode("utf-16-le")
+        starts = (bounds + np.arange(len(bounds)))[:-1:_WORDS_PER_RUN].tolist()
+        runs = [spelled[start:stop] for start, stop in pairwise([*starts, len(spelled)])]
+        results = self._library.encode_batch_fast(runs, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(map(attrgetter("ids"), results)), self._id_type)
+        fences = np.flatnonzero(ids == self._fence_id)
+        return binary_rows(np.delete(ids, fences), np.append(0, fences - np.arange(len(fences))))
 
 
 def _is_byte_level(tokenizer: Tokenizer) -> bool:

@@ -68,6 +68,18 @@ def both_encoders():
     return Vocabulary(tokens, *merge_table(tokens)), by_tiktoken(tokens)
 
 
+@pytest.mark.parametrize("ignore_merges", [False, True])
+def test_words_that_are_encoded_together_get_the_ids_of_whole_texts(ignore_merges):
+    model = Tokenizer.from_str(library().to_str())
+    model.model.ignore_merges = ignore_merges
+    words = ["", "s", "Maß", "世界", "a1", "it's", "Àÿ", "x" * 40_000, *map("".join, product("thé", repeat=3))]
+    leads, tails = ["", " ", "\n", "\n ", " \n", "\n\n"], ["", ".", "'", "'s", "&&#", "”."]
+    texts = ["".join(parts) for parts in product(leads, words, tails)]
+    texts.append("".join(text for text in texts if len(text) < 100))
+    found = LibraryTokenizer(".json", model.to_str().encode()).encode(as_binary(texts)).to_pylist()
+    assert unpack(found, "<u2") == [result.ids for result in model.encode_batch(texts, add_special_tokens=False)]
+
+
 @repeatable
 @given(texts=TEXTS)
 def test_cutting_at_safe_boundaries_changes_no_token(tokenizer, texts):
