@@ -61,6 +61,15 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, rows):
     assert max(Counter(task for key, task in joined.collect() if key == 0).values()) <= 100
 
 
+def test_a_stored_lookup_with_counts_salts_without_writing_anything(rows, monkeypatch):
+    sizes = scratch.materialize(rows.groupBy("key").count())
+    monkeypatch.setattr(joins, "materialize", None)
+    joined = joins.lookup_join(rows, sizes, ["key"], counts="count")
+    assert_same_rows(joined, rows.join(sizes, "key"))
+    tasks = joined.select("key", F.spark_partition_id()).collect()
+    assert max(Counter(task for key, task in tasks if key == 0).values()) <= 100
+
+
 def test_a_band_join_equals_a_range_condition(rows):
     left, right = rows.selectExpr("key", "id AS start"), rows.selectExpr("key", "id AS time")
     expected = left.join(right, "key").where("time - start BETWEEN 0 AND 14")
