@@ -21,6 +21,8 @@ _DOCUMENTS = "doc_id long, text string"
 _LOCATOR = "struct<file string, row long>"
 _VERDICTS = f"digest binary, doc_id long, locator {_LOCATOR}, first_id long, first {_LOCATOR}, other_text string"
 _STATE_ON_DISK = {name: value for name, value in SETTINGS.items() if ".stateStore." in name}
+# Otherwise RocksDB reserves megabytes of disk for every partition, however little it holds.
+_STATE_ON_DISK["spark.sql.streaming.stateStore.rocksdb.allowFAllocate"] = "false"
 
 # The runs of white space that aren't one space already.
 _UNTIDY_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
