@@ -72,13 +72,22 @@ def _cell_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int,
 
 
 def _sharing_a_variant(fingerprints: np.ndarray, flipped: np.ndarray, masks: list[np.ndarray]) -> tuple:
-    """The distinct pairs of rows that are neighbours among the holders of some variant."""
+    """The distinct pairs of a row and the row that lies nearest to a variant which they share.
+
+    These connect all near pairs. At an odd distance, not all holders of a variant are near each other. But a
+    near pair then shares a variant that is less than half the radius from one of them, and so from its nearest
+    holder, which is therefore near to both.
+    """
     rows = [np.flatnonzero(_bits_set(flipped) == used).astype(np.int32) for used in range(len(masks))]
     variants = np.concatenate([np.ravel((fingerprints ^ flipped)[own, None] ^ rest) for own, rest in zip(rows, masks)])
     holders = np.concatenate([np.repeat(own, len(rest)) for own, rest in zip(rows, masks)])
     order = np.argsort(variants)
-    shared = np.flatnonzero(np.diff(variants[order]) == 0)
-    pairs = np.unique(holders[order[shared]].astype(np.int64) << 32 | holders[order[shared + 1]])
+    repeats = np.concatenate([[False], np.diff(variants[order]) == 0, [False]])
+    shared = order[repeats[1:] | repeats[:-1]]
+    variants, holders = variants[shared], holders[shared]
+    holders = holders[np.lexsort((_bits_set(variants ^ fingerprints[holders]), variants))]
+    nearest = holders[np.searchsorted(variants, variants)]
+    pairs = np.unique((nearest.astype(np.int64) << 32 | holders)[nearest != holders])
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
