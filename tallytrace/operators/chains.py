@@ -1,5 +1,6 @@
 """Rapid chains: consecutive documents entered faster than a person could type them."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -69,23 +70,21 @@ def features_of_chains(chains: DataFrame) -> DataFrame:
     )
 
 
-def rapid_episodes(seconds: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
-    """Unbroken spells of rapid posting at their full length, if they are long enough to hold a chain.
+def join_spells(spells: DataFrame, within: Sequence[str], limits: Thresholds = DEFAULTS) -> DataFrame:
+    """Merge the spells of posting that follow each other rapidly, for each value of the columns ``within``.
 
-    ``seconds`` has ``n_documents`` and ``amount_sum`` per ``source_file`` and ``timestamp``, so a
-    run's share of the work is bounded by its duration and not by its number of documents.
+    A spell has a ``start_time``, an ``end_time``, ``n_documents`` and an ``amount_sum``; it may be a single second.
     """
     # Times are whole seconds, so half a second less turns "at most" into "strictly below".
-    session = F.session_window("timestamp", f"{limits.rapid_gap_seconds * 1000 - 500} milliseconds")
+    reach = F.unix_seconds("end_time") - F.unix_seconds("start_time") + limits.rapid_gap_seconds - 0.5
     return (
-        seconds.groupBy("source_file", session)
+        spells.groupBy(*within, F.session_window("start_time", F.make_interval(secs=reach)))
         .agg(
-            F.min("timestamp").alias("start_time"),
-            F.max("timestamp").alias("end_time"),
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
             F.sum("n_documents").alias("n_documents"),
             money_sum("amount_sum").alias("amount_sum"),
         )
-        .where(F.col("n_documents") > limits.min_chain_length)
         .drop("session_window")
     )
 

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from tallytrace.distributed.scratch import materialize
 from tallytrace.functions.aggregates import money_sum
-from tallytrace.operators.chains import rapid_episodes
+from tallytrace.operators.chains import join_spells
 from tallytrace.operators.graph import document_nodes
-from tallytrace.sources.change_log import ChangeLog, same_as
+from tallytrace.sources.change_log import ChangeLog, Layout, same_as
 from tallytrace.streaming.base import MirroringJob, UpdatingJob
-from tallytrace.streaming.layouts import BY_DOCUMENT, BY_RUN
+from tallytrace.streaming.layouts import BLOCK, BY_DOCUMENT, BY_RUN, BY_TIME, UNDATED_BLOCK, time_block
 
+EPISODE_BLOCK_SECONDS = 300
+
+# Episodes that reach the edge of a block are stored under this one, which no time falls into.
+_ACROSS_BLOCKS = UNDATED_BLOCK
 _VOLUME = "n_documents bigint, amount_sum decimal(28,2)"
 
 
@@ -43,25 +47,27 @@ class PostingDensity(MirroringJob):
 
 
 class RapidEpisodes(UpdatingJob):
-    """Keeps the spells of rapid posting, which late lines may extend, merge or split.
+    """Keeps the spells of rapid posting that can hold a chain. Late lines may extend, merge or split them.
 
-    A changed document is moved from its old second to its new one in a table of volumes per second,
-    and the episodes of the runs concerned are found again from that table. However many documents a
-    run has, that is at most one row for each second of its day.
+    A changed document is moved from its old second to its new one in a table of volumes per second, and
+    spells are found again only in the blocks of time that it leaves or enters. Those at a block's edges, two
+    at most, are kept in a table of their own, from which the episodes across a run's blocks are joined.
     """
 
     def read(self) -> DataFrame:
         """The episodes as they stand."""
-        return self._episodes().read()
+        return self._spells("episodes", BY_TIME).read().drop("block")
 
     def _transform(self, lines: DataFrame) -> DataFrame:
         dated = document_nodes(lines).dropna(subset="timestamp")
-        return dated.select("doc_id", "source_file", "timestamp", "total_amount")
+        block = time_block(F.unix_seconds("timestamp"), EPISODE_BLOCK_SECONDS)
+        return dated.select("doc_id", "source_file", block.alias("block"), "timestamp", "total_amount")
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
-        second = ("source_file", "timestamp")
+        second = (*BLOCK, "timestamp")
+        schema = f"source_file string, block bigint, timestamp timestamp, {_VOLUME}"
         documents = self._log("documents", changes.schema, ["doc_id"], BY_DOCUMENT)
-        seconds = self._log("seconds", f"source_file string, timestamp timestamp, {_VOLUME}", second, BY_RUN)
+        seconds = self._log("seconds", schema, second, BY_TIME)
 
         former = documents.read(same_as(changes, "doc_id"), before=batch)
         arrivals = changes.selectExpr(*second, "1 AS n_documents", "total_amount AS amount_sum")
@@ -74,10 +80,23 @@ class RapidEpisodes(UpdatingJob):
         )
         documents.upsert(batch, changes)
         seconds.upsert(batch, volumes)
-
-        runs = same_as(moves, "source_file")
-        self._episodes().replace(batch, rapid_episodes(seconds.read(runs).where("n_documents > 0"), self.limits), runs)
-
-    def _episodes(self) -> ChangeLog:
-        schema = f"source_file string, start_time timestamp, end_time timestamp, {_VOLUME}"
-        return self._log("episodes", schema, ["source_file", "start_time"], BY_RUN)
+        self._renew_episodes(moves, seconds.read(same_as(moves, *BLOCK)).where("n_documents > 0"), batch)
+
+    def _renew_episodes(self, blocks: DataFrame, seconds: DataFrame, batch: int) -> None:
+        """Replace the episodes that depend on ``blocks``, given all busy ``seconds`` of those."""
+        moments = seconds.withColumns(dict.fromkeys(("start_time", "end_time"), F.col("timestamp")))
+        spells = materialize(join_spells(moments, BLOCK, self.limits))
+        start, end = (F.unix_seconds(name) - F.col("block") for name in ("start_time", "end_time"))
+        at_edge = F.least(start, EPISODE_BLOCK_SECONDS - end) < self.limits.rapid_gap_seconds
+
+        edges = self._spells("edge_spells", BY_RUN)
+        edges.replace(batch, spells.where(at_edge), same_as(blocks, *BLOCK))
+        across = join_spells(edges.read(same_as(blocks, "source_file")), ["source_file"], self.limits)
+        whole = spells.where(~at_edge).unionByName(across.withColumn("block", F.lit(_ACROSS_BLOCKS)))
+        episodes = whole.where(F.col("n_documents") > self.limits.min_chain_length)
+        renewed = blocks.withColumn("block", F.explode(F.array("block", F.lit(_ACROSS_BLOCKS))))
+        self._spells("episodes", BY_TIME).replace(batch, episodes, same_as(renewed, *BLOCK))
+
+    def _spells(self, name: str, layout: Layout) -> ChangeLog:
+        schema = f"source_file string, block bigint, start_time timestamp, end_time timestamp, {_VOLUME}"
+        return self._log(name, schema, [*BLOCK, "start_time"], layout)

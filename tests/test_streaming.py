@@ -100,6 +100,18 @@ def test_a_late_line_moves_a_document_and_splits_an_episode(spark, tmp_path, pos
     assert [row[3:] for row in sorted(job.catch_up(post(line("4", 96))).collect())] == [(5, 600), (4, 400)]
 
 
+def test_late_lines_merge_and_split_episodes_across_blocks(spark, tmp_path, post, interrupt):
+    job = RapidEpisodes(spark, str(tmp_path))
+    seconds = [*range(100, 116, 4), *range(292, 700, 4), *range(704, 1000, 4), 1190, 1194, 1198, 1202]
+    lines = post(*(line(str(second), second) for second in seconds))
+    assert [row.n_documents for row in sorted(job.catch_up(lines).collect())] == [4, 102, 74, 4]
+
+    interrupt("episodes")
+    with pytest.raises(StreamingQueryException):
+        job.catch_up(post(line("700", 700), line("1198", 116)))
+    assert [row.n_documents for row in sorted(job.catch_up(lines).collect())] == [5, 177]
+
+
 def test_edges_wait_for_their_nodes(spark, tmp_path, arrive):
     def node(label, key):
         return {"delivery_no": 1, "node_label": label, "node_id": key}
