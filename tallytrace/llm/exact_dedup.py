@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallytrace.distributed import filesystem
+from tallytrace.distributed.joins import lookup_join
 from tallytrace.distributed.scratch import materialize, scratch_scope
 from tallytrace.llm.documents import store
 from tallytrace.llm.sieve import sift
@@ -39,7 +40,8 @@ class ExactDeduplicator:
 
     The state, in RocksDB and checkpointed below ``folder``, never expires. For each digest it holds the id and
     the locator, file and row, of the first document that had it, but no text. On a hit, both texts are fetched
-    by their locators and compared in full, so even a weak ``digest`` never merges different texts.
+    by their locators and compared in full, so even a weak ``digest`` never merges different texts. Every join
+    on a group of copies is salted, so a huge group is spread over many tasks.
     """
 
     spark: SparkSession
@@ -82,7 +84,7 @@ class ExactDeduplicator:
         keeper = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "locator"))
         groups = store(rows.groupBy("group").agg(keeper.alias("keeper"), F.count("*").alias("group_size")))
         kept = F.col("locator") == F.col("keeper.locator")
-        return rows.join(groups, "group").select(
+        return lookup_join(rows, groups, ["group"], counts="group_size").select(
             "doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), "digest", "locator"
         )
 
@@ -96,7 +98,8 @@ class ExactDeduplicator:
             if self._recorded(str(number)):
                 return
             arrivals = rows.where(F.col("first").isNull()).drop("first_id", "first")
-            matched = store(arrivals.join(rows.where(F.col("first").isNotNull()).drop("doc_id", "locator"), "digest"))
+            firsts = rows.where(F.col("first").isNotNull()).drop("doc_id", "locator")
+            matched = store(lookup_join(arrivals, firsts, ["digest"]))
             hits = matched.where(F.col("locator") != F.col("first")).select("locator", "first")
             path = f"{self.folder}/verdicts/{number}-{uuid4().hex}"
             matched.join(self._compare_bytes(hits), "locator", "left").write.parquet(path)
@@ -104,16 +107,22 @@ class ExactDeduplicator:
 
     def _compare_bytes(self, hits: DataFrame) -> DataFrame:
         """Each hit's ``locator``, and as ``other_text`` its text if that differs from its first document's."""
-        wanted = hits.select(F.explode(F.array("locator", "first")).alias("locator"))
+        originals = hits.groupBy("first").agg(F.count("*").alias("n_hits")).withColumn("locator", F.col("first"))
+        texts = store(self._with_texts(store(hits.unionByName(originals, allowMissingColumns=True))))
+        is_hit = F.isnull("n_hits")
+        firsts = texts.where(~is_hit).select("first", "n_hits", F.col("text").alias("first_text"))
+        compared = lookup_join(texts.where(is_hit).drop("n_hits"), firsts, ["first"], counts="n_hits")
+        other_text = F.when(F.col("text") != F.col("first_text"), F.col("text"))
+        return store(compared.select("locator", other_text.alias("other_text")))
+
+    def _with_texts(self, wanted: DataFrame) -> DataFrame:
+        """Add the normalised ``text`` at each ``locator``. No other text is shuffled more than once, or stored."""
         files = [row.file for row in wanted.select("locator.file").distinct().collect()]
         scan = self.spark.read.schema(_DOCUMENTS).parquet(self.source).where(F.col("_metadata.file_path").isin(files))
-        texts = store(sift(_located(scan), wanted, "locator")[0].select("locator", _tidy_text().alias("text")))
-
-        firsts = texts.toDF("first", "first_text")
+        found = sift(_located(scan), wanted, "locator")[0].select("locator", "text", F.lit(True).alias("found"))
         gone = F.raise_error(F.lit(f"A file of {self.source} was changed or removed after it was taken in"))
-        differs = F.coalesce(F.col("text") != F.col("first_text"), gone.cast("boolean"))
-        compared = hits.join(firsts, "first", "left").join(texts, "locator", "left")
-        return store(compared.select("locator", F.when(differs, F.col("text")).alias("other_text")))
+        text = F.when(F.col("found"), _tidy_text()).otherwise(gone)
+        return wanted.join(found, "locator", "left").select(*wanted.columns, text.alias("text"))
 
 
 def _located(documents: DataFrame) -> DataFrame:

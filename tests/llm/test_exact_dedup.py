@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tallytrace.llm import jobs
 from tallytrace.llm.definitions import EXACT_DUPLICATES_SQL
 from tallytrace.llm.exact_dedup import ExactDeduplicator
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, numbered, sql_result, write_documents
+from tests.llm.corpus import ODD_ROWS, as_table, numbered, sql_result, write_documents
 
 
 def assert_groups(result, rows):
@@ -52,5 +53,14 @@ def test_equal_digests_never_merge_different_texts(spark, tmp_path, tiny_pieces)
     assert_groups(deduplicator.groups(), files[0] + files[1])
 
 
+def test_a_hit_on_a_file_that_lost_its_rows_is_an_error(spark, tmp_path):
+    data_dir = write_documents(tmp_path, numbered(["other", "same"]))
+    jobs.exact_duplicates(spark, data_dir, str(tmp_path))
+    pq.write_table(as_table(numbered(["other"])), tmp_path / "documents.parquet" / "0.parquet")
+    write_documents(tmp_path, numbered(["same"], first_id=5))
+    with pytest.raises(StreamingQueryException, match="changed or removed"):
+        jobs.exact_duplicates(spark, data_dir, str(tmp_path))
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert jobs.exact_duplicates(spark, write_documents(tmp_path, [])).collect() == []
