@@ -42,7 +42,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a masked language model on all documents, and score how predictable each of them is."""
     documents = read_documents(spark, data_dir)
-    return MaskedModel.train(documents).score(documents).select("doc_id", "n_words", "log_likelihood", "perplexity")
+    return MaskedModel.train(documents).score(documents, ["doc_id"])
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 See Salazar et al., "Masked language model scoring", 2020.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -13,15 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.distributed.scratch import release
+from tallytrace.distributed.joins import lookup_join
 from tallytrace.functions.draws import draw_index
 from tallytrace.llm.averaging import Weights, train_and_average
-from tallytrace.llm.documents import BLOCK_BYTES, Kernel, packed, per_text, store, text_bytes, unpacked
-from tallytrace.llm.kernels.ragged import blocks_of, bounds_of, row_sums
+from tallytrace.llm.documents import BLOCK_BYTES, Kernel, per_text, store, text_bytes, unpacked
+from tallytrace.llm.kernels.ragged import blocks_of, bounds_of, list_rows, row_sums
 from tallytrace.llm.kernels.window_network import SHAPES, WindowNetwork, initial_weights, token_ids, word_keys
+from tallytrace.session import session_settings
 
 # A training step draws its tokens from this much text, so that it sees many documents.
 _MIXING_BYTES = 1 << 20
+_SCORE = "n_words long, log_likelihood double, rare_keys array<long>, rare_times array<int>"
+# Where every partition of the word counts is this small, Spark hashes it and need not sort the texts' words.
+_HASH_JOIN = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 @dataclass(frozen=True)
@@ -41,13 +45,15 @@ class Architecture:
 class MaskedModel:
     """A trained window network and its vocabulary.
 
-    Each frequent word is a token. Any other is predicted by its shape, a hash of its first and last byte,
-    and shares that probability equally with the corpus's other rare words of that shape and one unseen word.
+    Each frequent word is a token. The network sees and predicts any other as its shape, a hash of its first
+    and last byte. The rare words of a shape share its probability in proportion to their own counts, along
+    with one unseen word that counts once. ``word_counts`` is a stored table with every word of the corpus.
     """
 
     weights: Weights
     frequent: np.ndarray
-    words_per_shape: np.ndarray
+    shape_counts: np.ndarray
+    word_counts: DataFrame
 
     @classmethod
     def train(cls, documents: DataFrame, settings: Architecture = Architecture()) -> Self:
@@ -57,48 +63,72 @@ class MaskedModel:
         start the next from their average. A corpus without words leaves the network untrained.
         """
         texts = documents.select(text_bytes().alias("text"))
-        frequent, token_counts, words_per_shape = _vocabulary(texts, settings.frequent_words)
+        counts = store(texts.mapInArrow(_count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+        frequent, token_counts = _network_tokens(counts, settings.frequent_words)
         weights = initial_weights(token_counts, settings.side, settings.dimensions, settings.hidden, settings.seed)
         for part in range(settings.averagings):
             own = texts.where(draw_index(settings.seed, "part", "text", settings.averagings) == part)
             weights = train_and_average(own, weights, partial(_fit_partition, frequent, settings.rate / (part + 1)))
-        return cls(weights, frequent, words_per_shape)
+        return cls(weights, frequent, token_counts[:SHAPES], counts)
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
         """Add ``n_words``, ``log_likelihood``, the sum over all words in nats, and ``perplexity`` per word.
 
         Every row is scored by itself. A null or blank text has the sum 0 and no perplexity. Columns of
-        these names are replaced.
+        these names are replaced. Only the documents' ``columns`` are stored along the way and returned.
         """
-        load = partial(_scoring, self.weights, self.frequent, self.words_per_shape)
-        rows = packed(documents, score=per_text("text", "n_words long, log_likelihood double", load))
-        words, total = F.col("score.n_words"), F.col("score.log_likelihood")
+        score = per_text("text", _SCORE, partial(_scoring, self.weights, self.frequent, self.shape_counts))
+        rows = documents.select(F.struct(*columns).alias("row"), score.alias("score"))
+        # Storing the rows makes their numbers the same on both sides of the join.
+        rows = store(rows.select("row", "score.*", F.monotonically_increasing_id().alias("row_no")))
+        rare = rows.select("row_no", "rare_times", F.posexplode("rare_keys").alias("place", "key"))
+        rare = rare.select("row_no", "key", F.col("rare_times")[F.col("place")].alias("times"))
+        counted = lookup_join(rare, self.word_counts, ["key"], counts="n")
+        gains = counted.groupBy("row_no").agg(F.sum(F.col("times") * F.log("n")).alias("gain"))
+        with session_settings(documents.sparkSession, _HASH_JOIN):
+            rows = rows.join(store(gains, expands=True), "row_no", "left")
+        words, total = F.col("n_words"), F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
         return unpacked(rows, n_words=words, log_likelihood=total, perplexity=F.exp(-F.try_divide(total, words)))
 
 
-def _scoring(weights: Weights, frequent: np.ndarray, words_per_shape: np.ndarray) -> Kernel:
+def _scoring(weights: Weights, frequent: np.ndarray, shape_counts: np.ndarray) -> Kernel:
+    """Score texts as if each rare word had been counted once, and list those words so that their counts can follow."""
     network = WindowNetwork(weights)
-    sharing = np.append(np.log1p(words_per_shape), np.zeros(len(frequent)))
+    sharing = np.append(np.log1p(shape_counts), np.zeros(len(frequent)))
 
     def score_texts(texts: pa.Array) -> pa.Array:
-        tokens, bounds = _tokens(texts, frequent)
+        keys, bounds = word_keys(texts)
+        tokens = token_ids(keys, frequent)
         totals = network.log_likelihoods(tokens, bounds) - row_sums(sharing[tokens], bounds, np.float64)
-        return pa.StructArray.from_arrays([np.diff(bounds), totals], ["n_words", "log_likelihood"])
+        places = np.flatnonzero(tokens < SHAPES)
+        rare = _tallies(keys[places], np.searchsorted(places, bounds))
+        names = ["n_words", "log_likelihood", "rare_keys", "rare_times"]
+        return pa.StructArray.from_arrays([np.diff(bounds), totals, *rare], names)
 
     return score_texts
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys of the most frequent words, how often each token occurs, and the distinct rare words per shape."""
-    counts = store(texts.mapInArrow(_count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+def _tallies(keys: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Per text, its distinct keys and how often each occurs. Each text's ``keys`` are sorted in place."""
+    for own in np.split(keys, bounds[1:-1]):
+        own.sort()
+    first = np.ones(len(keys) + 1, bool)
+    first[1:-1] = keys[1:] != keys[:-1]
+    first[bounds] = True
+    runs = np.flatnonzero(first)
+    distinct = np.searchsorted(runs, bounds)
+    return list_rows(keys[runs[:-1]], distinct), list_rows(np.diff(runs).astype(np.int32), distinct)
+
+
+def _network_tokens(counts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the most frequent words, and how often each token occurs: the shapes, and then those words."""
     top = counts.orderBy(F.desc("n"), "key").limit(size).toArrow()
-    by_shape = np.zeros((SHAPES, 2), np.int64)
-    for shape, *totals in counts.groupBy(F.pmod("key", F.lit(SHAPES))).agg(F.sum("n"), F.count("*")).collect():
-        by_shape[shape] = totals
-    release(counts)
+    by_shape = np.zeros(SHAPES, np.int64)
+    for shape, total in counts.groupBy(F.pmod("key", F.lit(SHAPES))).agg(F.sum("n")).collect():
+        by_shape[shape] = total
     frequent, occurrences = top["key"].to_numpy(), top["n"].to_numpy()
-    np.subtract.at(by_shape, frequent % SHAPES, np.stack([occurrences, np.ones_like(occurrences)], axis=1))
-    return frequent, np.append(by_shape[:, 0], occurrences), by_shape[:, 1]
+    np.subtract.at(by_shape, frequent % SHAPES, occurrences)
+    return frequent, np.append(by_shape, occurrences)
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from tallytrace.llm.definitions import RULE_VERDICTS_SQL
 from tallytrace.llm.kernels.signals import measure_texts
 from tallytrace.llm.kernels.subwords import hashed_features
 from tallytrace.llm.kernels.window_network import WindowNetwork, initial_weights
-from tallytrace.llm.pseudo_likelihood import MaskedModel
+from tallytrace.llm.pseudo_likelihood import Architecture, MaskedModel
 from tallytrace.llm.quality_classifier import QualityClassifier, Training
 from tallytrace.llm.quality_rules import beta_prior, check_documents, drop_rejected, with_host_verdicts
 from tests.comparison import assert_same_rows
@@ -151,6 +151,24 @@ def test_the_language_model_prefers_unseen_text_in_order_to_the_same_words_shuff
     assert max(perplexities[:20]) < 5 and min(perplexities[20:]) > 60
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_rare_words_of_one_shape_are_as_likely_as_their_counts_say(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("tiny_pieces")
+    counts = {"the": 90, "cat": 40, "cot": 5, "cut": 1}
+    corpus = as_documents(spark, numbered(Counter(counts).elements()))
+    model = MaskedModel.train(corpus, Architecture(frequent_words=1, averagings=1))
+    texts = [*counts, "coat", "cat the cot cat", "cut the cut cut"]
+    rows = model.score(as_documents(spark, [(None, text, None) for text in texts] * 2)).collect()
+    odds = {row.text: np.exp(row.log_likelihood) for row in rows}
+
+    assert Counter(row.text for row in rows) == Counter(texts * 2)
+    assert all(np.exp(row.log_likelihood) == pytest.approx(odds[row.text], rel=1e-4) for row in rows)
+    assert [odds[word] / odds["cut"] for word in ("cat", "cot", "coat")] == pytest.approx([40, 5, 1], rel=1e-4)
+    assert odds["cat the cot cat"] / odds["cut the cut cut"] == pytest.approx(40 * 5 * 40, rel=1e-4)
+    assert 0.9 < sum(odds[word] for word in (*counts, "coat")) <= 1
+
+
 def test_the_language_model_scores_every_word_of_odd_rows(spark):
     documents = as_documents(spark, ODD_ROWS)
     rows = MaskedModel.train(documents).score(documents).collect()
