@@ -30,7 +30,7 @@ WITH texts AS (
     SELECT doc_id, host, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
            n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
            n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
-           base_failed OR n_symbols > 0.5 * n_words OR n_dup_lines > 0.75 * len(lines) AS rule_failed
+           base_failed OR n_symbols > 0.1 * n_words OR n_dup_lines > 0.75 * len(lines) AS rule_failed
     FROM texts LEFT JOIN covered USING (doc_id)
 ), hosts AS (
     SELECT host, count(*) AS n, count_if(rule_failed) AS failures FROM checked WHERE host IS NOT NULL GROUP BY host

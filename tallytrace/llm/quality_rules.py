@@ -19,7 +19,7 @@ class Rules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_symbols_per_word: float = 0.5
+    max_symbols_per_word: float = 0.1
     max_dup_line_share: float = 0.75
     max_host_failure_rate: float = 0.5
 

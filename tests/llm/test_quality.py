@@ -63,6 +63,18 @@ def test_a_host_is_rejected_only_on_enough_evidence(spark, tiny_pieces):
     assert kept == {host: good for host, (good, _) in records.items() if "pam" not in (host or "")}
 
 
+def test_menus_and_a_host_made_of_them_are_rejected_while_prose_stays(spark, tmp_path):
+    # The menus and hosts are made up for the test.
+    menus = [" | ".join(prose(100 * seed + item, 1 + seed % 4) for item in range(15)) for seed in range(30)]
+    clean = numbered([*(prose(seed, 30) for seed in range(30)), f"{prose(30, 30)} R&D costs $5"], "news.example")
+    junk = numbered(menus[:4], "news.example", 100) + numbered([*menus, prose(31, 30)], "menus.example", 200)
+    data_dir = write_documents(tmp_path, clean + junk)
+    verdicts = jobs.rule_verdicts(spark, data_dir)
+    assert sorted(row.doc_id for row in verdicts.where("kept").collect()) == [row[0] for row in clean]
+    assert sorted(row[:3] for row in drop_rejected(as_documents(spark, clean + junk)).collect()) == clean
+    assert_same_rows(verdicts, sql_result(RULE_VERDICTS_SQL, data_dir))
+
+
 def test_the_prior_recovers_the_distribution_of_the_hosts(spark):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 60, 20_000)
