@@ -1,18 +1,22 @@
 """The records of CSV files of any size, read in splits although quoted fields may hold line breaks.
 
 Spark's CSV reader can't split such a file, and applies one header to all files of a scan. Here files are
-read as lines. A line starts a record if an even number of quotes came before it, which each split works out
-for both cases until the totals of the earlier splits tell which one holds.
+read as lines. A line starts a record unless a quoted field is still open, which each split works out
+for both cases until the earlier splits tell which one holds. A quote opens a field only as its first character.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytrace.distributed.joins import lookup_join
 from tallytrace.distributed.scratch import materialize
 
+# Possessive repeats never backtrack, so long fields take linear time and no stack.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+
+_ENDS_OPEN = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 _SPLIT = ("file_name", "split")
 
 
@@ -23,7 +27,7 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], names: str = "*.
     that Spark takes for hidden, whose name starts with a dot or an underscore.
     """
     lines = _numbered_lines(spark.read.options(lineSep="\n", pathGlobFilter=names).text(list(paths)))
-    is_whole = (F.col("quotes_before") % 2 == 0) & (F.col("quotes") % 2 == 0)
+    is_whole = (F.col("starts_open") == 0) & (F.col("ends_open")[0] == 0)
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"], "\n")
     return (
         lines.where(is_whole & _is_filled())
@@ -34,9 +38,11 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str], names: str = "*.
 
 
 def _numbered_lines(scan: DataFrame) -> DataFrame:
-    """Each line with its ``quotes``, the ``quotes_before`` it in its file, and the ``record_no`` it belongs to."""
+    """Each line with whether it ``starts_open``, whether it ``ends_open`` in either case, and its ``record_no``."""
     in_split = Window.partitionBy(*_SPLIT).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    starts = (F.count_if(_is_filled() & (F.col("quotes_before") % 2 == odd)).over(in_split) for odd in (0, 1))
+    starts_open, ends_open = F.col("starts_open"), F.col("ends_open")
+    starts = (F.count_if(_is_filled() & (starts_open[case] == 0)).over(in_split) for case in (0, 1))
+    endings = (F.concat(F.lit(opening), "value").rlike(_ENDS_OPEN).cast("int") for opening in ("", '"'))
     lines = materialize(
         scan.select(
             # Spark reports the name with percent escapes, among which a plus sign is no space.
@@ -44,25 +50,44 @@ def _numbered_lines(scan: DataFrame) -> DataFrame:
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
-            (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("quotes"),
+            F.array(*endings).alias("ends_open"),
         )
-        .withColumn("quotes_before", F.sum("quotes").over(in_split) - F.col("quotes"))
+        .transform(_with_starts_open, in_split)
         .withColumn("starts", F.array(*starts))
     )
     in_file = Window.partitionBy("file_name").orderBy("split")
-    true_starts = F.col("starts")[(F.col("earlier_quotes") % 2).cast("int")]
+    true_starts = F.col("starts")[F.col("split_open")]
+    last_endings = (F.max_by(ends_open[starts_open[case]], "place") for case in (0, 1))
     splits = (
         lines.groupBy(*_SPLIT)
-        .agg(F.sum("quotes").alias("quotes"), F.max("starts").alias("starts"))
-        .withColumn("earlier_quotes", F.sum("quotes").over(in_file) - F.col("quotes"))
-        .select(*_SPLIT, "earlier_quotes", (F.sum(true_starts).over(in_file) - true_starts).alias("earlier_records"))
+        .agg(F.array(*last_endings).alias("ends_open"), F.max("starts").alias("starts"))
+        .transform(_with_starts_open, in_file)
+        .withColumn("split_open", starts_open[0])
+        .select(*_SPLIT, "split_open", (F.sum(true_starts).over(in_file) - true_starts).alias("earlier_records"))
     )
     in_whole_file = {
-        "quotes_before": F.col("earlier_quotes") + F.col("quotes_before"),
+        "starts_open": starts_open[F.col("split_open")],
         "record_no": F.col("earlier_records") + true_starts - 1,
     }
     return lookup_join(lines, splits, _SPLIT).withColumns(in_whole_file)
 
 
+def _with_starts_open(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add ``starts_open``: 1 if a piece starts in a quoted field, given that the first piece doesn't, and that it does.
+
+    ``ends_open`` says the same of a piece's end, given its own start. A piece thus keeps the state, flips it,
+    or ends alike in both cases; the flips are counted from the last piece of that third kind.
+    """
+    earlier, ends_open = in_order.rowsBetween(Window.unboundedPreceding, -1), F.col("ends_open")
+    settled = F.max(F.when(ends_open[0] == ends_open[1], F.col("flips"))).over(earlier)
+    states = (((F.col("flips") + F.coalesce("settled", F.lit(case))) % 2).cast("int") for case in (0, 1))
+    return (
+        pieces.withColumn("flips", F.coalesce(F.sum(ends_open[0]).over(earlier), F.lit(0)))
+        .withColumn("settled", settled)
+        .withColumn("starts_open", F.array(*states))
+        .drop("flips", "settled")
+    )
+
+
 def _is_filled() -> Column:
     return ~F.col("line").isin("", "\r")

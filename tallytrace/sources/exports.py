@@ -16,7 +16,7 @@ def read_ledger_csv(spark: SparkSession, paths: Sequence[str], keep_broken: bool
     """Raw lines from the ledger files among ``paths``, tagged with their file's name and numbered in file order.
 
     A path is a file or a folder; no two files may have the same name. Each file's columns are matched by its
-    own header, and absent ones are null. A record with more fields than its header is left out. With
+    own header, and absent ones are null. A record with too many fields or an unclosed quote is left out. With
     ``keep_broken`` it stays, and all lines get their ``record_no`` and, if broken, their ``broken_record``.
     """
     matched = materialize(match_ledger_headers(read_csv_records(spark, paths)))

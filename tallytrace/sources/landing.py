@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallytrace.distributed.joins import lookup_join, spread
 from tallytrace.schema import LEDGER_FIELDS
+from tallytrace.sources.csv_records import QUOTED_TEXT
 
 DICTIONARY_FILE = "column_information.csv"
 EXPLANATION_MARK = "_expls"
@@ -31,8 +32,12 @@ EXPLANATION_COLUMNS = {
 }
 
 # Possessive repeats never backtrack, so long fields take linear time and no stack.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
-_FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
+_FIELD_IN_FILE = rf'(?:"{QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?!\r?\n|\z){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
+_FIELD_AND_COMMA = rf'\G((?:"{QUOTED_TEXT}")?+[^,]*+),'
+# A field that lacks its closing quote runs to the end of the file, or into a field of a later line.
+_CLOSED_FIELD = rf'(?:"{QUOTED_TEXT}"(?![^,])|(?:"(?:[^"\n]++|"")*+"|(?!"))[^,]*+)'
+_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +68,7 @@ def catalog(files: DataFrame) -> DataFrame:
 def ledger_records(files: DataFrame) -> DataFrame:
     """One row per record of the data files, with the ledger fields under their clean names.
 
-    A record with more fields than its header can't be trusted to line up. It has its text in
+    A record with more fields than its header, or an unclosed quote, can't be trusted to line up. It has its text in
     ``broken_record``, which is null for all others. Records are dealt out before their fields are
     split, so one large file doesn't keep a single task busy.
     """
@@ -114,11 +119,12 @@ def _with_layout(rows: DataFrame, header: Column, columns: Mapping[str, str]) ->
 
 def _named_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     values = (F.try_element_at("fields", F.col("slots")[index]) for index in range(len(columns)))
+    is_broken = (F.array_size("fields") > F.col("width")) | ~F.col("record").rlike(_CLOSED_RECORD)
     return records.withColumn("fields", _split_fields(F.col("record"))).select(
         F.col("file_name").alias("source_file"),
         F.col("record_no").cast("bigint"),
         *(_unquote(value).alias(name) for value, name in zip(values, columns.values())),
-        F.when(F.array_size("fields") > F.col("width"), F.col("record")).alias("broken_record"),
+        F.when(is_broken, F.col("record")).alias("broken_record"),
     )
 
 
@@ -140,5 +146,5 @@ def _split_fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     """The value of a field as written in a record; null if it is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    inner = F.replace(F.regexp_replace(field, rf'\A"({QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

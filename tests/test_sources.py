@@ -87,6 +87,28 @@ def test_exports_of_different_layouts_are_read_in_file_order(spark, tmp_path, pl
     ]
 
 
+@pytest.mark.parametrize("split_bytes", [40, 1 << 20])
+def test_a_stray_quote_swallows_no_other_record(spark, tmp_path, split_bytes):
+    values = ['5" pipe', "plain", '"two\nlines"', '"a" b"c', '"\n""\n\n,"', 'x""', '"a,\n"', '"b\n",7" bolt', '",\n,"']
+    text = "Belegnummer,Kreditor,Werk\n" + "".join(f"{n},{value}\n" for n, value in enumerate(values * 3))
+    (tmp_path / "a.csv").write_text(text)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    expected = [(number, *record[:2], None) for number, record in enumerate(csv_records(text))][1:]
+    assert len(expected) == 3 * len(values)
+
+    lines = read_ledger_csv(session, [str(tmp_path)], keep_broken=True)
+    assert sorted(lines.select("record_no", "belegnummer", "kreditor", "broken_record").collect()) == expected
+    records = landing.ledger_records(landing.read_landing_folder(spark, str(tmp_path)))
+    assert sorted(records.select("record_no", "doc_number", "vendor_id", "broken_record").collect()) == expected
+
+
+def test_a_field_that_lacks_its_closing_quote_is_set_aside_with_all_its_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Belegnummer,Kreditor\n1,"open\n2,"b"\n3,c\n4,"open\n5,e')
+    lines = read_ledger_csv(spark, [str(tmp_path)], keep_broken=True).select("belegnummer", "broken_record")
+    assert sorted(lines.collect()) == [("1", '1,"open\n2,"b"'), ("3", None), ("4", '4,"open\n5,e')]
+
+
 def test_landed_files_are_profiled_like_ledger_files(spark, tmp_path):
     files = [{"file_name": "a.csv", "file_text": "Erfassungsuhrzeit,Betrag Hauswaehr\n09:00:00,1\n08:00:00,4\n,x"}]
     (profile,) = explore_landed_files(spark, write_tables(tmp_path, ledger_files=files)).collect()
