@@ -20,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = all_jobs()[options.job]
     limits = {field.name: getattr(options, field.name) for field in fields(Thresholds) if field.name in options}
-    offered = {"output_dir": options.output, "limits": Thresholds(**limits)}
+    offered = {"output_dir": options.output, "limits": Thresholds(**limits), "features": vars(options).get("features")}
     settings = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     spark = build_session(options.master)
     result = job(spark, options.data_dir, **settings)
@@ -39,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
         command.add_argument("--output", help="folder for the job's files and its result")
         command.add_argument("--master", help="Spark master, such as local[8]; spark-submit sets its own")
+        if "features" in inspect.signature(job).parameters:
+            command.add_argument("--features", help="stored feature table to learn from, in place of the ledger")
         if "limits" in inspect.signature(job).parameters:
             for field in fields(Thresholds):
                 flag = f"--{field.name.replace('_', '-')}"

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,10 +37,25 @@ def output_path(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, if it exists."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
-    system, location = _locate(spark, f"{folder}/{DONE_MARKER}")
-    system.create(location).close()
+    write_text(spark, f"{folder}/{DONE_MARKER}", "")
 
 
 def is_done(spark: SparkSession, folder: str) -> bool:

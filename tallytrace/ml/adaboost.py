@@ -1,27 +1,23 @@
 """AdaBoost over decision stumps, which MLlib lacks (SAMME; Zhu et al., 2009).
 
-Features are binned once. Each round is then one aggregate over all rows, of their weights by feature, bin
-and class. Those few sums decide the stump and its vote.
+Each round is one pass of ``tree_passes`` for all fits, which sums the weights of all rows by fit, feature, bin
+and class. Those few sums decide each fit's stump and its vote.
 """
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import inf, log, nextafter
+from math import log
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Transformer
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallytrace.distributed.scratch import materialize, scratch_scope
-
-STUMPS_PER_CHECKPOINT = 25
+from tallytrace.ml.boosting import with_probability
+from tallytrace.ml.training_set import SharingLearner, TrainingSet
+from tallytrace.ml.tree_passes import Binning, Fit, Splits, Tree, grow_together
 
 
 class Stump(NamedTuple):
@@ -50,97 +46,57 @@ class StumpEnsemble(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return cls.of([Stump(0, 0.0, vote, vote)])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        stumps = [Stump(*parts) for parts in self.getOrDefault(self.stumps)]
-        return (
-            dataset.withColumn("probability", vector_to_array("features"))
-            .withColumn("probability", 1 / (1 + F.exp(-_votes(stumps, "probability"))))
-            .withColumn("probability", array_to_vector(F.array(1 - F.col("probability"), "probability")))
-        )
+        stumps = np.array(self.getOrDefault(self.stumps), float).reshape(-1, len(Stump._fields))
+        return with_probability(dataset, stumps[:, [0, 0]].astype(int), stumps[:, [1, 1]], stumps[:, 2:])
 
 
 @dataclass(frozen=True)
-class AdaBoost:
-    """Fits up to ``n_stumps`` stumps, each split at one of a feature's ``n_bins`` quantiles by Gini impurity."""
+class AdaBoost(SharingLearner):
+    """Fits up to ``n_stumps`` stumps, each split at one of a feature's ``n_bins`` quantiles by Gini impurity.
+
+    A fit stops early at a stump that is perfect or no better than chance.
+    """
 
     n_stumps: int = 200
     rate: float = 0.1
     n_bins: int = 64
 
-    def fit(self, rows: DataFrame) -> StumpEnsemble:
-        """Fit to ``label`` and ``features``. It stops early at a stump that is perfect or no better than chance."""
-        values = rows.select("label", vector_to_array("features").alias("values"))
-        thresholds, stumps = self._thresholds(values), []
-        with scratch_scope():
-            binned = _binned(values, thresholds)
-            while wanted := min(STUMPS_PER_CHECKPOINT, self.n_stumps - len(stumps)):
-                binned = materialize(binned).cache()
-                try:
-                    stumps += (added := self._boost(binned, wanted))
-                finally:
-                    binned.unpersist()
-                if len(added) < wanted:
-                    break
-                binned = binned.withColumn("margin", F.col("margin") + _votes(added, "bins"))
-        return StumpEnsemble.of([s._replace(threshold=thresholds[s.feature][s.threshold]) for s in stumps])
-
-    def _thresholds(self, values: DataFrame) -> list[list[float]]:
-        """Each feature's distinct quantiles; the last is its maximum."""
-        shares = [step / self.n_bins for step in range(1, self.n_bins + 1)]
-        by_feature = values.select(F.posexplode("values").alias("feature", "value")).groupBy("feature")
-        return [sorted(set(own)) for _, own in sorted(by_feature.agg(F.percentile_approx("value", shares)).collect())]
-
-    def _boost(self, binned: DataFrame, n_stumps: int) -> list[Stump]:
-        """The next stumps after those in ``margin``, with bin numbers as thresholds."""
-        stumps = []
-        for _ in range(n_stumps):
-            stump, error = _best_stump(_weights_by_bin(binned, stumps))
-            if error >= 0.5:
-                break
-            say = self.rate * log((1 - error) / error) if error else 1.0
-            stumps.append(stump._replace(below=say * stump.below, above=say * stump.above))
-            if not error:
-                break
-        return stumps
-
-
-def _votes(stumps: Sequence[Stump], values: str) -> Column:
-    """The stumps' summed votes on an array column. They are data, so that new ones need no new generated code."""
-    listed = json.dumps([stump._asdict() for stump in stumps])
-    return F.expr(f"""transform(array({values}), own -> aggregate(
-        from_json('{listed}', 'array<struct<feature int, threshold double, below double, above double>>'), 0D,
-        (total, stump) -> total + if(get(own, stump.feature) > stump.threshold, stump.above, stump.below)
-    ))[0]""")
-
-
-def _binned(values: DataFrame, thresholds: list[list[float]]) -> DataFrame:
-    """Each row's ``label``, a ``margin`` of 0, and as ``bins`` how many of its thresholds each feature exceeds."""
-    inputs, outputs = ([f"{kind}_{feature}" for feature in range(len(thresholds))] for kind in ("value", "bin"))
-    splits = [[-inf, *(nextafter(threshold, inf) for threshold in own), inf] for own in thresholds]
-    columns = values.selectExpr("label", *(f"values[{feature}] AS {name}" for feature, name in enumerate(inputs)))
-    binned = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=outputs).transform(columns)
-    return binned.select("label", F.array(*outputs).cast("array<int>").alias("bins"), F.lit(0.0).alias("margin"))
-
-
-def _weights_by_bin(binned: DataFrame, stumps: Sequence[Stump]) -> np.ndarray:
-    """The weight of all rows by feature, bin and class. A row's weight grows with the votes against its label."""
-    weight = F.exp((0.5 - F.col("label")) * (F.col("margin") + _votes(stumps, "bins")))
-    totals = (
-        binned.withColumn("weight", weight)
-        .selectExpr("posexplode(bins) AS (feature, bin)", "int(label) AS label", "weight")
-        .groupBy("feature", "bin", "label")
-        .sum("weight")
-    )
-    *place, sums = (column.to_numpy() for column in totals.toArrow().columns)
-    weights = np.zeros((place[0].max() + 1, place[1].max() + 2, 2))
-    weights[tuple(place)] = sums / sums[place[0] == 0].sum()
-    return weights
-
-
-def _best_stump(weights: np.ndarray) -> tuple[Stump, float]:
-    """The split of least impurity, with votes of 1 or -1 for each side's heavier class, and its weighted error."""
-    sides = np.stack([weights.cumsum(axis=1)[:, :-1], weights[:, ::-1].cumsum(axis=1)[:, -2::-1]], axis=2)
-    impurities = (sides.prod(axis=3) / sides.sum(axis=3).clip(min=1e-300)).sum(axis=2)
-    # The last digits depend on the order in which Spark added the rows up, and must not decide a tie.
-    feature, last_bin = np.unravel_index(impurities.round(12).argmin(), impurities.shape)
-    votes = (1.0 if fraud > clean else -1.0 for clean, fraud in sides[feature, last_bin])
-    return Stump(int(feature), int(last_bin), *votes), round(float(sides[feature, last_bin].min(axis=1).sum()), 12)
+    @classmethod
+    def fit_together(cls, jobs: Sequence[tuple["AdaBoost", TrainingSet]]) -> Iterator[tuple[int, StumpEnsemble]]:
+        """All fits take as many passes as the longest alone."""
+
+        def weights_by_class(labels: np.ndarray, margins: np.ndarray) -> list[np.ndarray]:
+            weights = np.exp((0.5 - labels) * margins)
+            return [weights * (labels == label) for label in (0, 1)]
+
+        binnings = Binning.of_all([(training.rows, learner.n_bins) for learner, training in jobs])
+        fits = [_AdaptiveFit(learner, binning) for (learner, _), binning in zip(jobs, binnings)]
+        for index in grow_together(fits, weights_by_class):
+            yield index, fits[index].ensemble()
+
+
+class _AdaptiveFit(Fit):
+    def __init__(self, settings: AdaBoost, binning: Binning) -> None:
+        super().__init__(binning)
+        self._settings = settings
+
+    def advance(self, splits: list[Splits]) -> None:
+        ((_, feature, last_bin, below, above),) = splits
+        total = (below[0] + above[0]).sum()
+        sides = np.stack([below, above], axis=1) / total
+        best = (sides.prod(axis=2) / sides.sum(axis=2).clip(min=1e-300)).sum(axis=1).round(12).argmin()
+        error = round(float(sides[best].min(axis=1).sum()), 12)
+        if error < 0.5:
+            say = self._settings.rate * log((1 - error) / error) if error else 1.0
+            votes = np.where(sides[best, :, 1] > sides[best, :, 0], say, -say)
+            self.trees.append(Tree().deepened(feature[best], last_bin[best], votes))
+        if not 0 < error < 0.5 or len(self.trees) == self._settings.n_stumps:
+            self.growing = []
+        else:
+            # The stump changes the total weight by a known factor, which is undone to keep the sums precise.
+            self.weights *= self.capacity / total / ((1 - error) * np.exp(-say / 2) + error * np.exp(say / 2))
+
+    def ensemble(self) -> StumpEnsemble:
+        tests = [(int(tree.features[1]), tree.thresholds[1]) for tree in self.trees]
+        votes = (tree.leaves.tolist() for tree in self.trees)
+        return StumpEnsemble.of([Stump(at[0], float(self.binning.limits[at]), *own) for at, own in zip(tests, votes)])

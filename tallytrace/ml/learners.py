@@ -5,19 +5,20 @@ Any MLlib classifier fits that shape, so other models can be compared by passing
 """
 
 from collections.abc import Callable
+from dataclasses import replace
+from inspect import isfunction
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.sql import functions as F
 
 from tallytrace.functions.draws import draw_uniform
 from tallytrace.ml.adaboost import AdaBoost
+from tallytrace.ml.boosting import GradientBoosting
 from tallytrace.ml.training_set import TrainingSet, deal_out
 
 Learner = Callable[[TrainingSet], Transformer]
@@ -25,6 +26,14 @@ Learner = Callable[[TrainingSet], Transformer]
 # How many false alarms cost as much as one missed fraud.
 MISSED_FRAUD_COST = 1220.0
 
+gradient_boosting = GradientBoosting(n_trees=200, depth=5)
+# The primary model, for which a missed fraud costs far more than a false alarm.
+cost_sensitive_boosting = GradientBoosting(n_trees=300, depth=6, fraud_weight=MISSED_FRAUD_COST)
+balanced_boosting = replace(cost_sensitive_boosting, fraud_weight=None)
+# The primary model as it is refitted on all documents, where oversampling alone does the balancing.
+unweighted_boosting = replace(cost_sensitive_boosting, fraud_weight=1.0)
+adaboost = AdaBoost(n_stumps=200, rate=0.1)
+
 
 def logistic_regression(training: TrainingSet) -> Transformer:
     """The linear baseline. It minimises the summed log loss plus half the squared coefficients."""
@@ -48,31 +57,6 @@ def random_forest(training: TrainingSet) -> Transformer:
     return model.fit(deal_out(training.with_balanced_weights(), 4 * training.n_rows))
 
 
-def gradient_boosting(training: TrainingSet) -> Transformer:
-    """Boosted trees without class weights."""
-    return _boosted_trees(training, n_trees=200, depth=5, fraud_weight=1.0)
-
-
-def cost_sensitive_boosting(training: TrainingSet, fraud_weight: float = MISSED_FRAUD_COST) -> Transformer:
-    """The primary model: boosted trees for which a missed fraud costs far more than a false alarm."""
-    return _boosted_trees(training, n_trees=300, depth=6, fraud_weight=fraud_weight)
-
-
-def balanced_boosting(training: TrainingSet) -> Transformer:
-    """The same trees, with fraud weighted by the ratio of the classes."""
-    return cost_sensitive_boosting(training, training.n_clean / training.n_fraud)
-
-
-def unweighted_boosting(training: TrainingSet) -> Transformer:
-    """The primary model as it is refitted on all documents, where oversampling alone does the balancing."""
-    return cost_sensitive_boosting(training, 1.0)
-
-
-def adaboost(training: TrainingSet) -> Transformer:
-    """One-split trees, each fitted with more weight on the rows that earlier ones got wrong."""
-    return AdaBoost(n_stumps=200, rate=0.1).fit(training.rows)
-
-
 def mlp(training: TrainingSet, max_iterations: int = 500, patience: int = 10, tolerance: float = 1e-4) -> Transformer:
     """A perceptron with hidden layers of 64 and 32 units, which stops early on a reserved tenth of the rows.
 
@@ -95,13 +79,6 @@ def mlp(training: TrainingSet, max_iterations: int = 500, patience: int = 10, to
     return best
 
 
-def _boosted_trees(training: TrainingSet, n_trees: int, depth: int, fraud_weight: float) -> Transformer:
-    weight = F.when(F.col("label") == 1, fraud_weight).otherwise(1.0).alias("weight")
-    model = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.1, weightCol="weight", seed=training.seed)
-    # Every level of every tree is a job that ships the rows' lineage with its tasks, so that is kept short.
-    return model.setCheckpointInterval(5).fit(training.rows.select("label", "features", weight).checkpoint())
-
-
 LEARNERS: dict[str, Learner] = {
     "logistic_regression": logistic_regression,
     "decision_tree": decision_tree,
@@ -112,3 +89,8 @@ LEARNERS: dict[str, Learner] = {
     "adaboost": adaboost,
     "mlp": mlp,
 }
+
+
+def describe(learner: Learner) -> str:
+    """What tells a learner from others between two runs: a function's full name, or an object's settings."""
+    return f"{learner.__module__}.{learner.__qualname__}" if isfunction(learner) else repr(learner)

@@ -1,8 +1,11 @@
-"""Fitting, scoring, saving and cross-validating fraud models."""
+"""Fitting, scoring and saving fraud models."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,11 +15,10 @@ from pyspark.sql import functions as F
 from tallytrace.config import SEED
 from tallytrace.distributed.concurrency import run_together
 from tallytrace.distributed.filesystem import output_path
-from tallytrace.distributed.scratch import materialize
 from tallytrace.ml.adaboost import StumpEnsemble
 from tallytrace.ml.learners import Learner
-from tallytrace.ml.matrix import N_FOLDS, Scaling, with_folds
-from tallytrace.ml.training_set import TrainingSet, training_set
+from tallytrace.ml.matrix import Scaling, with_folds
+from tallytrace.ml.training_set import SharingLearner, TrainingSet, training_set
 from tallytrace.operators.features import MODEL_FEATURES
 
 ALERT_THRESHOLD = 0.5
@@ -39,7 +41,7 @@ class FraudModel:
     @classmethod
     def fit(cls, training: TrainingSet, learner: Learner) -> "FraudModel":
         """Fit ``learner``. With one class there is nothing to learn, and every score is that class."""
-        if training.n_clean and training.n_fraud:
+        if training.has_both_classes:
             return cls(training.scaling, learner(training))
         return cls(training.scaling, StumpEnsemble.certain_of(int(training.n_fraud > 0)))
 
@@ -66,27 +68,40 @@ def with_holdout(matrix: DataFrame, seed: int = SEED) -> DataFrame:
     return with_folds(matrix, seed=seed).withColumn("held_out", F.col("fold") == 1).drop("fold")
 
 
-def cross_validate(
-    matrix: DataFrame, learners: Mapping[str, Learner], n_folds: int = N_FOLDS, seed: int = SEED
-) -> DataFrame:
-    """Score each document once per learner, by the model that didn't see its fold.
+class TrainingJob(NamedTuple):
+    """A model to train on ``matrix``, and what to do with it once it is there."""
 
-    Oversampling and scaling see the training folds only, and are done once per fold for all learners.
-    The fits run side by side, since each leaves the cluster idle between its many short jobs.
-    """
-    spark = matrix.sparkSession
-    folded = with_folds(matrix, n_folds, seed)
+    matrix: DataFrame
+    learner: Learner
+    use: Callable[[FraudModel], object]
 
-    def predict(training: TrainingSet, fold: int, name: str) -> DataFrame:
-        scored = FraudModel.fit(training, learners[name]).score(folded.where(F.col("fold") == fold))
-        return materialize(scored.withColumn("model_name", F.lit(name)))
 
-    def predict_fold(fold: int) -> list[DataFrame]:
-        with training_set(folded.where(F.col("fold") != fold), seed) as training:
-            return run_together(spark, [partial(predict, training, fold, name) for name in learners], at_once=3)
+def train_all(jobs: Sequence[TrainingJob], seed: int = SEED) -> None:
+    """Do what ``FraudModel.train`` does for each job, but share the work.
 
-    by_fold = run_together(spark, [partial(predict_fold, fold) for fold in range(1, n_folds + 1)])
-    return reduce(DataFrame.unionByName, (predictions for fold in by_fold for predictions in fold))
+    Jobs on the same DataFrame share its oversampling and scaling, and all fits of one kind of ``SharingLearner``
+    share their passes. Those take longest and start first; the others fill the cluster between their short jobs.
+    """
+    if not jobs:
+        return
+    spark, matrices = jobs[0].matrix.sparkSession, list(dict.fromkeys(job.matrix for job in jobs))
+
+    def fit_alone(job: TrainingJob) -> None:
+        job.use(FraudModel.fit(prepared[job.matrix], job.learner))
+
+    def fit_together(kind: type[SharingLearner], group: list[TrainingJob]) -> None:
+        with closing(kind.fit_together([(job.learner, prepared[job.matrix]) for job in group])) as fitted:
+            for index, classifier in fitted:
+                group[index].use(FraudModel(prepared[group[index].matrix].scaling, classifier))
+
+    with ExitStack() as stack:
+        opening = [partial(stack.enter_context, training_set(matrix, seed)) for matrix in matrices]
+        prepared, groups, singles = dict(zip(matrices, run_together(spark, opening))), defaultdict(list), []
+        for job in jobs:
+            shares = isinstance(job.learner, SharingLearner) and prepared[job.matrix].has_both_classes
+            (groups[type(job.learner)] if shares else singles).append(job)
+        shared = [partial(fit_together, *group) for group in groups.items()]
+        run_together(spark, [*shared, *(partial(fit_alone, job) for job in singles)])
 
 
 def importance_table(spark: SparkSession, model: Transformer, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:

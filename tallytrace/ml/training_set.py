@@ -1,10 +1,13 @@
 """Training rows, oversampled, scaled and laid out for the learners."""
 
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
+from typing import Self
 
+from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +45,11 @@ class TrainingSet:
         """The number of rows, synthetic ones included."""
         return self.n_clean + self.n_fraud
 
+    @property
+    def has_both_classes(self) -> bool:
+        """Whether there is anything to learn."""
+        return bool(self.n_clean and self.n_fraud)
+
     @property
     def n_features(self) -> int:
         """The length of the feature vectors."""
@@ -53,6 +61,19 @@ class TrainingSet:
         return self.rows.withColumn("weight", self.n_rows / 2 / class_size)
 
 
+class SharingLearner(ABC):
+    """A learner whose fits, on any training sets and with any settings, can share their passes over the rows."""
+
+    @classmethod
+    @abstractmethod
+    def fit_together(cls, jobs: Sequence[tuple[Self, TrainingSet]]) -> Iterator[tuple[int, Transformer]]:
+        """The index and the classifier of each job, as soon as it is fitted."""
+
+    def __call__(self, training: TrainingSet) -> Transformer:
+        ((_, classifier),) = self.fit_together([(self, training)])
+        return classifier
+
+
 @contextmanager
 def training_set(matrix: DataFrame, seed: int = SEED) -> Iterator[TrainingSet]:
     """Oversample and scale ``matrix``, and keep the result cached while the context is open."""

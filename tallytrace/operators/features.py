@@ -29,7 +29,8 @@ GRAPH_FEATURES = (
     *ZSCORE_FEATURES,
     "amount_anomaly_score",
 )
-MODEL_FEATURES = ("total_amount", "line_count", *GRAPH_FEATURES)
+OWN_FEATURES = ("total_amount", "line_count")
+MODEL_FEATURES = (*OWN_FEATURES, *GRAPH_FEATURES)
 
 # The measures that enter a score relative to their greatest value in the whole ledger.
 PEAK_MEASURES = ("lapping_pair_count", *density.HORIZONS)

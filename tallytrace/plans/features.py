@@ -13,6 +13,7 @@ from tallytrace.sources.csv_files import write_csvs
 
 LEDGER_FEATURES = "ledger_features"
 EXTRACT_FEATURES = "extract_features"
+FEATURE_TABLE = "graph_features"
 
 
 def build_feature_table(
@@ -40,7 +41,7 @@ def export_features(
     """
     measured = features.measure_documents(graph, limits)
     table = features.feature_table(measured, limits)
-    outputs = {"graph_features": table, "reports/detectors": findings.detector_summary(measured)}
+    outputs = {FEATURE_TABLE: table, "reports/detectors": findings.detector_summary(measured)}
     if labelled:
         outputs["fraud_features"] = fraud_subset(table)
         outputs["reports/classes"] = findings.class_distribution(table)

@@ -9,9 +9,10 @@ from tallytrace.distributed.scratch import materialize, new_folder
 from tallytrace.ml.matrix import feature_matrix
 from tallytrace.operators import extract
 from tallytrace.operators.cleaning import clean_daily_lines, standardize
-from tallytrace.operators.features import features_of
+from tallytrace.operators.features import MODEL_FEATURES, features_of
 from tallytrace.operators.graph import DocumentGraph, vendor_postings
 from tallytrace.schema import VENDOR_EDGE_TYPES
+from tallytrace.sources.feature_files import FeatureTable, read_feature_table
 from tallytrace.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -37,9 +38,16 @@ def ledger_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_postings(ledger_graph(spark, data_dir))
 
 
-def ledger_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model matrix of the labelled ledger."""
-    return feature_matrix(features_of(ledger_graph(spark, data_dir)))
+def ledger_features(spark: SparkSession, data_dir: str, features: str | None = None) -> FeatureTable:
+    """The feature table that is stored at the path ``features``, or else that of the labelled ledger."""
+    if features:
+        return read_feature_table(spark, features)
+    return FeatureTable(features_of(ledger_graph(spark, data_dir)), list(MODEL_FEATURES))
+
+
+def ledger_matrix(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
+    """The model matrix of ``ledger_features``."""
+    return feature_matrix(*ledger_features(spark, data_dir, features))
 
 
 def extracted_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
-"""Jobs that prepare training data, train fraud models and apply them."""
+"""Jobs that prepare training data, train fraud models and apply them.
+
+Given the path of a stored feature table as ``features``, a job learns from that and doesn't read the ledger.
+"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +15,24 @@ from tallytrace.distributed.scratch import materialize
 from tallytrace.ml import explanations, learners, metrics
 from tallytrace.ml.learners import Learner
 from tallytrace.ml.matrix import Scaling, feature_matrix, feature_vector, with_folds
-from tallytrace.ml.models import FraudModel, cross_validate, importance_table, with_holdout
+from tallytrace.ml.models import FraudModel, importance_table, with_holdout
 from tallytrace.ml.neighbours import nearest_neighbours
 from tallytrace.ml.oversampling import oversample
+from tallytrace.ml.validation import cross_validate
 from tallytrace.operators.cleaning import fraud_subset
 from tallytrace.operators.extract import clean_extract
 from tallytrace.operators.features import features_of
 from tallytrace.operators.graph import DocumentGraph
 from tallytrace.plans.formatting import document_nodes
 from tallytrace.plans.injection import write_labelled_extract
-from tallytrace.plans.inputs import extract_graph, ledger_graph, ledger_matrix, ledger_postings, output_folder
+from tallytrace.plans.inputs import (
+    extract_graph,
+    ledger_features,
+    ledger_graph,
+    ledger_matrix,
+    ledger_postings,
+    output_folder,
+)
 from tallytrace.sources.csv_files import write_csv
 
 log = logging.getLogger(__name__)
@@ -51,55 +63,58 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
     return scaling.apply(matrix)
 
 
-def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_logistic_regression(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Train the linear baseline without the first fold, and score every document."""
-    return _fit_and_score(spark, data_dir, learners.logistic_regression)
+    return _fit_and_score(ledger_matrix(spark, data_dir, features), learners.logistic_regression)
 
 
-def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_decision_tree(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Train a single decision tree without the first fold, and score every document."""
-    return _fit_and_score(spark, data_dir, learners.decision_tree)
+    return _fit_and_score(ledger_matrix(spark, data_dir, features), learners.decision_tree)
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_random_forest(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Train a random forest without the first fold, and score every document."""
-    return _fit_and_score(spark, data_dir, learners.random_forest)
+    return _fit_and_score(ledger_matrix(spark, data_dir, features), learners.random_forest)
 
 
-def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_gradient_boosting(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Train gradient-boosted trees without the first fold, and score every document."""
-    return _fit_and_score(spark, data_dir, learners.gradient_boosting)
+    return _fit_and_score(ledger_matrix(spark, data_dir, features), learners.gradient_boosting)
 
 
-def fit_cost_sensitive_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_cost_sensitive_boosting(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Train the primary model, for which missed fraud is costly, without the first fold, and score all."""
-    return _fit_and_score(spark, data_dir, learners.cost_sensitive_boosting)
+    return _fit_and_score(ledger_matrix(spark, data_dir, features), learners.cost_sensitive_boosting)
 
 
-def fit_balanced_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_balanced_boosting(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Train boosted trees weighted by the class ratio without the first fold, and score every document."""
-    return _fit_and_score(spark, data_dir, learners.balanced_boosting)
+    return _fit_and_score(ledger_matrix(spark, data_dir, features), learners.balanced_boosting)
 
 
-def fit_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_adaboost(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Train adaptively boosted stumps without the first fold, and score every document."""
-    return _fit_and_score(spark, data_dir, learners.adaboost)
+    return _fit_and_score(ledger_matrix(spark, data_dir, features), learners.adaboost)
 
 
-def fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_mlp(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Train a small neural network without the first fold, and score every document."""
-    return _fit_and_score(spark, data_dir, learners.mlp)
+    return _fit_and_score(ledger_matrix(spark, data_dir, features), learners.mlp)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, features: str | None = None
+) -> DataFrame:
     """Refit the primary model on all documents, and write the features in order of their contribution."""
-    return export_importances(ledger_matrix(spark, data_dir), output_folder(spark, output_dir, "feature_importance"))
+    table = ledger_features(spark, data_dir, features)
+    model = FraudModel.train(feature_matrix(*table), learners.unweighted_boosting)
+    return export_importances(spark, model, table.features, output_folder(spark, output_dir, "feature_importance"))
 
 
-def export_importances(matrix: DataFrame, folder: str) -> DataFrame:
-    """Refit the primary model on ``matrix``, write all importances to ``folder`` and log the top 15."""
-    model = FraudModel.train(matrix, learners.unweighted_boosting)
-    written = write_csv(importance_table(matrix.sparkSession, model.classifier), folder, IMPORTANCES)
+def export_importances(spark: SparkSession, model: FraudModel, names: Sequence[str], folder: str) -> DataFrame:
+    """Write the importances of all features of a tree model to ``folder``, and log the top 15."""
+    written = write_csv(importance_table(spark, model.classifier, names), folder, IMPORTANCES)
     log.info("Top features: %s", ", ".join(f"{row.feature} {row.importance:.4f}" for row in written.head(15)))
     return written
 
@@ -155,6 +170,6 @@ def score_extract_documents(spark: SparkSession, data_dir: str, output_dir: str
     return ranked.withColumn("rank", F.col("rank") + 1)
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
-    matrix = with_holdout(ledger_matrix(spark, data_dir))
+def _fit_and_score(matrix: DataFrame, learner: Learner) -> DataFrame:
+    matrix = with_holdout(matrix)
     return FraudModel.train(matrix.where("NOT held_out"), learner).score(matrix)

@@ -46,3 +46,8 @@ def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | s
     """Read an output of ``write_csv``. A header or value that contradicts ``schema`` is an error."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(f"{folder}/{name}")
+
+
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files that share one header, with a text column for each of its names. Lines may end in CRLF."""
+    return spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)

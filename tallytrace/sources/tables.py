@@ -61,12 +61,17 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<data_dir>/<name>.parquet``, which must exist as one file or a folder of them."""
     path = f"{data_dir}/{name}.parquet"
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"The table {name!r} is missing: nothing found at {path}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return path
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan the table ``name`` of a data folder."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:

@@ -8,7 +8,7 @@ import pytest
 
 from tallytrace.__main__ import main
 from tallytrace.ml import learners
-from tallytrace.ml.adaboost import StumpEnsemble
+from tallytrace.ml.boosting import GradientBoosting
 from tallytrace.plans import audit
 from tallytrace.plans.catalog import all_jobs
 from tallytrace.sources.tables import read_table
@@ -51,19 +51,40 @@ def test_a_stopped_audit_resumes_and_its_report_agrees_with_its_files(spark, sma
     assert json.loads(written) == report.asDict()
 
 
-def test_the_audit_and_the_comparison_default_to_all_eight_models(spark, tmp_path, monkeypatch):
-    for name in learners.LEARNERS:
-        monkeypatch.setitem(learners.LEARNERS, name, lambda _: StumpEnsemble.certain_of(1))
-    monkeypatch.setattr(learners, "unweighted_boosting", learners.decision_tree)
-    lines = [line(str(n), n, str(n), label="Kickback" if n % 2 else None) for n in range(20)]
+def labelled_lines(size):
+    """Every other document is fraud, and has a larger amount."""
+    return [line(str(n), 7 * n, str(n + n % 2 * 500), label="Kickback" if n % 2 else None) for n in range(size)]
+
+
+def test_the_audit_compares_all_eight_models_at_their_full_size(spark, tmp_path):
+    lines = labelled_lines(100)
     (report,) = audit.audit_ledger(spark, write_tables(tmp_path / "in", ledger_lines=lines), str(tmp_path)).collect()
 
-    assert report.models_compared == 8
-    assert [row["model_name"] for row in written_records(tmp_path / "model_comparison")] == sorted(LEAST_AREAS)
+    areas = {row["model_name"]: float(row["auc_roc_mean"]) for row in written_records(tmp_path / "model_comparison")}
+    assert areas.keys() == LEAST_AREAS.keys() and min(areas.values()) > 0.9
+    assert (report.models_compared, report.best_f1, report.top_5_features[0]) == (8, 1, "total_amount")
     assert read_table(spark, str(tmp_path), "held_out_scores").count() == 8 * len(lines)
     assert inspect.signature(audit.benchmark_models).parameters["learners"].default is learners.LEARNERS
 
 
+def test_a_grown_ledger_or_another_learner_gives_a_new_report(spark, tmp_path, monkeypatch):
+    def report(**models):
+        return audit.audit_ledger(spark, str(tmp_path / "in"), str(tmp_path), models).first()
+
+    def outputs(*names):
+        return {path: path.stat().st_mtime_ns for name in names for path in (tmp_path / name).rglob("*")}
+
+    monkeypatch.setattr(audit, "unweighted_boosting", GradientBoosting(2, 2))
+    write_tables(tmp_path / "in", ledger_lines=labelled_lines(20))
+    assert report(short=GradientBoosting(2, 2)).total_documents == 20
+    write_tables(tmp_path / "in", ledger_lines=labelled_lines(30))
+    assert report(short=GradientBoosting(2, 2)).total_documents == 30
+
+    before = outputs("ledger_import", "model_matrix.parquet", "feature_importance", "fits")
+    assert report(short=GradientBoosting(2, 2), long=GradientBoosting(3, 2)).models_compared == 2
+    assert before.items() <= outputs(".").items() and len(list((tmp_path / "fits").iterdir())) == 15
+
+
 def test_the_command_line_passes_thresholds_and_stores_the_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallytrace.__main__.build_session", lambda master: spark)
     data_dir = write_tables(tmp_path / "in", ledger_lines=[line(str(n), 10 * n) for n in range(4)])
