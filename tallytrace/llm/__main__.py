@@ -18,6 +18,9 @@ JOBS = (
     jobs.token_lengths,
     jobs.byte_pair_digests,
     jobs.token_file_index,
+    jobs.similar_embeddings,
+    jobs.token_alignments,
+    jobs.ranked_documents,
 )
 
 
@@ -28,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for job in JOBS:
         command = commands.add_parser(job.__name__, help=inspect.getdoc(job))
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder that holds documents.parquet")
+        command.add_argument("data_dir", help="folder that holds documents.parquet and the other tables")
         command.add_argument("--output", help="new Parquet folder for the result")
         command.add_argument("--master", help="Spark master, such as local[8]; spark-submit sets its own")
         if "output_dir" in inspect.signature(job).parameters:

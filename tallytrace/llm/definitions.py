@@ -46,3 +46,33 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base
        NOT rule_failed AND coalesce(host_failure_rate <= 0.5, true) AS kept, rule_failed, host_failure_rate
 FROM checked LEFT JOIN rates USING (host)
 """
+
+RANKED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, * FROM (SELECT DISTINCT item_id AS id, text FROM benchmark)
+    UNION ALL SELECT false, doc_id, text FROM documents
+), counts AS (
+    SELECT is_item, id, term, count(*) AS times
+    FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM texts
+    ) GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, times AS tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(times) OVER (PARTITION BY id) AS length
+    FROM counts WHERE NOT is_item
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), scores AS (
+    SELECT asked.id AS item_id, doc_id, sum(
+        asked.times * floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * length * n_documents // n_terms)))
+    )::BIGINT AS score
+    FROM counts asked JOIN postings USING (term), corpus WHERE asked.is_item GROUP BY asked.id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -1,12 +1,15 @@
-"""Ready-made corpus jobs. Each applies one operator to the whole table ``documents.parquet`` of a data folder."""
+"""Ready-made corpus jobs. Each applies one operator to whole Parquet tables of a data folder, mostly ``documents``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.distributed.scratch import scratch_path
+from tallytrace.llm.alignment import TokenAligner
 from tallytrace.llm.byte_bpe import BytePairCodec
 from tallytrace.llm.documents import store, vocabulary_file
+from tallytrace.llm.embedding_dedup import near_duplicate_vectors
 from tallytrace.llm.exact_dedup import ExactDeduplicator
+from tallytrace.llm.lexical_search import InvertedIndex
 from tallytrace.llm.line_dedup import remove_similar_lines
 from tallytrace.llm.mixing import cycled_weights, plan_mix
 from tallytrace.llm.pseudo_likelihood import MaskedModel
@@ -17,6 +20,7 @@ from tallytrace.llm.token_counts import count_tokens
 from tallytrace.llm.token_files import read_token_files, write_token_files
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 MERGE_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 TOKEN_LIMIT = 512
@@ -113,3 +117,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = plan_mix(documents, cycled_weights(documents, SOURCE_WEIGHTS), [MIX_BUDGET], MAX_REPEATS)
     target, taken = F.col("targets")[0], F.col("copies")[0] * F.col("size")
     return planned.select("doc_id", "size", "source_size", target.alias("target"), taken.alias("taken"), "source")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of the table ``embeddings`` that share a label and point nearly the same way."""
+    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizations of every document, and measure how usual its linked ids are in the corpus."""
+    aligner = TokenAligner(vocabulary_file(TOKENIZER, tokenizer_dir), vocabulary_file(PIECE_MODEL, tokenizer_dir))
+    sizes = ("n_a", "n_b", "n_groups")
+    aligned = aligner.align(read_documents(spark, data_dir).select("doc_id", "text"), [*sizes, "groups", "links"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = store(aligned.select("doc_id", *sizes, digest, "links"))
+    supported = aligner.with_support(aligned, aligner.link_counts(aligned))
+    return supported.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each item of the table ``benchmark`` best, by BM25."""
+    index = InvertedIndex.build(read_documents(spark, data_dir))
+    return index.search(spark.read.parquet(f"{data_dir}/benchmark.parquet"))

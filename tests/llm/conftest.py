@@ -2,7 +2,17 @@
 
 import pytest
 
-from tallytrace.llm import components, line_dedup, mixing, sieve, simhash, token_files
+from tallytrace.llm import (
+    alignment,
+    components,
+    lexical_search,
+    line_dedup,
+    mixing,
+    sieve,
+    simhash,
+    token_files,
+    vector_graph,
+)
 from tallytrace.session import session_settings
 
 
@@ -10,7 +20,11 @@ from tallytrace.session import session_settings
 def tiny_pieces(spark, monkeypatch):
     """No automatic broadcasts, short Arrow batches, and tiny blocks, cells, chunks and filters."""
     for module, name, size in [
+        (alignment, "ENCODING_BYTES", 3000),
+        (alignment, "ALIGNING_BYTES", 200),
         (components, "UNION_BYTES", 2000),
+        (lexical_search, "SEGMENT_BYTES", 3000),
+        (lexical_search, "QUERIES_PER_BLOCK", 4),
         (line_dedup, "ENTRIES_PER_SHARD", 500),
         (line_dedup, "LINES_PER_CHUNK", 4),
         (mixing, "BUCKET_BITS", 5),
@@ -18,6 +32,8 @@ def tiny_pieces(spark, monkeypatch):
         (simhash, "USUAL_CELL_VARIANTS", 20_000),
         (simhash, "MAX_CELL_VARIANTS", 40_000),
         (token_files, "PAYLOAD_BYTES", 300),
+        (vector_graph, "POINTS_PER_SHARD", 150),
+        (vector_graph, "VISITORS_PER_TASK", 100),
     ]:
         monkeypatch.setattr(module, name, size)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}

@@ -88,6 +88,8 @@ def sql_result(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         documents = database.read_parquet(str(path / "*.parquet" if path.is_dir() else path))
         documents.select(*SCHEMA.names).create_view("documents")
+        if (items := path.with_name("benchmark.parquet")).exists():
+            database.read_parquet(str(items)).create_view("benchmark")
         return pa.table(database.sql(sql))
 
 
