@@ -2,6 +2,7 @@
 
 import re
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +13,51 @@ _WRITTEN_BY_SPARK = re.compile(r"part-\d+.*|_.*|\..*\.crc|\w+=.*|metadata|stages
 _GLOB_CHARACTER = re.compile(r"[][*?{}\\]")
 
 
+class File(NamedTuple):
+    """A file's ``size`` is in bytes, and the time at which it was ``modified`` in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_plainly(spark: SparkSession, path: str):
+    """The local file system hides or refuses some names for the sake of its checksum files; this one doesn't."""
+    system, location = _locate(spark, path)
+    return system.getRawFileSystem() if "getRawFileSystem" in dir(system) else system, location
+
+
+def literal(path: str) -> str:
+    """A pattern that matches just ``path``."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, path: str) -> list[File]:
+    """The file at ``path``, or all files directly in that folder, whatever their names."""
+    system, location = _locate_plainly(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"Nothing found at {path}")
+    found = (entry for entry in system.listStatus(location) if entry.isFile())
+    return [File(entry.getPath().toString(), entry.getLen(), entry.getModificationTime()) for entry in found]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file's bytes into a new one."""
+    (source_system, origin), (target_system, copy) = _locate_plainly(spark, source), _locate(spark, target)
+    with closing(source_system.open(origin)) as reader, closing(target_system.create(copy, False)) as writer:
+        reader.transferTo(writer)
+
+
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The names of all that the folder ``path`` holds; none if it doesn't exist."""
     system, location = _locate(spark, path)
@@ -66,8 +107,7 @@ def is_done(spark: SparkSession, folder: str) -> bool:
 def done_folders(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
     """The names of the folders in ``parent`` that match ``pattern`` and are marked done; none if it doesn't exist."""
     system, location = _locate(spark, parent)
-    literal = _GLOB_CHARACTER.sub(r"\\\g<0>", location.toString())
-    markers = system.globStatus(_locate(spark, f"{literal}/{pattern}/{DONE_MARKER}")[1])
+    markers = system.globStatus(_locate(spark, f"{literal(location.toString())}/{pattern}/{DONE_MARKER}")[1])
     return [marker.getPath().getParent().getName() for marker in markers or []]
 
 

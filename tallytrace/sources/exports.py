@@ -1,15 +1,46 @@
-"""Ledger exports on disk: CSV files of any size and layout, each of which is one run."""
+"""Ledger exports on disk: CSV files of any size and layout, each of which is one run, and their annotations."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallytrace.distributed.filesystem import File, list_files
+from tallytrace.distributed.joins import lookup_join
 from tallytrace.distributed.ordering import with_position
 from tallytrace.distributed.scratch import materialize
 from tallytrace.schema import LEDGER_FIELDS
-from tallytrace.sources.csv_records import read_csv_records
-from tallytrace.sources.landing import match_ledger_headers
+from tallytrace.sources.csv_files import read_csv, write_csv
+from tallytrace.sources.csv_folder import measure_files, read_records
+from tallytrace.sources.landing import DICTIONARY_FILE, EXPLANATION_COLUMNS, EXPLANATION_MARK, named_fields, with_layout
+from tallytrace.sources.tables import SCHEMAS, write_table
+
+QUARANTINED_TABLES = ("ledger_lines", "fraud_explanations")
+
+_LISTING = pa.schema({"file_name": pa.string(), "kind": pa.string(), "size_bytes": pa.int64()})
+
+
+def kind_of(file: File) -> str:
+    """``dictionary``, ``explanation``, ``data`` or ``ignored``, by the file's name; case matters."""
+    if file.name == DICTIONARY_FILE:
+        return "dictionary"
+    if not file.name.endswith(".csv"):
+        return "ignored"
+    return "explanation" if EXPLANATION_MARK in file.name else "data"
+
+
+def listing(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+    """The ``file_name``, ``kind`` and ``size_bytes`` of each file, without opening any."""
+    columns = [[file.name for file in files], list(map(kind_of, files)), [file.size for file in files]]
+    return spark.createDataFrame(pa.table(columns, schema=_LISTING))
+
+
+def catalog_files(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+    """What ``landing.catalog`` gives, for files on disk: sizes from their metadata, and shapes from a streamed scan."""
+    listed = _of_kind(files, "data", "explanation")
+    shapes = listing(spark, listed).join(measure_files(spark, listed), "file_name", "left").fillna(0)
+    return shapes.select("file_name", "kind", (F.col("size_bytes") / 2**20).alias("size_mb"), "n_rows", "n_cols")
 
 
 def read_ledger_csv(spark: SparkSession, paths: Sequence[str], keep_broken: bool = False) -> DataFrame:
@@ -19,9 +50,55 @@ def read_ledger_csv(spark: SparkSession, paths: Sequence[str], keep_broken: bool
     own header, and absent ones are null. A record with too many fields or an unclosed quote is left out. With
     ``keep_broken`` it stays, and all lines get their ``record_no`` and, if broken, their ``broken_record``.
     """
-    matched = materialize(match_ledger_headers(read_csv_records(spark, paths)))
-    numbered = with_position(matched, ["source_file", "record_no"], "row_id")
-    columns = ["row_id", "source_file", *(field.raw for field in LEDGER_FIELDS)]
-    if keep_broken:
-        return numbered.select(*columns, "record_no", "broken_record")
-    return numbered.where(F.col("broken_record").isNull()).select(*columns)
+    lines = read_lines(spark, [file for path in paths for file in list_files(spark, path)])
+    return lines if keep_broken else accepted(lines).drop("record_no", "broken_record")
+
+
+def read_lines(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+    """The raw lines of the data files, broken ones too, with their ``record_no`` and ``broken_record``."""
+    data, columns = _of_kind(files, "data"), {field.header: field.raw for field in LEDGER_FIELDS}
+    if len({file.name for file in data}) < len(data):
+        raise ValueError("Two ledger files have the same name, so their runs can't be told apart")
+    numbered = with_position(_by_header(spark, data, columns), ["source_file", "record_no"], "row_id")
+    return numbered.select("row_id", "source_file", *columns.values(), "record_no", "broken_record")
+
+
+def store_lines(lines: DataFrame, folder: str) -> None:
+    """Store a result of ``read_lines`` as the table ``ledger_lines`` and its quarantine."""
+    write_table(accepted(lines).withColumn("received_at", F.current_timestamp()), folder, "ledger_lines")
+    _set_aside(lines, folder, "ledger_lines")
+
+
+def store_annotations(spark: SparkSession, files: Sequence[File], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store ``column_information``, and ``fraud_explanations`` with its quarantine. Returns the records of both."""
+    dictionary = read_records(spark, _of_kind(files, "dictionary")).withColumnRenamed("fields", "cells")
+    explanations = _by_header(spark, _of_kind(files, "explanation"), EXPLANATION_COLUMNS)
+    write_table(dictionary.withColumnRenamed("record_no", "row_no"), folder, "column_information")
+    write_table(accepted(explanations).withColumnRenamed("source_file", "expls_file"), folder, "fraud_explanations")
+    _set_aside(explanations, folder, "fraud_explanations")
+    return dictionary, accepted(explanations)
+
+
+def read_quarantine(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The file, number and text of the records that were kept out of a table in ``folder``."""
+    return read_csv(spark, folder, f"quarantine_{table}", SCHEMAS["quarantine"])
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The records that aren't broken."""
+    return records.where(F.col("broken_record").isNull())
+
+
+def _of_kind(files: Sequence[File], *kinds: str) -> list[File]:
+    return [file for file in files if kind_of(file) in kinds]
+
+
+def _by_header(spark: SparkSession, files: Sequence[File], columns: Mapping[str, str]) -> DataFrame:
+    records, is_header = read_records(spark, files), F.col("record_no") == 0
+    layouts = with_layout(records.where(is_header), F.col("fields"), columns).select("file_name", "width", "slots")
+    return materialize(named_fields(lookup_join(records.where(~is_header), layouts, ["file_name"]), columns))
+
+
+def _set_aside(records: DataFrame, folder: str, table: str) -> None:
+    broken = records.select("source_file", "record_no", "broken_record").dropna(subset="broken_record")
+    write_csv(broken, folder, f"quarantine_{table}")

@@ -1,19 +1,16 @@
-"""A landing folder of ledger CSV files in which every file has its own layout.
+"""Landed ledger CSV files, each with its own layout, that are held as rows of ``(file_name, file_text)``.
 
-Spark's CSV reader applies one header to all files of a scan, so it would need a scan per layout.
-Here files are rows of ``(file_name, file_text)``, and one plan splits them all with built-in
-regular expressions, matching each file's columns by its own header. Files on disk may be too
-large to be one value each; their records come from ``tallytrace.sources.csv_records``.
+Spark's CSV reader takes no text that holds several records, so one plan splits them with built-in regular
+expressions. Files on disk are read by ``tallytrace.sources.exports``, which matches their headers in the same way.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytrace.distributed.joins import lookup_join, spread
+from tallytrace.distributed.joins import spread
 from tallytrace.schema import LEDGER_FIELDS
-from tallytrace.sources.csv_records import QUOTED_TEXT
 
 DICTIONARY_FILE = "column_information.csv"
 EXPLANATION_MARK = "_expls"
@@ -32,23 +29,15 @@ EXPLANATION_COLUMNS = {
 }
 
 # Possessive repeats never backtrack, so long fields take linear time and no stack.
-_FIELD_IN_FILE = rf'(?:"{QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD_IN_FILE = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
-_FIELD_AND_COMMA = rf'\G((?:"{QUOTED_TEXT}")?+[^,]*+),'
+_FIELD_AND_COMMA = rf'\G((?:"{_QUOTED_TEXT}")?+[^,]*+),'
 # A field that lacks its closing quote runs to the end of the file, or into a field of a later line.
-_CLOSED_FIELD = rf'(?:"{QUOTED_TEXT}"(?![^,])|(?:"(?:[^"\n]++|"")*+"|(?!"))[^,]*+)'
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"(?![^,])|(?:"(?:[^"\n]++|"")*+"|(?!"))[^,]*+)'
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``(file_name, file_text)`` for each file in ``folder``; none may exceed 2 GB."""
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS file_text")
-    )
-
-
 def catalog(files: DataFrame) -> DataFrame:
     """Kind, size and shape of every CSV file but the column dictionary."""
     records = F.col("records")
@@ -76,27 +65,12 @@ def ledger_records(files: DataFrame) -> DataFrame:
     records = (
         files.where(_is_listed() & ~_is_explanation())
         .select("file_name", _split_records().alias("records"))
-        .transform(_with_layout, F.get("records", 0), columns)
+        .transform(with_layout, F.transform(_split_fields(F.get("records", 0)), _unquote), columns)
         .select("file_name", "width", "slots", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
     )
-    return _named_fields(spread(records), columns)
-
-
-def match_ledger_headers(records: DataFrame) -> DataFrame:
-    """As ``ledger_records``, but from the result of ``read_csv_records`` and with the fields' raw names."""
-    return _match_headers(records.where(_is_listed() & ~_is_explanation()), {f.header: f.raw for f in LEDGER_FIELDS})
-
-
-def match_explanation_headers(records: DataFrame) -> DataFrame:
-    """The same for the explanation files and their ``EXPLANATION_COLUMNS``."""
-    return _match_headers(records.where(_is_listed() & _is_explanation()), EXPLANATION_COLUMNS)
-
-
-def dictionary_rows(records: DataFrame) -> DataFrame:
-    """The records of the column dictionary, which has no header, with their fields as ``cells``."""
-    cells = F.transform(_split_fields(F.col("record")), _unquote)
-    return records.where(F.col("file_name") == DICTIONARY_FILE).select("file_name", "record_no", cells.alias("cells"))
+    as_written = named_fields(spread(records).withColumn("fields", _split_fields(F.col("record"))), columns)
+    return as_written.withColumns({name: _unquote(F.col(name)) for name in columns.values()})
 
 
 def as_raw_lines(records: DataFrame) -> DataFrame:
@@ -105,29 +79,30 @@ def as_raw_lines(records: DataFrame) -> DataFrame:
     return records.select(F.col("record_no").alias("row_id"), "source_file", *fields)
 
 
-def _match_headers(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    layouts = _with_layout(records.where(F.col("record_no") == 0), F.col("record"), columns).drop("record_no", "record")
-    return _named_fields(lookup_join(records.where(F.col("record_no") > 0), layouts, ["file_name"]), columns)
-
-
-def _with_layout(rows: DataFrame, header: Column, columns: Mapping[str, str]) -> DataFrame:
-    """Add the ``width`` of a header record, and the ``slots`` in which it has the wanted columns."""
+def with_layout(rows: DataFrame, header: Column, columns: Mapping[str, str]) -> DataFrame:
+    """Add the ``width`` of an array of header names, and the ``slots`` in which it has the wanted columns."""
     slots = [F.nullif(F.array_position("header", name), F.lit(0)).cast("int") for name in columns]
-    named = rows.withColumn("header", F.transform(_split_fields(header), _unquote))
+    named = rows.withColumn("header", header)
     return named.withColumns({"width": F.array_size("header"), "slots": F.array(*slots)}).drop("header")
 
 
-def _named_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def named_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Pick the wanted columns from each record's ``fields`` by its layout, and flag it if it is broken."""
     values = (F.try_element_at("fields", F.col("slots")[index]) for index in range(len(columns)))
     is_broken = (F.array_size("fields") > F.col("width")) | ~F.col("record").rlike(_CLOSED_RECORD)
-    return records.withColumn("fields", _split_fields(F.col("record"))).select(
+    return records.select(
         F.col("file_name").alias("source_file"),
         F.col("record_no").cast("bigint"),
-        *(_unquote(value).alias(name) for value, name in zip(values, columns.values())),
+        *(value.alias(name) for value, name in zip(values, columns.values())),
         F.when(is_broken, F.col("record")).alias("broken_record"),
     )
 
 
+def field_count(record: Column) -> Column:
+    """The number of fields in the text of a record."""
+    return F.array_size(_split_fields(record))
+
+
 def _is_listed() -> Column:
     return F.col("file_name").endswith(".csv") & (F.col("file_name") != DICTIONARY_FILE)
 
@@ -146,5 +121,5 @@ def _split_fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     """The value of a field as written in a record; null if it is empty."""
-    inner = F.replace(F.regexp_replace(field, rf'\A"({QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
+    inner = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -48,6 +48,10 @@ SCHEMAS = {
         transaction_type string, amount string, timestamp string, label string, cost_centre string,
         gl_account_alt string, amount_alt string, broken_record string, status string
     """,
+    "quarantine": "source_file string, record_no bigint, broken_record string",
+    "file_register": """
+        file_name string, kind string, size_bytes bigint, n_stored bigint, n_set_aside bigint, amount_sum decimal(28,2)
+    """,
     "graph_nodes": """
         node_id string, name string, total_amount decimal(28,2), line_count bigint, timestamp timestamp,
         transaction_type string, label string, is_fraud int, source_file string, dataset_type string,

@@ -62,6 +62,14 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Put a file of each name and text into ``folder``."""
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def as_matrix(spark: SparkSession, features: np.ndarray, labels: Sequence[int]) -> DataFrame:
     """A model matrix whose documents are named by their row number."""
     rows = [

@@ -1,5 +1,6 @@
 """From CSV files and from the unlabelled ledger to feature tables, and the reports on the way. Input is made up."""
 
+import random
 from collections import Counter
 from datetime import date
 from functools import partial
@@ -9,14 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallytrace.distributed import filesystem
 from tallytrace.distributed.concurrency import run_together
 from tallytrace.plans import evaluation, exploration, features, pipelines
 from tallytrace.schema import LEDGER_FIELDS
 from tallytrace.sources.csv_files import read_csv
-from tallytrace.sources.csv_records import read_csv_records
+from tallytrace.sources.csv_folder import read_records
 from tallytrace.sources.landing import DICTIONARY_FILE, EXPLANATION_COLUMNS
+from tallytrace.streaming.landing import LandingZone
 from tests.comparison import assert_same_rows, csv_records, defined_result, written_records
-from tests.ledgers import write_tables
+from tests.ledgers import write_files, write_tables
 from tests.test_sources import LANDED
 
 
@@ -29,10 +32,7 @@ def files(small_data):
 
 @pytest.fixture(scope="module")
 def csv_dir(files, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("landing")
-    for name, text in files.items():
-        (folder / name).write_bytes(text.encode())
-    return str(folder)
+    return write_files(tmp_path_factory.mktemp("landing"), files)
 
 
 def by_header(files, explanations):
@@ -52,13 +52,59 @@ def assert_written(spark, folder, name, expected):
     assert_same_rows(written, pa.table(columns, expected.column_names))
 
 
-def test_records_are_whole_wherever_a_file_is_split(spark, files, csv_dir):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "9000")
-    session.conf.set("spark.sql.files.openCostInBytes", "0")
-    found = [(*place, csv_records(text)) for *place, text in read_csv_records(session, [csv_dir]).collect()]
-    listed = {name: csv_records(text) for name, text in files.items() if name.endswith(".csv")}
-    assert sorted(found) == sorted((name, n, [record]) for name in listed for n, record in enumerate(listed[name]))
+def test_every_record_of_every_file_has_the_fields_that_the_csv_module_finds(spark, files, tmp_path):
+    draw, plain = random.Random(1), ["", "", " ", "a", "é\\", "#", " b ", "\t"]
+    values = [*plain, *(f'"{text}"' for text in (*plain, ",", '""', "\n", "\r", "x\r\n", '""\n""', "y" * 3000))]
+
+    def made_up_text():
+        records = (",".join(draw.choices(values, k=draw.randrange(5))) for _ in range(draw.choice([1, 3, 3000])))
+        return "".join(draw.choice(["\n", "\r\n"]) + record for record in records)
+
+    files = {name: text for name, text in files.items() if name.endswith(".csv")}
+    files |= {f"random_{number}.csv": made_up_text() for number in range(30)}
+    expected = [
+        (name, number, [value or None for value in record])
+        for name, text in sorted(files.items())
+        for number, record in enumerate(csv_records(text))
+    ]
+    records = read_records(spark, filesystem.list_files(spark, write_files(tmp_path, files))).drop("record")
+    for found, wanted in zip(sorted(records.collect()), expected, strict=True):
+        assert found == wanted
+
+
+def test_each_landed_file_is_loaded_once_and_accounted_for(spark, files, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    source = write_files(tmp_path / "landing", dict(list(files.items())[::2]))
+    zone = LandingZone(spark, source, str(tmp_path / "out"))
+    zone.catch_up()
+    write_files(tmp_path / "landing", files)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "mark_done", stop)
+        zone.catch_up()
+    watching = zone.start("1 hour")
+    while not watching.lastProgress:
+        watching.awaitTermination(1)
+    watching.stop()
+
+    lines, explanations = list(by_header(files, False)), list(by_header(files, True))
+    counts = Counter((name, fields is None) for name, _, fields in lines + explanations)
+    counts[DICTIONARY_FILE, False] = len(csv_records(files[DICTIONARY_FILE]))
+    stored = [{"source_file": name, "betrag_hauswaehr": own.get("Betrag Hauswaehr")} for name, _, own in lines if own]
+    amounts = Counter()
+    for row in defined_result("clean_lines", write_tables(tmp_path / "tables", ledger_lines=stored)).to_pylist():
+        amounts[row["source_file"]] += row["amount"] or 0
+
+    register = {row[0]: row[1:] for row in pipelines.stream_landing_folder(spark, source, zone.folder).collect()}
+    assert {name: figures for name, (_, *figures) in register.items()} == {
+        name: [len(text.encode()), counts[name, False], counts[name, True], amounts[name]]
+        for name, text in files.items()
+    }
+    kinds = [register[name][0] for name in ("_b.csv", "_b_expls.csv", DICTIONARY_FILE, "upper.CSV")]
+    assert kinds == ["data", "explanation", "dictionary", "ignored"]
+    assert zone.register().count() == len(files)
+    assert zone.table("ledger_lines").select("row_id").distinct().count() == len(stored)
 
 
 def test_a_folder_of_files_becomes_the_feature_table_of_its_records(spark, files, csv_dir, tmp_path):
