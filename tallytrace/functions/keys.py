@@ -27,3 +27,13 @@ def translate(value: Column, table: Mapping[str, object], default: object) -> Co
 def block_of(value: Column, width: int) -> Column:
     """The first value of the block of ``width`` whole numbers that holds ``value``."""
     return value - F.pmod(value, F.lit(width))
+
+
+def count_up_to(rising: Column, value: Column, max_size: int) -> Column:
+    """How many elements of a sorted array, which has at most ``max_size``, don't exceed ``value``; by bisection."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(rising, count + step - 1) <= value, count + step).otherwise(count)
+
+    steps = (str(1 << power) for power in reversed(range(max_size.bit_length())))
+    return F.aggregate(F.expr(f"array({', '.join(steps)})"), F.lit(0), advance)

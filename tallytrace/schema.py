@@ -37,6 +37,7 @@ VENDOR = "Vendor"
 ACCOUNT = "Account"
 MATERIAL = "Material"
 ENTITY_LABELS = (VENDOR, ACCOUNT, MATERIAL)
+NODE_LABELS = (DOCUMENT, *ENTITY_LABELS)
 
 # Edge types by the transaction type of the posting line, and the type of all other lines.
 VENDOR_EDGE_TYPES = {
@@ -53,6 +54,14 @@ MATERIAL_EDGE_TYPES = {
 UNTYPED_MATERIAL_EDGE = "INVOLVES_MATERIAL"
 ACCOUNT_EDGE = "POSTED_TO"
 TEMPORAL_EDGE = "TEMPORAL_NEXT"
+EDGE_TYPES = (
+    *VENDOR_EDGE_TYPES.values(),
+    UNTYPED_VENDOR_EDGE,
+    *MATERIAL_EDGE_TYPES.values(),
+    UNTYPED_MATERIAL_EDGE,
+    ACCOUNT_EDGE,
+    TEMPORAL_EDGE,
+)
 
 # Vendor edge types for ledgers that carry document type codes in place of descriptions.
 VENDOR_EDGE_TYPES_BY_CODE = {

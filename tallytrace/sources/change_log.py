@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallytrace.distributed import filesystem
 from tallytrace.distributed.joins import lookup_join
+from tallytrace.sources.sorted_files import Layout, narrow_to, write_sorted
 
 Scope = Callable[[DataFrame], DataFrame]
 
@@ -20,19 +21,6 @@ BATCHES_PER_SNAPSHOT = 32
 _ENTRY = re.compile(r"entry=(changes|snapshot)_(-?\d+)_\w+")
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A partitioning of a log into ``buckets``, by a hash of the SQL ``together`` over its key ``columns``."""
-
-    columns: tuple[str, ...]
-    together: str
-    buckets: int = 32
-
-    def bucket(self) -> Column:
-        """The bucket of a row."""
-        return F.expr(f"pmod(hash({self.together}), {self.buckets})")
-
-
 @dataclass(frozen=True)
 class _Matching:
     keys: DataFrame
@@ -65,8 +53,8 @@ class ChangeLog:
     ever removed; a full snapshot every ``BATCHES_PER_SNAPSHOT`` batches spares readers older ones.
 
     A *scope* is a filter on key columns. It is applied before versions are compared, so that reading a
-    few keys doesn't shuffle the table. Rows are stored once for each of the ``layouts``, and a scope from
-    ``same_as`` that names the columns of one reads only the buckets of its keys.
+    few keys doesn't shuffle the table. Rows are stored in the order of each of the ``layouts``, and a scope
+    from ``same_as`` that names the columns of one reads only the files and pages around its keys.
     """
 
     def __init__(
@@ -142,11 +130,10 @@ class ChangeLog:
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         path, stored = f"{self.folder}/entry={kind}_{batch}_{uuid4().hex}", self._as_stored(rows, batch)
-        partitions = ["layout", "bucket"] if self._layouts else []
-        if partitions:
-            places = F.posexplode(F.array(*(layout.bucket() for layout in self._layouts))).alias(*partitions)
-            stored = stored.select("*", places).hint("rebalance", *partitions)
-        stored.write.partitionBy(*partitions).parquet(path)
+        if self._layouts:
+            write_sorted(stored, self._layouts, path)
+        else:
+            stored.write.parquet(path)
         filesystem.mark_done(self.spark, path)
 
     def _as_stored(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -169,16 +156,14 @@ class ChangeLog:
                 yield entry
 
     def _scan(self, entries: Sequence[_Entry], scope: Scope = everything) -> DataFrame:
-        if not entries:
+        paths, within = [f"{entry.path}/layout=0" if self._layouts else entry.path for entry in entries], F.lit(True)
+        columns = set(scope.keys.columns) if isinstance(scope, _Matching) and entries else set()
+        if layout := next((layout for layout in self._layouts if columns.issuperset(layout)), None):
+            paths, within = narrow_to(scope.keys, [entry.path for entry in entries], self._layouts, layout)
+        else:
+            paths = [path for path in paths if filesystem.exists(self.spark, path)]
+        if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        schema = StructType(list(self._stored_schema)).add("layout", "integer").add("bucket", "integer")
-        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*(e.path for e in entries))
-        return scope(rows.where(self._partitions_of(scope)).select(*self._stored_schema.names))
-
-    def _partitions_of(self, scope: Scope) -> Column:
-        for number, layout in enumerate(self._layouts):
-            if isinstance(scope, _Matching) and set(layout.columns) <= set(scope.keys.columns):
-                buckets = [bucket for (bucket,) in scope.keys.select(layout.bucket()).distinct().collect()]
-                return (F.col("layout") == number) & F.col("bucket").isin(buckets)
-        return F.col("layout") == 0 if self._layouts else F.lit(True)
+        schema = StructType(list(self._stored_schema)).add("place", "binary")
+        return scope(self.spark.read.schema(schema).parquet(*paths).where(within).drop("place"))

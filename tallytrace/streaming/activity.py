@@ -7,7 +7,8 @@ from tallytrace.distributed.scratch import materialize
 from tallytrace.functions.aggregates import money_sum
 from tallytrace.operators.chains import join_spells
 from tallytrace.operators.graph import document_nodes
-from tallytrace.sources.change_log import ChangeLog, Layout, same_as
+from tallytrace.sources.change_log import ChangeLog, same_as
+from tallytrace.sources.sorted_files import Layout
 from tallytrace.streaming.base import MirroringJob, UpdatingJob
 from tallytrace.streaming.layouts import BLOCK, BY_DOCUMENT, BY_RUN, BY_TIME, UNDATED_BLOCK, time_block
 

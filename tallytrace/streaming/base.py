@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from tallytrace.config import DEFAULTS, Thresholds
 from tallytrace.distributed.scratch import materialize, scratch_scope
-from tallytrace.sources.change_log import ChangeLog, Layout
+from tallytrace.sources.change_log import ChangeLog
+from tallytrace.sources.sorted_files import Layout
 
 
 class StreamJob(ABC):

@@ -15,6 +15,7 @@ from tallytrace.operators.loading import NODE_KEY, typed_nodes
 from tallytrace.operators.timeline import temporal_edges
 from tallytrace.schema import DOCUMENT_COLUMNS, ENTITY_LABELS
 from tallytrace.sources.change_log import ChangeLog, same_as
+from tallytrace.streaming.inbox import not_yet_among
 from tallytrace.streaming.layouts import BLOCK, BY_DOCUMENT, BY_NODE, BY_TIME, time_block
 
 LINK_BLOCK_SECONDS = 300
@@ -37,7 +38,7 @@ class Receipts:
         if (last := self._log.last_batch()) is not None:
             if last != merged:
                 yield last, rows.join(self._log.changes(last), "row_id", "left_semi")
-            rows = materialize(rows.join(self._log.read(), "row_id", "left_anti"))
+            rows = materialize(not_yet_among(rows, self._log.read()))
         for batch, delivery in enumerate(deliveries(rows), start=0 if last is None else last + 1):
             self._log.upsert(batch, delivery)
             yield batch, delivery

@@ -1,6 +1,9 @@
 """Streams from a folder into which Parquet files arrive."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallytrace.distributed import filesystem
 from tallytrace.distributed.scratch import materialize, scratch_scope
-from tallytrace.sources.tables import SCHEMAS, read_table
+from tallytrace.sources.tables import SCHEMAS, read_table, table_path
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -16,6 +19,25 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+@contextmanager
+def new_files_of(spark: SparkSession, data_dir: str, table: str, folder: str) -> Iterator[DataFrame]:
+    """The rows of a table's files that are new or changed since this context was last left without an error."""
+    record, rows = f"{folder}/taken/{table}.txt", read_table(spark, data_dir, table)
+    files = {repr(file): file for path in rows.inputFiles() for file in filesystem.list_files(spark, unquote(path))}
+    if taken := files.keys() & (filesystem.read_text(spark, record) or "").splitlines():
+        new = [filesystem.literal(files[key].path) for key in files.keys() - taken]
+        reader = spark.read.schema(rows.schema).option("basePath", table_path(spark, data_dir, table))
+        rows = reader.parquet(*new) if new else rows.limit(0)
+    yield rows
+    filesystem.write_text(spark, record, "\n".join(files))
+
+
+def not_yet_among(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows whose ``row_id`` is new. Only the part of ``history`` within the range of their ids is read."""
+    least, greatest = rows.agg(F.min("row_id"), F.max("row_id")).first()
+    return rows.join(history.where(F.col("row_id").between(least, greatest)), "row_id", "left_anti")
+
+
 def replay(
     spark: SparkSession, data_dir: str, table: str, arrival: Column, folder: str, n_batches: int = 3
 ) -> DataFrame:
@@ -26,11 +48,10 @@ def replay(
     """
     inbox, rows = f"{folder}/inbox/{table}", read_table(spark, data_dir, table)
     n_files = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
-    with scratch_scope():
+    with scratch_scope(), new_files_of(spark, data_dir, table, folder) as added:
         if filesystem.entries(spark, inbox):
             copied = spark.read.schema(rows.schema).parquet(f"{inbox}/*")
-            new = rows.join(copied, "row_id", "left_anti") if "row_id" in rows.columns else rows.exceptAll(copied)
-            rows = materialize(new)
+            rows = materialize(not_yet_among(added, copied) if "row_id" in rows.columns else rows.exceptAll(copied))
         first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
         steps = range(n_batches + 1) if first is not None else ()
         for start, stop in pairwise(sorted({first + (last + 1 - first) * step // n_batches for step in steps})):

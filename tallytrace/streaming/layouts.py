@@ -1,19 +1,18 @@
-"""How the stored tables are partitioned, so that a batch reads only the parts that it touches."""
+"""How the stored tables are sorted, so that a batch reads only the parts that it touches."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallytrace.functions.keys import block_of
-from tallytrace.sources.change_log import Layout
 
 BLOCK = ("source_file", "block")
 UNDATED_BLOCK = 2**62
 
-# An id starts with the name of its run, so the keys that arrive together share a bucket.
-BY_DOCUMENT = Layout(("doc_id",), "regexp_replace(doc_id, '_[^_]*$', '')")
-BY_NODE = Layout(("node_id",), "regexp_replace(node_id, '_[^_]*$', '')")
-BY_RUN = Layout(("source_file",), "source_file")
-BY_TIME = Layout(BLOCK, "source_file, block div 3600")
+# An id starts with the name of its run, so the keys that arrive together lie side by side.
+BY_DOCUMENT = ("doc_id",)
+BY_NODE = ("node_id",)
+BY_RUN = ("source_file",)
+BY_TIME = BLOCK
 
 
 def time_block(second: Column, width: int) -> Column:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from tallytrace.plans.definitions import sql_definition
+from tallytrace.session import session_settings
 
 
 def defined_result(job: str, data_dir: str) -> pa.Table:
@@ -43,6 +44,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(got, wanted), f"{got} != {wanted}"
 
 
+def rows_read(rows: DataFrame) -> int:
+    """How many rows the file scans of a query hand out, after skipping all that they can."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (query := rows.select("*")).collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def roc_area(rows: list[Row]) -> float:
     """The area under the ROC curve, by comparing every fraud score with every clean one."""
     fraud, clean = ([row.score for row in rows if row.is_fraud == label] for label in (1, 0))

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallytrace.plans import detection, exploration, features, formatting, injection
+from tallytrace.sources import sorted_files
 from tallytrace.sources.change_log import ChangeLog, same_as
-from tallytrace.streaming.layouts import BLOCK, BY_DOCUMENT, BY_TIME
+from tallytrace.streaming.layouts import BLOCK, BY_DOCUMENT, BY_NODE, BY_TIME
+from tests.comparison import assert_same_rows, rows_read
+from tests.ledgers import AWKWARD_TEXTS
 
 
 def plan_of(rows) -> str:
@@ -53,12 +56,39 @@ def test_a_limit_per_file_is_applied_before_the_shuffle(spark, small_data):
     assert "row_number(), 5, Partial" in plan_of(exploration.key_column_preview(spark, small_data))
 
 
-@pytest.mark.parametrize(("columns", "layout", "n_rows"), [(["doc_id"], 0, 1), (BLOCK, 1, 5)])
-def test_a_lookup_in_a_change_log_reads_one_partition(spark, tmp_path, columns, layout, n_rows):
+@pytest.mark.parametrize(("columns", "n_rows"), [(["doc_id"], 1), (BLOCK, 5)])
+def test_a_lookup_in_a_change_log_reads_one_file(spark, tmp_path, monkeypatch, columns, n_rows):
+    monkeypatch.setattr(sorted_files, "ROWS_PER_FILE", 10)
     ids = ("concat(id % 4, '_', id) AS doc_id", "string(id % 4) AS source_file", "id % 5 * 3600 AS block")
     rows = spark.range(100).selectExpr(*ids)
     log = ChangeLog(spark, str(tmp_path), rows.schema, rows.columns, [BY_DOCUMENT, BY_TIME])
     log.upsert(0, rows)
     found = log.read(same_as(rows.where("doc_id = '3_7'"), *columns))
-    assert re.search(rf"PartitionFilters: .*layout#\d+ = {layout}\), \(bucket#\d+ = \d+\)", plan_of(found))
-    assert (found.count(), log.read().count()) == (n_rows, 100)
+    assert (len(found.inputFiles()), found.count(), log.read().count()) == (1, n_rows, 100)
+
+
+def test_the_rows_read_for_a_small_delivery_stay_flat_as_the_store_grows_tenfold(spark, tmp_path):
+    def nodes(size):
+        return spark.range(size).selectExpr("format_string('run%04d_%04d', id div 1000, id % 1000) AS node_id", "id")
+
+    read = []
+    for size in (50_000, 500_000):
+        log = ChangeLog(spark, f"{tmp_path}/{size}", nodes(0).schema, ["node_id"], [BY_NODE])
+        log.upsert(0, nodes(size))
+        found = log.read(same_as(nodes(size).where(f"id % {size // 4} < 50"), "node_id"))
+        assert found.count() == 200
+        read.append(rows_read(found))
+    assert read[1] <= 1.3 * read[0] < 10_000
+
+
+def test_scattered_and_odd_keys_are_all_found_when_fences_and_ranges_run_out(spark, tmp_path, monkeypatch):
+    for name, size in {"ROWS_PER_FILE": 150, "ROWS_PER_PAGE": 10, "MAX_FENCES": 8, "MAX_PUSHED_RANGES": 3}.items():
+        monkeypatch.setattr(sorted_files, name, size)
+    keys = [None, "", *AWKWARD_TEXTS, *("x" * 200 + end for end in "ab"), *map(str, range(2000))]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, node_id string")
+    log = ChangeLog(spark, str(tmp_path), rows.schema, ["node_id"], [BY_NODE])
+    for batch, part in enumerate(["id % 2 = 0", "false", "id % 2 = 1"]):
+        log.upsert(batch, rows.where(part))
+    wanted = rows.where("id < 15 OR id % 97 = 0")
+    assert_same_rows(log.read(same_as(wanted, "node_id")), wanted.dropna())
+    assert log.read(same_as(wanted.limit(0), "node_id")).count() == 0

@@ -7,20 +7,22 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
-from tallytrace.operators.graph import DocumentGraph
+from tallytrace.operators.graph import DocumentGraph, PropertyGraph
+from tallytrace.operators.loading import graph_counts
 from tallytrace.plans.exploration import dataset_catalog, explore_landed_files, ingest_ledger_files
 from tallytrace.plans.formatting import LEDGER_IMPORT, format_ledger_graph
 from tallytrace.plans.inputs import ledger_graph
 from tallytrace.plans.loading import load_graph, load_import_files
+from tallytrace.plans.pipelines import catalog_ledger_folder
 from tallytrace.schema import LEDGER_FIELDS
-from tallytrace.sources import change_log, landing
+from tallytrace.sources import change_log, graph_store, landing
 from tallytrace.sources.change_log import ChangeLog
 from tallytrace.sources.csv_files import write_csv
 from tallytrace.sources.database import Database, SourceUnavailableError
 from tallytrace.sources.exports import read_ledger_csv
 from tallytrace.sources.tables import read_table
-from tests.comparison import assert_same_rows, csv_records, written_records
-from tests.ledgers import AWKWARD_TEXTS, line, write_tables
+from tests.comparison import assert_same_rows, csv_records, rows_read, written_records
+from tests.ledgers import AWKWARD_TEXTS, line, write_files, write_tables
 
 LANDED = {
     "reordered.csv": (
@@ -33,6 +35,12 @@ LANDED = {
     "b_expls.csv": "Label\nX\n",
     "column_information.csv": "0,1\n",
     "upper.CSV": "Belegnummer\n1\n",
+    "_b.csv": "Belegnummer,Betrag Hauswaehr\n1,2.5\n2,3,4\n",
+    ".c.csv": "Belegnummer\n1\n",
+    "_b_expls.csv": "Label\nX\nY,Z\n",
+    "d [1]*{a,b}.csv": "Belegnummer\n1\n",
+    "at 10:30.csv": "Belegnummer\n1\n",
+    "wide.csv": "," * 99 + "Belegnummer\n" + "".join("x," * size + "7\n" for size in (63, 99, 100)),
 }
 
 
@@ -58,7 +66,7 @@ def test_ingestion_agrees_with_the_csv_module(spark, landed, tmp_path):
     assert sorted(quarantined) == sorted(row[:2] for row in broken) != []
 
 
-def test_catalog_agrees_with_the_csv_module(spark, landed):
+def test_catalog_agrees_with_the_csv_module(spark, landed, tmp_path):
     data_dir, files = landed
     expected = []
     for name, text in files.items():
@@ -66,12 +74,7 @@ def test_catalog_agrees_with_the_csv_module(spark, landed):
         kind = "explanation" if "_expls" in name else "data"
         expected.append((name, kind, len(text.encode()) / 2**20, len(records), len(header)))
     assert sorted(dataset_catalog(spark, data_dir).collect()) == sorted(expected)
-
-
-def test_a_landing_folder_reads_as_names_and_texts(spark, tmp_path):
-    for name, text in LANDED.items():
-        (tmp_path / name).write_bytes(text.encode())
-    assert dict(landing.read_landing_folder(spark, str(tmp_path)).collect()) == {n: t for n, t in LANDED.items() if t}
+    assert sorted(catalog_ledger_folder(spark, write_files(tmp_path / "disk", files)).collect()) == sorted(expected)
 
 
 @pytest.mark.parametrize("plant", ["W1", '"two\nlines"'])
@@ -97,10 +100,12 @@ def test_a_stray_quote_swallows_no_other_record(spark, tmp_path, split_bytes):
     expected = [(number, *record[:2], None) for number, record in enumerate(csv_records(text))][1:]
     assert len(expected) == 3 * len(values)
 
+    records = landing.ledger_records(spark.createDataFrame([("a.csv", text)], ["file_name", "file_text"]))
+    assert sorted(records.select("record_no", "doc_number", "vendor_id", "broken_record").collect()) == expected
+    # Where text follows a closing quote, Spark's reader keeps the field as written.
+    expected = [(*place, '"a" b"c' if vendor == 'a b"c' else vendor, None) for *place, vendor, _ in expected]
     lines = read_ledger_csv(session, [str(tmp_path)], keep_broken=True)
     assert sorted(lines.select("record_no", "belegnummer", "kreditor", "broken_record").collect()) == expected
-    records = landing.ledger_records(landing.read_landing_folder(spark, str(tmp_path)))
-    assert sorted(records.select("record_no", "doc_number", "vendor_id", "broken_record").collect()) == expected
 
 
 def test_a_field_that_lacks_its_closing_quote_is_set_aside_with_all_its_text(spark, tmp_path):
@@ -157,6 +162,30 @@ def test_loading_replaces_the_graph_and_nothing_else(spark, small_data, tmp_path
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_load_that_stops_or_fails_its_check_leaves_the_old_graph(spark, small_data, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.raises(FileNotFoundError, match="No graph"):
+        graph_store.read_graph(spark, str(tmp_path))
+    counts = load_graph(spark, small_data, str(tmp_path)).toArrow()
+    old = graph_store.read_graph(spark, str(tmp_path))
+    nodes = old.nodes.selectExpr("*", "1 AS delivery_no", "1 AS row_id")
+    vendors = PropertyGraph(nodes.where("node_label = 'Vendor'"), old.edges)
+    with pytest.raises(InterruptedError):
+        graph_store.replace_graph(vendors, str(tmp_path), check=stop)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(graph_store, "resolve_edges", stop)
+        graph_store.replace_graph(vendors, str(tmp_path))
+    assert_same_rows(graph_counts(graph_store.read_graph(spark, str(tmp_path))).drop("amount_sum"), counts)
+
+    graph_store.replace_graph(vendors, str(tmp_path))
+    assert graph_store.read_graph(spark, str(tmp_path)).edges.count() == 0
+    assert len(graph_store.superseded_versions(spark, str(tmp_path))) == 1
+    posted = old.edges.where("edge_type = 'POSTED_TO'")
+    assert posted.count() == rows_read(posted) > 0
+
+
 def test_an_output_never_replaces_files_that_spark_did_not_write(spark, tmp_path):
     (tmp_path / "reports").mkdir()
     (tmp_path / "reports" / "notes.txt").write_text("keep")
