@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallytrace.config import DEFAULTS, Thresholds
 from tallytrace.distributed.joins import band_join, bundle_rows, lookup_join, repeat_rows, spread
 from tallytrace.distributed.ordering import top_per_group
+from tallytrace.distributed.scratch import materialize
 from tallytrace.functions.aggregates import two_greatest
 from tallytrace.functions.keys import block_of
 from tallytrace.operators.cycle_steps import FOLDS, STRETCH, VENDOR, partners_of_steps, vendor_steps
@@ -28,7 +29,7 @@ _REVIEW_ORDER = ("cycle_duration_seconds", "start_doc", "middle_doc", "end_doc",
 
 def circular_payments(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """One row per match."""
-    cells = _cells(postings)
+    cells = vendor_cells(postings)
     bundles = bundle_rows(repeat_rows(_eligible(postings), "typed_edges"), _CELL, ["doc_id", "total_amount"])
     matches = _with_middles(_spans(_starts(cells, limits), cells, limits), cells)
     # Each join may multiply the rows of a crowded cell, so they are dealt out again before the next.
@@ -54,7 +55,7 @@ def shortest_cycles(postings: DataFrame, per_run: int = 100, limits: Thresholds
         rank = F.rank().over(Window.partitionBy("source_file").orderBy("cycle_duration_seconds", "start_doc"))
         return rows.withColumn("rank", rank).where(F.col("rank") <= per_run)
 
-    cells = _cells(postings)
+    cells = vendor_cells(postings)
     matches = best(_with_middles(quickest(_spans(quickest(_starts(cells, limits)), cells, limits)), cells))
 
     copies = F.explode(F.sequence(F.lit(1), F.least("typed_edges", F.lit(per_run))))
@@ -71,7 +72,9 @@ def cycle_roles(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame
 
     Returns ``n_matches``, ``min_duration`` and ``max_amount`` per role, with the posting's ``second``.
     """
-    steps = partners_of_steps(vendor_steps(_cells(postings), limits.window_seconds), limits.window_seconds)
+    window = limits.window_seconds
+    steps = partners_of_steps(vendor_steps(vendor_cells(postings), window), window)
+    steps = materialize(steps.where("greatest(start_partners, middle_partners, end_partners) > 0"))
     own = steps.where("is_cell").groupBy(*_CELL).agg(*_folded("start"), *_folded("middle"), *_folded("end"))
 
     def best_of_others(two: str) -> str:
@@ -86,7 +89,7 @@ def cycle_roles(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame
     return (
         _eligible(postings)
         .join(own, list(_CELL), "left")
-        .join(_offers_by_second(steps), ["source_file", "second"], "left")
+        .join(_offers_by_second(steps, postings, window), ["source_file", "second"], "left")
         .selectExpr(*_CELL, "doc_id", "typed_edges", "total_amount", roles)
         .where(F.col("partners") > 0)
         .selectExpr(
@@ -102,7 +105,7 @@ def cycle_roles(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame
 
 def example_partners(postings: DataFrame, documents: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """For each of a few ``documents`` that is in a match, the two ``partners`` of one of them, in time order."""
-    window, cells = limits.window_seconds, _cells(postings)
+    window, cells = limits.window_seconds, vendor_cells(postings)
     chosen = _eligible(postings).join(documents, "doc_id", "left_semi").withColumn("since", F.col("second") - window)
     others = cells.selectExpr("source_file", "vendor_id AS other", "second AS at", "struct(second, least_doc) AS cell")
     nearby = band_join(chosen, others, ["source_file"], "since", "at", 2 * window)
@@ -145,32 +148,38 @@ def cycle_features(roles: DataFrame) -> DataFrame:
     )
 
 
-def _eligible(postings: DataFrame) -> DataFrame:
-    usable = (F.col("typed_edges") > 0) & F.col("second").isNotNull()
-    return postings.where(usable).select(*_CELL, "doc_id", "total_amount", "typed_edges")
-
-
-def _cells(postings: DataFrame) -> DataFrame:
+def vendor_cells(postings: DataFrame) -> DataFrame:
     """Each cell's number of ``edges``, its ``top`` total and its least document."""
     figures = {"edges": F.sum("typed_edges"), "top": F.max("total_amount"), "least_doc": F.min("doc_id")}
     return _eligible(postings).groupBy(*_CELL).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
+def _eligible(postings: DataFrame) -> DataFrame:
+    usable = (F.col("typed_edges") > 0) & F.col("second").isNotNull()
+    return postings.where(usable).select(*_CELL, "doc_id", "total_amount", "typed_edges")
+
+
 def _folded(role: str) -> list[Column]:
     kinds = {"partners": "bigint", "duration": "bigint", "amount": "decimal(30,2)"}
     return [F.expr(f"cast({fold}({role}_{name}) AS {kinds[name]}) AS {role}_{name}") for name, fold in FOLDS.items()]
 
 
-def _offers_by_second(steps: DataFrame) -> DataFrame:
+def _offers_by_second(steps: DataFrame, postings: DataFrame, window: int) -> DataFrame:
     """Per second, the pairs of a start and an end around it, and the two best with the vendor whose cell is there.
 
-    A vendor has no cell in its gaps, so those of all vendors are merged before their seconds are listed.
+    A vendor has no cell in its gaps, so those of all vendors are merged first. A step lies within one block of time,
+    and is then listed for just the seconds of that block in which anything is posted.
     """
+    block = block_of(F.col("second"), window).alias("block")
+    busy = _eligible(postings).groupBy("source_file", block).agg(F.sort_array(F.collect_set("second")).alias("busy"))
+    first, last = (F.array_position("busy", F.col(name)).cast("int") for name in ("second", "last_second"))
     offered = steps.where(F.col("middle_partners") > 0).withColumn("vendor_id", F.expr("if(is_cell, vendor_id, NULL)"))
     return (
         offered.groupBy(*_CELL, "last_second")
         .agg(*_folded("middle"))
-        .withColumn("second", F.explode(F.sequence("second", "last_second")))
+        .withColumn("block", block)
+        .transform(lookup_join, busy, ["source_file", "block"])
+        .withColumn("second", F.explode(F.slice("busy", first, last - first + 1)))
         .groupBy(*_CELL)
         .agg(*_folded("middle"))
         .groupBy("source_file", "second")

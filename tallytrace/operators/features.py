@@ -1,6 +1,6 @@
 """The feature table: what all detectors say about each document, in one row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -62,13 +62,20 @@ def measure_documents(
     def in_time(rows: DataFrame, run: WindowSpec) -> DataFrame:
         return density.with_densities(chains.with_chains(_with_structure(rows, run), run, limits), run, limits)
 
-    reach, scored = limits.max_chain_length, amounts.with_run_zscore(timeline, runs)
-    measured = (
-        along_runs(scored, in_time, before=reach, after=max(reach, limits.density_lookahead))
-        .join(amounts.vendor_zscores(timeline, vendors), "doc_id", "left")
-        .join(cycles.cycle_features(cycles.cycle_roles(postings, limits)), "doc_id", "left")
-        .join(lapping.lapping_measures(lapping.lapping_roles(postings, limits)), "doc_id", "left")
-    )
+    def cycle_measures() -> DataFrame:
+        return cycles.cycle_features(cycles.cycle_roles(postings, limits))
+
+    def other_vendor_measures() -> DataFrame:
+        pairs = lapping.lapping_measures(lapping.lapping_roles(postings, limits))
+        return materialize(amounts.vendor_zscores(timeline, vendors).join(pairs, "doc_id", "full"))
+
+    def time_measures() -> DataFrame:
+        reach, scored = limits.max_chain_length, amounts.with_run_zscore(timeline, materialize(runs))
+        return along_runs(scored, in_time, before=reach, after=max(reach, limits.density_lookahead))
+
+    measured, *of_vendors = run_together(timeline.sparkSession, [time_measures, other_vendor_measures, cycle_measures])
+    for found in of_vendors:
+        measured = measured.join(found, "doc_id", "left")
     measures = [name for name in GRAPH_FEATURES if name in set(measured.columns)]
     return materialize(_with_defaults(measured.select(*DOCUMENT_COLUMNS, *measures, "chains_started")))
 
@@ -91,8 +98,10 @@ def peaks_of(measured: DataFrame) -> dict[str, int]:
     return measured.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in PEAK_MEASURES)).first().asDict()
 
 
-def feature_table(measured: DataFrame, limits: Thresholds = DEFAULTS, peaks: dict[str, int] | None = None) -> DataFrame:
-    """The documents of ``measure_documents`` with all of ``MODEL_FEATURES``, none of them null.
+def feature_table(
+    measured: DataFrame, limits: Thresholds = DEFAULTS, peaks: dict[str, int] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The documents of ``measure_documents`` with all of ``MODEL_FEATURES``, none of them null, and ``keep``.
 
     ``peaks`` puts the scores of a part of a ledger on the scale of the whole.
     """
@@ -104,7 +113,7 @@ def feature_table(measured: DataFrame, limits: Thresholds = DEFAULTS, peaks: dic
         "density_score": density.density_score(peaks),
         "amount_anomaly_score": F.abs("amount_global_zscore"),
     }
-    return measured.withColumns(derived).select(*DOCUMENT_COLUMNS, *GRAPH_FEATURES)
+    return measured.withColumns(derived).select(*DOCUMENT_COLUMNS, *GRAPH_FEATURES, *keep)
 
 
 def features_of(graph: DocumentGraph, limits: Thresholds = DEFAULTS) -> DataFrame:

@@ -1,13 +1,13 @@
 """Money traced from one vendor to another: through a document, a shared ledger account and a later document."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
 from tallytrace.distributed.joins import bundle_rows, lookup_join, spread
 from tallytrace.distributed.scratch import materialize
 from tallytrace.functions.aggregates import money_sum
-from tallytrace.functions.keys import block_of
+from tallytrace.functions.keys import block_of, count_up_to
 
 _FLOW = ("source_file", "from_vendor", "to_vendor")
 _MEETING = ("source_file", "account", "block")
@@ -19,14 +19,12 @@ def vendor_flows(postings: DataFrame, lines: DataFrame, limits: Thresholds = DEF
     ``n_links`` counts those pairs of documents, ``amount_sum`` adds the totals of their distinct second
     documents, and ``flows_back`` tells whether the run also has the opposite flow.
     """
-    # Two cells meet once in each account that they share, and are counted in the least of these.
-    is_least = F.col("account") == F.array_min(F.array_intersect("earlier.accounts", "later.accounts"))
-    links = materialize(
-        _linked_cells(_cells(postings, lines), limits.window_seconds)
-        .groupBy("source_file", F.col("earlier.vendor_id").alias("from_vendor"), "later")
+    links = (
+        _meetings(materialize(_cells(postings, lines)), limits.window_seconds)
+        .groupBy("source_file", "from_vendor", "later")
         .agg(
-            F.sum(F.when(is_least, F.col("earlier.n_documents"))).alias("n_earlier"),
-            F.max("earlier.second").alias("latest"),
+            F.sum("n_earlier").alias("n_earlier"),
+            F.max("latest").alias("latest"),
             F.collect_set("account").alias("shared"),
         )
         .withColumn("to_vendor", F.col("later.vendor_id"))
@@ -47,27 +45,51 @@ def vendor_flows(postings: DataFrame, lines: DataFrame, limits: Thresholds = DEF
 
 
 def _cells(postings: DataFrame, lines: DataFrame) -> DataFrame:
-    """One vendor's documents of one second and one set of accounts, which all have the same links."""
+    """One vendor's documents of one second and one set of accounts, which all have the same links.
+
+    An account that only one vendor of the run uses links nothing, and is left out of the sets.
+    """
     dated = postings.where((F.col("typed_edges") > 0) & F.col("second").isNotNull())
-    accounts = (
-        lines.join(dated, "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("gl_account_id")).alias("accounts"))
+    posted = materialize(lines.select("doc_id", F.col("gl_account_id").alias("account")).join(dated, "doc_id"))
+    used_by = posted.groupBy("source_file", "account").agg((F.min("vendor_id") < F.max("vendor_id")).alias("several"))
+    return (
+        lookup_join(posted, used_by.where("several"), ["source_file", "account"], "left_semi")
+        .groupBy("source_file", "second", "vendor_id", "doc_id", "total_amount")
+        .agg(F.sort_array(F.collect_set("account")).alias("accounts"))
+        .groupBy("source_file", "second", "vendor_id", "accounts")
+        .agg(F.count("*").alias("n_documents"), money_sum("total_amount").alias("amount"))
     )
-    cells = dated.join(accounts, "doc_id").groupBy("source_file", "second", "vendor_id", "accounts")
-    return cells.agg(F.count("*").alias("n_documents"), money_sum("total_amount").alias("amount"))
 
 
-def _linked_cells(cells: DataFrame, window: int) -> DataFrame:
-    """The pairs of an ``earlier`` and a ``later`` cell per shared account. A busy account is joined in bundles."""
+def _meetings(cells: DataFrame, window: int) -> DataFrame:
+    """Per shared ``account``, what a ``later`` cell finds of each *series*: another vendor's cells of one account set.
+
+    A series holds its running count of documents over two blocks of time, so two bisections give the ``n_earlier``
+    in reach and the ``latest`` of them, and no cells are paired. They count only in the least shared account.
+    """
     placed = cells.withColumn("account", F.explode("accounts")).withColumn("block", block_of(F.col("second"), window))
+    of_series = [*_MEETING, "vendor_id", "accounts"]
+    series = (
+        placed.withColumn("block", F.explode(F.array("block", F.col("block") + window)))
+        .withColumn("running", F.sum("n_documents").over(Window.partitionBy(*of_series).orderBy("second")))
+        .groupBy(*of_series)
+        .agg(*(F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("second", "running")))
+    )
     bundles = bundle_rows(placed, _MEETING, ["second", "vendor_id", "accounts", "n_documents", "amount"])
-    earlier = bundles.withColumn("block", F.explode(F.array("block", F.col("block") + window)))
+    reach = {"start": F.col("later.second") - window - 1, "stop": F.col("later.second") - 1}
+    is_least = "account = array_min(array_intersect(accounts, later.accounts))"
     return (
-        lookup_join(earlier.withColumnRenamed("members", "earlier_members"), bundles, _MEETING)
-        .where(F.array_min("earlier_members.second") < F.array_max("members.second"))
-        .transform(spread)
-        .withColumn("earlier", F.explode("earlier_members"))
+        spread(lookup_join(series, bundles, _MEETING))
         .withColumn("later", F.explode("members"))
-        .where(f"later.second - earlier.second BETWEEN 1 AND {window} AND earlier.vendor_id != later.vendor_id")
+        .where("vendor_id != later.vendor_id")
+        .withColumns({name: count_up_to(F.col("seconds"), last, 2 * window) for name, last in reach.items()})
+        .where("start < stop")
+        .selectExpr(
+            "source_file",
+            "vendor_id AS from_vendor",
+            "later",
+            "account",
+            f"if({is_least}, runnings[stop - 1] - coalesce(get(runnings, start - 1), 0), 0) AS n_earlier",
+            "seconds[stop - 1] AS latest",
+        )
     )

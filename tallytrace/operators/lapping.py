@@ -4,12 +4,14 @@ Each pair of a vendor's invoice or receipt edges is one match, so parallel edges
 vendor has quadratically many matches; only the functions that return matches ever list them.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from math import log
+
+from pyspark.sql import Column, DataFrame, GroupedData, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
 from tallytrace.distributed.joins import band_join, bundle_rows, lookup_join, repeat_rows, spread
-from tallytrace.distributed.ordering import top_overall
+from tallytrace.distributed.ordering import in_blocks, top_overall
 from tallytrace.distributed.scratch import materialize
 from tallytrace.functions.aggregates import count_sum
 from tallytrace.functions.keys import block_of
@@ -154,6 +156,45 @@ def lapping_roles(postings: DataFrame, limits: Thresholds = DEFAULTS) -> DataFra
     )
 
 
+def lapping_links(postings: DataFrame, roles: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
+    """At most ten links per posting, of its ``doc_id`` to an ``other``, that connect just what all pairs connect.
+
+    ``roles`` are the postings' ``lapping_roles``. Totals are cut into bands so narrow that two of one band always lap
+    and two that are three bands apart never do. In each direction of time, a posting takes the nearest of its own
+    band, and of each band around it the one in reach with the closest total, if that laps.
+    """
+    window, (lower, upper) = limits.window_seconds, _ratio_factors(limits)
+    frames, cell = [(-window, -1), (1, window)], [*_VENDOR, "band", "second"]
+    own_band, shift = F.floor(F.log("total_amount") / (0.75 * log(upper / lower))), F.col("shift")
+    probes = (
+        _eligible(postings)
+        .join(roles, ["doc_id", "vendor_id"], "left_semi")
+        .withColumn("shift", F.explode(F.sequence(F.lit(-2), F.lit(2))))
+        .withColumn("band", own_band + shift)
+    )
+
+    def with_offers(cells: DataFrame, in_time: WindowSpec) -> DataFrame:
+        least, most, (earlier, later) = F.col("least"), F.col("most"), (in_time.rangeBetween(*own) for own in frames)
+        offers = {
+            "greatest_totals": F.array(F.max(most).over(earlier), F.max(most).over(later)),
+            "nearest": F.array(F.last(least, True).over(earlier), F.first(least, True).over(later)),
+            "least_totals": F.array(F.min(least).over(earlier), F.min(least).over(later)),
+        }
+        return cells.withColumns(offers)
+
+    member = F.when(shift == 0, F.struct("total_amount", "doc_id"))
+    cells = probes.groupBy(*cell).agg(F.min(member).alias("least"), F.max(member).alias("most"))
+    cells = materialize(in_blocks(cells, cell[:-1], "second", with_offers, before=window, after=window))
+    offered = F.when(shift < 0, F.col("greatest_totals")).when(shift > 0, F.col("least_totals"))
+    own, other = "total_amount", "offer.total_amount"
+    return (
+        lookup_join(probes, cells, cell)
+        .withColumn("offer", F.explode(offered.otherwise(F.col("nearest"))))
+        .where(_not_far_above(own, other, limits) & _not_far_above(other, own, limits))
+        .select("doc_id", F.col("offer.doc_id").alias("other"))
+    )
+
+
 def roles_in_pairs(pairs: DataFrame) -> DataFrame:
     """Listed matches, such as a shortlist, in the shape of ``lapping_roles``."""
     return pairs.select(

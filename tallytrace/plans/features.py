@@ -1,15 +1,19 @@
 """Jobs that bring the detectors together, as model features or as reports for auditors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallytrace.config import DEFAULTS, Thresholds
-from tallytrace.operators import cycles, features, findings, lapping
+from tallytrace.distributed.concurrency import run_together
+from tallytrace.distributed.scratch import materialize
+from tallytrace.operators import cases, cycles, features, findings, lapping
 from tallytrace.operators.cleaning import fraud_subset
 from tallytrace.operators.graph import DocumentGraph, vendor_postings
 from tallytrace.plans.formatting import document_nodes
 from tallytrace.plans.inputs import extract_graph, ledger_graph, ledger_postings, output_folder
 from tallytrace.schema import VENDOR_EDGE_TYPES_BY_CODE
-from tallytrace.sources.csv_files import write_csvs
+from tallytrace.sources.csv_files import write_csv, write_csvs
 
 LEDGER_FEATURES = "ledger_features"
 EXTRACT_FEATURES = "extract_features"
@@ -39,14 +43,18 @@ def export_features(
 
     A labelled ledger also gets its fraud rows, its class distribution and its feature means by class.
     """
-    measured = features.measure_documents(graph, limits)
-    table = features.feature_table(measured, limits)
-    outputs = {FEATURE_TABLE: table, "reports/detectors": findings.detector_summary(measured)}
+    counted = features.feature_table(features.measure_documents(graph, limits), limits, keep=["chains_started"])
+    spark, table = counted.sparkSession, counted.drop("chains_started")
+    tables, reports = {FEATURE_TABLE: table}, {"detectors": findings.detector_summary}
     if labelled:
-        outputs["fraud_features"] = fraud_subset(table)
-        outputs["reports/classes"] = findings.class_distribution(table)
-        outputs["reports/feature_means"] = findings.feature_discrimination(table)
-    write_csvs(table.sparkSession, outputs, folder)
+        tables["fraud_features"] = fraud_subset(table)
+        reports |= {"classes": findings.class_distribution, "feature_means": findings.feature_discrimination}
+
+    def write_reports() -> None:
+        tallies = materialize(findings.tally_documents(counted)).coalesce(1)
+        write_csvs(spark, {name: report(tallies) for name, report in reports.items()}, f"{folder}/reports")
+
+    run_together(spark, [write_reports, partial(write_csvs, spark, tables, folder)])
     return table
 
 
@@ -68,17 +76,19 @@ def shortlist_features(spark: SparkSession, data_dir: str, limits: Thresholds =
 
 def detector_summary(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Count the matches and documents of each pattern detector, per run and in total."""
-    return findings.detector_summary(features.pattern_counts(ledger_graph(spark, data_dir), limits))
+    counts = features.pattern_counts(ledger_graph(spark, data_dir), limits)
+    return findings.detector_summary(findings.tally_documents(counts))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how unbalanced fraud and clean documents are."""
-    return findings.class_distribution(document_nodes(spark, data_dir))
+    return findings.class_distribution(findings.tally_documents(document_nodes(spark, data_dir).select("is_fraud")))
 
 
 def feature_discrimination(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Compare each feature's mean between fraud and clean documents, and flag those that differ much."""
-    return findings.feature_discrimination(features.features_of(ledger_graph(spark, data_dir), limits))
+    table = features.features_of(ledger_graph(spark, data_dir), limits)
+    return findings.feature_discrimination(findings.tally_documents(table))
 
 
 def audit_worklist(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULTS) -> DataFrame:
@@ -91,6 +101,15 @@ def detector_hits_by_label(spark: SparkSession, data_dir: str, limits: Threshold
     return findings.hits_by_label(features.measure_documents(ledger_graph(spark, data_dir), limits), limits)
 
 
+def group_audit_cases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limits: Thresholds = DEFAULTS
+) -> DataFrame:
+    """Merge overlapping circular payments and lapping pairs into cases, and write the documents of each."""
+    found = cases.audit_cases(ledger_postings(spark, data_dir), limits)
+    write_csv(found.documents, output_folder(spark, output_dir, "group_audit_cases"), "case_documents")
+    return found.summaries
+
+
 def vendor_risk_profile(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Sum up each vendor over all runs: volume, known fraud, circular payments and lapping."""
     postings = ledger_postings(spark, data_dir)
