@@ -18,6 +18,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 1 << 17
 _TASK_BYTES = 4 << 20
 
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 
@@ -65,7 +67,7 @@ def store(rows: DataFrame, expands: bool = False) -> DataFrame:
     spark = rows.sparkSession
     if not expands:
         rows = rows.coalesce(min(spark.sparkContext.defaultParallelism + _input_bytes(rows) // _TASK_BYTES, 1 << 30))
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(spark, FREE_SHUFFLES):
         return materialize(rows)
 
 

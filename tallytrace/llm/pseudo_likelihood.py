@@ -6,6 +6,7 @@ See Salazar et al., "Masked language model scoring", 2020.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 from typing import Self
 
 import numpy as np
@@ -14,10 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytrace.distributed.joins import lookup_join
-from tallytrace.functions.draws import draw_index
+from tallytrace.functions.draws import draw_index, shuffle_key
 from tallytrace.llm.averaging import Weights, train_and_average
-from tallytrace.llm.documents import BLOCK_BYTES, Kernel, per_text, store, text_bytes, unpacked
-from tallytrace.llm.kernels.ragged import blocks_of, bounds_of, list_rows, row_sums
+from tallytrace.llm.documents import (
+    BLOCK_BYTES,
+    FREE_SHUFFLES,
+    Kernel,
+    document_key,
+    per_text,
+    store,
+    text_bytes,
+    unpacked,
+)
+from tallytrace.llm.kernels.ragged import blocks_of, bounds_of, flat_bytes, list_rows, row_sums
 from tallytrace.llm.kernels.window_network import SHAPES, WindowNetwork, initial_weights, token_ids, word_keys
 from tallytrace.session import session_settings
 
@@ -30,13 +40,19 @@ _HASH_JOIN = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 @dataclass(frozen=True)
 class Architecture:
-    """The size and training of the network. It sees ``side`` words to the left and to the right."""
+    """The size and training of the network. It sees ``side`` words to the left and to the right.
+
+    Before each of the ``averagings``, a copy is trained for every ``words_per_shard`` words, up to ``max_shards``
+    copies, beyond which the shards grow.
+    """
 
     frequent_words: int = 1792
     side: int = 2
     dimensions: int = 8
     hidden: int = 32
     averagings: int = 3
+    words_per_shard: int = 1 << 20
+    max_shards: int = 4096
     rate: float = 0.1
     seed: int = 42
 
@@ -59,23 +75,30 @@ class MaskedModel:
     def train(cls, documents: DataFrame, settings: Architecture = Architecture()) -> Self:
         """Count all words, then hide every word of every text once and learn to predict it.
 
-        The texts are dealt into ``averagings`` parts. All partitions train on one part side by side, and
-        start the next from their average. A corpus without words leaves the network untrained.
+        The texts are dealt into ``averagings`` parts. The shards of one part train side by side, and the next
+        part starts from their average. A document's part, shard and turn follow from a hash of its id and text, so
+        the model is the same however the input is split. A corpus without words leaves the network untrained.
         """
-        texts = documents.select(text_bytes().alias("text"))
-        counts = store(texts.mapInArrow(_count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+        turn = shuffle_key(settings.seed, "turn", document_key()).alias("turn")
+        texts = documents.select(text_bytes().alias("text"), turn)
+        counts = texts.select("text").mapInArrow(_count_keys, "key long, n long")
+        counts = store(counts.groupBy("key").agg(F.sum("n").alias("n")))
         frequent, token_counts = _network_tokens(counts, settings.frequent_words)
         weights = initial_weights(token_counts, settings.side, settings.dimensions, settings.hidden, settings.seed)
-        for part in range(settings.averagings):
-            own = texts.where(draw_index(settings.seed, "part", "text", settings.averagings) == part)
-            weights = train_and_average(own, weights, partial(_fit_partition, frequent, settings.rate / (part + 1)))
+        shards = min(ceil(token_counts.sum() / settings.averagings / settings.words_per_shard), settings.max_shards)
+        shard = draw_index(settings.seed, "shard", "turn", shards).cast("int")
+        for part in range(settings.averagings if shards else 0):
+            own = texts.where(draw_index(settings.seed, "part", "turn", settings.averagings) == part)
+            dealt = own.repartitionById(shards, shard).sortWithinPartitions("turn").select("text")
+            with session_settings(documents.sparkSession, FREE_SHUFFLES):
+                weights = train_and_average(dealt, weights, partial(_fit_shard, frequent, settings.rate / (part + 1)))
         return cls(weights, frequent, token_counts[:SHAPES], counts)
 
     def score(self, documents: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
         """Add ``n_words``, ``log_likelihood``, the sum over all words in nats, and ``perplexity`` per word.
 
-        Every row is scored by itself. A null or blank text has the sum 0 and no perplexity. Columns of
-        these names are replaced. Only the documents' ``columns`` are stored along the way and returned.
+        Every row is scored by itself and whole, however long. A null or blank text has the sum 0 and no perplexity.
+        Columns of these names are replaced. Only the documents' ``columns`` are stored along the way and returned.
         """
         score = per_text("text", _SCORE, partial(_scoring, self.weights, self.frequent, self.shape_counts))
         rows = documents.select(F.struct(*columns).alias("row"), score.alias("score"))
@@ -142,11 +165,22 @@ def _tokens(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return token_ids(np.concatenate(keys), frequent), bounds_of(np.concatenate([np.diff(own) for own in bounds]))
 
 
-def _fit_partition(frequent: np.ndarray, rate: float, weights: Weights, batches: Iterator[pa.RecordBatch]) -> int:
+def _fit_shard(frequent: np.ndarray, rate: float, weights: Weights, batches: Iterator[pa.RecordBatch]) -> int:
     network, seen = WindowNetwork(weights), 0
-    for batch in batches:
-        for texts in blocks_of(batch["text"], _MIXING_BYTES):
-            tokens, bounds = _tokens(texts, frequent)
-            network.train(tokens, bounds, rate)
-            seen += len(tokens)
+    for texts in _stretches(batches):
+        tokens, bounds = _tokens(texts, frequent)
+        network.train(tokens, bounds, rate)
+        seen += len(tokens)
     return seen
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The texts in stretches of just over ``_MIXING_BYTES``, wherever the batches happen to end."""
+    texts = pa.array([], pa.binary())
+    for batch in batches:
+        texts = pa.concat_arrays([texts, batch["text"].cast(pa.binary())])
+        while (stop := flat_bytes(texts)[1].searchsorted(_MIXING_BYTES)) <= len(texts):
+            yield texts[:stop]
+            texts = texts[stop:]
+    if len(texts):
+        yield texts

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,12 @@ from hypothesis import strategies as st
 from tallytrace.llm import jobs
 from tallytrace.llm.definitions import RULE_VERDICTS_SQL
 from tallytrace.llm.kernels.signals import measure_texts
-from tallytrace.llm.kernels.subwords import hashed_features
-from tallytrace.llm.kernels.window_network import WindowNetwork, initial_weights
+from tallytrace.llm.kernels.subwords import class_probabilities, descend, hashed_features
+from tallytrace.llm.kernels.window_network import CLASS_SIZE, WindowNetwork, initial_weights
 from tallytrace.llm.pseudo_likelihood import Architecture, MaskedModel
 from tallytrace.llm.quality_classifier import QualityClassifier, Training
 from tallytrace.llm.quality_rules import beta_prior, check_documents, drop_rejected, with_host_verdicts
+from tallytrace.session import session_settings
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, as_documents, numbered, prose, sql_result, stored_rows, words_of, write_documents
 
@@ -105,6 +107,25 @@ def test_features_depend_on_their_own_text_alone(texts):
         assert [found] == features([text])
 
 
+def test_scores_and_steps_are_those_of_averaging_each_texts_vectors():
+    draw, texts = np.random.default_rng(0), [text or "" for _, text, _ in ODD_ROWS]
+    weights = {"vectors": draw.normal(size=(50, 4)), "output": draw.normal(size=(4, 2))}
+
+    def chance(text, vectors):
+        features = np.concatenate([buckets for buckets, _ in hashed_features(as_binary([text]), 50, (3, 4))])
+        odds = np.exp(vectors[features].mean(axis=0) @ weights["output"])
+        return odds[1] / odds.sum()
+
+    scores = class_probabilities(weights["vectors"] @ weights["output"], as_binary(texts), (3, 4))[:, 1]
+    assert scores == pytest.approx([chance(text, weights["vectors"]) for text in texts])
+
+    text, nudges = prose(1, 5), 1e-6 * np.eye(200).reshape(-1, 50, 4)
+    slopes = np.array([chance(text, weights["vectors"] + nudge) for nudge in nudges]) - chance(text, weights["vectors"])
+    descend(trained := deepcopy(weights), as_binary([text]), np.array([1]), (3, 4), rate=0.1)
+    step = (trained["vectors"] - weights["vectors"]).ravel()
+    assert step / np.linalg.norm(step) == pytest.approx(slopes / np.linalg.norm(slopes), abs=1e-5)
+
+
 def test_the_classifier_is_accurate_on_labels_that_it_never_reads(spark, medium_data, tmp_path):
     labels = pq.read_table(f"{medium_data}/labels.parquet")
     held_out = pa.array([zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in labels["doc_id"].to_pylist()])
@@ -163,6 +184,31 @@ def test_the_language_model_prefers_unseen_text_in_order_to_the_same_words_shuff
     assert max(perplexities[:20]) < 5 and min(perplexities[20:]) > 60
 
 
+def test_the_language_model_is_the_same_however_its_input_is_split(spark, small_data):
+    documents, architecture = as_documents(spark, stored_rows(small_data)), Architecture(words_per_shard=5000)
+
+    def scores(n_partitions, batch_rows):
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+            model = MaskedModel.train(documents.repartition(n_partitions), architecture)
+            return {row.doc_id: row.log_likelihood for row in model.score(documents, ["doc_id"]).collect()}
+
+    assert scores(2, 10_000) == pytest.approx(scores(32, 3), rel=1e-5)
+
+
+def test_batched_scores_are_those_of_a_plain_forward_pass(network):
+    def log_probability(left, token, right):
+        weights, (own_class, member) = network.weights, divmod(token, CLASS_SIZE)
+        hidden = np.append(1, np.maximum(weights["embeddings"][[left, right]].ravel() @ weights["window"], 0)[1:])
+        classes, members = np.exp(hidden @ weights["classes"]), np.exp(hidden @ weights["members"][own_class])
+        return np.log(classes[own_class] / classes.sum() * members[member] / members.sum())
+
+    network.weights["window"] /= 3
+    texts = [np.random.default_rng(size).integers(96, size=size) for size in (1, 0, 2, 9000, 5)]
+    expected = [sum(map(log_probability, [96, *text], text, [*text[1:], 96])) for text in texts]
+    bounds = np.cumsum([0, *map(len, texts)])
+    assert network.log_likelihoods(np.concatenate(texts), bounds) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_rare_words_of_one_shape_are_as_likely_as_their_counts_say(spark, request, broadcast):
     if not broadcast:
