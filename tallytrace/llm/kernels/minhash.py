@@ -40,7 +40,7 @@ class Bands:
         return scramble(np.einsum("lbr,br->lb", signatures.astype(np.uint64), self._factors)).view(np.int64)
 
     def _signatures(self, lines: list[str]) -> np.ndarray:
-        points, bounds = _code_points(lines, self._width)
+        points, bounds = code_points(lines, self._width)
         hashes = np.zeros(len(points), np.uint32)
         for offset in range(self._width):
             hashes[: len(points) - offset] += points[offset:]
@@ -126,7 +126,7 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
     yield from ((rows, [0, len(rows)]) for rows in pending)
 
 
-def _code_points(lines: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+def code_points(lines: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The lines' code points and their bounds. Line breaks fill a short line up to one shingle."""
     lines = [line.ljust(width, "\n") for line in lines]
     return np.frombuffer("".join(lines).encode("utf-32-le"), "<u4"), bounds_of([len(line) for line in lines])
@@ -137,7 +137,7 @@ def _shingle_sets(lines: list[str], width: int) -> list[np.ndarray]:
 
     A shingle's characters are its digits. Before a number could overflow, it is replaced by its rank.
     """
-    points, bounds = _code_points(lines, width)
+    points, bounds = code_points(lines, width)
     alphabet = np.cumsum(np.bincount(points) > 0)
     digits, base = alphabet[points] - 1, int(alphabet[-1])
     numbers, limit = digits, base

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 from string import whitespace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +17,13 @@ from tallytrace.distributed.scratch import release, scratch_scope
 from tallytrace.llm.components import connected_components
 from tallytrace.llm.documents import document_key, packed, store, unpacked
 from tallytrace.llm.kernels.minhash import Bands, band_parcels, link_tiles, shared_entries
+from tallytrace.llm.kernels.prefixes import COUNTERS, count_shingles, prefix_entries
 from tallytrace.llm.sieve import sift
 
 ENTRIES_PER_SHARD = 1 << 18
 LINES_PER_CHUNK = 256
 BYTES_PER_CHUNK = 1 << 20
+DIRECT_CHUNKS = 2
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,8 @@ def remove_similar_lines(documents: DataFrame, similarity: LineSimilarity = Line
     a word always stays, and one that is shorter than a shingle only matches its exact copies. Every row is
     returned: with empty text if it lost all lines, and unchanged if its text is null. Rows that share an id
     are ordered by a hash of their text; if that is equal too, they count as one document and get one result.
-    A column named ``n_removed_lines`` is replaced.
+    A column named ``n_removed_lines`` is replaced. A line of any length is compared whole, and an empty table
+    stays empty.
     """
     rows = packed(documents, document=document_key())
     with scratch_scope() as keep:
@@ -82,7 +86,8 @@ def _similar_lines(lines: DataFrame, count: int, similarity: LineSimilarity) ->
 
     A *circle* is the lines of all buckets that have the same smallest line, so every candidate pair meets in
     one, and a line joins few. A large circle is first cut into chunks that share its smallest line, which
-    unites a mass of near copies in linear time. Whatever stays apart is then compared with every chunk.
+    unites a mass of near copies in linear time. A few lines that stay apart are then compared with every chunk.
+    Where many do, as lines of one template would, a prefix filter finds all pairs among them that can be similar.
     """
     circles = _circles(lines, count, similarity)
     texts = store(sift(lines, circles, "line_hash")[0].select("line_hash", "line_id", "line").distinct())
@@ -96,9 +101,13 @@ def _similar_lines(lines: DataFrame, count: int, similarity: LineSimilarity) ->
     components = connected_components(_verified_links(tiles, texts, similarity))
     if (large := sizes.where(chunks > 1)).isEmpty():
         return components
-    crowded = lookup_join(members, large, ["circle"], "left_semi", counts="n")
-    tiles = _tiles_between_components(store(_with_component(crowded, components)))
-    return connected_components(_verified_links(tiles, texts, similarity).union(components))
+    crowded = _with_component(lookup_join(members, large, ["circle"], "left_semi", counts="n"), components)
+    crowded = _with_sides(store(crowded.withColumn("leads", F.lit(True))))
+    is_scattered = F.col("outside_weight") > DIRECT_CHUNKS
+    scattered = store(crowded.where(is_scattered).select("line_id", "weight", "component").distinct())
+    if not scattered.isEmpty():
+        crowded = crowded.where(~is_scattered).union(_with_sides(_prefix_circles(scattered, texts, similarity)))
+    return connected_components(_verified_links(_tiles_between_sides(crowded), texts, similarity).union(components))
 
 
 def _circles(lines: DataFrame, count: int, similarity: LineSimilarity) -> DataFrame:
@@ -117,22 +126,51 @@ def _circles(lines: DataFrame, count: int, similarity: LineSimilarity) -> DataFr
     return circles
 
 
-def _tiles_between_components(members: DataFrame) -> DataFrame:
-    """Pair each chunk of the lines outside a circle's heaviest component with all its other chunks."""
+def _prefix_circles(lines: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """New circles, of the lines that share a rare shingle. Any two similar ones meet in one where either ``leads``."""
+    spelled = store(texts.join(lines, "line_id", "left_semi").select("line_id", "line"))
+    width = similarity.shingle_chars
+    counted = spelled.mapInArrow(partial(count_shingles, shingle_chars=width), "counter long, n long")
+    counters, totals = counted.groupBy("counter").sum("n").toArrow().columns
+    counts = np.bincount(counters.to_numpy(), totals.to_numpy(), COUNTERS).astype(np.float32)
+
+    prefixes = partial(prefix_entries, counts=counts, shingle_chars=width, threshold=similarity.threshold)
+    entries = spelled.mapInArrow(prefixes, "line_id binary, shingle long, leads boolean")
+    entries = store(entries.join(lines, "line_id"), expands=True)
+    may_link = F.bool_or("leads") & (F.min(F.xxhash64("component")) < F.max(F.xxhash64("component")))
+    groups = _per_group(entries, "shingle", circle=F.when(may_link, F.min(F.xxhash64("line_id"))))
+    circles = lookup_join(entries, groups.dropna(), ["shingle"], counts="n").groupBy("circle", *lines.columns)
+    return store(circles.agg(F.bool_or("leads").alias("leads")))
+
+
+def _with_sides(members: DataFrame) -> DataFrame:
+    """The members of the circles that hold several components, with whether each lies ``outside`` the heaviest."""
     weights = members.groupBy("circle", "component").agg(F.sum("weight").alias("weight"))
     shapes = weights.groupBy("circle").agg(
         F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
-        F.ceil(F.max("weight")).alias("inner"),
-        F.ceil(F.sum("weight") - F.max("weight")).alias("outer"),
+        (F.sum("weight") - F.max("weight")).alias("outside_weight"),
     )
-    inner, outer, inside = F.col("inner"), F.col("outer"), F.col("component") == F.col("heaviest")
-    own = F.when(inside, outer + _chunk_among(inner)).otherwise(_chunk_among(outer))
-    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    outside = (F.col("component") != F.col("heaviest")).alias("outside")
+    sided = lookup_join(members, store(shapes.where(F.col("outside_weight") > 0)), ["circle"])
+    return sided.select("circle", "line_id", "weight", "component", "leads", outside, "outside_weight")
+
+
+def _tiles_between_sides(members: DataFrame) -> DataFrame:
+    """Tiles in which any two lines of a circle meet, if either leads and either lies outside.
+
+    Such pairs fill two grids of chunks: the lines that do both against all, and those that only lead against
+    those that only lie outside.
+    """
+    axes = "stack(4, 0, 0, leads AND outside, 0, 1, true, 1, 0, leads AND NOT outside, 1, 1, outside AND NOT leads)"
+    placed = members.selectExpr("circle", "line_id", "weight", f"{axes} AS (grid, axis, belongs)").where("belongs")
+    chunks = F.array(*(F.ceil(F.sum(F.when(F.col("axis") == axis, F.col("weight")))) for axis in (0, 1)))
+    grids = store(placed.groupBy("circle", "grid").agg(chunks.alias("chunks")).where("chunks[0] * chunks[1] > 0"))
+    own, partners = _chunk_among(F.expr("chunks[axis]")), F.expr("sequence(0, chunks[1 - axis] - 1)")
     return (
-        lookup_join(members, store(shapes.where(outer > 0)), ["circle"])
-        .select("circle", "line_id", own.alias("own"), F.explode(partners).alias("partner"))
-        .where(F.col("own") != F.col("partner"))
-        .select("circle", "line_id", F.struct(F.least("own", "partner"), F.greatest("own", "partner")).alias("tile"))
+        lookup_join(placed, grids, ["circle", "grid"])
+        .select("*", own.alias("own"), F.explode(partners).alias("partner"))
+        .selectExpr("circle", "line_id", "if(axis = 0, array(grid, own, partner), array(grid, partner, own)) AS tile")
+        .distinct()
     )
 
 
