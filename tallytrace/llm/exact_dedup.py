@@ -18,6 +18,9 @@ from tallytrace.llm.documents import store
 from tallytrace.llm.sieve import sift
 from tallytrace.session import SETTINGS, session_settings
 
+FILES_PER_BATCH = 8192
+FILE_SLOTS = 1 << 15
+
 _DOCUMENTS = "doc_id long, text string"
 _LOCATOR = "struct<file string, row long>"
 _VERDICTS = f"digest binary, doc_id long, locator {_LOCATOR}, first_id long, first {_LOCATOR}, other_text string"
@@ -49,12 +52,12 @@ class ExactDeduplicator:
     folder: str
     digest: Callable[[Column], Column] = sha256
 
-    def start(self, files_per_batch: int | None = None, **trigger: bool | str) -> StreamingQuery:
+    def start(self, files_per_batch: int = FILES_PER_BATCH, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = self.spark.readStream.schema(_DOCUMENTS).option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path of a stream may also name a single file.
         parent, separator, name = self.source.rstrip("/").rpartition("/")
-        stream = self.spark.readStream.schema(_DOCUMENTS).options(**options).parquet(f"{parent}{separator}{{{name}}}")
+        stream = reader.parquet(f"{parent}{separator}{{{name}}}")
         arrivals = _located(stream).select(self.digest(_tidy_text()).alias("digest"), "doc_id", "locator")
 
         seniority = F.struct(F.current_timestamp(), F.isnull("doc_id"), "doc_id", "locator")
@@ -65,7 +68,7 @@ class ExactDeduplicator:
             writer = writer.foreachBatch(self._record).trigger(**(trigger or {"processingTime": "0 seconds"}))
             return writer.start(checkpointLocation=f"{self.folder}/state")
 
-    def catch_up(self, files_per_batch: int | None = None) -> None:
+    def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Take in every file that has arrived since the last run."""
         self.start(files_per_batch, availableNow=True).awaitTermination()
 
@@ -79,6 +82,7 @@ class ExactDeduplicator:
 
         Exactly one row of equal texts is kept, whenever it came: that of the smallest id, null last, and of
         the first locator on a tie. Repeated rows each count, and other columns of the source are ignored.
+        Texts of any length are compared whole, and an empty table gives no rows.
         """
         rows = self.verdicts().withColumn("group", F.struct("first", "other_text"))
         keeper = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "locator"))
@@ -117,8 +121,9 @@ class ExactDeduplicator:
 
     def _with_texts(self, wanted: DataFrame) -> DataFrame:
         """Add the normalised ``text`` at each ``locator``. No other text is shuffled more than once, or stored."""
-        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-        scan = self.spark.read.schema(_DOCUMENTS).parquet(self.source).where(F.col("_metadata.file_path").isin(files))
+        slots = [slot for (slot,) in wanted.select(_slot_of("locator.file")).distinct().collect()]
+        may_be_wanted = _slot_of("_metadata.file_path").isin(slots)
+        scan = self.spark.read.schema(_DOCUMENTS).parquet(self.source).where(may_be_wanted)
         found = sift(_located(scan), wanted, "locator")[0].select("locator", "text", F.lit(True).alias("found"))
         gone = F.raise_error(F.lit(f"A file of {self.source} was changed or removed after it was taken in"))
         text = F.when(F.col("found"), _tidy_text()).otherwise(gone)
@@ -130,5 +135,10 @@ def _located(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", locator.alias("locator"))
 
 
+def _slot_of(file: str) -> Column:
+    """Files are skipped by a short hash of their path, so that what is collected doesn't grow with their number."""
+    return F.pmod(F.xxhash64(file), F.lit(FILE_SLOTS))
+
+
 def _tidy_text() -> Column:
     return F.regexp_replace(F.coalesce("text", F.lit("")), _UNTIDY_SPACE, " ")
