@@ -30,6 +30,9 @@ _RUNS_BYTES = 1 << 15
 _WORDS_PER_RUN = 64
 
 _SENTENCE_MARKS = b".,;:!?"
+# The sentence marks of East Asian scripts, and the first and last letters of hiragana, katakana, Han and Hangul.
+_WIDE_MARKS = "、。！，：；？"
+_WIDE_LETTERS = ((0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))
 # The characters beyond ASCII that have Unicode's White_Space property.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 # The bytes that byte-level vocabularies write as themselves; the others take the code points from 256 on.
@@ -63,9 +66,19 @@ def _safe_boundaries(data: np.ndarray) -> np.ndarray:
         for offset, byte in enumerate(code):
             found = found[data[found + offset] == byte]
         cut[found + len(code)] = False
+    cut[_wide_marks_after_letters(data)] = True
     return cut
 
 
+def _wide_marks_after_letters(data: np.ndarray) -> np.ndarray:
+    starts = np.flatnonzero((data[3:-2] == 0xE3) | (data[3:-2] == 0xEF))
+    starts = starts[data[starts] >> 4 == 0xE]
+    payloads = data[starts[:, None] + np.arange(6)].reshape(-1, 2, 3) & [0x0F, 0x3F, 0x3F]
+    letters, marks = (payloads << [12, 6, 0]).sum(axis=2).T
+    is_letter = np.logical_or.reduce([(first <= letters) & (letters <= last) for first, last in _WIDE_LETTERS])
+    return starts[is_letter & np.isin(marks, list(map(ord, _WIDE_MARKS)))] + 3
+
+
 def once_per_value(function: Callable[[pa.Array], pa.Array], values: pa.Array, limit: int = BATCH_BYTES) -> pa.Array:
     """Apply ``function`` to the distinct values in each batch of ``limit`` bytes, and hand every value its result."""
 

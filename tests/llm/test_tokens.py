@@ -23,7 +23,7 @@ from tallytrace.llm.byte_bpe import BytePairCodec
 from tallytrace.llm.documents import vocabulary_file
 from tallytrace.llm.kernels.huffman import Codebook, code_lengths
 from tallytrace.llm.kernels.merges import WORD_PATTERN, Vocabulary, merge_table
-from tallytrace.llm.kernels.pieces import LibraryTokenizer
+from tallytrace.llm.kernels.pieces import LibraryTokenizer, cut_safely
 from tallytrace.llm.kernels.ragged import bounds_of
 from tallytrace.llm.token_counts import count_tokens
 from tallytrace.session import session_settings
@@ -32,6 +32,7 @@ from tests.llm.corpus import ODD_ROWS, as_documents, numbered, prose, stored_row
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,!'sStaé1²世🙂", "  ", "\n\n", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS += [*"。，！あカ한〇ー"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=8)
 
 
@@ -68,6 +69,14 @@ def both_encoders():
     return Vocabulary(tokens, *merge_table(tokens)), by_tiktoken(tokens)
 
 
+def test_long_text_without_ascii_is_cut_at_its_own_sentence_marks():
+    text = "世界你好，これはテスト。안녕！？「引用」、" * 9000
+    pieces, _ = cut_safely(as_binary([text]))
+    assert max(map(len, pieces.to_pylist())) < 100
+    counter = LibraryTokenizer(".json", vocabulary_file(jobs.TOKENIZER).read_bytes())
+    assert unpack(counter.encode(as_binary([text])).to_pylist(), "<u2") == [library_ids(text)]
+
+
 @pytest.mark.parametrize("ignore_merges", [False, True])
 def test_words_that_are_encoded_together_get_the_ids_of_whole_texts(ignore_merges):
     model = Tokenizer.from_str(library().to_str())
