@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last return
-the columns of the documents. Each treats nulls, ties and repeated rows as its operator does, and gives an
-empty table for an empty one.
+the columns of the documents, extra ones too, whatever their names. Each treats nulls, ties and repeated rows as
+its operator does, takes texts of any length whole, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,11 @@ from tallytrace.llm.documents import WORD, packed, store, unpacked
 from tallytrace.llm.jobs import MAX_REPEATS, MIX_BUDGET, SOURCE_WEIGHTS, encoded_documents, read_documents
 from tallytrace.llm.line_dedup import remove_similar_lines
 from tallytrace.llm.mixing import cycled_weights, mix_sources
-from tallytrace.llm.quality_rules import drop_rejected
+from tallytrace.llm.quality_rules import Rules, drop_rejected
 from tallytrace.llm.simhash import drop_near_duplicates
 
+LEAST_SHARE_LEFT = 0.2
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a rule or come from a source that mostly does."""
@@ -23,9 +25,15 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines, update ``n_chars``, and drop documents that lose their last word."""
+    """Keep one of each group of similar lines, and update ``n_chars``.
+
+    A document that loses lines goes altogether if only a scrap is left: fewer words than the rules ask for, or
+    less than ``LEAST_SHARE_LEFT`` of its characters. It was a near copy, which no later stage could still recognise.
+    """
     edited = remove_similar_lines(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    left = edited.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD))
+    has_words = F.col("text").rlike(rf"\A(?:[\x20\x09-\x0D]*+{WORD}+){{{Rules().min_words}}}")
+    has_substance = has_words & (F.length("text") >= LEAST_SHARE_LEFT * F.length("row.text"))
+    left = edited.where((F.col("n_removed_lines") == 0) | has_substance)
     return unpacked(left, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
