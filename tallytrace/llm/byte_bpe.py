@@ -22,7 +22,8 @@ class BytePairCodec:
     """Column functions between texts and their ids, packed as little-endian unsigned 32-bit integers.
 
     There are no special tokens. Null counts as empty, and malformed UTF-8 as U+FFFD. A result depends on
-    its own row alone, whatever else the table holds.
+    its own row alone, whatever else the table holds, so an empty table stays empty. A long text is cut at safe
+    boundaries and spread over several replays, which doesn't change its ids.
     """
 
     def __init__(self, ranks_file: Path):

@@ -76,7 +76,7 @@ class InvertedIndex:
 
 
 def _asked_terms(queries: DataFrame) -> DataFrame:
-    """Per ``block`` of queries and ``term``, the queries that have ``asked`` for it. Every block asks for the roster."""
+    """Per ``block`` of queries and ``term``, the queries that have ``asked`` for it. All blocks ask for the roster."""
     terms = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(TERM), 0)
     return (
         queries.select("query", F.explode(F.array_append(terms.cast("array<binary>"), F.lit(ROSTER))).alias("term"))

@@ -36,6 +36,7 @@ def plan_mix(
 
     A null source is a source, and one without a positive weight gets nothing. A null text has size 0. Rows
     that repeat both id and text each count, and get the same copies. Columns of the added names are replaced.
+    A document is taken whole or not at all, however long it is, and an empty table stays empty.
     """
     draw = F.shiftrightunsigned(shuffle_key(seed, "mix", document_key()), 64 - _DRAW_BITS)
     rows = packed(documents, key=F.struct("source"), draw=draw, size=per_text("text", "long", lambda: count_words))

@@ -62,7 +62,8 @@ class QualityClassifier:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1 from the whole text alone, and ``predicted``, 1 from 0.5 on.
 
-        Every row is scored by itself, a null text like an empty one. Columns of these names are replaced.
+        Every row is scored by itself, a null text like an empty one, and a long one by all its features. Columns
+        of these names are replaced.
         """
         logits, sizes = self.weights["vectors"] @ self.weights["output"], self.gram_sizes
 

@@ -30,7 +30,7 @@ def check_documents(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     The counts are ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters of
     ``#*$%&|<>``; ``n_lines`` with a word; ``n_dup_lines`` that equal an earlier one; and ``n_repeat_words``
     within five-word windows that occur more than once. A null text has no words, and so fails. Every row
-    is checked by itself, and columns of these names are replaced.
+    is checked by itself and whole, however long. Columns of these names are replaced; an empty table stays empty.
     """
     signals = per_text("text", ", ".join(f"{name} long" for name in SIGNALS), lambda: measure_texts)
     counts = {name: F.col("signals")[name] for name in SIGNALS}

@@ -46,7 +46,7 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
     """One row per input row: ``doc_id``, ``fingerprint``, ``component_id`` and ``group_size``.
 
     ``component_id`` is the smallest id that links reach; it is null only if all of them are. Repeated rows
-    each count, and other columns are ignored.
+    each count, and other columns are ignored. All shingles of a long text count, and an empty table gives no rows.
     """
     ids = (F.col("document.doc_id"), "fingerprint", F.col("keeper.doc_id").alias("component_id"))
     return _groups(documents, settings).select(*ids, "group_size")

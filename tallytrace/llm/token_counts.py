@@ -16,7 +16,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: Path, batch_bytes: int =
     Texts are encoded in batches of about equal size, up to ``batch_bytes``. With a byte-level tokenizer, a
     longer text is split at safe boundaries and spread over several batches. No special tokens are added,
     and nothing is truncated or padded. Every row is counted by itself, a null text as empty, and columns of
-    these names are replaced. The file is read here and sent with the tasks.
+    these names are replaced. An empty table stays empty. The file is read here and sent with the tasks.
     """
     load = partial(LibraryTokenizer, tokenizer_file.suffix, tokenizer_file.read_bytes(), batch_bytes)
     tokens = per_text("text", "long", lambda: load().count, batch_bytes)

@@ -50,6 +50,7 @@ def write_token_files(
     The code is the best one of at most ``max_bits`` for the counts over all documents. Texts are coded
     where they are read, so only compressed bytes are sorted. A null text is empty. Every row is written:
     null ids last, and rows with one id in the order of a hash of their code. Other columns are ignored.
+    A long text is tokenized in pieces and written whole. An empty table gives files that read back as no rows.
     """
     spark = documents.sparkSession
     load = partial(LibraryTokenizer, tokenizer_file.suffix, tokenizer_file.read_bytes())

@@ -1,10 +1,14 @@
 """Targets against hand-worked shares, and thresholds against the sizes of the documents."""
 
 from collections import Counter, defaultdict
+from itertools import accumulate, product
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallytrace.functions.draws import shuffle_key
 from tallytrace.llm import jobs
+from tallytrace.llm.documents import document_key
 from tallytrace.llm.mixing import cycled_weights, mix_sources, plan_mix
 from tests.llm.corpus import ODD_ROWS, as_documents, numbered, words_of, write_documents
 
@@ -41,6 +45,18 @@ def test_budgets_are_met_within_half_a_document_and_their_mixes_nest(spark, tiny
     assert sum(target for _, budget, target in taken if budget == 3) == pytest.approx(0.9 * total)
 
 
+def test_histograms_find_the_thresholds_that_sorting_by_hash_finds(spark, tiny_pieces):
+    documents = as_documents(spark, [(n, "w " * (1 + n % 9), ("hot", "hot", "cold")[n % 3]) for n in range(3000)])
+    planned = plan_mix(documents, cycled_weights(documents, (2, 3)), [0.3, 1.4], max_repeats=2)
+    rows = planned.orderBy(F.shiftrightunsigned(shuffle_key(42, "mix", document_key()), 4)).collect()
+    for source, budget in product(("hot", "cold"), (0, 1)):
+        own = [row for row in rows if row.source == source]
+        sizes = [len(words_of(row.text)) for row in own]
+        passes, missing = divmod(round(own[0].targets[budget]), sum(sizes))
+        expected = [passes + (2 * (missing - before) >= size) for before, size in zip([0, *accumulate(sizes)], sizes)]
+        assert [row.copies[budget] for row in own] == expected
+
+
 def test_the_mix_repeats_odd_rows_as_planned_however_they_are_partitioned(spark):
     documents = as_documents(spark, ODD_ROWS)
     weights = cycled_weights(documents, (1,))
