@@ -92,7 +92,8 @@ def greedy_search(
         bounds = bounds_of(np.minimum(sizes, widths))
         bars = np.where(sizes >= widths, similarities[bounds[1:] - 1], -np.inf)
         opened = bounds_of(is_open)
-        chosen = is_open & ((opened[1:] - opened[bounds[askers]] <= 1 + beam // 4) | (similarities >= floor))
+        quotas = opened[bounds[:-1]] + 1 + widths // 4
+        chosen = is_open & ((opened[1:] <= quotas[askers]) | (similarities >= floor))
         pool = [(askers, nodes, similarities, is_open & ~chosen)]
         pool += [candidates(*pairs) for pairs in graph.follow(askers[chosen], nodes[chosen])]
 
