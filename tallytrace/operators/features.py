@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallytrace.config import DEFAULTS, Thresholds
 from tallytrace.distributed.concurrency import run_together
+from tallytrace.distributed.joins import fits_broadcast
 from tallytrace.distributed.scratch import materialize
 from tallytrace.operators import amounts, chains, cycles, density, lapping
 from tallytrace.operators.graph import DEGREE_COLUMNS, DocumentGraph, vendor_postings
@@ -53,17 +54,21 @@ def measure_documents(
     Gaps, densities and chains share one pass over the timeline, and the vendor detectors share
     one table of postings. Totals stay exact decimals; ``feature_table`` adds the scores. A graph that
     holds only parts of its runs needs the ``baselines`` of the whole runs.
+
+    The measured documents are written once: beside the vendor detectors if the postings are few enough to be
+    joined on every read without a shuffle, and otherwise after that join.
     """
     carried = [name for name in graph.documents.columns if name not in ("doc_id", "source_file")]
     timeline = in_run_order(graph.documents, keep=carried)
     postings = vendor_postings(DocumentGraph(timeline, graph.vendor_links))
     runs, vendors = baselines or amounts.Baselines.of(timeline, postings)
+    joins_on_read = fits_broadcast(postings)
 
     def in_time(rows: DataFrame, run: WindowSpec) -> DataFrame:
         return density.with_densities(chains.with_chains(_with_structure(rows, run), run, limits), run, limits)
 
     def cycle_measures() -> DataFrame:
-        return cycles.cycle_features(cycles.cycle_roles(postings, limits))
+        return materialize(cycles.cycle_features(cycles.cycle_roles(postings, limits)))
 
     def other_vendor_measures() -> DataFrame:
         pairs = lapping.lapping_measures(lapping.lapping_roles(postings, limits))
@@ -71,13 +76,14 @@ def measure_documents(
 
     def time_measures() -> DataFrame:
         reach, scored = limits.max_chain_length, amounts.with_run_zscore(timeline, materialize(runs))
-        return along_runs(scored, in_time, before=reach, after=max(reach, limits.density_lookahead))
+        timed = along_runs(scored, in_time, before=reach, after=max(reach, limits.density_lookahead))
+        return materialize(_measures_of(timed)) if joins_on_read else timed
 
-    measured, *of_vendors = run_together(timeline.sparkSession, [time_measures, other_vendor_measures, cycle_measures])
+    *of_vendors, measured = run_together(timeline.sparkSession, [cycle_measures, other_vendor_measures, time_measures])
     for found in of_vendors:
         measured = measured.join(found, "doc_id", "left")
-    measures = [name for name in GRAPH_FEATURES if name in set(measured.columns)]
-    return materialize(_with_defaults(measured.select(*DOCUMENT_COLUMNS, *measures, "chains_started")))
+    measured = _with_defaults(_measures_of(measured))
+    return measured if joins_on_read else materialize(measured)
 
 
 def pattern_counts(graph: DocumentGraph, limits: Thresholds = DEFAULTS) -> DataFrame:
@@ -172,6 +178,11 @@ def _side_by_side(spark: SparkSession, *detectors: Callable[[], DataFrame]) -> D
     return _with_defaults(combined)
 
 
+def _measures_of(rows: DataFrame) -> DataFrame:
+    present = set(rows.columns)
+    return rows.select(*DOCUMENT_COLUMNS, *(name for name in GRAPH_FEATURES if name in present), "chains_started")
+
+
 def _with_structure(timeline: DataFrame, run: WindowSpec) -> DataFrame:
     return with_gaps(timeline, run).withColumn("total_degree", F.expr(" + ".join(DEGREE_COLUMNS)))
 
