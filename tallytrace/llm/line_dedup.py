@@ -51,15 +51,20 @@ def remove_similar_lines(documents: DataFrame, similarity: LineSimilarity = Line
     with scratch_scope() as keep:
         removed = keep(_removed_positions(rows, similarity))
 
-    lines, gone = F.col("lines"), F.col("positions")
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    rewritten = F.array_join(F.transform(staying, lambda position: lines[position]), "\n")
-    edited = rows.join(removed, "document", "left")
-    edited = edited.withColumn("lines", F.when(gone.isNotNull(), F.split("row.text", "\n")))
-    text = F.when(gone.isNull(), F.col("row.text")).otherwise(rewritten)
+    edited, gone = rows.join(removed, "document", "left"), F.col("positions")
+    text = F.when(gone.isNull(), F.col("row.text")).otherwise(_without_lines(F.col("row.text"), gone))
     return unpacked(edited, text=text, n_removed_lines=F.coalesce(F.array_size(gone), F.lit(0)).cast("long"))
 
 
+def _without_lines(text: Column, gone: Column) -> Column:
+    def joined(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(staying, lambda position: lines[position]), "\n")
+
+    # The lines are bound to a variable. As a column, a later filter would inline them and split once per line.
+    return F.transform(F.array(F.split(text, "\n")), joined)[0]
+
+
 def _removed_positions(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each ``document`` that loses lines, their ``positions``."""
     lines = (
