@@ -15,11 +15,15 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
     """Run the actions in threads, so that the tail of one doesn't leave the cluster idle.
 
     Results come in the order of ``actions``. The threads inherit the caller's job group, tags and scratch scope.
-    After a failure, actions that haven't started are dropped and the error is raised.
+    ``actions`` may be a slow generator: each starts as soon as it is yielded. After a failure, the generator is
+    left, actions that haven't started are dropped and the error is raised.
     """
-    pool = ThreadPoolExecutor(at_once)
+    pool, futures = ThreadPoolExecutor(at_once), []
     try:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        for action in actions:
+            if any(future.done() and future.exception() for future in futures):
+                break
+            futures.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action)))
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

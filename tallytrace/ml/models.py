@@ -81,6 +81,7 @@ def train_all(jobs: Sequence[TrainingJob], seed: int = SEED) -> None:
 
     Jobs on the same DataFrame share its oversampling and scaling, and all fits of one kind of ``SharingLearner``
     share their passes. Those take longest and start first; the others fill the cluster between their short jobs.
+    A model that has ended is used in a thread of its own, so that it doesn't hold up the passes of the rest.
     """
     if not jobs:
         return
@@ -89,10 +90,12 @@ def train_all(jobs: Sequence[TrainingJob], seed: int = SEED) -> None:
     def fit_alone(job: TrainingJob) -> None:
         job.use(FraudModel.fit(prepared[job.matrix], job.learner))
 
+    def use(job: TrainingJob, classifier: Transformer) -> None:
+        job.use(FraudModel(prepared[job.matrix].scaling, classifier))
+
     def fit_together(kind: type[SharingLearner], group: list[TrainingJob]) -> None:
         with closing(kind.fit_together([(job.learner, prepared[job.matrix]) for job in group])) as fitted:
-            for index, classifier in fitted:
-                group[index].use(FraudModel(prepared[group[index].matrix].scaling, classifier))
+            run_together(spark, (partial(use, group[index], classifier) for index, classifier in fitted))
 
     with ExitStack() as stack:
         opening = [partial(stack.enter_context, training_set(matrix, seed)) for matrix in matrices]
