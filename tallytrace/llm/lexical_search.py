@@ -4,14 +4,17 @@ Each task inverts the texts that it reads, so no text is shuffled, and the most
 in one row than a segment has documents. A search shuffles only the postings of the terms that it asks for.
 """
 
+import re
 from dataclasses import dataclass
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 from typing import Self
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallytrace.distributed import filesystem
 from tallytrace.distributed.joins import lookup_join, spread
 from tallytrace.distributed.ordering import top_per_group, with_position
 from tallytrace.functions.keys import block_of
@@ -23,6 +26,8 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SEGMENT_BYTES = 24 << 20
 QUERIES_PER_BLOCK = 1024
 
+_PART_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
+
 
 @dataclass(frozen=True)
 class InvertedIndex:
@@ -40,9 +45,7 @@ class InvertedIndex:
         Every row is a document of its own, even if it repeats another. One without a term, such as a null or
         empty text, is never found and doesn't count in the statistics. A very long text ends its segment.
         """
-        numbered = (F.monotonically_increasing_id().alias("row_no"), F.col("doc_id").cast("long"))
-        rows = documents.select(*numbered, text_bytes().alias("text"))
-        return cls(store(rows.mapInArrow(partial(invert, segment_bytes=SEGMENT_BYTES), POSTINGS)))
+        return cls(store(_postings(documents)))
 
     def search(self, items: DataFrame, limit: int = 10, scoring: Bm25 = Bm25()) -> DataFrame:
         """For each ``item_id``, the ``rank``, ``doc_id`` and ``score`` of the best ``limit`` documents above 0.
@@ -75,6 +78,52 @@ class InvertedIndex:
         return best.join(queries, "query").select("item.item_id", "rank", "doc_id", "score")
 
 
+@dataclass(frozen=True)
+class IndexFolder:
+    """An index that is kept in ``folder`` and grows by named parts, such as one for each crawl.
+
+    Postings hold no statistics of the corpus; a search derives those from the parts that it opens. So adding a part
+    reads only its own documents, and any choice of parts ranks exactly like an index built on just their documents.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def parts(self) -> dict[str, str]:
+        """The path of each finished part, by its name."""
+        finished = sorted(filesystem.done_folders(self.spark, self.folder))
+        return {entry.rpartition("-")[0]: f"{self.folder}/{entry}" for entry in finished}
+
+    def add(self, name: str, documents: DataFrame) -> bool:
+        """Index ``documents`` as ``InvertedIndex.build`` does. Returns False, without reading them, for a known name.
+
+        A part counts once it is marked done, so a call that was stopped is invisible and can be repeated.
+        """
+        if not _PART_NAME.fullmatch(name):
+            raise ValueError(f"A part's name must match {_PART_NAME.pattern}, got {name!r}")
+        if name in self.parts():
+            return False
+        path, segment = f"{self.folder}/{name}-{uuid4().hex}", F.concat_ws("/", F.lit(name), "segment")
+        _postings(documents).withColumn("segment", segment).write.parquet(path)
+        filesystem.mark_done(self.spark, path)
+        return True
+
+    def open(self, *names: str) -> InvertedIndex:
+        """The index of the named parts, or else of all that are finished by now."""
+        if not (parts := self.parts()):
+            raise FileNotFoundError(f"No part of an index has been finished in {self.folder}")
+        if unknown := sorted(set(names) - set(parts)):
+            raise FileNotFoundError(f"{self.folder} has no parts named {unknown}")
+        chosen = (filesystem.literal(parts[name]) for name in sorted(set(names or parts)))
+        return InvertedIndex(self.spark.read.parquet(*chosen))
+
+
+def _postings(documents: DataFrame) -> DataFrame:
+    numbered = (F.monotonically_increasing_id().alias("row_no"), F.col("doc_id").cast("long"))
+    rows = documents.select(*numbered, text_bytes().alias("text"))
+    return rows.mapInArrow(partial(invert, segment_bytes=SEGMENT_BYTES), POSTINGS)
+
+
 def _asked_terms(queries: DataFrame) -> DataFrame:
     """Per ``block`` of queries and ``term``, the queries that have ``asked`` for it. All blocks ask for the roster."""
     terms = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(TERM), 0)

@@ -12,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallytrace.distributed import filesystem
 from tallytrace.llm import jobs
 from tallytrace.llm.definitions import RANKED_DOCUMENTS_SQL
 from tallytrace.llm.kernels.postings import Bm25, PostingList, accumulate
-from tallytrace.llm.lexical_search import InvertedIndex
+from tallytrace.llm.lexical_search import IndexFolder, InvertedIndex
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -103,6 +104,38 @@ def test_odd_rows_and_ties_rank_alike_in_many_segments_and_blocks(spark, tiny_pi
     assert Counter(found) == Counter(scored_plainly(rows, items, 1, k1=12, b=100))
 
 
+def test_an_index_that_grew_by_parts_ranks_like_one_of_their_documents(spark, tiny_pieces, tmp_path):
+    first = numbered([f"hot {prose(seed, 30)}" for seed in range(40)]) + ODD_ROWS
+    second = numbered([f"copy {prose(seed, 20)}" for seed in range(20, 70)], first_id=30)
+    items = [*enumerate(["hot", "copy again", prose(25, 10), prose(60, 10), None])]
+    folder, asked = IndexFolder(spark, str(tmp_path / "index")), as_items(spark, items)
+    for name, rows in {"2026-01": first, "2026-02": second, "empty": []}.items():
+        assert folder.add(name, as_documents(spark, rows))
+    assert not folder.add("2026-02", as_documents(spark, first))
+
+    assert Counter(folder.open().search(asked).collect()) == Counter(scored_plainly(first + second, items, 10))
+    assert Counter(folder.open("2026-02").search(asked).collect()) == Counter(scored_plainly(second, items, 10))
+
+
+def test_a_part_that_was_stopped_is_invisible_and_can_be_added_again(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    folder, documents = IndexFolder(spark, str(tmp_path)), as_documents(spark, numbered(["one word"]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "mark_done", stop)
+        folder.add("crawl", documents)
+    with pytest.raises(FileNotFoundError, match="No part"):
+        folder.open()
+
+    assert folder.add("crawl", documents)
+    assert folder.open().postings.where(F.col("term") == F.lit(b"word")).count() == 1
+    with pytest.raises(FileNotFoundError, match="other"):
+        folder.open("crawl", "other")
+    with pytest.raises(ValueError, match="name"):
+        folder.add("../outside", documents)
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a")]), ([None, "", "?"], [(1, "a")]), (["a", "b"], [])])
 def test_nothing_to_search_or_to_search_for_gives_no_rows(spark, texts, items):
     assert InvertedIndex.build(as_documents(spark, numbered(texts))).search(as_items(spark, items)).collect() == []
