@@ -12,8 +12,9 @@ from tallytrace.distributed.ordering import with_position
 from tallytrace.distributed.scratch import scratch_scope
 from tallytrace.functions.draws import shuffle_key
 from tallytrace.llm.components import connected_components
-from tallytrace.llm.documents import store
+from tallytrace.llm.documents import packed, store, unpacked
 from tallytrace.llm.kernels.vector_shards import count_in_range, vector_digests
+from tallytrace.llm.sieve import sift
 from tallytrace.llm.vector_graph import GraphSettings, VectorGraph
 
 log = logging.getLogger(__name__)
@@ -73,6 +74,19 @@ def near_duplicate_vectors(
     return linked.select("vec_id", "n_links", "component_id").union(alone).withColumns(verdict)
 
 
+def without_near_duplicates(rows: DataFrame, verdicts: DataFrame, id_column: str = "vec_id") -> DataFrame:
+    """Drop the ``rows`` whose id the ``verdicts`` of ``near_duplicate_vectors`` don't keep; columns stay as they are.
+
+    ``rows`` may be the embeddings, or the documents that they stand for. A row stays if its id is null, has no
+    verdict, or has any that keeps it, and repeated rows stay or go together. Only the rows that a Bloom filter
+    can't clear are joined. An empty table stays empty.
+    """
+    ids = verdicts.groupBy("vec_id").agg(F.bool_or("kept").alias("kept"))
+    dropped = store(ids.where(~F.col("kept")).select("vec_id"))
+    suspects, cleared = sift(packed(rows, vec_id=F.col(id_column).cast("long")), dropped, "vec_id")
+    return unpacked(cleared.unionByName(lookup_join(suspects, dropped, ["vec_id"], "left_anti")))
+
+
 def _distinct_points(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The points of a ``VectorGraph``, and the ``node`` of each row's ``vec_id``.
 

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallytrace.llm import jobs
-from tallytrace.llm.embedding_dedup import RecallAudit, RecallError, near_duplicate_vectors
+from tallytrace.llm.embedding_dedup import RecallAudit, RecallError, near_duplicate_vectors, without_near_duplicates
 from tallytrace.llm.kernels.flat_graph import build_graph, greedy_search, medoid_of, robust_prune, unit_vectors
 from tallytrace.llm.vector_graph import VectorGraph
-from tests.llm.corpus import components_of
+from tests.llm.corpus import ODD_ROWS, as_documents, components_of, numbered
 
 
 def clouds(seed, sizes, noise, dimensions=32):
@@ -108,5 +108,19 @@ def test_a_graph_that_misses_links_is_widened_and_finally_refused(spark, monkeyp
     assert beams == [16, 32]
 
 
+def test_documents_go_if_no_verdict_keeps_their_id(spark, tiny_pieces):
+    rows = ODD_ROWS + numbered(["text"] * 60) + [(3, "hot", None)] * 40
+    judged = [(number, number % 3 > 0) for number in range(50)] + [(6, True), (None, True), (2**62, False)]
+    verdicts, documents = spark.createDataFrame(judged, "vec_id long, kept boolean"), as_documents(spark, rows)
+    documents = documents.withColumn("vec_id", F.lit("extra"))
+    gone = {2**62, *range(0, 50, 3)} - {6}
+
+    left = without_near_duplicates(documents, verdicts, "doc_id")
+    assert left.columns == documents.columns
+    assert Counter(row[:3] for row in left.collect()) == Counter(row for row in rows if row[0] not in gone)
+    assert without_near_duplicates(documents, verdicts.limit(0), "doc_id").count() == len(rows)
+    assert without_near_duplicates(documents.limit(0), verdicts, "doc_id").collect() == []
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_vectors(as_embeddings(spark, [])).collect() == []
