@@ -1,6 +1,6 @@
 """Submitting independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Generator, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -21,9 +21,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
     pool, futures = ThreadPoolExecutor(at_once), []
     try:
         for action in actions:
-            if any(future.done() and future.exception() for future in futures):
-                break
             futures.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action)))
+            if isinstance(actions, Generator) and any(future.done() and future.exception() for future in futures):
+                break
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
