@@ -2,22 +2,31 @@
 
 Values always travel through the shared entity, so the documents of a busy account are never paired
 with each other. Steps are written to the shared folder, so a lost executor repeats little work.
+
+The links are sorted by document and cut into blocks of bounded size, which stay where they are. A step shuffles
+only values of the nodes that lie in several blocks. A document seldom does, and an account or a material only
+lies in the blocks of its own run.
 """
 
-from functools import reduce
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallytrace.distributed.joins import lookup_join, spread
-from tallytrace.distributed.scratch import materialize
+from tallytrace.distributed.ordering import sort_evenly
+from tallytrace.distributed.scratch import materialize, release, scratch_scope
+from tallytrace.kernels import link_blocks
 from tallytrace.schema import DOCUMENT
 
 LINKS_PER_SHARD = 100_000
-PASSES_PER_CHECKPOINT = 5
+PASSES_PER_CHECKPOINT = 10
 
 _ENTITY = ("end_label", "end_id")
+_PACKED = ("documents", "entities", "degrees")
 
 
 def fraud_distance(documents: DataFrame, edges: DataFrame) -> DataFrame:
@@ -42,85 +51,75 @@ def fraud_distance(documents: DataFrame, edges: DataFrame) -> DataFrame:
 
 def page_rank(documents: DataFrame, edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Degree and PageRank of every document and entity, each edge linking its two ends both ways."""
-    pairs = materialize(edges.groupBy("doc_id", *_ENTITY).agg(F.count("*").alias("weight")))
-    nodes = _numbered_nodes(documents, pairs)
-    links = _numbered_links(pairs, nodes)
+    blocks, copies = _in_blocks(documents, edges)
+    nodes, shared = copies.where("copy = node"), _shared(copies)
     n_nodes, n_unlinked = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(F.col("degree") == 0)).first()
 
     # What every node gets in an iteration regardless of links, and so the value of an unlinked one.
     base = [1 / n_nodes]
-    for _ in range(iterations + 1):
+    for _ in range(iterations):
         base.append((1 - damping + damping * n_unlinked * base[-1]) / n_nodes)
 
-    final = _iterate(nodes.where(F.col("node_label") != DOCUMENT), links, base, damping)
+    blocks = blocks.withColumn("values", F.lit(None).cast("array<double>"))
+    for start in range(0, iterations, PASSES_PER_CHECKPOINT):
+        previous, blocks = blocks, _iterate(blocks, shared, base[start : start + PASSES_PER_CHECKPOINT + 1], damping)
+        release(previous)
+    final = blocks.select("block", F.posexplode("values")).selectExpr("block + pos AS node", "col AS value")
     centrality = F.coalesce("value", F.lit(base[iterations])).alias("centrality")
-    return nodes.join(final, "node", "left").select("node_label", "node_id", "degree", centrality)
+    return nodes.join(final.hint("merge"), "node", "left").select("node_label", "node_id", "degree", centrality)
+
 
+def _iterate(blocks: DataFrame, shared: DataFrame, base: list[float], damping: float) -> DataFrame:
+    """The blocks with their ``values`` one iteration later for each further entry of ``base``.
 
-def _numbered_nodes(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Every node with its degree and a number, which is cheaper to shuffle than its key."""
-    ends = pairs.selectExpr(f"stack(2, '{DOCUMENT}', doc_id, end_label, end_id) AS (node_label, node_id)", "weight")
-    return materialize(
-        ends.union(documents.select(F.lit(DOCUMENT), "doc_id", F.lit(0)))
-        .groupBy("node_label", "node_id")
-        .agg(F.sum("weight").alias("degree"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    In between, only what the shared nodes have ``heard`` is written. A block repeats its own steps from that.
+    """
 
+    def step(kernel: Callable, n_iterations: int) -> Callable:
+        return lambda block, own: kernel(block, own, base[: n_iterations + 1], damping)
 
-def _numbered_links(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    is_document = F.col("node_label") == DOCUMENT
-    documents = nodes.where(is_document).drop("node_label").toDF("doc_id", "document_degree", "document")
-    entities = nodes.where(~is_document).toDF(*_ENTITY, "entity_degree", "entity")
-    numbered = lookup_join(lookup_join(pairs, entities, _ENTITY), documents, ["doc_id"])
-    return materialize(numbered.drop("doc_id", *_ENTITY))
+    shared = shared.withColumn("heard", F.array().cast("array<double>"))
+    with scratch_scope() as keep, _pinned(blocks) as visit:
+        for done in range(len(base) - 1):
+            receipts = visit(shared, step(link_blocks.shared_receipts, done), "node long, received double")
+            totals = receipts.groupBy("node").agg(F.sum("received").alias("received"))
+            told = shared.join(totals.hint("merge"), "node")
+            shared = materialize(told.withColumn("heard", F.array_append("heard", F.col("received"))).drop("received"))
+        return keep(materialize(visit(shared, step(link_blocks.ranked_block, len(base) - 1), blocks.schema)))
 
 
-def _iterate(entities: DataFrame, links: DataFrame, base: list[float], damping: float) -> DataFrame:
-    """The ``value`` of every linked ``node`` in the last but one iteration that ``base`` covers.
+def _in_blocks(documents: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The blocks of links, and the copies of their nodes.
 
-    Documents link only to entities and the other way about. So one pass over the links in a single
-    direction can carry two consecutive iterations at once, which halves the rows that are joined.
+    Each copy has its node's whole ``degree``, the number of its ``copies``, and the least of them as ``node``.
     """
-    directions = [_directed(links, "entity", "document").cache(), _directed(links, "document", "entity").cache()]
-    state = entities.select("node", "degree", F.lit(0.0).alias("value"), F.lit(base[0]).alias("next_value"))
-    try:
-        for step, (now, then) in enumerate(pairwise(base)):
-            previous = materialize(state) if step and step % PASSES_PER_CHECKPOINT == 0 else state
-            state = _send(previous, directions[step % 2]).withColumns(
-                {"value": now + damping * F.col("value"), "next_value": then + damping * F.col("next_value")}
-            )
-        return materialize(state.select("node", "value").union(previous.select("node", "next_value")))
-    finally:
-        for directed in directions:
-            directed.unpersist()
+    links = edges.select("doc_id", *_ENTITY).unionByName(documents.select("doc_id"), allowMissingColumns=True)
+    pack = partial(link_blocks.packed_links, size=LINKS_PER_SHARD, document_label=DOCUMENT)
+    ordered = sort_evenly(links, ["doc_id"]).withColumn("task", F.spark_partition_id())
+    packed = materialize(ordered.mapInArrow(pack, link_blocks.COPIES))
+    # A node has at most one copy in a block, so even the busiest is a small group here.
+    same = Window.partitionBy("node_label", "node_id")
+    wholes = {"node": F.min("copy"), "degree": F.sum("degree"), "copies": F.count("*")}
+    copies = packed.drop(*_PACKED).withColumns({name: whole.over(same) for name, whole in wholes.items()})
+    return packed.where("copy = block").select("block", *_PACKED), materialize(copies)
 
 
-def _directed(links: DataFrame, sender: str, receiver: str) -> DataFrame:
-    """The links partitioned and sorted by sender, so that no pass has to shuffle them.
+def _shared(copies: DataFrame) -> DataFrame:
+    """The copies of the nodes that lie in several blocks."""
+    return materialize(copies.where("copies > 1").drop("node_label", "node_id"))
 
-    The links of a node with many of them are salted into shards.
-    """
-    directed = links.selectExpr(
-        f"{sender} AS sender",
-        f"pmod(xxhash64({receiver}), {sender}_degree div {LINKS_PER_SHARD} + 1) AS shard",
-        f"{receiver} AS node",
-        f"{receiver}_degree AS degree",
-        "weight",
-    )
-    return spread(directed, by=["sender", "shard"]).sortWithinPartitions("sender", "shard")
-
-
-def _send(state: DataFrame, directed: DataFrame) -> DataFrame:
-    """Split each node's values over its links, and add them up at the other ends."""
-    shares = state.selectExpr(
-        "node AS sender",
-        f"explode(sequence(0, degree div {LINKS_PER_SHARD})) AS shard",
-        "value / degree AS value",
-        "next_value / degree AS next_value",
-    )
-    return (
-        directed.join(shares.hint("merge"), ["sender", "shard"])
-        .groupBy("node", "degree")
-        .agg(F.expr("sum(weight * value) AS value"), F.expr("sum(weight * next_value) AS next_value"))
-    )
+
+@contextmanager
+def _pinned(blocks: DataFrame) -> Iterator[Callable[..., DataFrame]]:
+    """Cache the blocks, and yield a function that brings rows to their ``block`` and applies a kernel to both."""
+    placed = spread(blocks, by=["block"]).sortWithinPartitions("block").cache()
+
+    def visit(rows: DataFrame, kernel: Callable, schema: StructType | str) -> DataFrame:
+        return placed.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(kernel, schema)
+
+    try:
+        # The planner only knows the partitioning of a cache that is filled.
+        placed.count()
+        yield visit
+    finally:
+        placed.unpersist()

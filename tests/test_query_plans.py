@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallytrace.operators import network
 from tallytrace.plans import detection, exploration, features, formatting, injection
 from tallytrace.sources import sorted_files
 from tallytrace.sources.change_log import ChangeLog, same_as
@@ -92,3 +93,20 @@ def test_scattered_and_odd_keys_are_all_found_when_fences_and_ranges_run_out(spa
     wanted = rows.where("id < 15 OR id % 97 = 0")
     assert_same_rows(log.read(same_as(wanted, "node_id")), wanted.dropna())
     assert log.read(same_as(wanted.limit(0), "node_id")).count() == 0
+
+
+def two_runs(spark):
+    """Documents of which each shares an account with the next of its run. One vendor joins the runs' ends."""
+    documents = spark.range(40, numPartitions=1).selectExpr("string(100 + id) AS doc_id", "int(id = 0) AS is_fraud")
+    accounts = "string(id + id div 20), 'Account', string(id + id div 20 + 1)"
+    ends = f"stack(3, 'Account', {accounts}, 'Vendor', if(id IN (19, 20), 'V', NULL)) AS (end_label, end_id)"
+    return documents, spark.range(40, numPartitions=1).selectExpr("string(100 + id) AS doc_id", ends).dropna()
+
+
+def test_page_rank_exchanges_only_the_nodes_that_blocks_share(spark, monkeypatch):
+    whole = {row[:3]: row.centrality for row in network.page_rank(*two_runs(spark), iterations=3).collect()}
+    monkeypatch.setattr(network, "LINKS_PER_SHARD", 50)
+    monkeypatch.setattr(network, "PASSES_PER_CHECKPOINT", 2)
+    assert 0 < network._shared(network._in_blocks(*two_runs(spark))[1]).count() <= 12
+    rows = network.page_rank(*two_runs(spark), iterations=3).collect()
+    assert len(rows) == 83 and {row[:3]: row.centrality for row in rows} == pytest.approx(whole, rel=1e-12)
