@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallytrace.operators import network
+from tallytrace.operators import loading, network
 from tallytrace.plans import detection, exploration, features, formatting, injection
+from tallytrace.session import session_settings
 from tallytrace.sources import sorted_files
 from tallytrace.sources.change_log import ChangeLog, same_as
 from tallytrace.streaming.layouts import BLOCK, BY_DOCUMENT, BY_NODE, BY_TIME
@@ -110,3 +111,15 @@ def test_page_rank_exchanges_only_the_nodes_that_blocks_share(spark, monkeypatch
     assert 0 < network._shared(network._in_blocks(*two_runs(spark))[1]).count() <= 12
     rows = network.page_rank(*two_runs(spark), iterations=3).collect()
     assert len(rows) == 83 and {row[:3]: row.centrality for row in rows} == pytest.approx(whole, rel=1e-12)
+
+
+def test_edges_are_not_shuffled_to_find_their_missing_ends(spark):
+    nodes = spark.range(20_000).selectExpr("'Document' AS node_label", "string(id) AS node_id")
+    ends = [("1", "Document", "2"), ("x", "Document", "y"), ("1", "Vendor", "3"), (None, "Document", "2")]
+    ends += [("1", None, "4"), ("1", "Document", None)]
+    edges = spark.createDataFrame(ends, "start_id string, end_label string, end_id string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        checked = loading.with_endpoint_check(edges, nodes)
+        assert "hashpartitioning" not in plan_of(checked)
+    expected = [(True, "2"), (False, "x"), (False, "3"), (False, None), (False, "4"), (False, None)]
+    assert {row[:3]: row[3:] for row in checked.collect()} == dict(zip(ends, expected))
