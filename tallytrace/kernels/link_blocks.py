@@ -58,6 +58,35 @@ def ranked_block(block: pa.Table, shared: pa.Table, base: Sequence[float], dampi
     return block.drop_columns("values").append_column("values", values)
 
 
+def all_ways(block: pa.Table, known: pa.Table) -> pa.Table:
+    """For each ``copy`` that can be reached, the least ``hops`` and then ``nearest_fraud_doc``.
+
+    The search starts from the ``known`` copies whose hops aren't null. A link costs a hop on the way to a document.
+    """
+    documents, entities, degrees = _unpacked(block)
+    known = known.filter(known["hops"].is_valid())
+    names = known["nearest_fraud_doc"].unique().sort()
+    hop, far = max(len(names), 1), 1 << 62
+    ranks = pc.index_in(known["nearest_fraud_doc"], names).to_numpy()
+    ways, before = np.full(len(degrees), far), None
+    np.minimum.at(ways, _slots(known), np.int64(known["hops"].to_numpy()) * hop + ranks)
+    while not np.array_equal(ways, before):
+        before = ways.copy()
+        np.minimum.at(ways, entities, ways.take(documents))
+        np.minimum.at(ways, documents, ways.take(entities) + hop)
+    reached = np.flatnonzero(ways < far)
+    hops, ranks = np.divmod(ways[reached], hop)
+    copies = reached + block["block"][0].as_py()
+    return pa.table({"copy": copies, "hops": np.int32(hops), "nearest_fraud_doc": names.take(ranks)})
+
+
+def shared_ways(block: pa.Table, known: pa.Table) -> pa.Table:
+    """Of ``all_ways``, those of the known copies that name their ``node``, with its number of ``copies``."""
+    ways, shared = all_ways(block, known), known.filter(known["node"].is_valid())
+    found = ways.take(pc.index_in(shared["copy"], ways["copy"].combine_chunks())).drop_columns("copy")
+    return found.add_column(0, "node", shared["node"]).add_column(1, "copies", shared["copies"]).drop_null()
+
+
 def _ranks(block: pa.Table, shared: pa.Table, base: Sequence[float], damping: float) -> np.ndarray:
     values = pc.list_flatten(block["values"]).to_numpy() if block["values"][0].is_valid else base[0]
     heard = pc.list_flatten(shared["heard"]).to_numpy().reshape(len(shared), len(base) - 1)

@@ -10,7 +10,7 @@ lies in the blocks of its own run.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,26 +27,36 @@ PASSES_PER_CHECKPOINT = 10
 
 _ENTITY = ("end_label", "end_id")
 _PACKED = ("documents", "entities", "degrees")
+_WAY = "hops int, nearest_fraud_doc string"
 
 
 def fraud_distance(documents: DataFrame, edges: DataFrame) -> DataFrame:
     """For each document, the fewest shared entities on a way to known fraud, and the least such document.
 
-    A breadth-first search from all fraud documents at once. Links lead both ways, so a level can
-    only lead back to the one before it. The links are written once, and each level writes just its frontier.
+    A search from all fraud documents at once. In a step, each block follows its own links as far as they lead, and
+    the copies of a shared node then take the best way that any of them found. It ends once they all agree.
     """
     documents = materialize(documents.select("doc_id", "is_fraud"))
-    links = materialize(edges.select("doc_id", *_ENTITY).distinct())
-    nearest = F.min("nearest_fraud_doc").alias("nearest_fraud_doc")
-    levels = [documents.where(F.col("is_fraud") == 1).select("doc_id", F.col("doc_id").alias("nearest_fraud_doc"))]
-    passed = links.select(*_ENTITY).limit(0)
-    while not (frontier := levels[-1]).isEmpty():
-        entities = lookup_join(links, frontier, ["doc_id"]).groupBy(*_ENTITY).agg(nearest)
-        passed = materialize(entities.join(passed, list(_ENTITY), "left_anti"))
-        reached = lookup_join(links, passed, _ENTITY).groupBy("doc_id").agg(nearest)
-        levels.append(materialize(reached.join(frontier, "doc_id", "left_anti")))
-    found = reduce(DataFrame.unionByName, (level.withColumn("hops", F.lit(n)) for n, level in enumerate(levels)))
-    return documents.join(found, "doc_id", "left").select("doc_id", "hops", "nearest_fraud_doc")
+    fraud = materialize(documents.where(F.col("is_fraud") == 1).select("doc_id"))
+    blocks, copies = _in_blocks(fraud, edges)
+    named = copies.where(F.col("node_label") == DOCUMENT).withColumnRenamed("node_id", "doc_id")
+    sources = lookup_join(named, fraud, ["doc_id"], "left_semi")
+    sources = materialize(sources.selectExpr("block", "copy", "0 AS hops", "doc_id AS nearest_fraud_doc"))
+    shared, way = _shared(copies), F.struct("hops", "nearest_fraud_doc")
+    agreed = (F.min(way) == F.max(way)) & (F.count("*") == F.max("copies"))
+
+    known = sources.unionByName(shared, allowMissingColumns=True)
+    with scratch_scope() as keep, _pinned(blocks) as visit:
+        while True:
+            offers = visit(known, link_blocks.shared_ways, f"node long, copies long, {_WAY}")
+            best = materialize(offers.groupBy("node").agg(F.min(way).alias("way"), agreed.alias("agreed")))
+            if best.where("NOT agreed").isEmpty():
+                break
+            told = shared.join(best.select("node", "way.*").hint("merge"), "node", "left")
+            known = sources.unionByName(told, allowMissingColumns=True)
+        ways = keep(materialize(visit(known, link_blocks.all_ways, f"copy long, {_WAY}")))
+    found = named.where("copy = node").join(ways.hint("merge"), "copy")
+    return documents.join(found.hint("merge"), "doc_id", "left").select("doc_id", "hops", "nearest_fraud_doc")
 
 
 def page_rank(documents: DataFrame, edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:

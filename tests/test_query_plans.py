@@ -123,3 +123,10 @@ def test_edges_are_not_shuffled_to_find_their_missing_ends(spark):
         assert "hashpartitioning" not in plan_of(checked)
     expected = [(True, "2"), (False, "x"), (False, "3"), (False, None), (False, "4"), (False, None)]
     assert {row[:3]: row[3:] for row in checked.collect()} == dict(zip(ends, expected))
+
+
+def test_a_long_way_to_fraud_takes_a_step_per_block_and_not_per_hop(spark, written_plans, monkeypatch):
+    monkeypatch.setattr(network, "LINKS_PER_SHARD", 30)
+    rows = network.fraud_distance(*two_runs(spark)).collect()
+    assert sorted(rows) == [(str(100 + hops), hops, "100") for hops in range(40)]
+    assert len(written_plans) < 15
