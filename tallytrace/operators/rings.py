@@ -1,6 +1,6 @@
 """Vendor rings: groups of vendors among which payments go in loops of any length."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from tallytrace.distributed.joins import lookup_join
 from tallytrace.distributed.scratch import materialize, release, scratch_scope
 from tallytrace.operators.timeline import along_runs, in_run_order, seconds_until
 
+# Finding rings takes dozens of joins, each to a table of all vendors of all runs.
+_look_up = partial(lookup_join, in_loop=True)
+
 
 def vendor_transfers(documents: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """How often a document for ``payer`` is soon followed, among vendor documents, by one for ``payee``."""
@@ -31,14 +34,14 @@ def vendor_rings(transfers: DataFrame) -> DataFrame:
     transfers = materialize(transfers)
     rings = materialize(_components(transfers))
     for end in ("payer", "payee"):
-        transfers = lookup_join(transfers, rings.toDF("source_file", end, f"{end}_ring"), ["source_file", end])
+        transfers = _look_up(transfers, rings.toDF("source_file", end, f"{end}_ring"), ["source_file", end])
     members = (
         transfers.where(F.col("payer_ring") == F.col("payee_ring"))
         .groupBy("source_file", F.col("payer").alias("vendor_id"), F.col("payer_ring").alias("ring_id"))
         .agg(F.sum("n_transfers").alias("n_transfers"))
     )
     sizes = rings.groupBy("source_file", "ring_id").agg(F.count("*").alias("ring_size"))
-    sized = lookup_join(members, sizes, ["source_file", "ring_id"])
+    sized = _look_up(members, sizes, ["source_file", "ring_id"])
     return sized.select("source_file", "vendor_id", "ring_id", "ring_size", "n_transfers")
 
 
@@ -75,11 +78,11 @@ def _split(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
     members = labels.where(complete)
     ring_ids = members.groupBy("source_file", "forward").agg(F.min("vendor_id").alias("ring_id"))
-    found = lookup_join(members, ring_ids, ["source_file", "forward"]).select(*vendor, "ring_id")
+    found = _look_up(members, ring_ids, ["source_file", "forward"]).select(*vendor, "ring_id")
 
     parts, rest = labels.where(~complete).select(*vendor, F.struct("forward", "backward")), edges
     for end in ("payer", "payee"):
-        rest = lookup_join(rest, parts.toDF("source_file", end, f"{end}_part"), ["source_file", end])
+        rest = _look_up(rest, parts.toDF("source_file", end, f"{end}_part"), ["source_file", end])
     rest = rest.where(F.col("payer_part") == F.col("payee_part")).select("source_file", "payer", "payee")
     return materialize(found), _trim(materialize(rest))
 
@@ -101,7 +104,7 @@ def _propagate(edges: DataFrame, seed: int) -> DataFrame:
     )
     while not labels.where("changed").isEmpty():
         shortcuts = labels.selectExpr("source_file", "way", "first.vendor_id AS vendor_id", "vendor_id AS listener")
-        heard = lookup_join(links.union(shortcuts), labels, node)
+        heard = _look_up(links.union(shortcuts), labels, node)
         offers = heard.selectExpr("source_file", "way", "listener", "first", "true")
         best = labels.withColumn("changed", F.lit(False)).union(offers).groupBy(*node)
         updated = materialize(best.agg(F.min(F.struct("first", "changed")).alias("best")).select(*node, "best.*"))

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallytrace.operators import loading, network
+from tallytrace.distributed import joins
+from tallytrace.operators import loading, network, rings
 from tallytrace.plans import detection, exploration, features, formatting, injection
 from tallytrace.session import session_settings
 from tallytrace.sources import sorted_files
@@ -130,3 +131,13 @@ def test_a_long_way_to_fraud_takes_a_step_per_block_and_not_per_hop(spark, writt
     rows = network.fraud_distance(*two_runs(spark)).collect()
     assert sorted(rows) == [(str(100 + hops), hops, "100") for hops in range(40)]
     assert len(written_plans) < 15
+
+
+def test_the_search_for_rings_broadcasts_no_table_of_all_vendors(spark, monkeypatch):
+    sizes, broadcast = [], joins.F.broadcast
+    monkeypatch.setattr(joins.F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
+    ends = ("string(id) AS payer", "string(id ^ 1) AS payee")
+    transfers = spark.range(600, numPartitions=1).selectExpr("'a.csv' AS source_file", *ends, "1L AS n_transfers")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert [row.ring_size for row in rings.vendor_rings(transfers).collect()] == [2] * 600
+    assert max(sizes) < 8
