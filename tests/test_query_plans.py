@@ -13,7 +13,7 @@ from tallytrace.sources import sorted_files
 from tallytrace.sources.change_log import ChangeLog, same_as
 from tallytrace.streaming.layouts import BLOCK, BY_DOCUMENT, BY_NODE, BY_TIME
 from tests.comparison import assert_same_rows, rows_read
-from tests.ledgers import AWKWARD_TEXTS
+from tests.ledgers import AWKWARD_TEXTS, line, write_tables
 
 
 def plan_of(rows) -> str:
@@ -141,3 +141,11 @@ def test_the_search_for_rings_broadcasts_no_table_of_all_vendors(spark, monkeypa
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         assert [row.ring_size for row in rings.vendor_rings(transfers).collect()] == [2] * 600
     assert max(sizes) < 8
+
+
+def test_only_lines_with_a_repeated_id_are_compared_in_full(spark, tmp_path, written_plans):
+    lines = [line("once", 1), line("again", 1), line("again", 1), line("clash", 1), line("clash", 1, "7")]
+    repeats = formatting.duplicate_line_ids(spark, write_tables(tmp_path, ledger_lines=lines))
+    assert sorted(repeats.collect()) == [("a_again_1", 2, 1, 2), ("a_clash_1", 2, 2, 4)]
+    assert "struct<source_file:string,belegnummer:string,belegposition:string>" in written_plans[0]
+    assert "LeftSemi" in plan_of(repeats)
