@@ -80,8 +80,15 @@ def amount_statistics(raw: DataFrame) -> DataFrame:
 
 
 def preview(raw: DataFrame, n_lines: int = 5) -> DataFrame:
-    """The first lines of each file, unchanged, in those of ``KEY_COLUMNS`` that exist."""
-    first = top_per_group(raw, ["source_file"], ["row_id"], n_lines, "line_no")
+    """The first lines of each file, unchanged, in those of ``KEY_COLUMNS`` that exist.
+
+    The ids alone are ranked first, to find where each file's first lines end. Only those lines are sorted in full.
+    """
+    keyed = raw.withColumn("_file", F.xxhash64("source_file"))
+    ids = top_per_group(raw.select("source_file", "row_id"), ["source_file"], ["row_id"], n_lines)
+    ends = ids.groupBy(F.xxhash64("source_file").alias("_file")).agg(F.max("row_id").alias("_last"))
+    early = lookup_join(keyed, materialize(ends), ["_file"]).where("row_id IS NULL OR row_id <= _last")
+    first = top_per_group(early, ["source_file"], ["row_id"], n_lines, "line_no")
     return first.select("source_file", "line_no", *(name for name in KEY_COLUMNS if name in raw.columns))
 
 

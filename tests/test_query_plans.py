@@ -149,3 +149,11 @@ def test_only_lines_with_a_repeated_id_are_compared_in_full(spark, tmp_path, wri
     assert sorted(repeats.collect()) == [("a_again_1", 2, 1, 2), ("a_clash_1", 2, 2, 4)]
     assert "struct<source_file:string,belegnummer:string,belegposition:string>" in written_plans[0]
     assert "LeftSemi" in plan_of(repeats)
+
+
+def test_a_preview_ranks_the_ids_before_it_sorts_any_whole_line(spark, tmp_path, written_plans):
+    lines = [line(str(n), n, run="b.csv" if n == 2 else "a.csv") for n in range(9)]
+    first = exploration.key_column_preview(spark, write_tables(tmp_path, ledger_lines=lines))
+    expected = [*(("a.csv", *entry) for entry in enumerate("01345", start=1)), ("b.csv", 1, "2")]
+    assert sorted(first.select("source_file", "line_no", "belegnummer").collect()) == expected
+    assert "struct<row_id:bigint,source_file:string>" in written_plans[0]
