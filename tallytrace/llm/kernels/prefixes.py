@@ -29,16 +29,19 @@ def count_shingles(batches: Iterable[pa.RecordBatch], shingle_chars: int) -> Ite
 
 
 def prefix_entries(
-    batches: Iterable[pa.RecordBatch], counts: np.ndarray, shingle_chars: int, threshold: float
+    batches: Iterable[pa.RecordBatch], counts: np.ndarray, shingle_chars: int, threshold: float, least_count: int = 0
 ) -> Iterator[pa.RecordBatch]:
-    """For rows ``(line_id, line)``, each ``shingle`` of the line's prefix and whether the line ``leads`` there."""
+    """Replace each row's ``line`` by each ``shingle`` of its prefix, and whether the line ``leads`` there.
+
+    Shingles with less than ``least_count`` keep their place in the prefix, but aren't listed.
+    """
     for rows, shingles, sizes in _shingled(batches, shingle_chars):
         owners = np.arange(len(rows)).repeat(sizes)
         shingles = shingles[np.lexsort([counts[shingles % COUNTERS], owners])]
         passed = (ranges(np.zeros_like(sizes), sizes) - 1e-6) / sizes[owners]
-        kept = np.flatnonzero(passed <= 1 - threshold)
-        ids, leads = rows["line_id"].take(owners[kept]), passed[kept] <= (1 - threshold) / (1 + threshold)
-        yield pa.record_batch({"line_id": ids, "shingle": shingles[kept], "leads": leads})
+        kept = np.flatnonzero((passed <= 1 - threshold) & (counts[shingles % COUNTERS] >= least_count))
+        entries = rows.drop_columns("line").take(owners[kept]).append_column("shingle", pa.array(shingles[kept]))
+        yield entries.append_column("leads", pa.array(passed[kept] <= (1 - threshold) / (1 + threshold)))
 
 
 def _shingled(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

@@ -133,15 +133,18 @@ def _circles(lines: DataFrame, count: int, similarity: LineSimilarity) -> DataFr
 
 def _prefix_circles(lines: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """New circles, of the lines that share a rare shingle. Any two similar ones meet in one where either ``leads``."""
-    spelled = store(texts.join(lines, "line_id", "left_semi").select("line_id", "line"))
+    spelled = store(lines.join(texts, "line_id").select(*lines.columns, "line"))
     width = similarity.shingle_chars
     counted = spelled.mapInArrow(partial(count_shingles, shingle_chars=width), "counter long, n long")
     counters, totals = counted.groupBy("counter").sum("n").toArrow().columns
     counts = np.bincount(counters.to_numpy(), totals.to_numpy(), COUNTERS).astype(np.float32)
 
-    prefixes = partial(prefix_entries, counts=counts, shingle_chars=width, threshold=similarity.threshold)
-    entries = spelled.mapInArrow(prefixes, "line_id binary, shingle long, leads boolean")
-    entries = store(entries.join(lines, "line_id"), expands=True)
+    # Counters never count too few, so a shingle that is counted once is in no second line.
+    prefixes = partial(
+        prefix_entries, counts=counts, shingle_chars=width, threshold=similarity.threshold, least_count=2
+    )
+    columns = "line_id binary, weight double, component binary, shingle long, leads boolean"
+    entries = store(spelled.mapInArrow(prefixes, columns), expands=True)
     may_link = F.bool_or("leads") & (F.min(F.xxhash64("component")) < F.max(F.xxhash64("component")))
     groups = _per_group(entries, "shingle", circle=F.when(may_link, F.min(F.xxhash64("line_id"))))
     circles = lookup_join(entries, groups.dropna(), ["shingle"], counts="n").groupBy("circle", *lines.columns)

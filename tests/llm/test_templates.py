@@ -57,3 +57,21 @@ def test_twice_the_lines_of_a_template_give_about_twice_the_verified_rows(spark,
         assert result.where("n_removed_lines > 0").count() < count / 100
     print(f"Verified rows: {verified}")
     assert verified[1] < 2.3 * verified[0]
+
+
+def test_prefixes_list_only_shingles_that_a_second_line_may_hold(spark, monkeypatch):
+    entries, per_group = [], line_dedup._per_group
+
+    def counting(rows, key, **figures):
+        if key == "shingle":
+            entries.append(rows.count())
+        return per_group(rows, key, **figures)
+
+    monkeypatch.setattr(line_dedup, "_per_group", counting)
+    lines = templated(200, [60])
+    rows = [(bytes([n]), 1.0, bytes([n]), line.encode()) for n, line in enumerate([*lines, lines[0] + "!"])]
+    table = spark.createDataFrame(rows, "line_id binary, weight double, component binary, line binary")
+    texts = table.select("line_id", "line")
+    circles = line_dedup._prefix_circles(table.drop("line"), texts, line_dedup.LineSimilarity())
+    assert {row.line_id[0] for row in circles.collect()} == {0, 200}
+    assert entries[0] < 5 * len(lines)
