@@ -45,3 +45,35 @@ def test_six_growing_trees_get_exact_sums_from_two_histograms(monkeypatch):
         found[row["tree"], row["cell"]] = row["first"], row["second"]
     assert np.array_equal(found, expected)
     assert sum(added) < 2 * bins.size
+
+
+def additions_for_exact_sums(monkeypatch, bins, growing, n_bins, weight):
+    """Checks the sums of a pass against plain ones, and returns how many values it added per row and feature."""
+    added, add = [], histograms._add_both
+    monkeypatch.setattr(histograms, "_add_both", lambda *arguments: added.append(arguments[2].size) or add(*arguments))
+    labels, weights = np.arange(bins.shape[1]) % 2, np.array([3, weight])
+    rows = pa.record_batch({"label": labels, "values": bins.T.tolist()})
+    blocks = histograms.binned_blocks([rows], 0, np.tile(np.arange(n_bins), (len(bins), 1)), 700)
+    progress = {0: histograms.Progress([], growing, weights, n_bins)}
+    (sums,) = histograms.partial_sums(blocks, progress, lambda labels, margins: [margins - 1, labels])
+
+    expected, found = np.zeros((2, len(growing), len(growing[-1][0]) * len(bins) * n_bins, 2), np.int64)
+    for tree, own in enumerate(growing):
+        cells = (walked(bins, *own) * len(bins) + np.arange(len(bins))[:, None]) * n_bins + bins
+        np.add.at(expected[tree], cells.ravel(), np.tile([-weights[labels], weights[labels] * labels], len(bins)).T)
+    found[sums["tree"], sums["cell"]] = np.stack([sums["first"], sums["second"]], axis=1)
+    assert np.array_equal(found, expected)
+    return sum(added) / bins.size
+
+
+def test_a_row_is_added_once_for_both_sums_of_all_trees_that_split_alike(monkeypatch):
+    draw = np.random.default_rng(2)
+    growing = [(draw.integers(3, size=1 << depth), draw.integers(3, size=1 << depth)) for depth in range(6)]
+    assert additions_for_exact_sums(monkeypatch, draw.integers(4, size=(7, 3000)), growing, 4, 2**38 + 1) <= 1
+
+
+@pytest.mark.parametrize("weight", [2**38 + 1, 2**50 + 1])
+def test_trees_that_split_in_unrelated_ways_get_several_histograms(monkeypatch, weight):
+    draw = np.random.default_rng(3)
+    growing = [(draw.integers(21, size=1 << depth), np.ones(1 << depth, int)) for depth in (0, 3, 5, 8, 10)]
+    assert additions_for_exact_sums(monkeypatch, draw.integers(4, size=(21, 3000)), growing, 4, weight) > 1
