@@ -8,3 +8,16 @@ def test_blocks_are_read_in_whole_waves_of_even_tasks(spark):
     stored = store_blocks(spark.range(40 * cores), cores * ROWS_PER_TASK + 1)
     sizes = [size for _, size in stored.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     assert len(sizes) == 2 * cores and sum(sizes) == 40 * cores and max(sizes) <= 21
+
+
+def test_rows_are_packed_only_once(spark):
+    packed = spark.sparkContext.accumulator(0)
+
+    def pack(batches):
+        for batch in batches:
+            packed.add(len(batch))
+            yield batch
+
+    stored = store_blocks(spark.range(100, numPartitions=3).mapInArrow(pack, "id long"), 100)
+    assert sorted(row.id for row in stored.collect()) == list(range(100))
+    assert packed.value == 100
