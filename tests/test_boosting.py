@@ -113,3 +113,19 @@ def test_five_folds_take_the_jobs_of_one_for_each_stump_and_get_the_same_stumps(
 def test_constant_features_give_even_odds(spark, learner):
     training = as_training(spark, np.ones((10, 2)), np.arange(10) < 5)
     assert scores_of(learner(training), training) == [0.5] * 10
+
+
+def test_learners_with_different_bins_share_one_measurement_of_the_rows(spark):
+    features = F.array((F.hash("id") / 7).cast("double"), (F.col("id") % 5).cast("double"))
+    plain = spark.range(30_000, numPartitions=2).select(F.lit(0.0).alias("label"), features.alias("features"))
+    rows = plain.withColumn("features", array_to_vector("features"))
+    binnings = {64: tree_passes.Binning.of(rows, 64), 7: tree_passes.Binning.of(rows, 7)}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+    binnings[32] = tree_passes.Binning.of(rows, 32)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    for n_bins, binning in binnings.items():
+        steps = [step / n_bins for step in range(1, n_bins)]
+        alone = plain.agg(*(F.array_distinct(F.percentile_approx(F.col("features")[at], steps)) for at in (0, 1)))
+        assert [own[own < np.inf].tolist() for own in binning.limits] == list(alone.first())
+        assert binning.n_rows == 30_000
