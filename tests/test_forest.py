@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tallytrace.kernels import forest
+from tallytrace.kernels import forest, trees
 from tallytrace.ml.forest import RandomForest
 from tallytrace.ml.learners import random_forest
 from tallytrace.ml.matrix import Scaling
@@ -63,3 +63,24 @@ def test_a_level_of_all_trees_takes_one_job_however_the_rows_are_split(spark, tm
     assert jobs - fit(1, 2)[1] == 3
     PipelineModel([fit(4, 7)[0]]).save(path := str(tmp_path / "forest"))
     assert scores_of(PipelineModel.load(path), training) == scores_of(model, training)
+
+
+@pytest.mark.parametrize(("n_features", "most_walks"), [(2, 32), (9, 200)])
+def test_only_drawn_rows_walk_the_lower_levels_and_equal_ones_walk_together(monkeypatch, n_features, most_walks):
+    draw, walks, descend = np.random.default_rng(5), [], trees._descend
+    columns = {"row_key": draw.integers(1 << 63, size=400), "label": draw.integers(2, size=400)}
+    rows = pa.record_batch(columns | {"values": draw.integers(4, size=(400, n_features)).tolist()})
+    blocks = list(forest.keyed_blocks([rows[n : n + 1] for n in range(400)], np.tile(np.arange(4), (n_features, 1))))
+    tests, leaves = (draw.integers(n_features, size=256), draw.integers(3, size=256)), np.arange(3, 128)
+    tree = forest.Growing(*tests, leaves, draw.integers(n_features, size=(2, len(leaves))), np.uint64(77))
+
+    def counted(own):
+        ((found,),) = (batch.to_pylist() for batch in forest.partial_counts(own, {0: tree}, 4))
+        counts = np.int32(np.unpackbits(np.frombuffer(found["filled"], np.uint8)))
+        counts[counts > 0] = np.frombuffer(found["counts"], np.int32)
+        return counts
+
+    one_by_one = sum(counted([block]) for block in blocks)
+    monkeypatch.setattr(trees, "_descend", lambda *arguments: walks.append(len(arguments[3])) or descend(*arguments))
+    assert np.array_equal(counted(blocks), one_by_one) and one_by_one.any()
+    assert sum(walks) <= most_walks
