@@ -21,7 +21,8 @@ Layout = Sequence[str]
 ROWS_PER_FILE = 1 << 20
 ROWS_PER_PAGE = 1 << 10
 MAX_FENCES = 1 << 16
-MAX_PUSHED_RANGES = 64
+# Spark tests each row against all ranges in one generated method, which the JVM doesn't compile once it is too long.
+MAX_PUSHED_RANGES = 8
 
 _INDEX = "_places.json"
 _PLACE_CHARACTERS = 128
@@ -66,7 +67,7 @@ def narrow_to(
         first = bisect_left(ranges, min(places), key=lambda own: own.high)
         return first < len(ranges) and ranges[first].low <= max(places)
 
-    # Parquet takes only so many ranges well, so those that lie closest together are merged.
+    # A scan takes only so many ranges well, so those that lie closest together are merged.
     widest = sorted(range(1, len(ranges)), key=lambda n: ranges[n - 1].slot - ranges[n].slot)[: MAX_PUSHED_RANGES - 1]
     cuts = pairwise(sorted({0, *widest, len(ranges)}))
     within = " OR ".join(f"(place >= X'{ranges[n].low}' AND place <= X'{ranges[stop - 1].high}')" for n, stop in cuts)

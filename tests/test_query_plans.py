@@ -157,3 +157,15 @@ def test_a_preview_ranks_the_ids_before_it_sorts_any_whole_line(spark, tmp_path,
     expected = [*(("a.csv", *entry) for entry in enumerate("01345", start=1)), ("b.csv", 1, "2")]
     assert sorted(first.select("source_file", "line_no", "belegnummer").collect()) == expected
     assert "struct<row_id:bigint,source_file:string>" in written_plans[0]
+
+
+def test_a_lookup_of_scattered_keys_stays_short_enough_for_the_jvm_to_compile(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sorted_files, "ROWS_PER_PAGE", 10)
+    rows = spark.range(3000).selectExpr("string(id) AS node_id", "id")
+    log = ChangeLog(spark, str(tmp_path), rows.schema, ["node_id"], [BY_NODE])
+    log.upsert(0, rows)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = log.read(same_as(rows.where("id % 29 = 0"), "node_id"))
+        code = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 4000
+    assert_same_rows(found, rows.where("id % 29 = 0"))
