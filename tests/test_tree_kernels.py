@@ -77,3 +77,9 @@ def test_trees_that_split_in_unrelated_ways_get_several_histograms(monkeypatch,
     draw = np.random.default_rng(3)
     growing = [(draw.integers(21, size=1 << depth), np.ones(1 << depth, int)) for depth in (0, 3, 5, 8, 10)]
     assert additions_for_exact_sums(monkeypatch, draw.integers(4, size=(21, 3000)), growing, 4, weight) > 1
+
+
+@pytest.mark.parametrize(("weight", "n_lines"), [(2**38 + 1, 1), (2**50 + 1, 2)])
+def test_a_stump_adds_a_row_once_for_two_features(monkeypatch, weight, n_lines):
+    bins, root = np.random.default_rng(6).integers(19, size=(5, 3000)), (np.zeros(1, int), np.zeros(1, int))
+    assert additions_for_exact_sums(monkeypatch, bins, [root], 19, weight) == n_lines * 3 / 5
