@@ -82,13 +82,19 @@ class ChangeLog:
         """The number of the latest batch, if there is any."""
         return next((entry.batch for entry in self._entries()), None)
 
-    def read(self, scope: Scope = everything, before: int | None = None) -> DataFrame:
-        """The current rows within ``scope``, or those as they stood ``before`` a batch."""
+    def read(
+        self, scope: Scope = everything, before: int | None = None, values: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The current rows within ``scope``, or those as they stood ``before`` a batch.
+
+        Versions are compared as whole rows, so name the ``values`` that are needed beside the key to skip the others.
+        """
+        values = self._values if values is None else values
         rows = self._scan(history := self._history(before), scope)
         if len(history) > 1:
-            latest = F.max_by(F.struct("withdrawn", *self._values), "batch")
+            latest = F.max_by(F.struct("withdrawn", *values), "batch")
             rows = rows.groupBy(*self.key).agg(latest.alias("latest")).select(*self.key, "latest.*")
-        return rows.where(~F.col("withdrawn")).select(*self._columns)
+        return rows.where(~F.col("withdrawn")).select(*(name for name in self._columns if name in {*self.key, *values}))
 
     def changes(self, batch: int) -> DataFrame:
         """What one batch added or corrected, and, with ``withdrawn`` set, the rows that it took back."""
@@ -101,6 +107,11 @@ class ChangeLog:
         """Insert or replace ``rows``, one per key. Returns False, without reading them, for a batch that it has."""
         return self._append(batch, rows.withColumn("withdrawn", F.lit(False)))
 
+    def amend(self, batch: int, rows: DataFrame, withdrawn: DataFrame) -> bool:
+        """Upsert ``rows`` and take back the stored rows ``withdrawn``, which have other keys. Nothing is looked up."""
+        upserted, gone = rows.withColumn("withdrawn", F.lit(False)), withdrawn.withColumn("withdrawn", F.lit(True))
+        return self._append(batch, upserted.unionByName(gone))
+
     def replace(self, batch: int, rows: DataFrame, scope: Scope = everything) -> bool:
         """Make ``rows`` the only rows within ``scope``. Rows that stay the same aren't written again."""
         if not (history := self._history(before=batch)):

@@ -95,12 +95,15 @@ class DocumentStore:
         """Fold in one batch of clean lines."""
         with scratch_scope():
             incoming = materialize(merge_tallies(line_tallies(lines)))
-            touched = same_as(incoming, "doc_id")
-            merged = merge_tallies(incoming.unionByName(self._as_tallies(self._tallies.read(touched, before=batch))))
-            self._tallies.replace(batch, self._with_block(merged), touched)
+            former = materialize(self._tallies.read(same_as(incoming, "doc_id"), before=batch))
+            late, new = (incoming.join(former.select("doc_id"), "doc_id", how) for how in ("left_semi", "left_anti"))
+            grown = self._with_block(merge_tallies(late.unionByName(self._as_tallies(former))))
+            moved = former.join(grown, self._tallies.key, "left_anti")
+            self._tallies.amend(batch, self._with_block(new).unionByName(grown), moved)
 
             blocks = same_as(self._tallies.changes(batch), *BLOCK)
-            links = temporal_edges(self._tallies.read(blocks).withColumn("source_file", F.struct(*BLOCK)))
+            documents = self._tallies.read(blocks, values=["timestamp"])
+            links = temporal_edges(documents.withColumn("source_file", F.struct(*BLOCK)))
             self._links.replace(batch, links.select("source_file.*", *links.drop("source_file").columns), blocks)
 
     def read(self) -> DataFrame:
@@ -108,7 +111,8 @@ class DocumentStore:
         stored = self._tallies.read()
         place = F.struct(F.unix_seconds("timestamp").alias("second"), "doc_id")
         bridges = (
-            stored.groupBy(*BLOCK)
+            self._tallies.read(values=["timestamp"])
+            .groupBy(*BLOCK)
             .agg(F.min(place).alias("head"), F.max(place).alias("tail"))
             .withColumn("next", F.lead("head").over(Window.partitionBy("source_file").orderBy("block")))
             .selectExpr("tail.doc_id", "next.doc_id AS next_doc", "double(next.second - tail.second)")

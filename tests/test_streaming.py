@@ -20,6 +20,7 @@ from tallytrace.operators.cleaning import clean_daily_lines
 from tallytrace.operators.features import MODEL_FEATURES, PEAK_MEASURES
 from tallytrace.plans.catalog import all_jobs
 from tallytrace.plans.loading import merge_ledger_deliveries
+from tallytrace.sources import change_log
 from tallytrace.sources.tables import read_table
 from tallytrace.streaming.activity import RapidEpisodes
 from tallytrace.streaming.alerts import CircularAlerts, LappingAlerts
@@ -197,3 +198,14 @@ def test_jobs_that_run_again_on_grown_tables_give_the_result_of_a_fresh_run(spar
         "stream_extract_lines",
     ]
     run_together(spark, [partial(check, job, tmp_path_factory.mktemp(job)) for job in jobs])
+
+
+def test_a_delivery_looks_up_its_documents_once_even_if_they_move(spark, tmp_path, monkeypatch):
+    lookups, narrow_to, late = [], change_log.narrow_to, FIRST_DAY + timedelta(days=1)
+    monkeypatch.setattr(change_log, "narrow_to", lambda *given: lookups.append(given[-1]) or narrow_to(*given))
+    lines = [line("a", 0), line("b", 900), line("c", 910), line("d", 920), line("undated", None)]
+    lines += [line(doc, second, received_at=late) for doc, second in {"c": 5, "d": 930, "undated": 7, "e": 9}.items()]
+    data_dir = write_tables(tmp_path / "in", ledger_lines=lines)
+    merged = merge_ledger_deliveries(spark, data_dir, str(tmp_path))
+    assert_same_rows(merged, defined_result("merge_ledger_deliveries", data_dir))
+    assert lookups.count(("doc_id",)) == 1
