@@ -62,7 +62,9 @@ def _scan(spark: SparkSession, files: Sequence[File], width: int) -> tuple[DataF
     Spark hands out the text of just those records that don't have ``width`` fields. Only the text tells an empty
     last field from a missing one, or shows a quote that was never closed.
     """
-    paths = run_together(spark, [partial(_readable_path, spark, file) for file in files])
+    unreadable = [file for file in files if _UNREADABLE_NAME.search(file.name)]
+    copies = dict(zip(unreadable, run_together(spark, [partial(_scratch_copy, spark, file) for file in unreadable])))
+    paths = [copies.get(file, file.path) for file in files]
     names = {"scanned": [path.rpartition("/")[2] for path in paths], "file_name": [file.name for file in files]}
     columns = [f"field_{place}" for place in range(width)]
     schema = ", ".join(f"{name} string" for name in (*columns, "record"))
@@ -89,9 +91,7 @@ def _scan(spark: SparkSession, files: Sequence[File], width: int) -> tuple[DataF
     return records, spark.createDataFrame(pa.table(names, pa.schema(dict.fromkeys(names, pa.string()))))
 
 
-def _readable_path(spark: SparkSession, file: File) -> str:
-    """The file's own path, or that of a scratch copy if Spark wouldn't read it under its name."""
-    if not _UNREADABLE_NAME.search(file.name):
-        return file.path
+def _scratch_copy(spark: SparkSession, file: File) -> str:
+    """The path of a copy of the file, under a name that Spark reads."""
     filesystem.copy_file(spark, file.path, copy := f"{scratch_path(spark)}/{uuid4().hex}.csv")
     return copy

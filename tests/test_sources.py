@@ -7,6 +7,7 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from tallytrace.distributed.filesystem import list_files
 from tallytrace.operators.graph import DocumentGraph, PropertyGraph
 from tallytrace.operators.loading import graph_counts
 from tallytrace.plans.exploration import dataset_catalog, explore_landed_files, ingest_ledger_files
@@ -259,3 +260,16 @@ def test_a_missing_database_or_table_fails_clearly(spark, database):
     for source in (database[0], Database("jdbc:derby:memory:nowhere")):
         with pytest.raises(SourceUnavailableError, match="'bkpf'"):
             source.read(spark, "bkpf", "belnr")
+
+
+def test_a_folder_is_listed_without_a_call_to_the_jvm_for_each_file(spark, tmp_path, monkeypatch):
+    names = ["_a.csv", ".b.crc", "c 100%+[1].csv", *(f"{number}.csv" for number in range(500))]
+    folder = write_files(tmp_path / "in 100%", {name: name for name in names})
+    (tmp_path / "in 100%" / "nested").mkdir()
+    alone = [list_files(spark, f"{folder}/{name}")[0] for name in names[:4]]
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *given, **named: calls.append(given[0]) or send(*given, **named))
+    files = list_files(spark, folder)
+    assert sum(call.startswith("c\n") for call in calls) < 100
+    assert sorted(file.name for file in files) == sorted(names) and set(alone) < set(files)
