@@ -1,6 +1,6 @@
 """Streams from a folder into which Parquet files arrive."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
 from urllib.parse import unquote
@@ -54,6 +54,20 @@ def replay(
             rows = materialize(not_yet_among(added, copied) if "row_id" in rows.columns else rows.exceptAll(copied))
         first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
         steps = range(n_batches + 1) if first is not None else ()
-        for start, stop in pairwise(sorted({first + (last + 1 - first) * step // n_batches for step in steps})):
-            rows.where(arrival.between(start, stop - 1)).repartition(n_files).write.parquet(f"{inbox}/{uuid4().hex}")
+        bounds = sorted({first + (last + 1 - first) * step // n_batches for step in steps})
+        spans = [arrival.between(start, stop - 1) for start, stop in pairwise(bounds)]
+        # A batch is a fixed number of files. A span that lies in just so many splits is copied without a shuffle.
+        n_splits = _count_splits(rows, spans)
+        if 2 * max(n_splits, default=0) > spark.sparkContext.defaultParallelism:
+            n_files = max(n_splits)
+        for span, own in zip(map(rows.where, spans), n_splits):
+            (span if own == n_files else span.repartition(n_files)).write.parquet(f"{inbox}/{uuid4().hex}")
     return read_inbox(spark, f"{inbox}/*", table, n_files)
+
+
+def _count_splits(rows: DataFrame, conditions: Sequence[Column]) -> Sequence[int]:
+    """For each condition, how many partitions hold a row that meets it."""
+    if not conditions:
+        return []
+    meets = rows.groupBy(F.spark_partition_id().alias("split")).agg(F.array(*map(F.bool_or, conditions)).alias("meets"))
+    return meets.agg(*(F.count_if(F.col("meets")[place]) for place in range(len(conditions)))).first()

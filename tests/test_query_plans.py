@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallytrace.distributed import joins
 from tallytrace.operators import loading, network, rings
@@ -11,6 +12,7 @@ from tallytrace.plans import detection, exploration, features, formatting, injec
 from tallytrace.session import session_settings
 from tallytrace.sources import sorted_files
 from tallytrace.sources.change_log import ChangeLog, same_as
+from tallytrace.streaming.inbox import replay
 from tallytrace.streaming.layouts import BLOCK, BY_DOCUMENT, BY_NODE, BY_TIME
 from tests.comparison import assert_same_rows, rows_read
 from tests.ledgers import AWKWARD_TEXTS, line, write_tables
@@ -169,3 +171,15 @@ def test_a_lookup_of_scattered_keys_stays_short_enough_for_the_jvm_to_compile(sp
         code = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 4000
     assert_same_rows(found, rows.where("id % 29 = 0"))
+
+
+def test_a_backfill_keeps_its_batches_and_shuffles_only_a_span_that_lies_in_few_splits(spark, tmp_path, written_plans):
+    n_splits, batches = spark.sparkContext.defaultParallelism, []
+    ids = spark.range(100 * n_splits, numPartitions=n_splits)
+    nodes = ids.selectExpr("id AS row_id", "int(if(id < 90, 1, id % 2 * 2)) AS delivery_no")
+    nodes.write.save(f"{tmp_path}/import_nodes.parquet")
+    stream = replay(spark, str(tmp_path), "import_nodes", F.col("delivery_no"), str(tmp_path))
+    writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(sorted(row[:2] for row in rows.collect())))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert batches == [sorted(nodes.where(F.col("delivery_no") == number).collect()) for number in range(3)]
+    assert ["Exchange" in plan for plan in written_plans] == [False, n_splits > 1, False]
