@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallytrace.distributed import joins
+from tallytrace.ml.training_set import training_set
 from tallytrace.operators import loading, network, rings
 from tallytrace.plans import detection, exploration, features, formatting, injection
 from tallytrace.session import session_settings
@@ -183,3 +184,14 @@ def test_a_backfill_keeps_its_batches_and_shuffles_only_a_span_that_lies_in_few_
     writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
     assert batches == [sorted(nodes.where(F.col("delivery_no") == number).collect()) for number in range(3)]
     assert ["Exchange" in plan for plan in written_plans] == [False, n_splits > 1, False]
+
+
+def unbalanced_matrix(spark):
+    columns = ("string(id) AS doc_id", "int(id < 4) AS is_fraud", "array(double(id), double(id % 3)) AS features")
+    return spark.range(30, numPartitions=2).selectExpr(*columns)
+
+
+def test_oversampled_rows_reach_the_cache_without_being_written(spark, written_plans):
+    with training_set(unbalanced_matrix(spark)) as training:
+        assert (training.n_clean, training.n_fraud, training.rows.count()) == (26, 26, 52)
+    assert not any("row_key" in plan for plan in written_plans)
