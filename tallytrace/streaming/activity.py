@@ -1,8 +1,11 @@
 """Streaming jobs that watch how fast each run posts. Both consume clean lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallytrace.distributed.concurrency import run_together
 from tallytrace.distributed.scratch import materialize
 from tallytrace.functions.aggregates import money_sum
 from tallytrace.operators.chains import join_spells
@@ -79,9 +82,15 @@ class RapidEpisodes(UpdatingJob):
             .groupBy(*second)
             .agg(F.sum("n_documents").alias("n_documents"), money_sum("amount_sum").alias("amount_sum"))
         )
-        documents.upsert(batch, changes)
-        seconds.upsert(batch, volumes)
-        self._renew_episodes(moves, seconds.read(same_as(moves, *BLOCK)).where("n_documents > 0"), batch)
+        blocks, *_ = run_together(
+            self.spark,
+            [
+                partial(materialize, moves.select(*BLOCK).distinct()),
+                partial(documents.upsert, batch, changes),
+                partial(seconds.upsert, batch, volumes),
+            ],
+        )
+        self._renew_episodes(blocks, seconds.read(same_as(blocks, *BLOCK)).where("n_documents > 0"), batch)
 
     def _renew_episodes(self, blocks: DataFrame, seconds: DataFrame, batch: int) -> None:
         """Replace the episodes that depend on ``blocks``, given all busy ``seconds`` of those."""

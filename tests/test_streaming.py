@@ -209,3 +209,23 @@ def test_a_delivery_looks_up_its_documents_once_even_if_they_move(spark, tmp_pat
     merged = merge_ledger_deliveries(spark, data_dir, str(tmp_path))
     assert_same_rows(merged, defined_result("merge_ledger_deliveries", data_dir))
     assert lookups.count(("doc_id",)) == 1
+
+
+@pytest.fixture
+def keys_looked_up(monkeypatch):
+    """The columns and the number of rows of the keys in each lookup in a change log."""
+    lookups, narrow_to = [], change_log.narrow_to
+
+    def record(keys, *others):
+        lookups.append((keys.columns, keys.count()))
+        return narrow_to(keys, *others)
+
+    monkeypatch.setattr(change_log, "narrow_to", record)
+    return lookups
+
+
+def test_episodes_are_looked_up_by_block_and_not_by_moved_document(spark, tmp_path, post, keys_looked_up):
+    post(*(line(str(second), second) for second in range(20)))
+    lines = post(*(line(str(second), second) for second in range(20, 40)))
+    assert [row.n_documents for row in RapidEpisodes(spark, str(tmp_path)).catch_up(lines).collect()] == [40]
+    assert max(size for columns, size in keys_looked_up if set(columns) <= {"source_file", "block"}) == 2
