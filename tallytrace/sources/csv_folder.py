@@ -10,7 +10,7 @@ from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallytrace.distributed import filesystem
@@ -18,6 +18,7 @@ from tallytrace.distributed.concurrency import run_together
 from tallytrace.distributed.filesystem import File
 from tallytrace.distributed.joins import lookup_join
 from tallytrace.distributed.scratch import materialize, scratch_path
+from tallytrace.session import session_with
 from tallytrace.sources.landing import field_count
 
 USUAL_WIDTH = 64
@@ -26,6 +27,7 @@ _DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n", "columnNameOfCorr
 # Spark silently skips a name that starts with a dot or an underscore, and can't open one with a colon.
 _UNREADABLE_NAME = re.compile(r"^[._]|:")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_MAX_BUFFER_SIZE = 1 << 20
 
 
 def read_records(spark: SparkSession, files: Sequence[File], width: int = USUAL_WIDTH) -> DataFrame:
@@ -35,7 +37,7 @@ def read_records(spark: SparkSession, files: Sequence[File], width: int = USUAL_
     The few files with a record of ``width`` fields or more are read a second time, with room for all.
     """
     scan, names = _scan(spark, files, width)
-    records = materialize(scan)
+    records = materialize(scan, spark)
     figures = (F.min("place").alias("start"), F.count("*").alias("n"), F.max("n_fields").alias("widest"))
     starts = materialize(records.groupBy("scanned").agg(*figures).join(names, "scanned"))
     numbered = (
@@ -53,7 +55,7 @@ def measure_files(spark: SparkSession, files: Sequence[File]) -> DataFrame:
     """For each ``file_name`` that has a header, its ``n_cols`` and the ``n_rows`` after it. No record is kept."""
     scan, names = _scan(spark, files, width=2)
     shape = ((F.count("*") - 1).alias("n_rows"), F.min_by("n_fields", "place").alias("n_cols"))
-    return scan.groupBy("scanned").agg(*shape).join(names, "scanned").drop("scanned")
+    return names.join(scan.groupBy("scanned").agg(*shape), "scanned").select("n_rows", "n_cols", "file_name")
 
 
 def _scan(spark: SparkSession, files: Sequence[File], width: int) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +70,7 @@ def _scan(spark: SparkSession, files: Sequence[File], width: int) -> tuple[DataF
     names = {"scanned": [path.rpartition("/")[2] for path in paths], "file_name": [file.name for file in files]}
     columns = [f"field_{place}" for place in range(width)]
     schema = ", ".join(f"{name} string" for name in (*columns, "record"))
-    rows = spark.read.schema(schema).options(**_DIALECT).csv(list(map(filesystem.literal, paths)))
+    rows = _reader(spark, files).schema(schema).csv(list(map(filesystem.literal, paths)))
 
     record, fields, n_fields = F.col("record"), F.col("fields"), F.col("n_fields")
     last = F.get(fields, n_fields - 1)
@@ -91,6 +93,20 @@ def _scan(spark: SparkSession, files: Sequence[File], width: int) -> tuple[DataF
     return records, spark.createDataFrame(pa.table(names, pa.schema(dict.fromkeys(names, pa.string()))))
 
 
+def _reader(spark: SparkSession, files: Sequence[File]) -> DataFrameReader:
+    """A reader with little cost per file.
+
+    By default, Spark starts a task to look up each file, counts each as 4 MB when it forms the tasks of the scan, and
+    gives each a buffer of a million characters.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    buffer_size = min(max((file.size for file in files), default=0) + 1024, _MAX_BUFFER_SIZE)
+    return session_with(spark, settings).read.options(**_DIALECT, inputBufferSize=buffer_size)
+
+
 def _scratch_copy(spark: SparkSession, file: File) -> str:
     """The path of a copy of the file, under a name that Spark reads."""
     filesystem.copy_file(spark, file.path, copy := f"{scratch_path(spark)}/{uuid4().hex}.csv")

@@ -19,6 +19,7 @@ from tallytrace.schema import LEDGER_FIELDS
 from tallytrace.sources import change_log, graph_store, landing
 from tallytrace.sources.change_log import ChangeLog
 from tallytrace.sources.csv_files import write_csv
+from tallytrace.sources.csv_folder import measure_files
 from tallytrace.sources.database import Database, SourceUnavailableError
 from tallytrace.sources.exports import read_ledger_csv
 from tallytrace.sources.tables import read_table
@@ -273,3 +274,15 @@ def test_a_folder_is_listed_without_a_call_to_the_jvm_for_each_file(spark, tmp_p
     files = list_files(spark, folder)
     assert sum(call.startswith("c\n") for call in calls) < 100
     assert sorted(file.name for file in files) == sorted(names) and set(alone) < set(files)
+
+
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    context, n_files = spark.sparkContext, 50 * spark.sparkContext.defaultParallelism
+    folder = write_files(tmp_path / "in", {f"{number}.csv": "a,b\n1,2\n" for number in range(n_files)})
+    context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+    shapes = measure_files(spark, list_files(spark, folder)).select("n_rows", "n_cols").collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert shapes == [(1, 2)] * n_files
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < n_files / 10
