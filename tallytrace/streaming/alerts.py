@@ -55,7 +55,7 @@ class VendorAlerts(UpdatingJob):
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
         postings = self._update_postings(as_graph(changes), batch)
-        touched = postings.changes(batch).dropna(subset="second")
+        touched = materialize(postings.changes(batch).dropna(subset="second").select(*BLOCK).distinct())
         affected = self._blocks_around(touched, [0, 1])
         context = materialize(postings.read(self._blocks_around(touched, [-1, 0, 1])))
         self.alerts().replace(batch, affected(self._with_block(self._detect(context))), affected)
@@ -64,15 +64,15 @@ class VendorAlerts(UpdatingJob):
         links, documents = changed.vendor_links, self._with_block(changed.documents)
         key = [*BLOCK, "second", *LINK]
         postings = self._log("postings", links.join(documents, "doc_id").schema, key, BY_DOCUMENT, BY_TIME)
-        scope = same_as(documents, "doc_id")
-        older_links = postings.read(scope, before=batch).select(*links.columns).join(links, LINK, "left_anti")
-        postings.replace(batch, links.unionByName(older_links).join(documents, "doc_id"), scope)
+        former = materialize(postings.read(same_as(documents, "doc_id"), before=batch).select(*links.columns))
+        current = links.unionByName(former.join(links, LINK, "left_anti")).join(documents, "doc_id")
+        postings.replace(batch, current, same_as(former, "doc_id"))
         return postings
 
-    def _blocks_around(self, postings: DataFrame, steps: list[int]) -> Scope:
-        """The scope of the blocks of time that lie ``steps`` windows from any of the postings."""
+    def _blocks_around(self, blocks: DataFrame, steps: list[int]) -> Scope:
+        """The scope of the blocks of time that lie ``steps`` windows from any of ``blocks``."""
         shifted = (F.col("block") + step * self.limits.window_seconds for step in steps)
-        return same_as(postings.withColumn("block", F.explode(F.array(*shifted))), *BLOCK)
+        return same_as(blocks.withColumn("block", F.explode(F.array(*shifted))), *BLOCK)
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("block", time_block(F.col("second"), self.limits.window_seconds))

@@ -229,3 +229,10 @@ def test_episodes_are_looked_up_by_block_and_not_by_moved_document(spark, tmp_pa
     lines = post(*(line(str(second), second) for second in range(20, 40)))
     assert [row.n_documents for row in RapidEpisodes(spark, str(tmp_path)).catch_up(lines).collect()] == [40]
     assert max(size for columns, size in keys_looked_up if set(columns) <= {"source_file", "block"}) == 2
+
+
+def test_alerts_look_up_the_arriving_documents_only_once(spark, tmp_path, post, keys_looked_up):
+    post(line("a", 0, "100", "V0"))
+    lines = post(*(line(str(number), number + 1, "101", f"V{number}") for number in range(20)))
+    assert LappingAlerts(spark, str(tmp_path)).catch_up(lines).select("doc1", "doc2").collect() == [("a_a", "a_0")]
+    assert [lookup for lookup in keys_looked_up if lookup[1] > 3] == [(["doc_id"], 20)]
