@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallytrace.distributed import joins
+from tallytrace.ml.oversampling import oversample
 from tallytrace.ml.training_set import training_set
 from tallytrace.operators import loading, network, rings
 from tallytrace.plans import detection, exploration, features, formatting, injection
@@ -195,3 +196,14 @@ def test_oversampled_rows_reach_the_cache_without_being_written(spark, written_p
     with training_set(unbalanced_matrix(spark)) as training:
         assert (training.n_clean, training.n_fraud, training.rows.count()) == (26, 26, 52)
     assert not any("row_key" in plan for plan in written_plans)
+
+
+def test_synthetic_rows_are_made_by_compiled_code(spark):
+    balanced = oversample(unbalanced_matrix(spark))
+    assert "lambdafunction" not in plan_of(balanced)
+    rows = balanced.collect()
+    real, synthetic = {row.doc_id: row.features for row in rows}, [row for row in rows if row.doc_id is None]
+    assert len(synthetic) == 22
+    for row in synthetic:
+        ends = zip(real[row.base_doc], real[row.neighbour_doc])
+        assert row.features == [base + row.fraction * (other - base) for base, other in ends]
