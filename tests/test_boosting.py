@@ -119,6 +119,7 @@ def test_learners_with_different_bins_share_one_measurement_of_the_rows(spark):
     features = F.array((F.hash("id") / 7).cast("double"), (F.col("id") % 5).cast("double"))
     plain = spark.range(30_000, numPartitions=2).select(F.lit(0.0).alias("label"), features.alias("features"))
     rows = plain.withColumn("features", array_to_vector("features"))
+    tree_passes.share_quantiles(rows)
     binnings = {64: tree_passes.Binning.of(rows, 64), 7: tree_passes.Binning.of(rows, 7)}
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
     binnings[32] = tree_passes.Binning.of(rows, 32)
