@@ -1,6 +1,8 @@
 """Boosted trees and stumps against plain implementations, and what sharing their passes saves."""
 
+from collections import Counter
 from itertools import product
+from types import SimpleNamespace
 from uuid import uuid4
 
 import numpy as np
@@ -130,3 +132,14 @@ def test_learners_with_different_bins_share_one_measurement_of_the_rows(spark):
         alone = plain.agg(*(F.array_distinct(F.percentile_approx(F.col("features")[at], steps)) for at in (0, 1)))
         assert [own[own < np.inf].tolist() for own in binning.limits] == list(alone.first())
         assert binning.n_rows == 30_000
+
+
+def test_rows_that_trees_cannot_tell_apart_are_stored_once_with_their_count(spark, monkeypatch):
+    monkeypatch.setattr(tree_passes, "ROWS_PER_BLOCK", 30)
+    features, labels = sample(2)
+    binning = tree_passes.Binning.of(as_training(spark, features // 3, labels).rows, 8)
+    stored = []
+    for block in tree_passes._stored_blocks([SimpleNamespace(binning=binning)]).collect():
+        bins = np.frombuffer(block.bins, np.uint8).reshape(3, -1)
+        stored += zip(zip(*bins.tolist(), block.labels), np.frombuffer(block.counts, np.uint32))
+    assert sorted(stored) == sorted(Counter(zip(*(features // 3).T, labels)).items())

@@ -83,3 +83,29 @@ def test_trees_that_split_in_unrelated_ways_get_several_histograms(monkeypatch,
 def test_a_stump_adds_a_row_once_for_two_features(monkeypatch, weight, n_lines):
     bins, root = np.random.default_rng(6).integers(19, size=(5, 3000)), (np.zeros(1, int), np.zeros(1, int))
     assert additions_for_exact_sums(monkeypatch, bins, [root], 19, weight) == n_lines * 3 / 5
+
+
+def test_features_with_one_bin_throughout_a_block_cost_no_additions(monkeypatch):
+    draw = np.random.default_rng(4)
+    bins = np.vstack([draw.integers(256, size=(2, 3000)), np.full((6, 3000), 255), np.zeros((2, 3000), int)])
+    growing = [(draw.integers(10, size=1 << depth), draw.integers(256, size=1 << depth)) for depth in range(6)]
+    assert additions_for_exact_sums(monkeypatch, bins, growing, 256, 2**38 + 1) == 2 / 10
+
+
+@pytest.mark.parametrize("weight", [2**36 + 1, 2**50 + 1])
+def test_merged_rows_give_exactly_the_sums_of_single_ones(weight):
+    draw, limits = np.random.default_rng(5), np.array([[0, 1, 2, np.inf], [1, *[np.inf] * 3], [0, 2, np.inf, np.inf]])
+    rows = pa.record_batch({"label": draw.integers(2, size=2000), "values": draw.integers(4, size=(2000, 3)).tolist()})
+    keys = pa.Table.from_batches(histograms.row_keys([rows[:0], rows[:700], rows[700:]], limits))
+    counted = keys.group_by("key").aggregate([([], "count_all")]).rename_columns(["key", "count"]).sort_by("key")
+    recent = [*draw.integers(3, size=(2, 7, 8)), draw.normal(size=(7, 8))]
+    growing = [tuple(draw.integers(3, size=(2, 1 << depth))) for depth in (2, 1, 0)]
+    progress = {0: histograms.Progress(recent, growing, np.array([weight // 3, weight]), 4)}
+
+    def sums_of(blocks):
+        return list(histograms.partial_sums(blocks, progress, lambda labels, margins: [np.tanh(margins), labels]))
+
+    merged = list(histograms.merged_blocks(counted.to_batches(7), 0, limits, 20))
+    assert [len(block["labels"][0].as_py()) for block in merged] == [16] * 3
+    assert sums_of(merged) == sums_of(histograms.binned_blocks([rows], 0, limits, 700))
+    assert not list(histograms.merged_blocks([], 0, limits, 20))
