@@ -143,3 +143,16 @@ def test_rows_that_trees_cannot_tell_apart_are_stored_once_with_their_count(spar
         bins = np.frombuffer(block.bins, np.uint8).reshape(3, -1)
         stored += zip(zip(*bins.tolist(), block.labels), np.frombuffer(block.counts, np.uint32))
     assert sorted(stored) == sorted(Counter(zip(*(features // 3).T, labels)).items())
+
+
+def test_bins_of_many_rows_come_from_sorted_summaries_and_hold_equal_shares(spark, monkeypatch):
+    monkeypatch.setattr(tree_passes, "SUMMARISED_FROM", 1000)
+    draw = np.random.default_rng(5)
+    features = np.stack([draw.lognormal(0, 4, 40_000), np.arange(40_000.0), draw.random(40_000) < 0.1], axis=1)
+    rows = as_training(spark, features, np.arange(40_000) % 2, 2).rows
+    binning = tree_passes.Binning.of(rows, 32)
+    assert binning.n_rows == 40_000
+    for column, limits in zip(features.T[:2], binning.limits):
+        assert np.isin(limits[:-1], column).all()
+        assert (column <= limits[:, None]).mean(axis=1) == pytest.approx(np.arange(1, 33) / 32, abs=0.002)
+    assert binning.limits[2, :3].tolist() == [0, 1, np.inf]
