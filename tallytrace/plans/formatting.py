@@ -1,7 +1,7 @@
 """Jobs that clean a ledger and shape it as a graph."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tallytrace.operators.extract import clean_extract
 from tallytrace.plans.inputs import extracted_lines, ledger_lines, output_folder, undated_lines
 from tallytrace.schema import CLEAN_LABEL, DOCUMENT
 from tallytrace.sources import graph_files
-from tallytrace.sources.csv_files import write_csvs
+from tallytrace.sources.csv_files import write_csv, write_csvs
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 LEDGER_IMPORT = "ledger_import"
 EXTRACT_IMPORT = "extract_import"
 
+# As plain text, an export takes some 400 bytes a line. One that no spreadsheet can open is better kept compressed.
+MAX_PLAIN_LINES = 1 << 20
+
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rename, type and label the raw lines, and give them a full time and ids scoped to their run."""
@@ -59,13 +62,16 @@ def temporal_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.temporal_edges(document_nodes(spark, data_dir))
 
 
-def format_ledger_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def format_ledger_graph(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compress: bool | None = None
+) -> DataFrame:
     """Write the labelled ledger as a cleaned master file and the eight files of a graph bulk import.
 
-    Returns the records, amounts and fraud records of each output, counted from the written files.
+    Returns the records, amounts and fraud records of each output, counted from the written files. Those of a
+    ledger with more than 1,048,576 lines are compressed with gzip, unless ``compress`` says otherwise.
     """
     folder = output_folder(spark, output_dir, "format_ledger_graph")
-    return export_graph(materialize(ledger_lines(spark, data_dir)), f"{folder}/{LEDGER_IMPORT}")
+    return export_graph(materialize(ledger_lines(spark, data_dir)), f"{folder}/{LEDGER_IMPORT}", compress)
 
 
 def format_extract_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,18 +87,24 @@ def export_extract_graph(extract: DataFrame, folder: str) -> DataFrame:
     return export_graph(lines, f"{folder}/{EXTRACT_IMPORT}")
 
 
-def export_graph(lines: DataFrame, folder: str) -> DataFrame:
-    """Write clean lines, their graph and two quality reports to ``folder``; return control totals."""
+def export_graph(lines: DataFrame, folder: str, compress: bool | None = None) -> DataFrame:
+    """Write clean lines, their graph and two quality reports to ``folder``; return control totals.
+
+    ``compress`` applies to the lines and the graph. By default, it holds beyond ``MAX_PLAIN_LINES``.
+    """
     spark = lines.sparkSession
+    if compress is None:
+        compress = lines.count() > MAX_PLAIN_LINES
     reports = {
         "reports/cleaning": cleaning.quality_report(lines),
         "reports/labels": lines.groupBy("label").agg(F.count("*").alias("n_lines")),
     }
-    written, _ = run_together(
+    master, written, _ = run_together(
         spark,
         [
-            lambda: write_csvs(spark, {"master_cleaned": lines, **reports}, folder),
-            lambda: write_csvs(spark, graph_files.annotate(_graph_tables(lines)), folder),
+            partial(write_csv, lines, folder, "master_cleaned", compress),
+            partial(write_csvs, spark, reports, folder),
+            lambda: write_csvs(spark, graph_files.annotate(_graph_tables(lines)), folder, compress),
         ],
     )
     quality = written["reports/cleaning"].first()
@@ -102,7 +114,7 @@ def export_graph(lines: DataFrame, folder: str) -> DataFrame:
 
     names = [*graph_files.NODE_FILES, *graph_files.EDGE_FILES]
     outputs = {name: graph_files.read_graph_file(spark, folder, name) for name in names}
-    outputs["master_cleaned"] = written["master_cleaned"]
+    outputs["master_cleaned"] = master
     return reduce(DataFrame.unionByName, (_control_totals(name, rows) for name, rows in outputs.items()))
 
 

@@ -22,23 +22,27 @@ _DIALECT = {
 
 # A file with quoted line breaks can't be split when it is read, so no file may grow without limit.
 _RECORDS_PER_FILE = 1_000_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_csv(rows: DataFrame, folder: str, name: str, compress: bool = False) -> DataFrame:
     """Write the output ``name`` in ``folder``, replacing an earlier one, and return it as read back.
 
     The output is a folder of part files, each with a header row; sorted rows keep their order
-    across the file names. Lists are written as JSON.
+    across the file names. Lists are written as JSON. With ``compress``, the parts are ``.csv.gz``.
     """
     flat = rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
     path = output_path(rows.sparkSession, folder, name)
-    flat.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    options = _DIALECT | _GZIP if compress else _DIALECT
+    flat.write.mode("overwrite").options(**options, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
     return read_csv(rows.sparkSession, folder, name, flat.schema)
 
 
-def write_csvs(spark: SparkSession, outputs: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def write_csvs(
+    spark: SparkSession, outputs: Mapping[str, DataFrame], folder: str, compress: bool = False
+) -> dict[str, DataFrame]:
     """Write several outputs side by side, as ``write_csv`` does."""
-    writes = [partial(write_csv, rows, folder, name) for name, rows in outputs.items()]
+    writes = [partial(write_csv, rows, folder, name, compress) for name, rows in outputs.items()]
     return dict(zip(outputs, run_together(spark, writes)))
 
 
