@@ -12,7 +12,7 @@ from tallytrace.distributed.scratch import materialize
 from tallytrace.functions.aggregates import money_sum
 from tallytrace.operators import cleaning, graph, timeline
 from tallytrace.operators.extract import clean_extract
-from tallytrace.plans.inputs import extracted_lines, ledger_lines, output_folder, undated_lines
+from tallytrace.plans.inputs import extracted_lines, ledger_lines, ledger_session, output_folder, undated_lines
 from tallytrace.schema import CLEAN_LABEL, DOCUMENT
 from tallytrace.sources import graph_files
 from tallytrace.sources.csv_files import write_csv, write_csvs
@@ -34,7 +34,7 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report vendor coverage, unreadable amounts and times, and repeated line ids."""
-    return cleaning.quality_report(ledger_lines(spark, data_dir))
+    return cleaning.quality_report(ledger_lines(ledger_session(spark, data_dir), data_dir))
 
 
 def duplicate_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def duplicate_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll lines up into one node per document, with its total, time, type and fraud label."""
-    return graph.document_nodes(ledger_lines(spark, data_dir))
+    return graph.document_nodes(ledger_lines(ledger_session(spark, data_dir), data_dir))
 
 
 def entity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,8 @@ def format_ledger_graph(
     ledger with more than 1,048,576 lines are compressed with gzip, unless ``compress`` says otherwise.
     """
     folder = output_folder(spark, output_dir, "format_ledger_graph")
-    return export_graph(materialize(ledger_lines(spark, data_dir)), f"{folder}/{LEDGER_IMPORT}", compress)
+    lines = materialize(ledger_lines(ledger_session(spark, data_dir), data_dir))
+    return export_graph(lines, f"{folder}/{LEDGER_IMPORT}", compress)
 
 
 def format_extract_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
